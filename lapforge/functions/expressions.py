@@ -1,0 +1,29 @@
+"""Helpers for putting SQL fragments together."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword: ``agg(*named(laps="count(*)"))``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def literal(value: str | int | float) -> str:
+    """A Python value as a SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{float(value)!r}D" if isinstance(value, float) else str(value)
+
+
+def is_in(column: str, values: Iterable[str | int]) -> str:
+    """Whether the column holds one of the values; null for null."""
+    return f"({column} IN ({', '.join(map(literal, values))}))"
+
+
+def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """An ``OVER`` clause."""
+    ordering = f" ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(partition)}{ordering} {frame})"
