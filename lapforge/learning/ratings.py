@@ -1,0 +1,143 @@
+"""How good each driver is, apart from their car, their circuits and their rivals."""
+
+import math
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from lapforge.analytics.order import race_classification
+from lapforge.functions.expressions import named
+from lapforge.functions.laps import HAS_TEAM, IS_CLEAN
+from lapforge.learning.rosters import ROSTER, split_rosters, with_component, with_teammates
+from lapforge.operators.joins import attach
+from lapforge.operators.lineage import materialize, store
+from lapforge.operators.ordered import with_row_number
+from lapforge.operators.solver import minimise, minimise_by_component
+from lapforge.schemas import ENTRY, RACE
+
+# The array terms run inside tasks; see the solver.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MIN_CLEAN_LAPS = 5
+
+# Interpolating between eight grid points this far apart gives a chance of winning to within 1e-9.
+_GRID_STEP = 0.125
+_GRID_OFFSETS = range(-3, 5)
+
+
+def strength_ratings(laps: DataFrame) -> DataFrame:
+    """Bradley-Terry strengths from who finished ahead of which teammate, pulled toward 1 where contests are few.
+
+    A driver beats a teammate with a chance of their strength divided by the sum of both strengths.
+    """
+    seats = materialize(race_classification(laps).where(HAS_TEAM).select(*ROSTER, "driver", "place"))
+    small, large = split_rosters(seats)
+    duels, _ = store(
+        with_teammates(small)
+        .groupBy("driver", *named(rival="mate.driver"))
+        .agg(*named(contests="count(*)", wins="count_if(place < mate.place)"))
+    )
+    tallies = duels.drop("rival")
+    if large is None:
+        ratings = minimise_by_component(with_component(duels, seats, ROSTER), "driver", _duel_terms, _duel_array_terms)
+    else:
+        crowd, _ = store(_results_by_rank(large))
+        tallies = tallies.unionByName(crowd.drop(*ROSTER))
+        ratings = minimise(
+            tallies.select("driver").distinct(),
+            lambda values: _duel_terms(duels, values).unionByName(_crowd_terms(crowd, values)),
+        )
+    records = tallies.groupBy("driver").agg(*named(contests="sum(contests)", wins="sum(wins)"))
+    return records.join(ratings.selectExpr("driver", "exp(value) AS strength"), "driver")
+
+
+def pace_effects(laps: DataFrame) -> DataFrame:
+    """Each driver's ``pace_factor``, fitted with one for every race to the median clean lap times. Below 1 is quick."""
+    entries = materialize(
+        laps.where(f"{IS_CLEAN} AND lap_time_sec > 0")
+        .groupBy(*ENTRY)
+        .agg(*named(clean_laps="count(*)", log_time="ln(median(lap_time_sec))"))
+        .where(f"clean_laps >= {MIN_CLEAN_LAPS}")
+        .drop("clean_laps")
+    )
+    effects = minimise_by_component(with_component(entries, entries, RACE), "driver", _pace_terms, _pace_array_terms)
+    drivers = entries.groupBy("driver").agg(*named(races="count(*)"))
+    return drivers.join(effects.selectExpr("driver", "exp(value) AS pace_factor"), "driver")
+
+
+def _pace_terms(entries: DataFrame, effects: DataFrame) -> DataFrame:
+    """For given driver effects the best race effect is simply a mean, so only the drivers are unknowns."""
+    adjusted = attach(entries, effects, ["driver"], "inner")
+    races = adjusted.groupBy(*RACE).agg(*named(race_effect="avg(log_time - value)", field="count(*)"))
+    return attach(adjusted, races, RACE, "inner").selectExpr(
+        "driver", "race_effect + value - log_time AS slope", "1 - 1 / field AS curvature"
+    )
+
+
+def _pace_array_terms(entries: pd.DataFrame, drivers: pd.Index) -> Callable:
+    own, race = drivers.get_indexer(entries["driver"]), entries.groupby(list(RACE)).ngroup().to_numpy()
+    log_time, field = entries["log_time"].to_numpy(), np.bincount(race)[race]
+
+    def terms_at(effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        adjusted = log_time - effects[own]
+        return np.bincount(race, adjusted)[race] / field - adjusted, 1 - 1 / field
+
+    return terms_at
+
+
+def _duel_terms(duels: DataFrame, ratings: DataFrame) -> DataFrame:
+    rated = attach(duels, ratings, ["driver"], "inner")
+    return _contest_terms(attach(rated, ratings.toDF("rival", "rival_value"), ["rival"], "inner"))
+
+
+def _duel_array_terms(duels: pd.DataFrame, drivers: pd.Index) -> Callable:
+    own, rival = drivers.get_indexer(duels["driver"]), drivers.get_indexer(duels["rival"])
+    contests, wins = duels["contests"].to_numpy(), duels["wins"].to_numpy()
+
+    def terms_at(ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chance = (1 + np.tanh((ratings[own] - ratings[rival]) / 2)) / 2
+        return contests * chance - wins, contests * chance * (1 - chance)
+
+    return terms_at
+
+
+def _contest_terms(meetings: DataFrame) -> DataFrame:
+    """The slope is the expected wins less the real ones."""
+    return meetings.selectExpr("*", "(1 + tanh((value - rival_value) / 2)) / 2 AS chance").selectExpr(
+        "driver", "contests * chance - wins AS slope", "contests * chance * (1 - chance) AS curvature"
+    )
+
+
+def _results_by_rank(seats: DataFrame) -> DataFrame:
+    """A driver meets everyone else in the roster and beats those placed behind."""
+    sizes = seats.groupBy(*ROSTER).agg(*named(size="count(*)"))
+    ranked = with_row_number(seats, ROSTER, ["place"], "nth")
+    return attach(ranked, sizes, ROSTER).selectExpr(*ROSTER, "driver", "size - 1 AS contests", "size - nth AS wins")
+
+
+def _crowd_terms(crowd: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The terms of large rosters, from stand-ins that give the same expected wins as meeting everyone.
+
+    Each driver is shared out over the nearest points of a grid of ratings by Lagrange interpolation.
+    Every driver then meets the occupied points, whose number follows the range of the ratings and not
+    the number of drivers. One more row takes out the meeting with themselves and brings in their wins.
+    """
+    seats = attach(crowd, ratings, ["driver"], "inner")
+    shares = []
+    for offset in _GRID_OFFSETS:
+        others = [other for other in _GRID_OFFSETS if other != offset]
+        share = " * ".join(f"(fraction - {other})" for other in others)
+        shares.append(f"cell + {offset}, {share} / {math.prod(offset - other for other in others)}")
+    stand_ins = (
+        seats.selectExpr(*ROSTER, f"floor(value / {_GRID_STEP}D) AS cell", f"value / {_GRID_STEP}D - cell AS fraction")
+        .selectExpr(*ROSTER, f"stack({len(shares)}, {', '.join(shares)}) AS (point, share)")
+        .groupBy(*ROSTER, "point")
+        .agg(*named(rival_value=f"point * {_GRID_STEP}D", contests="sum(share)", wins="0L"))
+    )
+    met = attach(seats.drop("contests", "wins"), stand_ins, ROSTER, "inner").drop(*ROSTER, "point")
+    themselves = seats.selectExpr("driver", "value", "value AS rival_value", "-1D AS contests", "wins")
+    return _contest_terms(met.unionByName(themselves))

@@ -41,3 +41,14 @@ def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**measures)))
     return stored, observation.get
+
+
+def store(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize_measured`, but through a Parquet table. Loops need this.
+
+    A checkpoint inherits the size estimate of its plan, which multiplies with every pass of a loop
+    that joins; a written table is known by its real size.
+    """
+    observation, folder = Observation(), scratch_folder(rows.sparkSession)
+    rows.observe(observation, *named(rows="count(*)", **measures)).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
