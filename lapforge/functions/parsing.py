@@ -2,18 +2,23 @@
 
 from lapforge.functions.expressions import is_in
 
-# Spark's own cast also takes "1d", "0x1p3" and "inf", and finds out about "nan" by a slow exception.
 _DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = r"\d\d:\d\d"
+_SECOND = r":\d\d(?:\.\d++)?+"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_DATE_AND_TIME = rf"^\s*{_DATE}[ T]{_MINUTE}:\d\d(?:\.\d+)?"
-_WITHOUT_SECONDS = rf"^\s*({_DATE})(?:[ T]({_MINUTE}) ?({_OFFSET})?)?\s*$"
+_LOADER_TIMESTAMP = rf"^{_DATE} {_MINUTE}{_SECOND}(?:\+00:00)?+\z"
+_ISO_TIMESTAMP = rf"^\s*({_DATE})(?:([ T]{_MINUTE})({_SECOND})? ?({_OFFSET})?)?\s*\z"
 
 
 def _any_decimal(text: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
+    """Spark's own cast also takes "1d", "0x1p3" and "inf", and rejects "nan" only by way of a slow exception.
+
+    It is right about any text without letters, which spares nearly all values the regular expression.
+    """
+    is_safe = f"lower({text}) = upper({text}) OR {text} RLIKE r'{_DECIMAL}'"
+    return f"CASE WHEN {text} != 'nan' AND {text} != '' AND ({is_safe}) THEN try_cast({text} AS DOUBLE) END"
 
 
 def decimal(text: str) -> str:
@@ -43,15 +48,16 @@ def boolean(text: str) -> str:
 
 
 def timestamp(text: str) -> str:
-    """An ISO date with optional time, in UTC unless it names an offset, whatever the session's time zone."""
-
-    def part(group: int, default: str = "") -> str:
-        return f"coalesce(nullif(regexp_extract({text}, r'{_WITHOUT_SECONDS}', {group}), ''), '{default}')"
-
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'{_DATE_AND_TIME} ?(?:{_OFFSET})\s*$' THEN {text}
-        WHEN {text} RLIKE r'{_DATE_AND_TIME}\s*$' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'{_WITHOUT_SECONDS}' THEN concat({part(1)}, ' ', {part(2, "00:00")}, ':00', {part(3, "Z")})
+    """An ISO date with optional time, in UTC unless it names an offset, whatever the session's time zone.
+
+    The lambda has a second use: Spark compiles a projection that holds one column by column. Fused
+    into one method, the 36 columns of a lap exceed what the JVM compiles and run ten times slower.
+    """
+    parts = f"split(regexp_replace({text}, r'{_ISO_TIMESTAMP}', '$1,$2,$3,$4'), ',')"
+    completed = f"zip_with({parts}, array('', 'T00:00', ':00', 'Z'), (part, usual) -> if(part = '', usual, part))"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_LOADER_TIMESTAMP}' THEN concat(substring_index({text}, '+', 1), 'Z')
+        WHEN {text} RLIKE r'{_ISO_TIMESTAMP}' THEN array_join({completed}, '')
     END AS TIMESTAMP)"""
 
 
