@@ -1,6 +1,8 @@
 """Race analyses.
 
 Unless a function says otherwise, ``laps`` are current laps: one row per race, driver and lap number.
-One driver's race is therefore no larger than the race is long, and gets plain windows. Whatever
-grows with the field or the history goes through :mod:`lapforge.operators`.
+They may be read several times, so pass the stored table or a materialized DataFrame.
+
+One driver's race is no larger than the race is long, and gets plain windows. Whatever grows with the
+field or the history goes through :mod:`lapforge.operators`.
 """

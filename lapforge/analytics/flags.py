@@ -1,44 +1,35 @@
 """Yellow flags, safety cars and red flags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import literal, named, over
-from lapforge.functions.laps import IS_CLEAN, IS_FLYING, IS_GREEN, IS_PIT_LAP
+from lapforge.functions.columns import known, widened
+from lapforge.functions.laps import is_clean, is_flying, is_pit_lap, under_caution
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
-from lapforge.schemas import LAP, RACE, RACE_LAP
+from lapforge.schemas import RACE, RACE_LAP
 
+# All track status codes; 1 means a clear track.
+STATUS_CODES = range(1, 8)
 # Kinds of caution with their track status codes, gravest first.
 CAUTIONS = {"red": "5", "safety_car": "34", "virtual_safety_car": "67", "yellow": "2"}
 
 
 def caution_periods(laps: DataFrame) -> DataFrame:
     """Each run of lap numbers on which some car saw a caution: its gravest kind, and who was affected or pitted."""
-    grades = " ".join(f"WHEN track_status RLIKE '[{codes}]' THEN {n}" for n, codes in enumerate(CAUTIONS.values()))
-    eventful = materialize(
-        laps.where(f"NOT {IS_GREEN} OR {IS_PIT_LAP}").selectExpr(
-            *LAP, f"CASE {grades} END AS grade", f"{IS_PIT_LAP} AS pitted"
-        )
-    )
     # The window sees one row per lap number, however large the field is.
-    cautioned = (
-        eventful.where("grade IS NOT NULL")
-        .select(*RACE_LAP)
-        .distinct()
-        .selectExpr("*", f"bigint(lap_number) - row_number() {over(RACE, ['lap_number'])} AS period")
-    )
+    nth = F.row_number().over(Window.partitionBy(*RACE).orderBy("lap_number"))
+    periods = laps.where(under_caution()).select(*RACE_LAP).distinct().withColumn("period", widened("lap_number") - nth)
+    kinds = (F.when(F.bool_or(F.col("track_status").rlike(f"[{codes}]")), kind) for kind, codes in CAUTIONS.items())
     return (
-        attach(eventful, cautioned, RACE_LAP, "inner")
+        attach(laps.where(under_caution() | is_pit_lap()), periods, RACE_LAP, "inner")
         .groupBy(*RACE, "period")
         .agg(
-            *named(
-                first_lap="min(lap_number)",
-                last_lap="max(lap_number)",
-                kind=f"array({', '.join(map(literal, CAUTIONS))})[min(grade)]",
-                drivers_affected="count(DISTINCT CASE WHEN grade IS NOT NULL THEN driver END)",
-                pit_entries="count_if(pitted)",
-            )
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            F.coalesce(*kinds).alias("kind"),
+            F.count_distinct(F.when(under_caution(), F.col("driver"))).alias("drivers_affected"),
+            F.count_if(is_pit_lap()).alias("pit_entries"),
         )
         .drop("period")
     )
@@ -46,30 +37,25 @@ def caution_periods(laps: DataFrame) -> DataFrame:
 
 def track_status_impact(laps: DataFrame) -> DataFrame:
     """Per season and status code, how often it shows and how lap times under it compare to the race's clean median."""
-    laps = materialize(
-        laps.where("track_status IS NOT NULL").selectExpr(
-            *RACE,
-            "track_status",
-            f"{IS_PIT_LAP} AS pitted",
-            f"{IS_CLEAN} AS is_clean",
-            f"CASE WHEN {IS_FLYING} THEN lap_time_sec END AS flying_sec",
-        )
-    )
-    typical = aggregate_with_medians(laps.where("is_clean"), RACE, {"typical_sec": "flying_sec"})
+    typical = aggregate_with_medians(laps.where(is_clean()), RACE, typical_sec="lap_time_sec")
+    flying_time = F.when(is_flying(), F.col("lap_time_sec"))
     statuses = laps.groupBy(*RACE, "track_status").agg(
-        *named(laps="count(*)", pit_entries="count_if(pitted)", timed="count(flying_sec)", total_sec="sum(flying_sec)")
+        F.count("*").alias("laps"),
+        F.count_if(is_pit_lap()).alias("pit_entries"),
+        F.count(flying_time).alias("flying_laps"),
+        F.sum(flying_time).alias("flying_sec"),
     )
-    codes = "filter(sequence(1, 7), code -> contains(track_status, string(code)))"
+    codes = F.filter(F.lit(list(STATUS_CODES)), lambda code: F.contains("track_status", code.cast("string")))
+    ratios = F.sum(F.col("flying_sec") / F.col("typical_sec"))
+    compared_laps = F.sum(F.when(known("typical_sec"), F.col("flying_laps")))
     return (
-        attach(statuses, typical.where("typical_sec > 0"), RACE)
-        .selectExpr("*", f"explode({codes}) AS status_code")
+        attach(statuses, typical.where(F.col("typical_sec") > 0), RACE)
+        .withColumn("status_code", F.explode(codes))
         .groupBy("year", "status_code")
         .agg(
-            *named(
-                laps="sum(laps)",
-                races="count(DISTINCT round_number)",
-                pit_entries="sum(pit_entries)",
-                mean_time_ratio="try_divide(sum(total_sec / typical_sec), sum(timed) FILTER (WHERE typical_sec > 0))",
-            )
+            F.sum("laps").alias("laps"),
+            F.count_distinct("round_number").alias("races"),
+            F.sum("pit_entries").alias("pit_entries"),
+            F.try_divide(ratios, compared_laps).alias("mean_time_ratio"),
         )
     )

@@ -1,85 +1,75 @@
 """Who runs where: the lap chart, the final order, and fights for position."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapforge.functions.clock import whole_milliseconds
-from lapforge.functions.expressions import named, over
-from lapforge.functions.laps import CLOSE_INTERVAL_MS, HAS_CLOCK, IS_CLEAN, IS_OUTLAP, IS_PIT_LAP, lap_before
+from lapforge.functions.columns import holds, widened
+from lapforge.functions.laps import CLOSE_INTERVAL_MS, has_clock, is_clean, on_lap_before, visits_pit_lane
 from lapforge.operators.lineage import materialize
-from lapforge.operators.ordered import Preceding, with_preceding
+from lapforge.operators.ordered import greatest_of, least_of, sum_of, with_preceding
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP
 
-_CLOCK_MS = f"CASE WHEN {HAS_CLOCK} THEN {whole_milliseconds('session_time_sec')} END"
-
 
 def lap_intervals(laps: DataFrame) -> DataFrame:
     """Running order, car ahead, interval to it and gap to the leader at the end of every lap.
 
     The order comes from the session clock over the race's whole field, not from the position column.
     """
-    crossings = materialize(laps.where(HAS_CLOCK).selectExpr(*LAP, f"{_CLOCK_MS} AS clock_ms"))
+    clock = F.col("clock_ms")
     chart = with_preceding(
-        crossings,
+        laps.where(has_clock()).select(*LAP, _clock_ms()),
         RACE_LAP,
-        ["clock_ms", "driver"],
-        cars_ahead=Preceding("sum", "1"),
-        ahead=Preceding("max", "struct(clock_ms, driver)"),
-        leader_ms=Preceding("min", "clock_ms"),
+        [clock, "driver"],
+        cars_ahead=sum_of(F.lit(1)),
+        ahead=greatest_of(F.struct(clock, "driver")),
+        leader_ms=least_of(clock),
     )
-    return chart.selectExpr(
+    return chart.select(
         *LAP,
-        "int(cars_ahead + 1) AS running_order",
-        "ahead.driver AS driver_ahead",
-        "clock_ms - ahead.clock_ms AS interval_ms",
-        "coalesce(clock_ms - leader_ms, 0) AS gap_to_leader_ms",
+        (F.col("cars_ahead") + 1).cast("int").alias("running_order"),
+        F.col("ahead.driver").alias("driver_ahead"),
+        (clock - F.col("ahead.clock_ms")).alias("interval_ms"),
+        (clock - F.coalesce("leader_ms", clock)).alias("gap_to_leader_ms"),
     )
 
 
 def race_classification(laps: DataFrame) -> DataFrame:
     """The final order of each race: most laps first, then earliest finish, so retired cars follow the finishers."""
-    finishes = (
-        laps.groupBy(*ENTRY)
-        .agg(*named(final=f"max(struct(lap_number, team, position, {_CLOCK_MS} AS finish_ms))"))
-        .selectExpr(*ENTRY, "final.*", "-bigint(final.lap_number) AS shortfall", "final.finish_ms IS NULL AS untimed")
-    )
-    result = "struct(shortfall, untimed, finish_ms)"
-    placed = with_preceding(
-        materialize(finishes),
-        RACE,
-        ["shortfall", "untimed", "finish_ms", "driver"],
-        cars_ahead=Preceding("sum", "1"),
-        best_ahead=Preceding("min", result),
-    )
-    return placed.selectExpr("*", f"coalesce(best_ahead, {result}) AS winner").selectExpr(
+    last_lap = F.max(F.struct("lap_number", "team", "position", _clock_ms())).alias("last_lap")
+    finishes = materialize(laps.groupBy(*ENTRY).agg(last_lap).select(*ENTRY, "last_lap.*"))
+    result = F.struct((-widened("lap_number")).alias("shortfall"), F.isnull("clock_ms").alias("untimed"), "clock_ms")
+    placed = with_preceding(finishes, RACE, [result, "driver"], cars_ahead=sum_of(F.lit(1)), best_ahead=least_of(result))
+    winner = F.coalesce("best_ahead", result)
+    laps_behind = result["shortfall"] - winner["shortfall"]
+    return placed.select(
         *ENTRY,
         "team",
-        "int(cars_ahead + 1) AS place",
-        "lap_number AS laps_completed",
-        "try_cast(shortfall - winner.shortfall AS INT) AS laps_behind",
-        "CASE WHEN shortfall = winner.shortfall THEN finish_ms - winner.finish_ms END AS gap_to_winner_ms",
-        "position AS last_position",
+        (F.col("cars_ahead") + 1).cast("int").alias("place"),
+        F.col("lap_number").alias("laps_completed"),
+        laps_behind.try_cast("int").alias("laps_behind"),
+        F.when(laps_behind == 0, F.col("clock_ms") - winner["clock_ms"]).alias("gap_to_winner_ms"),
+        F.col("position").alias("last_position"),
     )
 
 
 def position_changes(laps: DataFrame) -> DataFrame:
     """Laps led and places won and lost per driver and race, on track and on laps through the pit lane."""
+    gain, in_pits = F.col("gain"), visits_pit_lane()
+
+    def gains_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, gain)), F.lit(0))
+
     return (
-        laps.selectExpr(
-            *ENTRY,
-            "position",
-            f"{lap_before('position')} - bigint(position) AS gain",
-            f"{IS_PIT_LAP} OR {IS_OUTLAP} AS in_pits",
-        )
+        laps.withColumn("gain", on_lap_before(F.col("position")) - widened("position"))
         .groupBy(*ENTRY)
         .agg(
-            *named(
-                laps_led="count_if(position = 1)",
-                best_position="min(position)",
-                worst_position="max(position)",
-                gained_on_track="sum(if(NOT in_pits AND gain > 0, gain, 0))",
-                lost_on_track="sum(if(NOT in_pits AND gain < 0, -gain, 0))",
-                net_in_pits="sum(if(in_pits, coalesce(gain, 0), 0))",
-            )
+            F.count_if(F.col("position") == 1).alias("laps_led"),
+            F.min("position").alias("best_position"),
+            F.max("position").alias("worst_position"),
+            gains_where(~in_pits & (gain > 0)).alias("gained_on_track"),
+            (-gains_where(~in_pits & (gain < 0))).alias("lost_on_track"),
+            gains_where(in_pits).alias("net_in_pits"),
         )
     )
 
@@ -87,61 +77,61 @@ def position_changes(laps: DataFrame) -> DataFrame:
 def close_battles(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     """Runs of laps spent within a second of the same car, and whether the follower was ahead on the lap after."""
     intervals = materialize(lap_intervals(laps).drop("gap_to_leader_ms"))
-    behind_same_car = over([*ENTRY, "driver_ahead"], ["lap_number"])
+    nth_behind_rival = F.row_number().over(Window.partitionBy(*ENTRY, "rival").orderBy("lap_number"))
     battles = (
-        intervals.where(f"interval_ms <= {CLOSE_INTERVAL_MS}")
-        .selectExpr("*", "driver_ahead AS rival", f"bigint(lap_number) - row_number() {behind_same_car} AS run")
+        intervals.where(_is_close())
+        .withColumnRenamed("driver_ahead", "rival")
+        .withColumn("run", widened("lap_number") - nth_behind_rival)
         .groupBy(*ENTRY, "rival", "run")
         .agg(
-            *named(
-                laps="count(*)",
-                first_lap="min(lap_number)",
-                last_lap="max(lap_number)",
-                closest_ms="min(interval_ms)",
-                mean_interval_ms="avg(interval_ms)",
-            )
+            F.count("*").alias("laps"),
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            F.min("interval_ms").alias("closest_ms"),
+            F.avg("interval_ms").alias("mean_interval_ms"),
         )
-        .where(f"laps >= {min_laps:d}")
+        .where(F.col("laps") >= min_laps)
     )
+    passed = (F.col("of_driver") < F.col("of_rival")).alias("passed")
     decided = with_standing_after(battles, intervals, "last_lap", "running_order", "left")
-    return decided.selectExpr(
-        *ENTRY, "first_lap", "last_lap", "rival", "closest_ms", "mean_interval_ms", "of_driver < of_rival AS passed"
-    )
+    return decided.select(*ENTRY, "first_lap", "last_lap", "rival", "closest_ms", "mean_interval_ms", passed)
 
 
 def with_standing_after(fights: DataFrame, intervals: DataFrame, lap: str, measure: str, how: str) -> DataFrame:
     """Add the lap chart's ``measure`` one lap after ``lap``, as ``of_driver`` and ``of_rival``."""
-    fights = fights.selectExpr("*", f"{lap} + 1L AS deciding_lap")
+    fights = fights.withColumn("deciding_lap", F.try_add(lap, F.lit(1)))
     for role in ("driver", "rival"):
-        standings = intervals.selectExpr(
-            *RACE, f"driver AS {role}", "bigint(lap_number) AS deciding_lap", f"{measure} AS of_{role}"
-        )
+        standings = intervals.select(*LAP, measure).toDF(*RACE, role, "deciding_lap", f"of_{role}")
         fights = fights.join(standings, [*RACE, role, "deciding_lap"], how)
     return fights.drop("deciding_lap")
 
 
-def clean_laps_by_traffic(laps: DataFrame) -> DataFrame:
-    """The clean laps whose start is on the lap chart, with ``in_traffic``: begun within a second of another car."""
-    clean_time = f"CASE WHEN {IS_CLEAN} THEN lap_time_sec END AS lap_time_sec"
-    timed = materialize(laps.selectExpr(*LAP, "session_time_sec", clean_time))
-    starts = lap_intervals(timed).selectExpr(
-        *ENTRY, "try_add(lap_number, 1) AS lap_number", f"(interval_ms <= {CLOSE_INTERVAL_MS}) IS TRUE AS in_traffic"
-    )
-    return timed.where("lap_time_sec IS NOT NULL").drop("session_time_sec").join(starts, list(LAP))
+def at_lap_start(intervals: DataFrame) -> DataFrame:
+    """The lap chart with each row numbered as the lap that begins there."""
+    return intervals.withColumn("lap_number", F.try_add("lap_number", F.lit(1)))
 
 
 def traffic_pace_cost(laps: DataFrame) -> DataFrame:
-    """Each driver's mean clean lap time close behind another car against that in free air, per race."""
+    """Each driver's mean time of clean laps begun close behind another car against that in free air, per race."""
+    in_traffic, time = holds(_is_close()), F.col("lap_time_sec")
     return (
-        clean_laps_by_traffic(laps)
+        laps.where(is_clean())
+        .select(*LAP, time)
+        .join(at_lap_start(lap_intervals(laps)), list(LAP))
         .groupBy(*ENTRY)
         .agg(
-            *named(
-                traffic_laps="count_if(in_traffic)",
-                free_laps="count_if(NOT in_traffic)",
-                traffic_lap_sec="avg(lap_time_sec) FILTER (WHERE in_traffic)",
-                free_lap_sec="avg(lap_time_sec) FILTER (WHERE NOT in_traffic)",
-            )
+            F.count_if(in_traffic).alias("traffic_laps"),
+            F.count_if(~in_traffic).alias("free_laps"),
+            F.avg(F.when(in_traffic, time)).alias("traffic_lap_sec"),
+            F.avg(F.when(~in_traffic, time)).alias("free_lap_sec"),
         )
-        .selectExpr("*", "traffic_lap_sec - free_lap_sec AS traffic_cost_sec")
+        .withColumn("traffic_cost_sec", F.col("traffic_lap_sec") - F.col("free_lap_sec"))
     )
+
+
+def _clock_ms() -> Column:
+    return whole_milliseconds(F.col("session_time_sec")).alias("clock_ms")
+
+
+def _is_close() -> Column:
+    return F.col("interval_ms") <= CLOSE_INTERVAL_MS

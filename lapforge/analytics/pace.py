@@ -1,89 +1,101 @@
 """Pace within a race: traces, outliers, records and top speeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapforge.functions.clock import whole_milliseconds
-from lapforge.functions.expressions import named, over
-from lapforge.functions.laps import HAS_CLOCK, HAS_TEAM, IS_CLEAN, IS_VALID
-from lapforge.models.tables import SECTORS, SPEED_TRAPS
+from lapforge.functions.columns import known, widened
+from lapforge.functions.laps import has_clock, has_team, is_clean, is_valid
+from lapforge.models.tables import SECTOR_TIMES, SPEED_TRAPS, SPEEDS
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
-from lapforge.operators.ordered import Preceding, with_preceding, with_rank, with_row_number
+from lapforge.operators.ordered import least_of, with_preceding, with_rank, with_row_number
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP, STINT
 
 
 def ideal_laps(laps: DataFrame) -> DataFrame:
     """The sum of each driver's best three sectors, its rank in the race, and how far their best lap fell short."""
-    best_sectors = " + ".join(whole_milliseconds(f"min(sector_{n}_time_sec)") for n in SECTORS)
     entries = (
-        laps.where(IS_VALID)
+        laps.where(is_valid())
         .groupBy(*ENTRY)
-        .agg(*named(ideal_lap_ms=best_sectors, best_lap_ms=whole_milliseconds("min(lap_time_sec)")))
-        .where("ideal_lap_ms IS NOT NULL")
-        .selectExpr("*", "best_lap_ms - ideal_lap_ms AS unused_ms")
+        .agg(
+            sum(whole_milliseconds(F.min(sector)) for sector in SECTOR_TIMES).alias("ideal_lap_ms"),
+            whole_milliseconds(F.min("lap_time_sec")).alias("best_lap_ms"),
+        )
+        .where(known("ideal_lap_ms"))
+        .withColumn("unused_ms", F.col("best_lap_ms") - F.col("ideal_lap_ms"))
     )
     return with_rank(materialize(entries), RACE, "ideal_lap_ms", "ideal_rank")
 
 
 def rolling_pace(laps: DataFrame, window_laps: int = 5) -> DataFrame:
     """Each clean lap with the driver's moving average, their best so far, and the gap to the field's median."""
-    clean = materialize(laps.where(IS_CLEAN).select(*LAP, "lap_time_sec"))
-    field = aggregate_with_medians(clean, RACE_LAP, {"field_sec": "lap_time_sec"})
-    so_far = over(ENTRY, ["bigint(lap_number)"])
-    recent = over(ENTRY, ["bigint(lap_number)"], f"RANGE BETWEEN {window_laps - 1:d} PRECEDING AND CURRENT ROW")
-    return attach(clean, field, RACE_LAP).selectExpr(
-        *LAP,
-        "lap_time_sec",
-        f"count(*) {recent} AS window_laps",
-        f"avg(lap_time_sec) {recent} AS rolling_mean_sec",
-        f"min(lap_time_sec) {so_far} AS best_so_far_sec",
-        "lap_time_sec - field_sec AS gap_to_field_sec",
+    clean = laps.where(is_clean()).select(*LAP, "lap_time_sec")
+    field = aggregate_with_medians(clean, RACE_LAP, field_sec="lap_time_sec")
+    so_far = Window.partitionBy(*ENTRY).orderBy("lap_order")
+    recent = so_far.rangeBetween(1 - window_laps, Window.currentRow)
+    return (
+        attach(clean, field, RACE_LAP)
+        .withColumn("lap_order", widened("lap_number"))
+        .select(
+            *clean.columns,
+            F.count("*").over(recent).alias("window_laps"),
+            F.avg("lap_time_sec").over(recent).alias("rolling_mean_sec"),
+            F.min("lap_time_sec").over(so_far).alias("best_so_far_sec"),
+            (F.col("lap_time_sec") - F.col("field_sec")).alias("gap_to_field_sec"),
+        )
     )
 
 
-def lap_time_outliers(laps: DataFrame, min_laps: int = 5, max_deviations: int = 5) -> DataFrame:
+def lap_time_outliers(laps: DataFrame, min_laps: int = 5, max_deviations: float = 5) -> DataFrame:
     """Clean laps that lie more than ``max_deviations`` median absolute deviations from their stint's median."""
-    stint = over(STINT)
+    stint = Window.partitionBy(*STINT)
+    offset, mad = F.col("lap_time_ms") - F.col("median_ms"), F.col("mad_ms")
     return (
-        laps.where(f"{IS_CLEAN} AND stint IS NOT NULL")
-        .selectExpr(*LAP, "stint", f"{whole_milliseconds('lap_time_sec')} AS lap_time_ms")
-        .selectExpr("*", f"median(lap_time_ms) {stint} AS median_ms", f"count(*) {stint} AS stint_laps")
-        .selectExpr("*", f"median(abs(lap_time_ms - median_ms)) {stint} AS mad_ms")
-        .where(f"stint_laps >= {min_laps:d} AND mad_ms > 0")
-        .where(f"abs(lap_time_ms - median_ms) > {max_deviations:d} * mad_ms")
-        .selectExpr("* EXCEPT (stint_laps)", "(lap_time_ms - median_ms) / mad_ms AS score")
+        laps.where(is_clean() & known("stint"))
+        .select(*LAP, "stint", whole_milliseconds(F.col("lap_time_sec")).alias("lap_time_ms"))
+        .withColumns({"median_ms": F.median("lap_time_ms").over(stint), "stint_laps": F.count("*").over(stint)})
+        .withColumn("mad_ms", F.median(F.abs(offset)).over(stint))
+        .where((F.col("stint_laps") >= min_laps) & (mad > 0) & (F.abs(offset) > max_deviations * mad))
+        .withColumn("score", offset / mad)
+        .drop("stint_laps")
     )
 
 
 def fastest_lap_progression(laps: DataFrame) -> DataFrame:
     """Each valid lap that beat all earlier ones of its race, and by how much."""
     details = ("driver", "lap_number", "session_time_sec", "lap_time_sec")
-    valid = materialize(laps.where(f"lap_time_sec IS NOT NULL AND {IS_VALID} AND {HAS_CLOCK}").select(*RACE, *details))
-    in_time_order = ["session_time_sec", "lap_time_sec", "driver", "lap_number"]
-    compared = with_preceding(valid, RACE, in_time_order, record_sec=Preceding("min", "lap_time_sec"))
-    records = materialize(compared.where("record_sec IS NULL OR lap_time_sec < record_sec"))
-    return with_row_number(records, RACE, in_time_order, "record_number").selectExpr(
-        *RACE, "record_number", *details, "record_sec - lap_time_sec AS improvement_sec"
-    )
+    in_time_order = ("session_time_sec", "lap_time_sec", "driver", "lap_number")
+    time, record = F.col("lap_time_sec"), F.col("record_sec")
+    valid = laps.where(time.isNotNull() & is_valid() & has_clock()).select(*RACE, *details)
+    compared = with_preceding(valid, RACE, in_time_order, record_sec=least_of(time))
+    records = materialize(compared.where(record.isNull() | (time < record)))
+    numbered = with_row_number(records, RACE, in_time_order, "record_number")
+    return numbered.select(*RACE, "record_number", *details, (record - time).alias("improvement_sec"))
 
 
 def speed_trap_ranking(laps: DataFrame) -> DataFrame:
     """Rank the teams of each race by their top speed at each speed trap."""
-    per_trap = ", ".join(
-        f"""struct('{trap}' AS trap, team, count(speed_trap_{trap}) AS readings,
-                   max(speed_trap_{trap}) AS top_speed, avg(speed_trap_{trap}) AS mean_speed)"""
-        for trap in SPEED_TRAPS
+    traps = (
+        F.struct(
+            F.lit(trap).alias("trap"),
+            "team",
+            F.count(speed).alias("readings"),
+            F.max(speed).alias("top_speed"),
+            F.avg(speed).alias("mean_speed"),
+        )
+        for trap, speed in zip(SPEED_TRAPS, SPEEDS)
     )
     teams = materialize(
-        laps.where(HAS_TEAM)
+        laps.where(has_team())
         .groupBy(*RACE, "team")
-        .agg(*named(traps=f"array({per_trap})"))
-        .selectExpr(*RACE, "inline(traps)")
-        .where("readings > 0")
+        .agg(F.array(*traps).alias("traps"))
+        .select(*RACE, F.inline("traps"))
+        .where(F.col("readings") > 0)
     )
     race_trap = [*RACE, "trap"]
-    fastest = teams.groupBy(*race_trap).agg(*named(best_speed="max(top_speed)"))
-    return attach(with_rank(teams, race_trap, "-top_speed", "speed_rank"), fastest, race_trap).selectExpr(
-        *teams.columns, "best_speed - top_speed AS deficit", "speed_rank"
-    )
+    ranked = with_rank(teams, race_trap, "top_speed", "speed_rank", descending=True)
+    fastest = teams.groupBy(*race_trap).agg(F.max("top_speed").alias("best_speed"))
+    deficit = (F.col("best_speed") - F.col("top_speed")).alias("deficit")
+    return attach(ranked, fastest, race_trap).select(*teams.columns, deficit, "speed_rank")

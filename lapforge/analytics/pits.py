@@ -1,107 +1,115 @@
 """Pit stops: what they cost, who makes them fastest, and whether stopping first pays off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.analytics.order import lap_intervals, with_standing_after
+from lapforge.analytics.order import at_lap_start, lap_intervals, with_standing_after
 from lapforge.functions.clock import whole_milliseconds
-from lapforge.functions.expressions import named
-from lapforge.functions.laps import BY_LAP, HAS_TEAM, IS_FLYING, IS_GREEN, IS_OUTLAP, IS_PIT_LAP, lap_after
+from lapforge.functions.columns import holds, known, widened
+from lapforge.functions.laps import by_lap, has_team, is_flying, on_lap_after, under_caution, visits_pit_lane
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
 from lapforge.operators.ordered import with_rank
-from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP
+from lapforge.schemas import LAP, RACE, RACE_LAP
 
 # A rival who stops within this many laps is taken to be answering the earlier stop.
 RESPONSE_LAPS = 5
 
-_PIT_TIMES = ("pit_in_time_sec", "pit_out_time_sec")
-_UNDER_GREEN = "(is_green AND outlap.is_green) IS TRUE AS under_green"
-
 
 def pit_stops(laps: DataFrame) -> DataFrame:
     """One row per pit entry whose next lap has a later exit, with time in the lane, tyres and places lost."""
-    stops = _completed_stops(laps.selectExpr("*", f"{IS_GREEN} AS is_green"), "tyre_compound", "position", "is_green")
-    return stops.selectExpr(
+    return _completed_stops(laps, "tyre_compound", "position", "track_status").select(
         *LAP,
         "team",
-        f"row_number() {BY_LAP} AS stop_number",
+        F.row_number().over(by_lap()).alias("stop_number"),
         "pit_lane_ms",
-        "tyre_compound AS compound_before",
-        "outlap.tyre_compound AS compound_after",
-        "try_subtract(outlap.position, position) AS places_lost",
-        _UNDER_GREEN,
+        F.col("tyre_compound").alias("compound_before"),
+        F.col("outlap.tyre_compound").alias("compound_after"),
+        F.try_subtract("outlap.position", "position").alias("places_lost"),
+        _under_green().alias("under_green"),
     )
 
 
 def pit_loss_by_race(laps: DataFrame) -> DataFrame:
     """What the two laps of a stop cost against the median of the cars that stayed out, by race and flag."""
-    laps = materialize(laps.selectExpr(*LAP, *_PIT_TIMES, "lap_time_sec", f"{IS_GREEN} AS is_green"))
-    field = aggregate_with_medians(laps.where(IS_FLYING), RACE_LAP, {"field_sec": "lap_time_sec"})
-    lane_laps = attach(laps.where(f"{IS_PIT_LAP} OR {IS_OUTLAP}"), field, RACE_LAP)
+    field = aggregate_with_medians(laps.where(is_flying()), RACE_LAP, field_sec="lap_time_sec")
+    lane_laps = attach(laps.where(visits_pit_lane()), field, RACE_LAP)
+    lane_laps = lane_laps.withColumn("lost_sec", F.col("lap_time_sec") - F.col("field_sec"))
     losses = (
-        _completed_stops(lane_laps.selectExpr("*", "lap_time_sec - field_sec AS lost_sec"), "lost_sec", "is_green")
-        .selectExpr(*RACE, _UNDER_GREEN, "pit_lane_ms", "lost_sec + outlap.lost_sec AS loss_sec")
-        .where("loss_sec IS NOT NULL")
+        _completed_stops(lane_laps, "lost_sec", "track_status")
+        .withColumns({"under_green": _under_green(), "loss_sec": F.col("lost_sec") + F.col("outlap.lost_sec")})
+        .where(known("loss_sec"))
+        .select(*RACE, "under_green", "loss_sec", "pit_lane_ms")
     )
     return aggregate_with_medians(
         materialize(losses),
         [*RACE, "under_green"],
-        medians={"median_loss_sec": "loss_sec", "median_pit_lane_ms": "pit_lane_ms"},
-        stops="count(*)",
-        min_loss_sec="min(loss_sec)",
+        F.count("*").alias("stops"),
+        F.min("loss_sec").alias("min_loss_sec"),
+        median_loss_sec="loss_sec",
+        median_pit_lane_ms="pit_lane_ms",
     ).select(*RACE, "under_green", "stops", "median_loss_sec", "min_loss_sec", "median_pit_lane_ms")
 
 
 def team_pit_ranking(laps: DataFrame) -> DataFrame:
     """Rank each season's teams by pit lane time under green flag, measured against each race's median stop."""
-    stops = materialize(pit_stops(laps).where("under_green").select(*RACE, "team", "pit_lane_ms"))
-    typical = aggregate_with_medians(stops, RACE, {"typical_ms": "pit_lane_ms"})
-    measured = attach(stops.where(HAS_TEAM), typical, RACE)
+    green_stops = _completed_stops(laps, "track_status").where(_under_green())
+    stops = materialize(green_stops.select(*RACE, "team", "pit_lane_ms"))
+    typical = aggregate_with_medians(stops, RACE, typical_ms="pit_lane_ms")
+    excess = (F.col("pit_lane_ms") - F.col("typical_ms")).alias("excess_ms")
     teams = aggregate_with_medians(
-        materialize(measured.selectExpr(*RACE, "team", "pit_lane_ms - typical_ms AS excess_ms")),
+        materialize(attach(stops.where(has_team()), typical, RACE).select(*RACE, "team", excess)),
         ["year", "team"],
-        medians={"median_excess_ms": "excess_ms"},
-        stops="count(*)",
-        races="count(DISTINCT round_number)",
-        worst_excess_ms="max(excess_ms)",
+        F.count("*").alias("stops"),
+        F.count_distinct("round_number").alias("races"),
+        F.max("excess_ms").alias("worst_excess_ms"),
+        median_excess_ms="excess_ms",
     ).select("year", "team", "stops", "races", "median_excess_ms", "worst_excess_ms")
     return with_rank(materialize(teams), ["year"], "median_excess_ms", "team_rank")
 
 
 def early_stop_duels(laps: DataFrame) -> DataFrame:
     """Stops made shortly before that of the car ahead, and whether the driver led it once both had stopped."""
-    laps = materialize(laps.select(*LAP, *_PIT_TIMES, "session_time_sec"))
     intervals = materialize(lap_intervals(laps).drop("running_order"))
     stops = _completed_stops(laps).select(*LAP)
-    approaches = intervals.selectExpr(
-        *ENTRY, "try_add(lap_number, 1) AS lap_number", "driver_ahead AS rival", "interval_ms AS gap_before_ms"
+    approaches = at_lap_start(intervals).select(
+        *LAP, F.col("driver_ahead").alias("rival"), F.col("interval_ms").alias("gap_before_ms")
+    )
+    # For each lap, the stop that a driver makes on it or on one of the next few.
+    stop_lap = widened("rival_lap_number")
+    next_stops = (
+        stops.toDF(*RACE, "rival", "rival_lap_number")
+        .withColumn("lap_number", F.explode(F.sequence(stop_lap - RESPONSE_LAPS, stop_lap)))
+        .groupBy(*RACE, "rival", "lap_number")
+        .agg(F.min("rival_lap_number").alias("rival_lap_number"))
     )
     duels = (
         stops.join(approaches, list(LAP))
-        .join(stops.selectExpr(*RACE, "driver AS rival", "lap_number AS rival_stop"), [*RACE, "rival"])
-        .where("rival_stop >= lap_number")
-        .groupBy(*LAP, "rival", "gap_before_ms")
-        .agg(*named(rival_lap_number="min(rival_stop)"))
-        .where(f"bigint(rival_lap_number) - lap_number BETWEEN 1 AND {RESPONSE_LAPS}")
+        .join(next_stops, [*RACE_LAP, "rival"])
+        .where(stop_lap > F.col("lap_number"))
     )
-    return with_standing_after(duels, intervals, "rival_lap_number", "gap_to_leader_ms", "inner").selectExpr(
+    gap_after = F.col("of_driver") - F.col("of_rival")
+    return with_standing_after(duels, intervals, "rival_lap_number", "gap_to_leader_ms", "inner").select(
         *LAP,
         "rival",
         "rival_lap_number",
         "gap_before_ms",
-        "of_driver - of_rival AS gap_after_ms",
-        "of_driver < of_rival AS got_ahead",
+        gap_after.alias("gap_after_ms"),
+        (gap_after < 0).alias("got_ahead"),
     )
 
 
 def _completed_stops(laps: DataFrame, *outlap_columns: str) -> DataFrame:
     """The pit laps of completed stops, with ``pit_lane_ms`` and the named columns of the next lap as ``outlap``."""
-    outlap = lap_after(f"struct({', '.join(('pit_out_time_sec', *outlap_columns))})")
-    lane_time = f"{whole_milliseconds('outlap.pit_out_time_sec')} - {whole_milliseconds('pit_in_time_sec')}"
+    lane_time = whole_milliseconds(F.col("outlap.pit_out_time_sec")) - whole_milliseconds(F.col("pit_in_time_sec"))
     return (
-        laps.where(f"{IS_PIT_LAP} OR {IS_OUTLAP}")
-        .selectExpr("*", f"{outlap} AS outlap")
-        .selectExpr("*", f"{lane_time} AS pit_lane_ms")
-        .where("pit_lane_ms > 0")
+        laps.where(visits_pit_lane())
+        .withColumn("outlap", on_lap_after(F.struct("pit_out_time_sec", *outlap_columns)))
+        .withColumn("pit_lane_ms", lane_time)
+        .where(F.col("pit_lane_ms") > 0)
     )
+
+
+def _under_green() -> Column:
+    return holds(~under_caution() & ~under_caution("outlap.track_status"))

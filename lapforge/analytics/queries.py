@@ -1,139 +1,148 @@
-"""The race analyses run on a data folder."""
+"""The race analyses run on a data folder. Each types only the raw columns that it names."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues
+from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS, VALID_COLUMNS
 from lapforge.models.staging import stage_laps
-from lapforge.models.tables import RACE_PACE, RACE_SUMMARY, TYRE_STRATEGY
+from lapforge.models.tables import RACE_PACE, RACE_SUMMARY, SECTOR_TIMES, SPEEDS, TYRE_STRATEGY
 from lapforge.models.views import all_models, current_laps, staged_laps
 from lapforge.sources.inputs import Inputs
 
 
 def stint_degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tyre degradation per stint from its true first and last three clean laps, and as a trend."""
-    return tyres.stint_degradation_trend(current_laps(spark, data_dir))
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, "stint", "tyre_compound")
+    return tyres.stint_degradation_trend(laps)
 
 
 def compound_race_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tyre compounds of each race compared by use and pace."""
-    return tyres.compound_race_performance(current_laps(spark, data_dir))
+    return tyres.compound_race_performance(current_laps(spark, data_dir, *CLEAN_COLUMNS, "tyre_compound"))
 
 
 def compound_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lap time changes with tyre age, per venue and compound."""
-    return tyres.compound_age_curve(current_laps(spark, data_dir), _calendar(spark, data_dir))
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, *TYRE_COLUMNS)
+    return tyres.compound_age_curve(laps, _calendar(spark, data_dir))
 
 
 def tyre_life_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a set of each compound is to stay on beyond each age."""
-    return tyres.tyre_life_survival(current_laps(spark, data_dir, through="tyre_life_laps"))
+    return tyres.tyre_life_survival(current_laps(spark, data_dir, *TYRE_COLUMNS))
 
 
 def strategy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of compounds run at each venue, and how they finish."""
-    return tyres.strategy_outcomes(current_laps(spark, data_dir, through="tyre_compound"), _calendar(spark, data_dir))
+    laps = current_laps(spark, data_dir, "stint", "tyre_compound", "position")
+    return tyres.strategy_outcomes(laps, _calendar(spark, data_dir))
 
 
 def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed pit stop, with time in the lane, tyres changed and places lost."""
-    return pits.pit_stops(current_laps(spark, data_dir, through="track_status"))
+    laps = current_laps(spark, data_dir, *PIT_COLUMNS, "track_status", "team", "position", "tyre_compound")
+    return pits.pit_stops(laps)
 
 
 def pit_loss_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a stop costs in each race, under green flag and otherwise."""
-    return pits.pit_loss_by_race(current_laps(spark, data_dir, through="track_status"))
+    return pits.pit_loss_by_race(current_laps(spark, data_dir, *PIT_COLUMNS, "track_status", "lap_time_sec"))
 
 
 def team_pit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of each season ranked by pit lane time."""
-    return pits.team_pit_ranking(current_laps(spark, data_dir, through="track_status"))
+    return pits.team_pit_ranking(current_laps(spark, data_dir, *PIT_COLUMNS, "track_status", "team"))
 
 
 def early_stop_duels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who pitted shortly before the car ahead, and whether that won them the place."""
-    return pits.early_stop_duels(current_laps(spark, data_dir, through="pit_in_time_sec"))
+    return pits.early_stop_duels(current_laps(spark, data_dir, *PIT_COLUMNS, "session_time_sec"))
 
 
 def lap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap chart: running order, interval and gap to the leader after every lap."""
-    return order.lap_intervals(current_laps(spark, data_dir, through="session_time_sec"))
+    return order.lap_intervals(current_laps(spark, data_dir, "session_time_sec"))
 
 
 def race_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final order of each race by distance and time."""
-    return order.race_classification(current_laps(spark, data_dir, through="position"))
+    return order.race_classification(current_laps(spark, data_dir, "session_time_sec", "team", "position"))
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laps led and places won and lost per driver and race."""
-    return order.position_changes(current_laps(spark, data_dir, through="position"))
+    return order.position_changes(current_laps(spark, data_dir, *PIT_COLUMNS, "position"))
 
 
 def close_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells spent within a second of the same car, and whether they ended in a pass."""
-    return order.close_battles(current_laps(spark, data_dir, through="session_time_sec"))
+    return order.close_battles(current_laps(spark, data_dir, "session_time_sec"))
 
 
 def traffic_pace_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pace in traffic against their pace in free air."""
-    return order.traffic_pace_cost(current_laps(spark, data_dir))
+    return order.traffic_pace_cost(current_laps(spark, data_dir, *CLEAN_COLUMNS, "session_time_sec"))
 
 
 def caution_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's periods under yellow flag, safety car or red flag."""
-    return flags.caution_periods(current_laps(spark, data_dir, through="track_status"))
+    return flags.caution_periods(current_laps(spark, data_dir, "track_status", "pit_in_time_sec"))
 
 
 def track_status_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each track status occurs per season, and how much it slows the cars."""
-    return flags.track_status_impact(current_laps(spark, data_dir))
+    return flags.track_status_impact(current_laps(spark, data_dir, *CLEAN_COLUMNS))
 
 
 def ideal_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's ideal lap from their best sectors, its rank and the time left unused."""
-    return pace.ideal_laps(current_laps(spark, data_dir))
+    return pace.ideal_laps(current_laps(spark, data_dir, *VALID_COLUMNS, *SECTOR_TIMES, "lap_time_sec"))
 
 
 def rolling_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean lap with the driver's five-lap average, best so far and gap to the field."""
-    return pace.rolling_pace(current_laps(spark, data_dir))
+    return pace.rolling_pace(current_laps(spark, data_dir, *CLEAN_COLUMNS))
 
 
 def lap_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean laps that are far off their stint's usual pace."""
-    return pace.lap_time_outliers(current_laps(spark, data_dir))
+    return pace.lap_time_outliers(current_laps(spark, data_dir, *CLEAN_COLUMNS, "stint"))
 
 
 def fastest_lap_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who held each race's fastest lap, from when, and by how much they improved it."""
-    return pace.fastest_lap_progression(current_laps(spark, data_dir))
+    laps = current_laps(spark, data_dir, *VALID_COLUMNS, "session_time_sec", "lap_time_sec")
+    return pace.fastest_lap_progression(laps)
 
 
 def speed_trap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of each race ranked by top speed at each trap."""
-    return pace.speed_trap_ranking(current_laps(spark, data_dir, through="speed_trap_st"))
+    return pace.speed_trap_ranking(current_laps(spark, data_dir, *SPEEDS, "team"))
 
 
 def venue_fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fastest valid laps of each venue and season."""
-    return venues.fastest_laps(current_laps(spark, data_dir), _calendar(spark, data_dir))
+    laps = current_laps(spark, data_dir, *VALID_COLUMNS, "lap_time_sec", "team", "tyre_compound", "tyre_life_laps")
+    return venues.fastest_laps(laps, _calendar(spark, data_dir))
 
 
 def deleted_lap_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted laps by venue, offence and corner."""
-    return venues.deleted_lap_reasons(current_laps(spark, data_dir), _calendar(spark, data_dir))
+    laps = current_laps(spark, data_dir, "is_deleted", "deleted_reason")
+    return venues.deleted_lap_reasons(laps, _calendar(spark, data_dir))
 
 
 def venue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dry-weather pace at each venue changed from one season to the next."""
-    return venues.year_over_year(current_laps(spark, data_dir), _calendar(spark, data_dir))
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, "tyre_compound")
+    return venues.year_over_year(laps, _calendar(spark, data_dir))
 
 
 def teammate_pace_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teammates compared lap for lap over a season."""
-    return seasons.teammate_pace_gaps(current_laps(spark, data_dir))
+    return seasons.teammate_pace_gaps(current_laps(spark, data_dir, *CLEAN_COLUMNS, "team"))
 
 
 def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,13 +155,14 @@ def season_standings(
     spark: SparkSession, data_dir: str, points_scale: Sequence[int] = seasons.POINTS_SCALE
 ) -> DataFrame:
     """Points per driver and race, their running total, and the final rank."""
-    laps = current_laps(spark, data_dir, through="position")
+    laps = current_laps(spark, data_dir, "position")
     return seasons.season_standings(laps, _calendar(spark, data_dir), points_scale)
 
 
 def team_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap, pit and deletion counts per driver, team and season, and in total."""
-    return seasons.team_season_rollup(current_laps(spark, data_dir, through="is_deleted"))
+    laps = current_laps(spark, data_dir, "team", "track_status", "pit_in_time_sec", "is_deleted", "position")
+    return seasons.team_season_rollup(laps)
 
 
 def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +172,7 @@ def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean lap placed, approximately, among all clean laps of its venue."""
-    return sketches.lap_percentiles(current_laps(spark, data_dir), _calendar(spark, data_dir))
+    return sketches.lap_percentiles(current_laps(spark, data_dir, *CLEAN_COLUMNS), _calendar(spark, data_dir))
 
 
 def approx_distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapforge.functions.clock import whole_milliseconds
-from lapforge.functions.expressions import named
-from lapforge.functions.laps import HAS_TEAM, IS_CLEAN, IS_GREEN, IS_PIT_LAP
+from lapforge.functions.columns import known
+from lapforge.functions.laps import has_team, is_clean, is_green, is_pit_lap
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
-from lapforge.operators.ordered import Preceding, with_preceding, with_rank
+from lapforge.operators.ordered import sum_of, with_preceding, with_rank
 from lapforge.operators.pairs import pairs_within
 from lapforge.schemas import ENTRY, RACE
 
@@ -22,91 +23,107 @@ _DRIVER_SEASON = ["year", "driver"]
 
 def driver_season_summary(summary: DataFrame, pace: DataFrame, stints: DataFrame) -> DataFrame:
     """One record per driver and season out of the race summary, race pace and tyre strategy marts."""
-    results = summary.where("driver IS NOT NULL").groupBy(*ENTRY).agg(
-        *named(
-            won="bool_or(finish_position = 1)",
-            on_podium="bool_or(finish_position BETWEEN 1 AND 3)",
-            finish="min(finish_position)",
-            laps="sum(total_laps)",
-            stops="sum(pit_stop_count)",
+    finish = F.col("finish_position")
+    records = (
+        summary.where(known("driver"))
+        .groupBy(*ENTRY)
+        .agg(
+            F.min(finish).alias("finish_position"),
+            F.sum("total_laps").alias("laps"),
+            F.sum("pit_stop_count").alias("stops"),
         )
-    )
-    records = results.groupBy(*_DRIVER_SEASON).agg(
-        *named(
-            races="count(*)",
-            wins="count_if(won)",
-            podiums="count_if(on_podium)",
-            best_finish="min(finish)",
-            total_laps="sum(laps)",
-            pit_stops="sum(stops)",
+        .groupBy(*_DRIVER_SEASON)
+        .agg(
+            F.count("*").alias("races"),
+            F.count_if(finish == 1).alias("wins"),
+            F.count_if(finish.between(1, 3)).alias("podiums"),
+            F.min(finish).alias("best_finish"),
+            F.sum("laps").alias("total_laps"),
+            F.sum("stops").alias("pit_stops"),
         )
     )
-    weighted_gap = "try_divide(sum(avg_gap_to_fastest_lap_sec * total_green_flag_laps), sum(total_green_flag_laps))"
-    speed = pace.groupBy(*_DRIVER_SEASON).agg(*named(mean_gap_sec=weighted_gap, mean_stddev_sec="avg(lap_time_stddev)"))
-    wear = stints.groupBy(*_DRIVER_SEASON).agg(*named(mean_degradation_sec="avg(deg_first_to_last_sec)"))
+    weight = F.col("total_green_flag_laps")
+    speed = pace.groupBy(*_DRIVER_SEASON).agg(
+        F.try_divide(F.sum(F.col("avg_gap_to_fastest_lap_sec") * weight), F.sum(weight)).alias("mean_gap_sec"),
+        F.avg("lap_time_stddev").alias("mean_stddev_sec"),
+    )
+    wear = stints.groupBy(*_DRIVER_SEASON).agg(F.avg("deg_first_to_last_sec").alias("mean_degradation_sec"))
     return records.join(speed, _DRIVER_SEASON, "left").join(wear, _DRIVER_SEASON, "left")
 
 
 def season_standings(laps: DataFrame, calendar: DataFrame, points_scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
     """Each driver's points per race, their running total in date order, and their final rank in the season."""
-    scale = " ".join(f"WHEN {position} THEN {points:d}" for position, points in enumerate(points_scale, start=1))
-    finishes = laps.groupBy(*ENTRY).agg(*named(finish_position="max_by(position, lap_number)"))
-    results = materialize(
-        attach(finishes, calendar.select(*RACE, "event_date"), RACE).selectExpr(
-            *ENTRY, "event_date", "finish_position", f"CASE finish_position {scale} ELSE 0 END AS points"
-        )
-    )
-    in_date_order = ["event_date IS NULL", "event_date", "round_number"]
-    running = with_preceding(results, _DRIVER_SEASON, in_date_order, points_before=Preceding("sum", "points"))
-    totals = results.groupBy(*_DRIVER_SEASON).agg(*named(season_points="sum(points)"))
-    return attach(running, with_rank(totals, ["year"], "-season_points", "season_rank"), _DRIVER_SEASON).selectExpr(
-        *results.columns, "points_before + points AS points_so_far", "season_points", "season_rank"
-    )
+    finish = F.col("finish_position")
+    points = F.when(finish.between(1, len(points_scale)), F.get(F.lit(list(points_scale)), finish - 1)).otherwise(0)
+    finishes = laps.groupBy(*ENTRY).agg(F.max_by("position", "lap_number").alias("finish_position"))
+    dated = attach(finishes, calendar.select(*RACE, "event_date"), RACE)
+    results = materialize(dated.select(*ENTRY, "event_date", finish, points.alias("points")))
+
+    in_date_order = [F.asc_nulls_last("event_date"), "round_number"]
+    running = with_preceding(results, _DRIVER_SEASON, in_date_order, points_before=sum_of(F.col("points")))
+    totals = results.groupBy(*_DRIVER_SEASON).agg(F.sum("points").alias("season_points"))
+    ranks = with_rank(totals, ["year"], "season_points", "season_rank", descending=True)
+    points_so_far = (F.col("points_before") + F.col("points")).alias("points_so_far")
+    return attach(running, ranks, _DRIVER_SEASON).select(*results.columns, points_so_far, "season_points", "season_rank")
 
 
 def team_season_rollup(laps: DataFrame) -> DataFrame:
     """Counts per driver, with subtotals per team and season and a grand total; ``level`` tells them apart."""
-    counts = {
-        "green_laps": f"count_if({IS_GREEN})",
-        "pit_entries": f"count_if({IS_PIT_LAP})",
-        "deleted_laps": "count_if(is_deleted)",
-        "laps_led": "count_if(position = 1)",
+    counted = {
+        "green_laps": is_green(),
+        "pit_entries": is_pit_lap(),
+        "deleted_laps": F.col("is_deleted"),
+        "laps_led": F.col("position") == 1,
     }
-    level = "CASE grouping_id() WHEN 0 THEN 'driver' WHEN 1 THEN 'team' WHEN 3 THEN 'year' ELSE 'all' END"
+    level = (
+        F.when(F.grouping("year") == 1, "all")
+        .when(F.grouping("team") == 1, "year")
+        .when(F.grouping("driver") == 1, "team")
+        .otherwise("driver")
+    )
     # A rollup with distinct counts copies each row twelve times, so it is given entries rather than laps.
-    entries = laps.groupBy(*ENTRY, "team").agg(*named(laps="count(*)", race="struct(year, round_number)", **counts))
-    return (
-        entries.rollup("year", "team", "driver")
-        .agg(
-            *named(level=level, laps="sum(laps)", races="count(DISTINCT race)", drivers="count(DISTINCT driver)"),
-            *named(**{name: f"sum({name})" for name in counts}),
-        )
-        .selectExpr("level", "* EXCEPT (level)")
+    entries = laps.groupBy(*ENTRY, "team").agg(
+        F.count("*").alias("laps"), *(F.count_if(condition).alias(name) for name, condition in counted.items())
     )
+    totals = entries.rollup("year", "team", "driver").agg(
+        level.alias("level"),
+        F.sum("laps").alias("laps"),
+        F.count_distinct(*RACE).alias("races"),
+        F.count_distinct("driver").alias("drivers"),
+        *(F.sum(name).alias(name) for name in counted),
+    )
+    return totals.select("level", *totals.drop("level").columns)
 
 
 def teammate_pace_gaps(laps: DataFrame) -> DataFrame:
-    """Per season, team and two of its drivers: their gaps on the laps that both drove clean in the same race."""
-    times_by_lap = f"map_from_entries(collect_list(struct(lap_number, {whole_milliseconds('lap_time_sec')})))"
-    entries = laps.where(f"{IS_CLEAN} AND {HAS_TEAM}").groupBy(*ENTRY, "team").agg(*named(times=times_by_lap))
-    pair = ["year", "team", "driver_a", "driver_b"]
+    """Per season, team and two of its drivers: their gaps on the laps that both drove clean in the same race.
+
+    Drivers are paired once per race, each with all their lap times, and not once per lap.
+    """
+    timed_lap = F.struct("lap_number", whole_milliseconds(F.col("lap_time_sec")))
+    entries = (
+        laps.where(is_clean() & has_team())
+        .groupBy(*ENTRY, "team")
+        .agg(F.map_from_entries(F.collect_list(timed_lap)).alias("times"))
+    )
+    gap_by_lap = F.map_zip_with("a.times", "b.times", lambda lap, own, other: own - other)
     gaps = (
         pairs_within(materialize(entries), [*RACE, "team"], "driver")
-        .selectExpr(
+        .select(
             *RACE,
             "team",
-            "a.driver AS driver_a",
-            "b.driver AS driver_b",
-            "explode(map_values(map_zip_with(a.times, b.times, (lap, own, other) -> own - other))) AS gap_ms",
+            F.col("a.driver").alias("driver_a"),
+            F.col("b.driver").alias("driver_b"),
+            F.explode(F.map_values(gap_by_lap)).alias("gap_ms"),
         )
-        .where("gap_ms IS NOT NULL")
+        .where(known("gap_ms"))
     )
     return aggregate_with_medians(
         materialize(gaps),
-        pair,
-        medians={"median_gap_ms": "gap_ms"},
-        races="count(DISTINCT round_number)",
-        laps_compared="count(*)",
-        laps_a_faster="count_if(gap_ms < 0)",
-        laps_b_faster="count_if(gap_ms > 0)",
+        ["year", "team", "driver_a", "driver_b"],
+        F.count_distinct("round_number").alias("races"),
+        F.count("*").alias("laps_compared"),
+        F.count_if(F.col("gap_ms") < 0).alias("laps_a_faster"),
+        F.count_if(F.col("gap_ms") > 0).alias("laps_b_faster"),
+        median_gap_ms="gap_ms",
     )

@@ -1,14 +1,13 @@
 """Approximate answers from mergeable sketches, whose size doesn't grow with the number of laps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapforge.analytics.venues import with_venue
 from lapforge.functions.clock import utc_date
-from lapforge.functions.expressions import named
-from lapforge.functions.laps import IS_CLEAN
-from lapforge.models.current import IS_IDENTIFIED
-from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize
+from lapforge.functions.laps import is_clean
+from lapforge.models.current import is_identified
+from lapforge.operators.joins import attach, pin
 from lapforge.schemas import LAP
 
 # Quantile sketches miss the true rank by about one part in this many.
@@ -23,13 +22,14 @@ _PERCENTS = (10, 50, 90, 99)
 
 def lap_time_quantiles(staged: DataFrame, calendar: DataFrame) -> DataFrame:
     """The 10th, 50th, 90th and 99th percentile of clean lap times per venue, season and compound."""
-    shares = ", ".join(f"{percent / 100}D" for percent in _PERCENTS)
-    quantiles = f"percentile_approx(lap_time_sec, array({shares}), {QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("lap_time_sec", [percent / 100 for percent in _PERCENTS], QUANTILE_ACCURACY)
     return (
-        with_venue(staged.where(IS_CLEAN), calendar)
+        with_venue(staged.where(is_clean()), calendar)
         .groupBy("venue", "year", "tyre_compound")
-        .agg(*named(clean_laps="count(*)", quantiles=quantiles))
-        .selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{n}] AS p{percent}_sec" for n, percent in enumerate(_PERCENTS)))
+        .agg(
+            F.count("*").alias("clean_laps"),
+            *(quantiles[index].alias(f"p{percent}_sec") for index, percent in enumerate(_PERCENTS)),
+        )
     )
 
 
@@ -39,39 +39,36 @@ def lap_percentiles(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     The laps are never sorted: each is looked up in a fixed number of quantiles of its venue.
     """
     steps = 2**PERCENTILE_BITS
-    shares = ", ".join(f"{step / steps}D" for step in range(1, steps + 1))
-    clean = materialize(with_venue(laps.where(IS_CLEAN).select(*LAP, "lap_time_sec"), calendar))
-    scales = clean.groupBy("venue").agg(
-        *named(quantiles=f"percentile_approx(lap_time_sec, array({shares}), {QUANTILE_ACCURACY})")
+    quantiles = F.percentile_approx("lap_time_sec", [step / steps for step in range(1, steps + 1)], QUANTILE_ACCURACY)
+    clean = with_venue(laps.where(is_clean()).select(*LAP, "lap_time_sec"), calendar)
+    scales = pin(clean.groupBy("venue").agg(quantiles.alias("quantiles")))
+    # A binary search for the number of quantiles at or below the lap's time.
+    reached = F.aggregate(
+        F.lit([2**bit for bit in range(PERCENTILE_BITS, -1, -1)]),
+        F.lit(0),
+        lambda below, leap: below + F.when(F.get("quantiles", below + leap - 1) <= F.col("lap_time_sec"), leap).otherwise(0),
     )
-    # A binary search for the number of quantiles at or below the lap's time, one bit per projection.
-    placed = attach(clean, scales, ["venue"], "inner").selectExpr("*", "0 AS reached")
-    for bit in range(PERCENTILE_BITS, -1, -1):
-        further = f"reached + {2**bit}"
-        placed = placed.selectExpr(
-            "* EXCEPT (reached)", f"if(get(quantiles, {further} - 1) <= lap_time_sec, {further}, reached) AS reached"
-        )
-    return placed.selectExpr(*LAP, "venue", "lap_time_sec", f"reached / {steps} AS percentile")
+    placed = attach(clean, scales.rows, ["venue"], "inner")
+    return placed.select(*LAP, "venue", "lap_time_sec", (reached / steps).alias("percentile"))
 
 
 def distinct_laps_by_day(staged: DataFrame) -> DataFrame:
     """Per load day its rows and distinct laps, and the distinct laps and drivers of all days up to it."""
     days = (
-        staged.where(IS_IDENTIFIED)
-        .groupBy(*named(load_date=utc_date("loaded_at")))
+        staged.where(is_identified())
+        .groupBy(utc_date(F.col("loaded_at")).alias("load_date"))
         .agg(
-            *named(
-                row_count="count(*)",
-                laps=f"hll_sketch_agg(xxhash64({', '.join(LAP)}), {DISTINCT_BITS})",
-                drivers=f"hll_sketch_agg(xxhash64(driver), {DISTINCT_BITS})",
-            )
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.xxhash64(*LAP), DISTINCT_BITS).alias("laps"),
+            F.hll_sketch_agg(F.xxhash64("driver"), DISTINCT_BITS).alias("drivers"),
         )
     )
     # One row per calendar day is left, which a single window can take.
-    return days.selectExpr(
+    so_far = Window.orderBy("load_date")
+    return days.select(
         "load_date",
         "row_count",
-        "hll_sketch_estimate(laps) AS laps_loaded",
-        "hll_sketch_estimate(hll_union_agg(laps) OVER (ORDER BY load_date)) AS laps_so_far",
-        "hll_sketch_estimate(hll_union_agg(drivers) OVER (ORDER BY load_date)) AS drivers_so_far",
+        F.hll_sketch_estimate("laps").alias("laps_loaded"),
+        F.hll_sketch_estimate(F.hll_union_agg("laps").over(so_far)).alias("laps_so_far"),
+        F.hll_sketch_estimate(F.hll_union_agg("drivers").over(so_far)).alias("drivers_so_far"),
     )

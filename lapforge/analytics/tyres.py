@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.analytics.venues import with_venue
-from lapforge.functions.expressions import named, over
-from lapforge.functions.laps import IS_CLEAN, first_known
+from lapforge.functions.columns import known, widened
+from lapforge.functions.laps import first_known, is_clean
+from lapforge.models.marts import STINT_END_LAPS
 from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
 from lapforge.schemas import ENTRY, RACE, STINT
@@ -16,68 +17,63 @@ def stint_degradation_trend(laps: DataFrame) -> DataFrame:
 
     The comparison needs six clean laps, so that the two sets never overlap.
     """
+    stint = Window.partitionBy(*STINT)
+    time, nth, total = F.col("lap_time_sec"), F.col("nth"), F.col("total")
+    is_long_enough = total >= 2 * STINT_END_LAPS
+    opening = F.avg(F.when(is_long_enough & (nth <= STINT_END_LAPS), time))
+    closing = F.avg(F.when(is_long_enough & (nth > total - STINT_END_LAPS), time))
     return (
-        laps.where(f"{IS_CLEAN} AND stint IS NOT NULL")
-        .selectExpr("*", f"row_number() {over(STINT, ['lap_number'])} AS nth", f"count(*) {over(STINT)} AS total")
+        laps.where(is_clean() & known("stint"))
+        .withColumns({"nth": F.row_number().over(stint.orderBy("lap_number")), "total": F.count("*").over(stint)})
         .groupBy(*STINT)
         .agg(
-            *named(
-                tyre_compound=first_known("tyre_compound"),
-                clean_laps="count(*)",
-                first_3_sec="avg(lap_time_sec) FILTER (WHERE total >= 6 AND nth <= 3)",
-                last_3_sec="avg(lap_time_sec) FILTER (WHERE total >= 6 AND nth > total - 3)",
-                slope_sec_per_lap="regr_slope(lap_time_sec, lap_number)",
-                lap_time_stddev="stddev_samp(lap_time_sec)",
-            )
-        )
-        .selectExpr(
-            *STINT,
-            "tyre_compound",
-            "clean_laps",
-            "first_3_sec",
-            "last_3_sec",
-            "last_3_sec - first_3_sec AS degradation_sec",
-            "slope_sec_per_lap",
-            "lap_time_stddev",
+            first_known(F.col("tyre_compound")).alias("tyre_compound"),
+            F.count("*").alias("clean_laps"),
+            opening.alias("first_3_sec"),
+            closing.alias("last_3_sec"),
+            (closing - opening).alias("degradation_sec"),
+            F.regr_slope(time, "lap_number").alias("slope_sec_per_lap"),
+            F.stddev_samp(time).alias("lap_time_stddev"),
         )
     )
 
 
 def compound_race_performance(laps: DataFrame) -> DataFrame:
     """Use and pace of each compound in each race, on clean laps."""
-    clean = laps.where(f"{IS_CLEAN} AND tyre_compound IS NOT NULL").select(*ENTRY, "tyre_compound", "lap_time_sec")
     compounds = aggregate_with_medians(
-        materialize(clean),
+        laps.where(is_clean() & known("tyre_compound")),
         [*RACE, "tyre_compound"],
-        medians={"median_lap_sec": "lap_time_sec"},
-        clean_laps="count(*)",
-        drivers="count(DISTINCT driver)",
-        fastest_lap_sec="min(lap_time_sec)",
+        F.count("*").alias("clean_laps"),
+        F.count_distinct("driver").alias("drivers"),
+        F.min("lap_time_sec").alias("fastest_lap_sec"),
+        median_lap_sec="lap_time_sec",
     )
-    return compounds.selectExpr(
+    # The window sees one row per compound of the race.
+    race = Window.partitionBy(*RACE)
+    return compounds.select(
         *RACE,
         "tyre_compound",
         "clean_laps",
         "drivers",
-        f"clean_laps / sum(clean_laps) {over(RACE)} AS lap_share",
+        (F.col("clean_laps") / F.sum("clean_laps").over(race)).alias("lap_share"),
         "fastest_lap_sec",
         "median_lap_sec",
-        f"median_lap_sec - min(median_lap_sec) {over(RACE)} AS gap_to_best_sec",
+        (F.col("median_lap_sec") - F.min("median_lap_sec").over(race)).alias("gap_to_best_sec"),
     )
 
 
 def compound_age_curve(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per venue, compound and tyre age, the time lost against the first clean lap on the same set."""
-    on_this_set = over([*STINT, "tyre_compound"], ["lap_number"])
-    losses = laps.where(
-        f"{IS_CLEAN} AND stint IS NOT NULL AND tyre_compound IS NOT NULL AND tyre_life_laps IS NOT NULL"
-    ).selectExpr(*RACE, "tyre_compound", "tyre_life_laps", f"lap_time_sec - first(lap_time_sec) {on_this_set} AS loss")
+    on_this_set = Window.partitionBy(*STINT, "tyre_compound").orderBy("lap_number")
+    counted = laps.where(is_clean() & known("stint", "tyre_compound", "tyre_life_laps"))
+    losses = counted.withColumn("loss_sec", F.col("lap_time_sec") - F.first("lap_time_sec").over(on_this_set))
+    point = ["venue", "tyre_compound", "tyre_life_laps"]
     return aggregate_with_medians(
-        materialize(with_venue(losses, calendar).drop(*RACE)),
-        ["venue", "tyre_compound", "tyre_life_laps"],
-        medians={"median_loss_sec": "loss"},
-        clean_laps="count(*)",
-        mean_loss_sec="avg(loss)",
+        materialize(with_venue(losses, calendar).select(*point, "loss_sec")),
+        point,
+        F.count("*").alias("clean_laps"),
+        F.avg("loss_sec").alias("mean_loss_sec"),
+        median_loss_sec="loss_sec",
     )
 
 
@@ -87,47 +83,42 @@ def tyre_life_survival(laps: DataFrame) -> DataFrame:
     A driver's last stint ends by finish or retirement, not by choice, and counts as censored.
     """
     ages = (
-        laps.where("stint IS NOT NULL")
+        laps.where(known("stint"))
         .groupBy(*STINT)
-        .agg(*named(tyre_compound=first_known("tyre_compound"), end_age="max(tyre_life_laps)"))
-        .selectExpr("*", f"stint < max(stint) {over(ENTRY)} AS was_changed")
-        .where("tyre_compound IS NOT NULL AND end_age IS NOT NULL")
+        .agg(first_known(F.col("tyre_compound")).alias("tyre_compound"), F.max("tyre_life_laps").alias("end_age"))
+        .withColumn("was_changed", F.col("stint") < F.max("stint").over(Window.partitionBy(*ENTRY)))
+        .where(known("tyre_compound", "end_age"))
         .groupBy("tyre_compound", "end_age")
-        .agg(*named(changed="count_if(was_changed)", censored="count_if(NOT was_changed)"))
+        .agg(F.count_if("was_changed").alias("changed"), F.count_if(~F.col("was_changed")).alias("censored"))
     )
     # From here on there is one row per compound and age.
-    at_risk = f"sum(changed + censored) {over(['tyre_compound'], ['end_age DESC'])} AS at_risk"
-    survival = F.product(F.expr("1 - changed / at_risk")).over(Window.partitionBy("tyre_compound").orderBy("end_age"))
-    return ages.selectExpr("tyre_compound", "end_age", at_risk, "changed", "censored").withColumn("survival", survival)
+    compound = Window.partitionBy("tyre_compound")
+    at_risk = F.sum(F.col("changed") + F.col("censored")).over(compound.orderBy(F.desc("end_age")))
+    survival = F.product(1 - F.col("changed") / F.col("at_risk")).over(compound.orderBy("end_age"))
+    risks = ages.select("tyre_compound", "end_age", at_risk.alias("at_risk"), "changed", "censored")
+    return risks.withColumn("survival", survival)
 
 
 def strategy_outcomes(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per venue and sequence of compounds, such as "SOFT>HARD", how often it is run and how it finishes."""
+    placing = F.struct("lap_number", "position")
     stints = laps.groupBy(*STINT).agg(
-        *named(
-            compound=f"coalesce({first_known('tyre_compound')}, '?')",
-            first_lap="min(struct(lap_number, position))",
-            last_lap="max(struct(lap_number, position))",
-        )
+        F.coalesce(first_known(F.col("tyre_compound")), F.lit("?")).alias("compound"),
+        F.min(placing).alias("first_lap"),
+        F.max(placing).alias("last_lap"),
     )
-    in_stint_order = "sort_array(collect_list(struct(stint, compound)) FILTER (WHERE stint IS NOT NULL))"
     entries = stints.groupBy(*ENTRY).agg(
-        *named(
-            stints="count(stint)",
-            strategy=f"array_join({in_stint_order}.compound, '>')",
-            start="min(first_lap).position",
-            finish="max(last_lap).position",
-        )
+        F.sort_array(F.collect_list(F.when(known("stint"), F.struct("stint", "compound")))).alias("stints"),
+        F.min("first_lap")["position"].alias("start"),
+        F.max("last_lap")["position"].alias("finish"),
     )
     return (
-        with_venue(entries.where("stints > 0"), calendar)
-        .groupBy("venue", "strategy")
+        with_venue(entries.where(F.size("stints") > 0), calendar)
+        .groupBy("venue", F.array_join("stints.compound", ">").alias("strategy"))
         .agg(
-            *named(
-                entries="count(*)",
-                wins="count_if(finish = 1)",
-                mean_finish_position="avg(finish)",
-                mean_positions_gained="avg(bigint(start) - finish)",
-            )
+            F.count("*").alias("entries"),
+            F.count_if(F.col("finish") == 1).alias("wins"),
+            F.avg("finish").alias("mean_finish_position"),
+            F.avg(widened("start") - F.col("finish")).alias("mean_positions_gained"),
         )
     )

@@ -1,62 +1,63 @@
 """Circuits: their records, their offences, and their pace from season to season."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named, over
-from lapforge.functions.laps import IS_CLEAN, IS_VALID, ON_DRY_TYRES
+from lapforge.functions.columns import known, widened
+from lapforge.functions.laps import is_clean, is_valid, on_dry_tyres
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
 from lapforge.schemas import RACE
 
+# In a ruling such as "OFF TRACK AT CORNER 4 LAP 12": where the offence ends, and the corner's number.
+_END_OF_OFFENCE = " AT CORNER | LAP "
+_CORNER = " AT CORNER ([0-9]{1,3})(?![0-9])"
+
 
 def with_venue(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the race's ``venue``; rows of races without one are left out."""
-    return attach(rows, calendar.where("venue IS NOT NULL").select(*RACE, "venue"), RACE, "inner")
+    return attach(rows, calendar.where(known("venue")).select(*RACE, "venue"), RACE, "inner")
 
 
 def fastest_laps(laps: DataFrame, calendar: DataFrame, places: int = 10) -> DataFrame:
     """The fastest valid laps of each venue and season; a driver may hold several places."""
     # Spark keeps only the first rows of each venue in every task before it shuffles this window.
-    by_time = over(["venue", "year"], ["lap_time_sec", "round_number", "driver", "lap_number"])
+    by_time = Window.partitionBy("venue", "year").orderBy("lap_time_sec", "round_number", "driver", "lap_number")
     details = ("round_number", "driver", "team", "lap_number", "lap_time_sec", "tyre_compound", "tyre_life_laps")
     return (
-        with_venue(laps.where(f"lap_time_sec IS NOT NULL AND {IS_VALID}"), calendar)
-        .selectExpr("venue", "year", f"row_number() {by_time} AS place", *details)
-        .where(f"place <= {places:d}")
+        with_venue(laps.where(known("lap_time_sec") & is_valid()), calendar)
+        .select("venue", "year", F.row_number().over(by_time).alias("place"), *details)
+        .where(F.col("place") <= places)
     )
 
 
 def deleted_lap_reasons(laps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Deleted laps per venue, offence and corner, read from texts like "OFF TRACK AT CORNER 4 LAP 12; note"."""
+    """Deleted laps per venue, offence and corner, read from the officials' ruling before any note."""
+    offence = F.nullif(F.trim(F.split("ruling", _END_OF_OFFENCE, 2)[0]), F.lit(""))
+    corner = F.nullif(F.regexp_extract("ruling", _CORNER, 1), F.lit("")).cast("int")
     return (
         with_venue(laps.where("is_deleted"), calendar)
-        .selectExpr("*", "upper(substring_index(deleted_reason, ';', 1)) AS ruling")
-        .selectExpr(
-            "*",
-            "coalesce(nullif(trim(split(ruling, ' AT CORNER | LAP ', 2)[0]), ''), 'UNKNOWN') AS offence",
-            "try_cast(regexp_extract(ruling, ' AT CORNER ([0-9]{1,3})(?![0-9])', 1) AS INT) AS corner",
-        )
+        .withColumn("ruling", F.upper(F.substring_index("deleted_reason", ";", 1)))
+        .withColumns({"offence": F.coalesce(offence, F.lit("UNKNOWN")), "corner": corner})
         .groupBy("venue", "offence", "corner")
         .agg(
-            *named(
-                deleted_laps="count(*)", drivers="count(DISTINCT driver)", races="count(DISTINCT year, round_number)"
-            )
+            F.count("*").alias("deleted_laps"),
+            F.count_distinct("driver").alias("drivers"),
+            F.count_distinct(*RACE).alias("races"),
         )
     )
 
 
 def year_over_year(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Clean pace on dry tyres per venue and season, against the season before."""
-    dry = with_venue(laps.where(f"{IS_CLEAN} AND {ON_DRY_TYRES}").select(*RACE, "lap_time_sec"), calendar)
     seasons = aggregate_with_medians(
-        materialize(dry),
+        with_venue(laps.where(is_clean() & on_dry_tyres()), calendar),
         ["venue", "year"],
-        medians={"median_lap_sec": "lap_time_sec"},
-        races="count(DISTINCT round_number)",
-        clean_laps="count(*)",
-        fastest_lap_sec="min(lap_time_sec)",
+        F.count_distinct("round_number").alias("races"),
+        F.count("*").alias("clean_laps"),
+        F.min("lap_time_sec").alias("fastest_lap_sec"),
+        median_lap_sec="lap_time_sec",
     )
-    year_before = over(["venue"], ["bigint(year)"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
-    compared = seasons.selectExpr("*", f"max(median_lap_sec) {year_before} AS previous_median_sec")
-    return compared.selectExpr("*", "median_lap_sec - previous_median_sec AS change_sec")
+    year_before = Window.partitionBy("venue").orderBy(widened("year")).rangeBetween(-1, -1)
+    compared = seasons.withColumn("previous_median_sec", F.max("median_lap_sec").over(year_before))
+    return compared.withColumn("change_sec", F.col("median_lap_sec") - F.col("previous_median_sec"))

@@ -1,5 +1 @@
-"""Column-level building blocks.
-
-They are Spark SQL fragments, for ``selectExpr``, ``where`` and ``expr``: they run in the JVM, serve
-batch and streaming alike, and a wide projection reaches Spark in one call per column.
-"""
+"""Column-level building blocks. All are built-in Spark expressions, so they serve batch and streaming alike."""

@@ -1,31 +1,53 @@
 """Conversions between units of time. None depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _nearest_whole(value: str) -> str:
-    # Halves go away from zero as in round(), which would take a detour through BigDecimal for every row.
-    return f"try_cast({value} + signum({value}) * 0.5D AS BIGINT)"
+_SECONDS_PER_DAY = 24 * 60 * 60
+# Several whole numbers below this can be added up within 64 bits.
+_MAX_WHOLE = 1e18
 
 
-def whole_milliseconds(seconds: str) -> str:
+def whole_milliseconds(seconds: Column) -> Column:
     """Seconds rounded to milliseconds, so that sums and ties are exact; null for NaN."""
-    return _nearest_whole(f"({seconds}) * 1e3D")
+    return _nearest_whole(seconds * 1e3)
 
 
-def whole_microseconds(seconds: str) -> str:
+def whole_microseconds(seconds: Column) -> Column:
     """Seconds rounded to microseconds; null for NaN."""
-    return _nearest_whole(f"({seconds}) * 1e6D")
+    return _nearest_whole(seconds * 1e6)
 
 
-def in_seconds(microseconds: str) -> str:
+def in_seconds(microseconds: Column) -> Column:
     """Microseconds as fractional seconds."""
-    return f"({microseconds}) / 1e6D"
+    return microseconds / 1e6
+
+
+def interval_microseconds(interval: Column) -> Column:
+    """The length of a day-time interval."""
+    seconds = interval.cast("interval second").cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
-def utc_wall_time(instant: str) -> str:
+def utc_wall_time(instant: Column) -> Column:
     """What a clock in UTC shows at the instant."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_wall_time())
+
+
+def utc_instant(wall_time: Column) -> Column:
+    """The instant at which a clock in UTC shows the time."""
+    return F.timestamp_micros(interval_microseconds(wall_time - _epoch_wall_time()))
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column) -> Column:
     """The date in UTC at the instant."""
-    return f"CAST({utc_wall_time(instant)} AS DATE)"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def _epoch_wall_time() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def _nearest_whole(value: Column) -> Column:
+    # Halves go away from zero as in round(), which would take a detour through BigDecimal for every row.
+    return F.when(F.abs(value) < _MAX_WHOLE, (value + F.signum(value) * 0.5).cast("bigint"))

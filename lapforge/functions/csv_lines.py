@@ -4,20 +4,21 @@
 have their own header, and their broken lines must be noticed.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_WELL_QUOTED_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def fields(line: str) -> str:
+def fields(line: Column) -> Column:
     """The line's fields with their quotes still on; null if its quoting is broken."""
-    return rf"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'
-            THEN regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)
-    END"""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), quoted_fields)
 
 
-def unquoted(field: str) -> str:
+def unquoted(field: Column) -> Column:
     """The value of one of the :func:`fields`."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,50 +1,64 @@
 """Write typed values in the text form of the raw table. No result is null."""
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from lapforge.functions.clock import utc_wall_time
 
+# How the raw table spells a missing number, a missing time and any other missing value.
+MISSING_NUMBER = "nan"
+MISSING_TIME = "NaT"
+MISSING_VALUE = "None"
+
 # Enough optional digits for the smallest double.
-_PLAIN_PATTERN = "concat('0.0', repeat('#', 340))"
+_PLAIN_PATTERN = "0.0" + "#" * 340
 
 
-def seconds(microseconds: str) -> str:
+def seconds(microseconds: Column) -> Column:
     """A duration as exact seconds with at least one fraction digit: "91.2", "12.0" or "nan"."""
-    six_digits = f"CAST(CAST({microseconds} AS DECIMAL(19, 0)) * 0.000001BD AS STRING)"
-    return f"coalesce(regexp_replace({six_digits}, '0{{1,5}}$', ''), 'nan')"
+    six_digits = (microseconds.cast("decimal(19, 0)") * Decimal("0.000001")).cast("string")
+    return F.coalesce(F.regexp_replace(six_digits, "0{1,5}$", ""), F.lit(MISSING_NUMBER))
 
 
-def decimal(value: str) -> str:
+def decimal(value: Column) -> Column:
     """The shortest decimal without exponent that reads back as the value, or "nan", "inf", "-inf"."""
-    return f"""CASE
-        WHEN {value} IS NULL OR isnan({value}) THEN 'nan'
-        WHEN {value} = 0 OR (abs({value}) >= 1e-3D AND abs({value}) < 1e7D) THEN CAST({value} AS STRING)
-        WHEN abs({value}) < 1e16D THEN format_number({value}, {_PLAIN_PATTERN})
-        WHEN {value} = double('inf') THEN 'inf'
-        WHEN {value} = double('-inf') THEN '-inf'
-        ELSE {_huge_decimal(value)}
-    END"""
-
-
-def _huge_decimal(value: str) -> str:
-    """From 1e16 on, Java may print more digits than needed, so the fewest that read back are padded with zeros."""
-    candidates = ", ".join(f"format_string('%.{digits}e', {value})" for digits in (14, 15, 16))
-    width = f"int(substring_index(form, 'e', -1)) + if({value} < 0, 2, 1)"
-    return f"""transform(
-        filter(array({candidates}), form -> double(form) = {value}),
-        form -> concat(rpad(replace(substring_index(form, 'e', 1), '.'), {width}, '0'), '.0')
-    )[0]"""
+    size = F.abs(value)
+    return (
+        F.when(value.isNull() | value.isNaN(), MISSING_NUMBER)
+        .when((size == 0) | ((size >= 1e-3) & (size < 1e7)), value.cast("string"))
+        .when(size < 1e16, F.call_function("format_number", value, F.lit(_PLAIN_PATTERN)))
+        .when(size < float("inf"), _huge_decimal(value))
+        .when(value > 0, "inf")
+        .otherwise("-inf")
+    )
 
 
-def timestamp(value: str) -> str:
+def timestamp(value: Column) -> Column:
     """UTC time cut to milliseconds, "2025-04-11 08:33:02.000", or "NaT"."""
-    full = f"CAST({utc_wall_time(value)} AS STRING)"
-    return f"coalesce(concat(left({full}, 19), '.', rpad(substring({full}, 21), 3, '0')), 'NaT')"
+    full = utc_wall_time(value).cast("string")
+    milliseconds = F.rpad(F.substring(full, 21, 3), 3, "0")
+    return F.coalesce(F.concat(F.substring(full, 1, 19), F.lit("."), milliseconds), F.lit(MISSING_TIME))
 
 
-def boolean(value: str) -> str:
+def boolean(value: Column) -> Column:
     """One of "True", "False" and "None"."""
-    return f"CASE {value} WHEN true THEN 'True' WHEN false THEN 'False' ELSE 'None' END"
+    return F.when(value, "True").when(~value, "False").otherwise(MISSING_VALUE)
 
 
-def text(value: str) -> str:
+def text(value: Column) -> Column:
     """The text itself, or "None"."""
-    return f"coalesce({value}, 'None')"
+    return F.coalesce(value, F.lit(MISSING_VALUE))
+
+
+def _huge_decimal(value: Column) -> Column:
+    """From 1e16 on, Java may print more digits than needed, so the fewest that read back are padded with zeros."""
+
+    def written_out(scientific: Column) -> Column:
+        digits = F.regexp_replace(scientific, r"\.|e.*", "")
+        width = F.instr(scientific, ".") - 1 + F.substring_index(scientific, "e", -1).cast("int")
+        return F.concat(F.rpad(digits, width, "0"), F.lit(".0"))
+
+    forms = F.array(*(F.format_string(f"%.{digits}e", value) for digits in (14, 15, 16)))
+    return F.transform(F.filter(forms, lambda form: form.cast("double") == value), written_out)[0]

@@ -1,48 +1,105 @@
 """The racing vocabulary, as conditions and aggregates over staged lap columns."""
 
-from lapforge.functions.expressions import is_in, over
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from lapforge.functions.columns import holds, known, widened
 from lapforge.schemas import ENTRY
 
 # Tyre compounds that the regulations know.
 DRY_COMPOUNDS = ("SOFT", "MEDIUM", "HARD")
-COMPOUNDS = (*DRY_COMPOUNDS, "INTERMEDIATE", "WET")
+WET_COMPOUNDS = ("INTERMEDIATE", "WET")
+COMPOUNDS = (*DRY_COMPOUNDS, *WET_COMPOUNDS)
 
+# The session type of a race, as opposed to practice, qualifying and sprint.
+RACE_SESSION = "R"
 # A car this close to the one ahead is in its wake.
 CLOSE_INTERVAL_MS = 1000
 
+# The columns that visits_pit_lane, is_clean and is_valid read.
+PIT_COLUMNS = ("pit_in_time_sec", "pit_out_time_sec")
+CLEAN_COLUMNS = ("lap_time_sec", *PIT_COLUMNS, "track_status", "is_accurate")
+VALID_COLUMNS = ("is_accurate", "is_deleted")
+# What a lap tells about its set of tyres.
+TYRE_COLUMNS = ("stint", "tyre_compound", "tyre_life_laps")
+
 
-def under_caution(track_status: str) -> str:
+def under_caution(track_status: str = "track_status") -> Column:
     """Whether the status holds a code for yellow (2), safety car (3, 4), red (5) or virtual safety car (6, 7)."""
-    return f"({track_status} RLIKE '[2-7]')"
+    return F.col(track_status).rlike("[2-7]")
+
+
+def is_green() -> Column:
+    """No caution showed during the lap; null if its status is unknown."""
+    return ~under_caution()
+
+
+def is_pit_lap() -> Column:
+    """The lap ended in the pit lane."""
+    return known("pit_in_time_sec")
+
+
+def is_outlap() -> Column:
+    """The lap began in the pit lane."""
+    return known("pit_out_time_sec")
+
+
+def visits_pit_lane() -> Column:
+    """The lap began or ended in the pit lane."""
+    return is_pit_lap() | is_outlap()
+
+
+def is_flying() -> Column:
+    """The lap is timed and was driven on the track from line to line."""
+    return known("lap_time_sec") & ~visits_pit_lane()
 
 
-IS_GREEN = f"(NOT {under_caution('track_status')})"
-IS_PIT_LAP = "(pit_in_time_sec IS NOT NULL)"
-IS_OUTLAP = "(pit_out_time_sec IS NOT NULL)"
-# Timed, and driven on the track from line to line.
-IS_FLYING = f"(lap_time_sec IS NOT NULL AND NOT {IS_PIT_LAP} AND NOT {IS_OUTLAP})"
-# Shows the car's real pace.
-IS_CLEAN = f"({IS_FLYING} AND is_accurate AND {IS_GREEN})"
-# May count for records.
-IS_VALID = "(is_accurate AND is_deleted IS NOT TRUE)"
-HAS_CLOCK = "(session_time_sec IS NOT NULL AND NOT isnan(session_time_sec))"
-HAS_TEAM = f"(NOT {is_in('team', ('', 'nan', 'None'))})"
-ON_DRY_TYRES = is_in("tyre_compound", DRY_COMPOUNDS)
+def is_clean() -> Column:
+    """The lap shows the car's real pace: flying, accurately timed and under green flag."""
+    return is_flying() & F.col("is_accurate") & is_green()
 
-# Current laps hold each lap number once, so this window is no larger than the race is long.
-BY_LAP = over(ENTRY, ["lap_number"])
 
+def is_valid() -> Column:
+    """The lap may count for records."""
+    return F.col("is_accurate") & ~holds(F.col("is_deleted"))
 
-def lap_before(column: str) -> str:
+
+def has_clock() -> Column:
+    """The session clock at the lap's end is neither null nor NaN."""
+    return known("session_time_sec") & ~F.isnan("session_time_sec")
+
+
+def has_team() -> Column:
+    """The team is a real name and no placeholder."""
+    return ~F.col("team").isin("", "nan", "None")
+
+
+def on_dry_tyres() -> Column:
+    """The compound is one of those for a dry track."""
+    return F.col("tyre_compound").isin(*DRY_COMPOUNDS)
+
+
+def by_lap() -> WindowSpec:
+    """A driver's race in lap order. On current laps, this window is no larger than the race is long."""
+    return Window.partitionBy(*ENTRY).orderBy("lap_number")
+
+
+def on_lap_before(value: Column) -> Column:
     """The value on the driver's lap numbered exactly one lower; null if that lap is missing."""
-    return f"CASE WHEN lag(lap_number) {BY_LAP} = lap_number - 1L THEN lag({column}) {BY_LAP} END"
+    return _on_neighbouring_lap(value, -1)
 
 
-def lap_after(column: str) -> str:
+def on_lap_after(value: Column) -> Column:
     """The value on the driver's lap numbered exactly one higher; null if that lap is missing."""
-    return f"CASE WHEN lead(lap_number) {BY_LAP} = lap_number + 1L THEN lead({column}) {BY_LAP} END"
+    return _on_neighbouring_lap(value, 1)
 
 
-def first_known(column: str) -> str:
+def first_known(value: Column) -> Column:
     """Aggregate: the value on the lowest-numbered lap that has one."""
-    return f"min_by({column}, lap_number) FILTER (WHERE {column} IS NOT NULL)"
+    return F.min_by(value, F.when(value.isNotNull(), F.col("lap_number")))
+
+
+def _on_neighbouring_lap(value: Column, step: int) -> Column:
+    window = by_lap()
+    is_adjacent = F.lead("lap_number", step).over(window) == widened("lap_number") + step
+    return F.when(is_adjacent, F.lead(value, step).over(window))

@@ -1,8 +1,12 @@
 """Read typed values from the text of the raw table. Unreadable text gives null, never an error."""
 
-from lapforge.functions.expressions import is_in
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
+# Spark's cast checks the order of these characters. Left alone, it would also take "1d", "0x1p3" and "inf".
+_DECIMAL_CHARACTERS = r"^\s*+[0-9.eE+-]++\s*+\z"
+_NAN = r"(?i)^\s*nan\s*\z"
+_PLACEHOLDER = r"(?i)^\s*+(?:nan|nat|none)?\s*+\z"
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = r"\d\d:\d\d"
@@ -10,62 +14,61 @@ _SECOND = r":\d\d(?:\.\d++)?+"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _LOADER_TIMESTAMP = rf"^{_DATE} {_MINUTE}{_SECOND}(?:\+00:00)?+\z"
 _ISO_TIMESTAMP = rf"^\s*({_DATE})(?:([ T]{_MINUTE})({_SECOND})? ?({_OFFSET})?)?\s*\z"
+# What stands in for each part of an ISO timestamp that is left out.
+_USUAL_PARTS = ["", "T00:00", ":00", "Z"]
 
 
-def _any_decimal(text: str) -> str:
-    """Spark's own cast also takes "1d", "0x1p3" and "inf", and rejects "nan" only by way of a slow exception.
-
-    It is right about any text without letters, which spares nearly all values the regular expression.
-    """
-    is_safe = f"lower({text}) = upper({text}) OR {text} RLIKE r'{_DECIMAL}'"
-    return f"CASE WHEN {text} != 'nan' AND {text} != '' AND ({is_safe}) THEN try_cast({text} AS DOUBLE) END"
-
-
-def decimal(text: str) -> str:
+def decimal(text: Column) -> Column:
     """A finite decimal, exponent allowed."""
     # The remainder leaves finite values as they are and turns an overflow into NaN, with a single parse.
-    return f"nanvl({_any_decimal(text)} % double('inf'), NULL)"
+    return F.nanvl(_any_decimal(text) % float("inf"), F.lit(None))
 
 
-def decimal_or_nan(text: str) -> str:
+def decimal_or_nan(text: Column) -> Column:
     """Like :func:`decimal`, but the text "nan" stays NaN."""
-    return rf"coalesce({decimal(text)}, CASE WHEN {text} RLIKE r'(?i)^\s*nan\s*$' THEN double('nan') END)"
+    return F.coalesce(decimal(text), F.when(text.rlike(_NAN), float("nan")))
 
 
-def truncated_decimal(text: str) -> str:
+def truncated_decimal(text: Column) -> Column:
     """A decimal cut toward zero, for counters that were written as floats ("12.0")."""
-    return f"try_cast({_any_decimal(text)} AS INT)"
+    return _any_decimal(text).try_cast("int")
 
 
-def integer(text: str) -> str:
+def integer(text: Column) -> Column:
     """A 32-bit integer without a fraction."""
-    return f"try_cast({text} AS INT)"
+    return text.try_cast("int")
 
 
-def boolean(text: str) -> str:
+def boolean(text: Column) -> Column:
     """true, t, yes, y, 1 or false, f, no, n, 0, in any case."""
-    return f"try_cast({text} AS BOOLEAN)"
+    # A failing cast costs an exception, so the frequent placeholders are kept away from it.
+    return text_except(text, "nan", "None", "").try_cast("boolean")
 
 
-def timestamp(text: str) -> str:
+def timestamp(text: Column) -> Column:
     """An ISO date with optional time, in UTC unless it names an offset, whatever the session's time zone.
 
-    The lambda has a second use: Spark compiles a projection that holds one column by column. Fused
-    into one method, the 36 columns of a lap exceed what the JVM compiles and run ten times slower.
+    ``zip_with`` also keeps the surrounding projection out of whole-stage code generation. Fused into
+    one method, the 36 columns of a lap exceed what the JVM compiles and run ten times slower.
     """
-    parts = f"split(regexp_replace({text}, r'{_ISO_TIMESTAMP}', '$1,$2,$3,$4'), ',')"
-    completed = f"zip_with({parts}, array('', 'T00:00', ':00', 'Z'), (part, usual) -> if(part = '', usual, part))"
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_LOADER_TIMESTAMP}' THEN concat(substring_index({text}, '+', 1), 'Z')
-        WHEN {text} RLIKE r'{_ISO_TIMESTAMP}' THEN array_join({completed}, '')
-    END AS TIMESTAMP)"""
+    parts = F.split(F.regexp_replace(text, _ISO_TIMESTAMP, "$1,$2,$3,$4"), ",")
+    completed = F.zip_with(parts, F.lit(_USUAL_PARTS), lambda part, usual: F.when(part == "", usual).otherwise(part))
+    return (
+        F.when(text.rlike(_LOADER_TIMESTAMP), F.concat(F.substring_index(text, "+", 1), F.lit("Z")))
+        .when(text.rlike(_ISO_TIMESTAMP), F.array_join(completed, ""))
+        .try_cast("timestamp")
+    )
 
 
-def text_except(text: str, *placeholders: str) -> str:
+def text_except(text: Column, *placeholders: str) -> Column:
     """The text itself, or null where it is exactly one of the placeholders."""
-    return f"CASE WHEN NOT {is_in(text, placeholders)} THEN {text} END"
+    return F.when(~text.isin(*placeholders), text)
 
 
-def is_placeholder(text: str) -> str:
+def is_placeholder(text: Column) -> Column:
     """Whether the text is one of the ways in which loaders spell a missing value."""
-    return rf"({text} RLIKE r'(?i)^\s*(?:nan|nat|none)?\s*\z')"
+    return text.rlike(_PLACEHOLDER)
+
+
+def _any_decimal(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))

@@ -1,16 +1,17 @@
 """Pick the laps of the timing feed that the raw table lacks, and put them into its text form."""
 
 from datetime import UTC, datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapforge.functions import formatting
-from lapforge.functions.expressions import literal
-from lapforge.operators.joins import attach, excluding
+from lapforge.functions.columns import all_of, known
+from lapforge.functions.laps import RACE_SESSION
+from lapforge.operators.joins import attach, excluding, matching
 from lapforge.schemas import FEED_LAPS, RACE, TIMING_COLUMNS
 
-IS_RACE_SESSION = "session_type = 'R'"
-
 _FORMAT_OF_TYPE = {
     "bigint": formatting.seconds,
     "double": formatting.decimal,
@@ -27,12 +28,12 @@ def load_stamp() -> str:
 
 def loaded_rounds(raw: DataFrame) -> DataFrame:
     """The rounds whose year and number the raw table holds as plain integer text, with their ``row_count``."""
-    typed = ["try_cast(year AS INT)", "try_cast(round_number AS BIGINT)"]
+    numbers = {name: F.col(name).try_cast(FEED_LAPS[name]) for name in RACE}
     return (
         raw.groupBy(*RACE)
-        .count()
-        .where(" AND ".join(f"string({value}) = {name}" for name, value in zip(RACE, typed)))
-        .selectExpr(*(f"{value} AS {name}" for name, value in zip(RACE, typed)), "count AS row_count")
+        .agg(F.count("*").alias("row_count"))
+        .where(all_of(number.cast("string") == F.col(name) for name, number in numbers.items()))
+        .withColumns(numbers)
     )
 
 
@@ -41,30 +42,42 @@ def not_yet_loaded(rounds: DataFrame, raw: DataFrame) -> DataFrame:
     return excluding(rounds, loaded_rounds(raw).select(*RACE))
 
 
+def race_laps(feed: DataFrame) -> DataFrame:
+    """The feed without practice, qualifying and sprints."""
+    return feed.where(F.col("session_type") == RACE_SESSION)
+
+
+def offered_rounds(feed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The scheduled rounds of which the feed has race laps, with their ``event_name``."""
+    return matching(calendar.select(*RACE, "event_name"), race_laps(feed).select(*RACE).distinct())
+
+
 def race_laps_of(feed: DataFrame, rounds: DataFrame) -> DataFrame:
     """The feed's race laps of the given rounds, with the rounds' ``event_name``."""
-    return attach(feed.where(IS_RACE_SESSION), rounds.select(*RACE, "event_name"), RACE, "inner")
+    return attach(race_laps(feed), rounds.select(*RACE, "event_name"), RACE, "inner")
 
 
 def identified_race_laps(feed: DataFrame) -> DataFrame:
     """The feed's race laps that have a driver and, added as staging would read it, a ``lap_number``."""
-    numbered = feed.selectExpr("*", "try_cast(lapnumber AS INT) AS lap_number")
-    return numbered.where(f"{IS_RACE_SESSION} AND driver IS NOT NULL AND lap_number IS NOT NULL")
+    numbered = race_laps(feed).withColumn("lap_number", F.col("lapnumber").try_cast("int"))
+    return numbered.where(known("driver", "lap_number"))
 
 
 def as_raw_rows(laps: DataFrame, loaded_at: str) -> DataFrame:
     """Feed laps with an ``event_name`` as rows of the raw table: all text, with placeholders for nulls."""
-    return laps.selectExpr(
-        *(f"{_FORMAT_OF_TYPE[FEED_LAPS[name]](name)} AS {name}" for name in TIMING_COLUMNS),
-        *loader_columns(loaded_at),
-    )
+    return laps.select(*map(_as_text, TIMING_COLUMNS), *loader_columns(loaded_at))
 
 
-def loader_columns(loaded_at: str) -> list[str]:
+def loader_columns(loaded_at: str) -> list[Column]:
     """The raw columns that tell which race and which load a row belongs to."""
     return [
-        *(f"string({name}) AS {name}" for name in RACE),
-        f"{formatting.text('event_name')} AS event_name",
-        "'R' AS session_type",
-        f"{literal(loaded_at)} AS loaded_at",
+        *(F.col(name).cast("string") for name in RACE),
+        formatting.text(F.col("event_name")).alias("event_name"),
+        F.lit(RACE_SESSION).alias("session_type"),
+        F.lit(loaded_at).alias("loaded_at"),
     ]
+
+
+@cache
+def _as_text(name: str) -> Column:
+    return _FORMAT_OF_TYPE[FEED_LAPS[name]](F.col(name)).alias(name)

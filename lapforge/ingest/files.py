@@ -1,66 +1,74 @@
 """Turn delivered CSV files, each with its own columns, into rows of the raw table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapforge.functions import csv_lines
-from lapforge.functions.expressions import literal, named
+from lapforge.functions.formatting import MISSING_NUMBER, MISSING_TIME
 from lapforge.ingest.feed import loader_columns, not_yet_loaded
 from lapforge.operators.joins import attach
 from lapforge.schemas import FEED_LAPS, RACE, TIMING_COLUMNS
 
+# A file is shared out in pieces of this many lines, so that one large file doesn't tie up one task.
+LINES_PER_PIECE = 1000
+
+_PLACEHOLDERS = [MISSING_TIME if FEED_LAPS[name] == "timestamp" else MISSING_NUMBER for name in TIMING_COLUMNS]
+
 
 def files_to_load(files: DataFrame, calendar: DataFrame, raw: DataFrame) -> DataFrame:
     """The ``file_id`` and ``event_name`` of the newest file of each round that isn't loaded. Reads no content."""
-    newest = files.groupBy(*RACE).agg(*named(file_id="max(struct(received_at, file_id)).file_id"))
+    newest = files.groupBy(*RACE).agg(F.max_by("file_id", F.struct("received_at", "file_id")).alias("file_id"))
     return attach(not_yet_loaded(newest, raw), calendar.select(*RACE, "event_name"), RACE).drop(*RACE)
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header, empty lines aside.
-
-    Each carries what it needs of its header: the number of fields, and for every timing column the
-    place of the first field with that name (0 if there is none).
-    """
-    wanted = ", ".join(map(literal, TIMING_COLUMNS))
-    with_headers = (
-        files.selectExpr("*", r"split(content, r'\r?\n') AS lines")
-        .selectExpr("*", "array_position(transform(lines, line -> line != ''), true) AS header_number")
-        .selectExpr("*", "get(lines, int(header_number - 1)) AS header")
-        .selectExpr("*", f"transform({csv_lines.fields('header')}, f -> lower({csv_lines.unquoted('f')})) AS names")
-        .selectExpr(
-            "*",
-            "array_size(names) AS width",
-            f"transform(array({wanted}), name -> int(array_position(names, name))) AS places",
-        )
+def split_lines(files: DataFrame) -> DataFrame:
+    """One row per data line with its ``fields``, and the ``reason`` for rejecting it if there is one."""
+    reason = (
+        F.when(F.isnull("width"), "broken_header")
+        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.array_size("fields") != F.col("width"), "field_count")
     )
-    kept = ("file_id", *RACE, "event_name", "width", "places")
     return (
-        with_headers.selectExpr(*kept, "header_number", "posexplode_outer(lines) AS (index, line)")
-        .where("index >= header_number AND line != ''")
-        .selectExpr(*kept, "index + 1 AS line_number", "line")
+        _data_lines(files)
+        .repartition("file_id", F.floor(F.col("line_number") / LINES_PER_PIECE))
+        .withColumn("fields", csv_lines.fields(F.col("line")))
+        .withColumn("reason", reason)
     )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, and the ``reason`` for rejecting it if there is one."""
-    reason = """CASE
-        WHEN width IS NULL THEN 'broken_header'
-        WHEN fields IS NULL THEN 'broken_quoting'
-        WHEN array_size(fields) != width THEN 'field_count'
-    END"""
-    return lines.selectExpr("*", f"{csv_lines.fields('line')} AS fields").selectExpr("*", f"{reason} AS reason")
-
-
 def rejected_lines(split: DataFrame) -> DataFrame:
     """The lines that can't be aligned with their header."""
-    return split.where("reason IS NOT NULL").select("file_id", "line_number", "reason", "line")
+    return split.where(F.isnotnull("reason")).select("file_id", "line_number", "reason", "line")
 
 
 def as_raw_rows(split: DataFrame, loaded_at: str) -> DataFrame:
     """The accepted lines as rows of the raw table. A column that the file lacks gets its placeholder."""
-    values = []
-    for index, name in enumerate(TIMING_COLUMNS):
-        placeholder = "NaT" if FEED_LAPS[name] == "timestamp" else "nan"
-        value = csv_lines.unquoted(f"get(fields, places[{index}] - 1)")
-        values.append(f"coalesce({value}, '{placeholder}') AS {name}")
-    return split.where("reason IS NULL").selectExpr(*values, *loader_columns(loaded_at))
+    values = F.zip_with(
+        "places",
+        F.lit(_PLACEHOLDERS),
+        lambda place, placeholder: F.coalesce(csv_lines.unquoted(F.get("fields", place - 1)), placeholder),
+    )
+    timing = (F.get("values", index).alias(name) for index, name in enumerate(TIMING_COLUMNS))
+    return split.where(F.isnull("reason")).withColumn("values", values).select(*timing, *loader_columns(loaded_at))
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    """One row per line after the header, empty lines aside.
+
+    Each carries what it needs of its header: the number of fields, and for every timing column the
+    place of the first field with that name (0 if there is none).
+    """
+    header_number = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
+    names = F.transform(csv_lines.fields(F.col("header")), lambda name: F.lower(csv_lines.unquoted(name)))
+    places = F.transform(F.lit(list(TIMING_COLUMNS)), lambda name: F.array_position("names", name).cast("int"))
+    about_file = ("file_id", *RACE, "event_name", "width", "places")
+    return (
+        files.withColumn("lines", F.split("content", r"\r?\n"))
+        .withColumn("header_number", header_number)
+        .withColumn("header", F.get("lines", F.col("header_number") - 1))
+        .withColumn("names", names)
+        .withColumns({"width": F.array_size("names"), "places": places})
+        .select(*about_file, "header_number", F.posexplode_outer("lines").alias("index", "line"))
+        .where((F.col("index") >= F.col("header_number")) & (F.col("line") != ""))
+        .select(*about_file, (F.col("index") + 1).alias("line_number"), "line")
+    )

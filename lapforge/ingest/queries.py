@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapforge.ingest.feed import loaded_rounds
 from lapforge.models.tables import RAW, REJECTED_LINES
 from lapforge.plans import load
 from lapforge.sources.inputs import Inputs
 from lapforge.sources.warehouse import Warehouse, sandbox
 
 
+def existing_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rounds that the loaders take as loaded and will skip, with their number of raw rows."""
+    return loaded_rounds(Inputs(spark, data_dir).raw_laps())
+
+
 def ingest_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text rows appended by loading every scheduled race that the raw table lacks."""
     inputs = Inputs(spark, data_dir)
@@ -46,4 +52,4 @@ def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(inputs: Inputs) -> Warehouse:
-    return sandbox(inputs.spark, {RAW: inputs.read("raw_laps")})
+    return sandbox(inputs.spark, {RAW: inputs.raw_laps()})

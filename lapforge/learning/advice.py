@@ -11,16 +11,26 @@ priced to its own end, with and without one more stop. The price is made of
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapforge.analytics.order import traffic_pace_cost
 from lapforge.analytics.pits import pit_loss_by_race
-from lapforge.functions.expressions import is_in, literal, named, over
-from lapforge.functions.laps import COMPOUNDS, DRY_COMPOUNDS, HAS_CLOCK, IS_CLEAN, IS_GREEN, IS_PIT_LAP, first_known
-from lapforge.learning.features import MAX_TYRE_AGE, VALID_COMPOUND, by_compound, with_tyre_state
+from lapforge.functions.columns import holds, known, widened
+from lapforge.functions.laps import (
+    COMPOUNDS,
+    DRY_COMPOUNDS,
+    WET_COMPOUNDS,
+    first_known,
+    has_clock,
+    is_clean,
+    is_pit_lap,
+    under_caution,
+)
+from lapforge.learning.features import FALLBACK_COMPOUND, MAX_TYRE_AGE, by_compound, valid_compound, with_tyre_state
 from lapforge.learning.wear import TyreModel, fit_tyre_model
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize, materialize_measured
+from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP, STINT
 
 # Stops that cost at most this much more than the best one form the pit window.
@@ -31,12 +41,9 @@ LAPS_IN_TRAFFIC = 3
 SAFE_LIFE_QUANTILE = 0.95
 # A venue's own wear counts as much as that of all venues once it rests on about ten usual stints.
 VENUE_WEAR_PRIOR = 2000
-# Assumed where the data give nothing to learn from.
-FALLBACK_COMPOUND = "MEDIUM"
+# Assumed where no stop has been seen at all.
 FALLBACK_PIT_LOSS_SEC = 22.0
 
-_LAP_FACTS = ("lap_time_sec", "session_time_sec", "pit_in_time_sec", "pit_out_time_sec", "track_status", "is_accurate")
-
 
 def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per stint: what was done, what is advised, and the ``expected_gain_sec`` of following the advice.
@@ -44,163 +51,161 @@ def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     A null ``advised_stop_lap`` means staying out to the end. ``window_first_lap`` and ``window_last_lap``
     span the stop laps that are nearly as good as the advised one.
     """
-    located = attach(with_tyre_state(laps), calendar.select(*RACE, "venue"), RACE)
-    laps, safe_life = materialize_measured(
-        located.select(*LAP, "venue", "stint", "tyre_compound", "tyre_set", "compound", "tyre_age", *_LAP_FACTS),
-        **{
-            compound: f"""coalesce(percentile(
-                CASE WHEN {IS_PIT_LAP} AND compound = '{compound}' THEN tyre_age END, {SAFE_LIFE_QUANTILE}
-            ), {MAX_TYRE_AGE})"""
-            for compound in COMPOUNDS
-        },
+    race_venues = calendar.select(*RACE, "venue")
+    tyre_laps, ages_at_change = measure_while(
+        materialize,
+        attach(with_tyre_state(laps), race_venues, RACE),
+        **{compound: _safe_life(compound) for compound in COMPOUNDS},
     )
-    clean = laps.where(IS_CLEAN)
+    safe_life = {compound: age or MAX_TYRE_AGE for compound, age in ages_at_change.items()}
+    clean = tyre_laps.where(is_clean())
     model = fit_tyre_model(clean)
-    venues = attach(_pit_losses(laps, calendar), _venue_wear(clean, model), ["venue"])
-    stints = materialize(attach(_stints(laps), venues, ["venue"]))
-    priced = _priced(_options(stints, laps), model, safe_life, _traffic_cost(laps))
-    return _best_options(priced)
+    pit_losses, usual_losses = _pit_losses(laps, race_venues)
+
+    stints = attach(attach(_stints(tyre_laps), _venue_wear(clean, model), ["venue"]), pit_losses, ["venue"])
+    options = _options(materialize(stints.fillna(usual_losses)), laps)
+    return _best_options(_priced(_with_next_compound(options, safe_life), model, _traffic_cost(laps)))
+
+
+def _safe_life(compound: str) -> Column:
+    """Tyre ages are few distinct numbers, so this exact quantile needs little memory."""
+    return F.percentile(F.when(is_pit_lap() & (F.col("compound") == compound), F.col("tyre_age")), SAFE_LIFE_QUANTILE)
 
 
 def _stints(laps: DataFrame) -> DataFrame:
-    by_stint = over(ENTRY, ["stint"])
+    by_stint = Window.partitionBy(*ENTRY).orderBy("stint")
     return (
-        laps.where("stint IS NOT NULL")
+        laps.where(known("stint"))
         .groupBy(*STINT, "venue")
         .agg(
-            *named(
-                tyre_compound=first_known(VALID_COMPOUND),
-                first_lap="min(lap_number)",
-                last_lap="max(lap_number)",
-                first_age="min_by(tyre_age, lap_number)",
-            )
+            first_known(valid_compound()).alias("tyre_compound"),
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            F.min_by("tyre_age", "lap_number").alias("first_age"),
         )
-        .selectExpr(
-            "*",
-            f"CASE WHEN lead(stint) {by_stint} IS NOT NULL THEN last_lap END AS actual_stop_lap",
-            f"lead(tyre_compound) {by_stint} AS actual_next_compound",
-            f"greatest(last_lap, lead(last_lap) {by_stint}) AS horizon",
+        .withColumns(
+            {
+                "actual_stop_lap": F.when(F.lead("stint").over(by_stint).isNotNull(), F.col("last_lap")),
+                "actual_next_compound": F.lead("tyre_compound").over(by_stint),
+                "horizon": F.greatest("last_lap", F.lead("last_lap").over(by_stint)),
+            }
         )
     )
 
 
 def _venue_wear(clean: DataFrame, model: TyreModel) -> DataFrame:
     """Per venue, a map from compound to wear: the pooled slope within stints, drawn toward that of all venues."""
-    without_fuel = f"lap_time_sec - {literal(model.per_race_lap)} * lap_number"
-    prior = f"{VENUE_WEAR_PRIOR} * {by_compound(model.wear)}"
+    without_fuel = F.col("lap_time_sec") - F.col("lap_number") * model.per_race_lap
+    wear = (F.sum("moment") + by_compound(model.wear) * VENUE_WEAR_PRIOR) / (F.sum("weight") + VENUE_WEAR_PRIOR)
     return (
-        clean.where("compound IS NOT NULL AND stint IS NOT NULL")
+        clean.where(known("compound", "stint"))
         .groupBy(*STINT, "venue", "compound")
-        .agg(*named(moment=f"regr_sxy({without_fuel}, tyre_age)", weight=f"regr_sxx({without_fuel}, tyre_age)"))
+        .agg(F.regr_sxy(without_fuel, "tyre_age").alias("moment"), F.regr_sxx(without_fuel, "tyre_age").alias("weight"))
         .groupBy("venue", "compound")
-        .agg(*named(wear=f"(sum(moment) + {prior}) / (sum(weight) + {VENUE_WEAR_PRIOR})"))
+        .agg(wear.alias("wear"))
         .groupBy("venue")
-        .agg(*named(wear="map_from_entries(collect_list(struct(compound, wear)))"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("compound", "wear"))).alias("wear"))
     )
 
 
-def _pit_losses(laps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per venue, the loss of a stop under green and under caution; that of all venues where it has seen none."""
-    losses = {
-        name: f"try_divide(sum(if({flag}, median_loss_sec * stops, 0)), sum(if({flag}, stops, 0)))"
-        for name, flag in (("green_loss", "under_green"), ("caution_loss", "NOT under_green"))
+def _pit_losses(laps: DataFrame, race_venues: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The loss of a stop under green and under caution: per venue, and over all venues."""
+    stops = {
+        "green_loss": F.when(F.col("under_green"), F.col("stops")),
+        "caution_loss": F.when(~F.col("under_green"), F.col("stops")),
     }
-    races, overall = materialize_measured(pit_loss_by_race(laps), **losses)
+    losses = {name: F.sum(count * F.col("median_loss_sec")) / F.sum(count) for name, count in stops.items()}
+    races, overall = measure_while(materialize, attach(pit_loss_by_race(laps), race_venues, RACE), **losses)
     green = overall["green_loss"] or FALLBACK_PIT_LOSS_SEC
-    seen = attach(races, calendar.select(*RACE, "venue"), RACE).groupBy("venue").agg(*named(**losses))
-    return attach(laps.select("venue").distinct(), seen, ["venue"]).fillna(
-        {"green_loss": green, "caution_loss": overall["caution_loss"] or green}
-    )
+    venues = races.groupBy("venue").agg(*(loss.alias(name) for name, loss in losses.items()))
+    return venues, {"green_loss": green, "caution_loss": overall["caution_loss"] or green}
 
 
 def _traffic_cost(laps: DataFrame) -> float:
     """Seconds lost per lap in traffic. Drivers count by how many laps they have on both sides of the comparison."""
-    weight = "traffic_laps * free_laps / (traffic_laps + free_laps)"
-    mean = f"try_divide(sum(traffic_cost_sec * {weight}), sum({weight}))"
-    return traffic_pace_cost(laps).selectExpr(f"greatest({mean}, 0D)").first()[0]
+    in_traffic, free = F.col("traffic_laps"), F.col("free_laps")
+    weight = in_traffic * free / (in_traffic + free)
+    (mean,) = traffic_pace_cost(laps).agg(F.try_divide(F.sum(F.col("traffic_cost_sec") * weight), F.sum(weight))).first()
+    return max(mean or 0.0, 0.0)
 
 
 def _options(stints: DataFrame, laps: DataFrame) -> DataFrame:
-    """Each stint with each ``stop_lap`` the driver drove before the horizon, and with the stop as it was made or not."""
-    clock = f"CASE WHEN {HAS_CLOCK} THEN session_time_sec END"
-    driven = laps.selectExpr(*LAP, f"{clock} AS clock", f"{IS_GREEN} IS FALSE AS caution")
+    """Each stint with each ``stop_lap`` that the driver drove before the horizon; a last stint also without a stop."""
+    lap, clock = F.col("lap_number"), F.col("clock")
+    driven = laps.select(
+        *LAP, F.when(has_clock(), F.col("session_time_sec")).alias("clock"), under_caution().alias("caution")
+    )
     # After the real stop, the clock already holds a pit loss.
-    rejoin = "clock + if(lap_number > actual_stop_lap, 0, pit_loss)"
+    rejoin = clock + F.when(lap > F.col("actual_stop_lap"), 0).otherwise(F.col("pit_loss"))
     stops = (
         stints.join(driven, list(ENTRY))
-        .where("(lap_number >= first_lap AND lap_number < horizon) OR lap_number = actual_stop_lap")
-        .selectExpr("*", "if(caution, caution_loss, green_loss) AS pit_loss")
-        .selectExpr("*", f"try_cast({rejoin} - 0.5 AS BIGINT) AS second")
+        .where(((lap >= F.col("first_lap")) & (lap < F.col("horizon"))) | (lap == F.col("actual_stop_lap")))
+        .withColumn("pit_loss", F.when(F.col("caution"), F.col("caution_loss")).otherwise(F.col("green_loss")))
+        .withColumn("second", (rejoin - 0.5).try_cast("bigint"))
     )
     # Counting the cars per second of the clock answers "is someone just ahead?" without pairing cars.
-    crossings = driven.groupBy(*RACE_LAP, *named(second="try_cast(clock AS BIGINT)")).agg(*named(cars="count(clock)"))
-    stops = attach(stops, crossings, [*RACE_LAP, "second"]).selectExpr(
-        *stints.columns,
-        "lap_number AS stop_lap",
-        "pit_loss",
-        "(cars > int(second = try_cast(clock AS BIGINT))) IS TRUE AS rejoins_in_traffic",
+    own_second = clock.try_cast("bigint")
+    crossings = driven.groupBy(*RACE_LAP, own_second.alias("second")).agg(F.count(clock).alias("cars"))
+    other_cars = F.col("cars") - (F.col("second") == own_second).cast("int")
+    return (
+        attach(stops, crossings, [*RACE_LAP, "second"])
+        .select(*stints.columns, lap.alias("stop_lap"), "pit_loss", holds(other_cars > 0).alias("rejoins_in_traffic"))
+        .unionByName(stints.where(F.isnull("actual_stop_lap")), allowMissingColumns=True)
     )
-    return stops.unionByName(stints.where("actual_stop_lap IS NULL"), allowMissingColumns=True)
-
 
-def _priced(options: DataFrame, model: TyreModel, safe_life: Mapping[str, float], traffic_cost: float) -> DataFrame:
-    """Each option with each ``next_compound`` that suits the weather and lasts, and its ``cost`` in seconds."""
-
-    def running(compound: str, first_age: str, laps: str) -> str:
-        wear = f"greatest(coalesce(try_element_at(wear, {compound}), {by_compound(model.wear, compound)}), 0)"
-        return f"{laps} * ({by_compound(model.offset, compound)} + {wear} * ({first_age} + ({laps} - 1) / 2))"
 
+def _with_next_compound(options: DataFrame, safe_life: Mapping[str, float]) -> DataFrame:
+    """Each option with each ``next_compound`` that suits the weather and lasts, and with the one really fitted."""
+    stop_lap, own, fitted = F.col("stop_lap"), F.col("own"), F.col("fitted")
     # Timing data don't record the weather; the kind of tyre that was really fitted stands in for it.
-    wet = [compound for compound in COMPOUNDS if compound not in DRY_COMPOUNDS]
-    choices = f"""CASE
-        WHEN stop_lap IS NULL THEN array(NULL)
-        WHEN {is_in("fitted", wet)} THEN array(fitted)
-        ELSE array({", ".join(map(literal, DRY_COMPOUNDS))})
-    END"""
-    weather_turned = f"{is_in('own', wet)} != {is_in('fitted', wet)}"
-    lasts = f"""first_age + old_laps - 1 <= {by_compound(safe_life, "own")}
-        AND new_laps <= {by_compound(safe_life, "next_compound")}"""
-    stop = f"pit_loss + if(rejoins_in_traffic, {literal(LAPS_IN_TRAFFIC * traffic_cost)}, 0)"
+    is_wet = fitted.isin(*WET_COMPOUNDS)
+    choices = F.when(is_wet, F.array(fitted)).otherwise(F.lit(list(DRY_COMPOUNDS)))
+    is_actual = stop_lap.eqNullSafe(F.col("actual_stop_lap")) & (stop_lap.isNull() | (F.col("next_compound") == fitted))
+    old_set_lasts = F.col("first_age") + F.col("old_laps") - 1 <= by_compound(safe_life, "own")
+    new_set_lasts = F.col("new_laps") <= by_compound(safe_life, "next_compound")
+    weather_holds = own.isin(*WET_COMPOUNDS) == is_wet
     return (
-        options.selectExpr(
-            "*",
-            f"coalesce(tyre_compound, '{FALLBACK_COMPOUND}') AS own",
-            f"coalesce(actual_next_compound, tyre_compound, '{FALLBACK_COMPOUND}') AS fitted",
-            "coalesce(stop_lap, horizon) + 1L - first_lap AS old_laps",
-            "bigint(horizon) - stop_lap AS new_laps",
-        )
-        .selectExpr("*", f"explode({choices}) AS next_compound")
-        .selectExpr(
-            "*",
-            "stop_lap <=> actual_stop_lap AND (stop_lap IS NULL OR next_compound = fitted) AS is_actual",
-            f"""{running("own", "first_age", "old_laps")}
-                + coalesce({stop} + {running("next_compound", "1", "new_laps")}, 0) AS cost""",
+        options.withColumns(
+            {
+                "own": F.coalesce("tyre_compound", F.lit(FALLBACK_COMPOUND)),
+                "fitted": F.coalesce("actual_next_compound", "tyre_compound", F.lit(FALLBACK_COMPOUND)),
+                "old_laps": F.coalesce(stop_lap, "horizon") - widened("first_lap") + 1,
+                "new_laps": widened("horizon") - stop_lap,
+            }
         )
-        .where(f"is_actual OR ({lasts} AND NOT ({weather_turned}))")
+        .withColumn("next_compound", F.explode_outer(F.when(stop_lap.isNotNull(), choices)))
+        .withColumn("is_actual", is_actual)
+        .where(F.col("is_actual") | (old_set_lasts & new_set_lasts & weather_holds))
     )
 
 
+def _priced(options: DataFrame, model: TyreModel, traffic_cost: float) -> DataFrame:
+    """Add each option's ``cost`` in seconds."""
+
+    def running(compound: str, first_age: Column | int, laps: Column) -> Column:
+        wear = F.greatest(F.coalesce(F.try_element_at("wear", compound), by_compound(model.wear, compound)), F.lit(0))
+        return laps * (by_compound(model.offset, compound) + wear * (first_age + (laps - 1) / 2))
+
+    stop = F.col("pit_loss") + F.col("rejoins_in_traffic").cast("int") * (LAPS_IN_TRAFFIC * traffic_cost)
+    on_old_set = running("own", F.col("first_age"), F.col("old_laps"))
+    on_new_set = running("next_compound", 1, F.col("new_laps"))
+    return options.withColumn("cost", on_old_set + F.zeroifnull(stop + on_new_set))
+
+
 def _best_options(priced: DataFrame) -> DataFrame:
     facts = [*STINT, "tyre_compound", "first_lap", "actual_stop_lap", "actual_next_compound"]
-    nearly_best = f"FILTER (WHERE cost <= lowest_cost + {WINDOW_TOLERANCE_SEC}D)"
+    preference = F.struct("cost", ~F.col("is_actual"), "stop_lap", "next_compound", "rejoins_in_traffic")
+    is_nearly_best = known("best.stop_lap") & (F.col("cost") <= F.col("best.cost") + WINDOW_TOLERANCE_SEC)
+    window_lap = F.when(is_nearly_best, F.col("stop_lap"))
     return (
-        priced.selectExpr("*", f"min(cost) {over(STINT)} AS lowest_cost")
+        priced.withColumn("best", F.min(preference).over(Window.partitionBy(*STINT)))
         .groupBy(*facts)
         .agg(
-            *named(
-                best="min(struct(cost, NOT is_actual, stop_lap, next_compound, rejoins_in_traffic))",
-                actual_cost="min(cost) FILTER (WHERE is_actual)",
-                earliest=f"min(stop_lap) {nearly_best}",
-                latest=f"max(stop_lap) {nearly_best}",
-            )
-        )
-        .selectExpr(
-            *facts,
-            "best.stop_lap AS advised_stop_lap",
-            "best.next_compound AS advised_compound",
-            "CASE WHEN best.stop_lap IS NOT NULL THEN earliest END AS window_first_lap",
-            "CASE WHEN best.stop_lap IS NOT NULL THEN latest END AS window_last_lap",
-            "best.rejoins_in_traffic",
-            "actual_cost - best.cost AS expected_gain_sec",
+            F.min("best.stop_lap").alias("advised_stop_lap"),
+            F.min("best.next_compound").alias("advised_compound"),
+            F.min(window_lap).alias("window_first_lap"),
+            F.max(window_lap).alias("window_last_lap"),
+            F.min("best.rejoins_in_traffic").alias("rejoins_in_traffic"),
+            F.min(F.when(F.col("is_actual"), F.col("cost") - F.col("best.cost"))).alias("expected_gain_sec"),
         )
     )

@@ -1,65 +1,90 @@
 """Model inputs shared by the forecasts and the tyre model."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import is_in, literal, over
-from lapforge.functions.laps import BY_LAP, COMPOUNDS
+from lapforge.functions.columns import widened
+from lapforge.functions.laps import COMPOUNDS, by_lap
+from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY
 
-VALID_COMPOUND = f"CASE WHEN {is_in('tyre_compound', COMPOUNDS)} THEN tyre_compound END"
 # No set lasts longer; a greater age is a data error and would dominate a linear fit.
 MAX_TYRE_AGE = 80
+# Assumed where the data tell nothing about a set.
+FALLBACK_COMPOUND = "MEDIUM"
 
 
-def clipped(value: str, low: float, high: float) -> str:
+class LinearModel(NamedTuple):
+    """Fitted weights, which are applied as a plain expression."""
+
+    weights: list[float]
+    intercept: float = 0.0
+
+    def predict(self, features: Sequence[Column]) -> Column:
+        """The weighted sum of the features. An unknown feature counts as 0."""
+        return sum((_or_zero(feature) * weight for feature, weight in zip(features, self.weights)), self.intercept)
+
+
+def valid_compound() -> Column:
+    """The lap's compound if the regulations know it, otherwise null."""
+    return F.when(F.col("tyre_compound").isin(*COMPOUNDS), F.col("tyre_compound"))
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
     """The value held within bounds; null stays null."""
-    return f"CASE WHEN {value} IS NOT NULL THEN least(greatest({value}, {low}), {high}) END"
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def with_tyre_state(laps: DataFrame) -> DataFrame:
     """Add ``tyre_set``, ``tyre_age`` and a valid ``compound``, carried on from earlier laps where a lap lacks them."""
-    age = f"lap_number + coalesce(last(bigint(tyre_life_laps) - lap_number, true) {BY_LAP}, 0)"
-    return laps.selectExpr(
-        "*",
-        f"coalesce(last(stint, true) {BY_LAP}, 1) AS tyre_set",
-        f"least(greatest({age}, 0), {MAX_TYRE_AGE}) AS tyre_age",
-    ).selectExpr("*", f"last({VALID_COMPOUND}, true) {over([*ENTRY, 'tyre_set'], ['lap_number'])} AS compound")
+    lap = F.col("lap_number")
+
+    def carried(value: Column, at_first: int) -> Column:
+        return F.coalesce(F.last(value, ignorenulls=True).over(by_lap()), F.lit(at_first))
+
+    age = clipped(lap + carried(widened("tyre_life_laps") - lap, at_first=0), 0, MAX_TYRE_AGE)
+    on_this_set = Window.partitionBy(*ENTRY, "tyre_set").orderBy(lap)
+    return laps.withColumns({"tyre_set": carried(F.col("stint"), at_first=1), "tyre_age": age}).withColumn(
+        "compound", F.last(valid_compound(), ignorenulls=True).over(on_this_set)
+    )
 
 
-def per_compound(value: str) -> list[str]:
+def per_compound(value: Column | int) -> list[Column]:
     """One feature per compound: the value on laps with that ``compound``, otherwise 0."""
-    return [f"if(compound = '{compound}', {value}, 0)" for compound in COMPOUNDS]
+    return [F.when(F.col("compound") == compound, value).otherwise(0) for compound in COMPOUNDS]
 
 
-def by_compound(values: Mapping[str, float], compound: str = "compound") -> str:
-    """The number that belongs to the row's compound; null for an unknown one."""
-    return f"CASE {compound} " + " ".join(f"WHEN '{name}' THEN {literal(values[name])}" for name in COMPOUNDS) + " END"
+def by_compound(values: Mapping[str, float], compound: str = "compound") -> Column:
+    """The number that belongs to the compound in the named column; null for an unknown one."""
+    numbers = F.map_from_arrays(F.lit(list(values)), F.lit([float(value) for value in values.values()]))
+    return F.try_element_at(numbers, compound)
 
 
-def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``features`` vector that Spark ML reads. An unknown feature counts as 0."""
-    values = ", ".join(map(_known, features))
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def feature_array(features: Sequence[Column]) -> Column:
+    """The features as an array of doubles. An unknown feature counts as 0."""
+    return F.array(*map(_or_zero, features))
 
 
-def fit_ridge(examples: DataFrame, features: Sequence[str], target: str, penalty: float) -> tuple[list[float], float]:
-    """Coefficients and intercept of a ridge regression, solved in one pass. Without examples they are all 0."""
-    if examples.isEmpty():
-        return [0.0] * len(features), 0.0
-    labelled = with_features(examples, features).selectExpr("features", f"double({target}) AS label")
-    model = LinearRegression(solver="normal", regParam=penalty).fit(labelled)
-    return model.coefficients.toArray().tolist(), model.intercept
+def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Add the ``features`` vector that Spark ML reads."""
+    return rows.withColumn("features", array_to_vector(feature_array(features)))
 
 
-def weighted_sum(features: Sequence[str], coefficients: Sequence[float]) -> str:
-    """A linear model's prediction without its intercept, as an expression."""
-    return " + ".join(f"{literal(weight)} * {_known(feature)}" for feature, weight in zip(features, coefficients))
+def fit_ridge(examples: DataFrame, features: Sequence[Column], target: Column, penalty: float) -> LinearModel:
+    """A ridge regression, solved from second moments in one pass. Without examples it predicts 0."""
+    labelled = examples.select(feature_array(features).alias("values"), target.cast("double").alias("label"))
+    labelled, measured = measure_while(materialize, labelled, examples=F.count("*"))
+    if not measured["examples"]:
+        return LinearModel([0.0] * len(features))
+    vectors = labelled.withColumn("features", array_to_vector(F.col("values")))
+    model = LinearRegression(solver="normal", regParam=penalty).fit(vectors)
+    return LinearModel(model.coefficients.toArray().tolist(), model.intercept)
 
 
-def _known(feature: str) -> str:
-    return f"coalesce(double({feature}), 0D)"
+def _or_zero(feature: Column) -> Column:
+    return F.zeroifnull(feature.cast("double"))

@@ -3,37 +3,41 @@
 No feature looks beyond the lap at which its prediction would be made.
 """
 
+import math
 from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import is_in, literal, named, over
+from lapforge.functions.columns import known, widened
 from lapforge.functions.laps import (
-    BY_LAP,
     COMPOUNDS,
     DRY_COMPOUNDS,
-    IS_CLEAN,
-    IS_GREEN,
-    IS_OUTLAP,
-    IS_PIT_LAP,
+    by_lap,
     first_known,
-    lap_after,
+    is_clean,
+    is_green,
+    is_outlap,
+    is_pit_lap,
+    on_lap_after,
+    under_caution,
 )
 from lapforge.learning.features import (
-    VALID_COMPOUND,
+    FALLBACK_COMPOUND,
+    LinearModel,
     by_compound,
     clipped,
     fit_ridge,
     per_compound,
-    weighted_sum,
+    valid_compound,
     with_features,
     with_tyre_state,
 )
 from lapforge.learning.wear import fit_tyre_model
-from lapforge.models.tables import SPEED_TRAPS
+from lapforge.models.tables import SPEEDS
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize, materialize_measured
+from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY, LAP, RACE, STINT
 
 FIRST_TEST_YEAR = 2026
@@ -44,6 +48,8 @@ OPENING_LAPS = 10
 
 # Between these shares of a set's usual life, the odds of a stop may rise at different rates.
 _USED_LIFE_STEPS = (0, 0.4, 0.7, 1, 1.5)
+# Between these laps the finish draws near in most races, and stops become rarer.
+_CLOSING_LAPS = (15, 30)
 
 
 def lap_time_forecast(laps: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -53,25 +59,25 @@ def lap_time_forecast(laps: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
     are added to the median of what is left. Dry tyres of any stint are comparable; on other tyres the
     weather sets the pace, so only laps on the same set count.
     """
-    clean = materialize(
-        with_tyre_state(laps).where(IS_CLEAN).select(*LAP, "tyre_set", "compound", "tyre_age", "lap_time_sec")
-    )
-    model = fit_tyre_model(clean.where(f"year < {first_test_year:d}"))
-    conditions = f"if({is_in('compound', DRY_COMPOUNDS)}, NULL, tyre_set)"
-    latest = over([*ENTRY, conditions], ["lap_number"], f"ROWS BETWEEN {BASE_PACE_LAPS} PRECEDING AND 1 PRECEDING")
-    median_base = "get(bases, int((size(bases) - 1) / 2)) / 2 + get(bases, int(size(bases) / 2)) / 2"
+    is_example = F.col("year") < first_test_year
+    clean = with_tyre_state(laps).where(is_clean())
+    model = fit_tyre_model(clean.where(is_example))
+
+    conditions = F.when(F.col("compound").isin(*DRY_COMPOUNDS), None).otherwise(F.col("tyre_set"))
+    latest = Window.partitionBy(*ENTRY, conditions).orderBy("lap_number").rowsBetween(-BASE_PACE_LAPS, -1)
+    base = F.col("lap_time_sec") - F.col("effect")
+    history = {
+        "baseline_sec": F.lag("lap_time_sec").over(by_lap()),
+        "base_before": F.lag(base).over(by_lap()),
+        "latest_bases": F.sort_array(F.collect_list(base).over(latest)),
+    }
+    predicted = F.col("effect") + F.coalesce(_middle_of(F.col("latest_bases")), "base_before")
     return (
-        clean.where(f"year >= {first_test_year:d}")
-        .selectExpr("*", f"{model.effect()} AS effect")
-        .selectExpr("*", f"lag(lap_time_sec) {BY_LAP} AS baseline_sec", f"lag(effect) {BY_LAP} AS baseline_effect")
-        .selectExpr("*", f"sort_array(collect_list(lap_time_sec - effect) {latest}) AS bases")
-        .where("baseline_sec IS NOT NULL")
-        .selectExpr(
-            *LAP,
-            "lap_time_sec",
-            "baseline_sec",
-            f"effect + coalesce({median_base}, baseline_sec - baseline_effect) AS predicted_sec",
-        )
+        clean.where(~is_example)
+        .withColumn("effect", model.effect())
+        .withColumns(history)
+        .where(known("baseline_sec"))
+        .select(*LAP, "lap_time_sec", "baseline_sec", predicted.alias("predicted_sec"))
     )
 
 
@@ -79,52 +85,27 @@ def pit_stop_forecast(laps: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
     """The chance of entering the pits on the next lap.
 
     A logistic regression weighs how much of its compound's usual life the set has used, and whether a
-    caution makes the stop cheap.
+    caution makes the stop cheap. Laps in the same situation are counted first, so that the passes of
+    the fit don't grow with the history.
     """
-    is_example = f"year < {first_test_year:d}"
-    planned_stop = f"{is_example} AND pits_next_lap AND NOT caution"
-    cases, measured = materialize_measured(
+    situation = {
+        "compound": F.col("compound"),
+        "wear": F.when(is_pit_lap(), 0).otherwise(F.col("tyre_age")),
+        "has_stopped": F.col("tyre_set") > 1,
+        "closing_lap": clipped(F.col("lap_number"), *_CLOSING_LAPS),
+        "caution": under_caution(),
+        "caution_is_new": under_caution() & F.lag(is_green(), 1, True).over(by_lap()),
+        # The codes of a lap are in the order in which they showed.
+        "ends_neutralised": F.col("track_status").rlike("[3-6]$"),
+    }
+    is_example = F.col("year") < first_test_year
+    cases = (
         with_tyre_state(laps)
-        .selectExpr(
-            *LAP,
-            f"{lap_after(IS_PIT_LAP)} AS pits_next_lap",
-            "tyre_set",
-            "compound",
-            f"if({IS_PIT_LAP}, 0, tyre_age) AS wear",
-            f"NOT {IS_GREEN} AS caution",
-            f"NOT {IS_GREEN} AND lag({IS_GREEN}, 1, true) {BY_LAP} AS caution_is_new",
-            # The codes of a lap are in the order in which they showed.
-            "track_status RLIKE '[3-6]$' AS ends_neutralised",
-        )
-        .where("pits_next_lap IS NOT NULL"),
-        examples=f"count_if({is_example})",
-        stops=f"count_if({is_example} AND pits_next_lap)",
-        life=f"avg(if({planned_stop}, wear + 1, NULL))",
-        **{name: f"avg(if({planned_stop} AND compound = '{name}', wear + 1, NULL))" for name in COMPOUNDS},
-    )
-    if measured["stops"] in (0, measured["examples"]):
-        share = (measured["stops"] + 1) / (measured["examples"] + 2)
-        return cases.where(f"NOT {is_example}").selectExpr(*LAP, "pits_next_lap", f"{literal(share)} AS probability")
-
-    usual_life = measured["life"] or 1.0
-    life = by_compound({name: measured[name] or usual_life for name in COMPOUNDS})
-    cases = cases.selectExpr("*", f"wear / coalesce({life}, {literal(usual_life)}) AS used")
-    features = [
-        *(clipped("used", low, high) for low, high in pairwise(_USED_LIFE_STEPS)),
-        *per_compound("1"),
-        "tyre_set > 1",
-        clipped("lap_number", 15, 30),
-        "caution",
-        "caution_is_new",
-        "ends_neutralised",
-        f"if(ends_neutralised, {clipped('used', 0, 1)}, 0)",
-    ]
-    history = with_features(cases.where(is_example), features).selectExpr("features", "double(pits_next_lap) AS label")
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(history)
-    log_odds = f"{weighted_sum(features, model.coefficients.toArray().tolist())} + {literal(model.intercept)}"
-    return cases.where(f"NOT {is_example}").selectExpr(
-        *LAP, "pits_next_lap", f"1 / (1 + exp(-({log_odds}))) AS probability"
+        .withColumns(situation | {"pits_next_lap": on_lap_after(is_pit_lap())})
+        .where(known("pits_next_lap"))
     )
+    log_odds = _fit_stop_odds(cases.where(is_example).groupBy(*situation, "pits_next_lap").count())
+    return cases.where(~is_example).select(*LAP, "pits_next_lap", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def compound_imputation(laps: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -133,80 +114,122 @@ def compound_imputation(laps: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
     A random forest judges by how long the set lasted, how it degraded and how fast the car was; it never
     sees a compound of the race.
     """
-    stints, features = _stint_profiles(laps)
-    stints = with_features(materialize(stints), features).select(*STINT, "known_compound", "features")
-    compounds = f"array({', '.join(map(literal, COMPOUNDS))})"
-    is_example = f"(known_compound IS NOT NULL AND year < {first_test_year:d})"
-    history = stints.where(is_example).selectExpr(
-        "features", f"array_position({compounds}, known_compound) - 1D AS label"
+    is_example = known("known_compound") & (F.col("year") < first_test_year)
+    stints, measured = measure_while(materialize, _stint_profiles(laps), examples=F.count_if(is_example))
+    wanted = stints.where(~is_example)
+    if not measured["examples"]:
+        return wanted.select(*STINT, "known_compound", F.lit(FALLBACK_COMPOUND).alias("predicted_compound"))
+
+    compounds = F.lit(list(COMPOUNDS))
+    # Without the metadata, a compound that the history lacks would change the number of classes.
+    label = (F.array_position(compounds, F.col("known_compound")) - 1.0).alias(
+        "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(COMPOUNDS)}}
     )
-    wanted = stints.where(f"NOT {is_example}")
-    if history.isEmpty():
-        return wanted.selectExpr(*STINT, "known_compound", "'MEDIUM' AS predicted_compound")
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=0)
-    # Without this, a compound that the history lacks would change the number of classes.
-    history = history.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(COMPOUNDS)}})
-    predicted = forest.fit(history).transform(wanted)
-    return predicted.selectExpr(*STINT, "known_compound", f"{compounds}[int(prediction)] AS predicted_compound")
+    predicted = forest.fit(stints.where(is_example).select("features", label)).transform(wanted)
+    answer = F.get(compounds, F.col("prediction").cast("int"))
+    return predicted.select(*STINT, "known_compound", answer.alias("predicted_compound"))
 
 
 def finish_position_forecast(laps: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Predict the finishing position after ten laps: places gained or lost, from pace, stops and place in the field."""
-    opening = f"lap_number <= {OPENING_LAPS}"
+    lap, position = F.col("lap_number"), F.col("position")
+    opening = lap <= OPENING_LAPS
     entries = materialize(
         laps.groupBy(*ENTRY).agg(
-            *named(
-                lap_10_position=f"max(position) FILTER (WHERE lap_number = {OPENING_LAPS})",
-                finish_position="max_by(position, lap_number)",
-                usual_position=f"median(position) FILTER (WHERE {opening})",
-                worst_position=f"max(position) FILTER (WHERE {opening})",
-                pace=f"median(lap_time_sec) FILTER (WHERE {opening} AND {IS_CLEAN})",
-                stops=f"sum(int({IS_OUTLAP})) FILTER (WHERE {opening})",
-            )
+            F.max(F.when(lap == OPENING_LAPS, position)).alias("lap_10_position"),
+            F.max_by(position, lap).alias("finish_position"),
+            F.median(F.when(opening, position)).alias("usual_position"),
+            F.max(F.when(opening, position)).alias("worst_position"),
+            F.median(F.when(opening & is_clean(), F.col("lap_time_sec"))).alias("pace"),
+            F.sum(F.when(opening, is_outlap().cast("int"))).alias("stops"),
         )
     )
     fields = entries.groupBy(*RACE).agg(
-        *named(places="max(worst_position)", field_pace="avg(pace)", spread="stddev(pace)", field_stops="avg(stops)")
+        F.max("worst_position").alias("places"),
+        F.avg("pace").alias("field_pace"),
+        F.stddev("pace").alias("spread"),
+        F.avg("stops").alias("field_stops"),
     )
-    cases = attach(entries.where("lap_10_position IS NOT NULL AND finish_position IS NOT NULL"), fields, RACE)
+    cases = attach(entries.where(known("lap_10_position", "finish_position")), fields, RACE)
+
+    current, places = widened("lap_10_position"), widened("places")
     features = [
-        "(places + 1D) / 2 - lap_10_position",
-        "usual_position - lap_10_position",
-        f"places * {clipped('try_divide(pace - field_pace, spread)', -2, 2)}",
-        "places * (stops - field_stops)",
+        (places + 1) / 2 - current,
+        F.col("usual_position") - current,
+        places * clipped(F.try_divide(F.col("pace") - F.col("field_pace"), "spread"), -2, 2),
+        places * (F.col("stops") - F.col("field_stops")),
     ]
-    history = materialize(cases.where(f"year < {first_test_year:d}"))
-    weights, intercept = fit_ridge(history, features, "double(finish_position) - lap_10_position", penalty=0.1)
-    change = f"{weighted_sum(features, weights)} + {literal(intercept)}"
-    return cases.where(f"year >= {first_test_year:d}").selectExpr(
-        *ENTRY, "lap_10_position", "finish_position", f"greatest(lap_10_position + {change}, 1D) AS predicted_position"
+    is_example = F.col("year") < first_test_year
+    model = fit_ridge(cases.where(is_example), features, F.col("finish_position") - current, penalty=0.1)
+    predicted = F.greatest(current + model.predict(features), F.lit(1.0)).alias("predicted_position")
+    return cases.where(~is_example).select(*ENTRY, "lap_10_position", "finish_position", predicted)
+
+
+def _middle_of(ordered: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    size = F.size(ordered)
+    return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / 2
+
+
+def _fit_stop_odds(situations: DataFrame) -> Column:
+    """The log odds of a stop, learned from the ``count`` of laps per situation and outcome."""
+    count, stops = F.col("count"), F.col("pits_next_lap")
+
+    def usual_life(is_meant: Column) -> Column:
+        planned_stops = F.when(is_meant & stops & ~F.col("caution"), count)
+        return F.sum(planned_stops * (F.col("wear") + 1)) / F.sum(planned_stops)
+
+    situations, seen = measure_while(
+        materialize,
+        situations,
+        stops=F.sum(F.when(stops, count)),
+        others=F.sum(F.when(~stops, count)),
+        life=usual_life(F.lit(True)),
+        **{compound: usual_life(F.col("compound") == compound) for compound in COMPOUNDS},
     )
+    if not seen["stops"] or not seen["others"]:
+        return F.lit(math.log(((seen["stops"] or 0) + 1) / ((seen["others"] or 0) + 1)))
+
+    any_life = seen["life"] or 1.0
+    used = F.col("wear") / F.coalesce(by_compound({name: seen[name] or any_life for name in COMPOUNDS}), F.lit(any_life))
+    features = [
+        *(clipped(used, low, high) for low, high in pairwise(_USED_LIFE_STEPS)),
+        *per_compound(1),
+        *map(F.col, ("has_stopped", "closing_lap", "caution", "caution_is_new", "ends_neutralised")),
+        F.when(F.col("ends_neutralised"), clipped(used, 0, 1)),
+    ]
+    examples = with_features(situations, features).withColumn("label", stops.cast("double"))
+    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    return LinearModel(model.coefficients.toArray().tolist(), model.intercept).predict(features)
 
 
-def _stint_profiles(laps: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per stint with its ``known_compound``, and the features that describe it."""
-    clean = f"FILTER (WHERE {IS_CLEAN})"
+def _stint_profiles(laps: DataFrame) -> DataFrame:
+    """One row per stint with its ``known_compound`` and the ``features`` that describe it."""
+    clean_time = F.when(is_clean(), F.col("lap_time_sec"))
     own = {
-        "laps": "count(*)",
-        "first_lap": "min(lap_number)",
-        "end_age": "max(tyre_life_laps)",
-        "ended_under_green": f"max_by({IS_GREEN}, lap_number)",
-        "slope": f"regr_slope(lap_time_sec, lap_number) {clean}",
-        "best_sec": f"min(lap_time_sec) {clean}",
-        "age_at_best": f"min_by(tyre_life_laps, struct(lap_time_sec, lap_number)) {clean}",
-        "speed": " + ".join(f"max(speed_trap_{trap})" for trap in SPEED_TRAPS),
-    }
-    compared = {
-        "age_when_changed": f"if(stint < max(stint) {over(ENTRY)}, end_age, 0)",
-        "off_best_stint": f"best_sec - min(best_sec) {over(ENTRY)}",
-        "off_stint_before": f"best_sec - lag(best_sec) {over(ENTRY, ['stint'])}",
-        "off_stint_after": f"best_sec - lead(best_sec) {over(ENTRY, ['stint'])}",
-        "off_top_speed": f"max(speed) {over(ENTRY)} - speed",
+        "laps": F.count("*"),
+        "first_lap": F.min("lap_number"),
+        "end_age": F.max("tyre_life_laps"),
+        "ended_under_green": F.max_by(is_green(), "lap_number"),
+        "slope": F.regr_slope(clean_time, "lap_number"),
+        "best_sec": F.min(clean_time),
+        "age_at_best": F.min_by("tyre_life_laps", F.when(is_clean(), F.struct("lap_time_sec", "lap_number"))),
+        "speed": sum(map(F.max, SPEEDS)),
     }
+    entry = Window.partitionBy(*ENTRY)
+    by_stint, best = entry.orderBy("stint"), F.col("best_sec")
+    against_other_stints = [
+        F.when(F.col("stint") < F.max("stint").over(entry), F.col("end_age")),
+        best - F.min(best).over(entry),
+        best - F.lag(best).over(by_stint),
+        best - F.lead(best).over(by_stint),
+        F.max("speed").over(entry) - F.col("speed"),
+    ]
     stints = (
-        laps.where("stint IS NOT NULL")
+        laps.where(known("stint"))
         .groupBy(*STINT)
-        .agg(*named(known_compound=first_known(VALID_COMPOUND), **own))
-        .select("*", *named(**compared))
+        .agg(first_known(valid_compound()).alias("known_compound"), *(value.alias(name) for name, value in own.items()))
     )
-    return stints, ["stint", *own, *compared]
+    features = [*map(F.col, ("stint", *own)), *against_other_stints]
+    return with_features(stints, features).select(*STINT, "known_compound", "features")

@@ -2,56 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapforge.functions.laps import CLEAN_COLUMNS, TYRE_COLUMNS
 from lapforge.learning import advice, forecasts, ratings, rosters, wear
+from lapforge.models.tables import SPEEDS
 from lapforge.models.views import current_laps
 from lapforge.sources.inputs import Inputs
 
 
 def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of drivers who are linked by a chain of teammates."""
-    return rosters.teammate_groups(current_laps(spark, data_dir, through="team"))
+    return rosters.teammate_groups(current_laps(spark, data_dir, "team"))
 
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers rated by their results against teammates, allowing for how strong those were."""
-    return ratings.strength_ratings(current_laps(spark, data_dir, through="position"))
+    return ratings.strength_ratings(current_laps(spark, data_dir, "session_time_sec", "team", "position"))
 
 
 def driver_pace_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pace apart from the circuits and fields they raced in."""
-    return ratings.pace_effects(current_laps(spark, data_dir))
+    return ratings.pace_effects(current_laps(spark, data_dir, *CLEAN_COLUMNS))
 
 
 def tyre_fuel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What tyre age costs and the lightening car gains, per venue and dry compound."""
-    return wear.tyre_fuel_regression(current_laps(spark, data_dir), Inputs(spark, data_dir).race_calendar())
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, "tyre_compound", "tyre_life_laps")
+    return wear.tyre_fuel_regression(laps, Inputs(spark, data_dir).race_calendar())
 
 
 def stint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stints sorted into four kinds by length, degradation and consistency."""
-    return wear.stint_clusters(current_laps(spark, data_dir))
+    return wear.stint_clusters(current_laps(spark, data_dir, *CLEAN_COLUMNS, "stint", "tyre_compound"))
 
 
 def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's next clean lap time, as learned from earlier seasons."""
-    return forecasts.lap_time_forecast(current_laps(spark, data_dir))
+    return forecasts.lap_time_forecast(current_laps(spark, data_dir, *CLEAN_COLUMNS, *TYRE_COLUMNS))
 
 
 def pit_stop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a driver is to enter the pits on the next lap."""
-    return forecasts.pit_stop_forecast(current_laps(spark, data_dir, through="track_status"))
+    laps = current_laps(spark, data_dir, *TYRE_COLUMNS, "track_status", "pit_in_time_sec")
+    return forecasts.pit_stop_forecast(laps)
 
 
 def compound_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely compound of stints where it is missing or invalid."""
-    return forecasts.compound_imputation(current_laps(spark, data_dir))
+    return forecasts.compound_imputation(current_laps(spark, data_dir, *CLEAN_COLUMNS, *TYRE_COLUMNS, *SPEEDS))
 
 
 def finish_position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's finishing position as predicted after ten laps."""
-    return forecasts.finish_position_forecast(current_laps(spark, data_dir))
+    return forecasts.finish_position_forecast(current_laps(spark, data_dir, *CLEAN_COLUMNS, "position"))
 
 
 def pit_window_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stint, the best lap to stop and the compound to go on with."""
-    return advice.pit_window_advice(current_laps(spark, data_dir), Inputs(spark, data_dir).race_calendar())
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, *TYRE_COLUMNS, "session_time_sec")
+    return advice.pit_window_advice(laps, Inputs(spark, data_dir).race_calendar())

@@ -2,21 +2,20 @@
 
 import math
 import sys
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapforge.analytics.order import race_classification
-from lapforge.functions.expressions import named
-from lapforge.functions.laps import HAS_TEAM, IS_CLEAN
+from lapforge.functions.laps import has_team, is_clean
 from lapforge.learning.rosters import ROSTER, split_rosters, with_component, with_teammates
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize, store
 from lapforge.operators.ordered import with_row_number
-from lapforge.operators.solver import minimise, minimise_by_component
+from lapforge.operators.solver import TermsAt, minimise, minimise_by_component
 from lapforge.schemas import ENTRY, RACE
 
 # The array terms run inside tasks; see the solver.
@@ -34,51 +33,52 @@ def strength_ratings(laps: DataFrame) -> DataFrame:
 
     A driver beats a teammate with a chance of their strength divided by the sum of both strengths.
     """
-    seats = materialize(race_classification(laps).where(HAS_TEAM).select(*ROSTER, "driver", "place"))
+    seats = materialize(race_classification(laps).where(has_team()).select(*ROSTER, "driver", "place"))
     small, large = split_rosters(seats)
-    duels, _ = store(
+    duels = store(
         with_teammates(small)
-        .groupBy("driver", *named(rival="mate.driver"))
-        .agg(*named(contests="count(*)", wins="count_if(place < mate.place)"))
+        .groupBy("driver", F.col("mate.driver").alias("rival"))
+        .agg(F.count("*").alias("contests"), F.count_if(F.col("place") < F.col("mate.place")).alias("wins"))
     )
     tallies = duels.drop("rival")
     if large is None:
         ratings = minimise_by_component(with_component(duels, seats, ROSTER), "driver", _duel_terms, _duel_array_terms)
     else:
-        crowd, _ = store(_results_by_rank(large))
+        crowd, shares = store(_results_by_rank(large)), _grid_shares()
         tallies = tallies.unionByName(crowd.drop(*ROSTER))
         ratings = minimise(
             tallies.select("driver").distinct(),
-            lambda values: _duel_terms(duels, values).unionByName(_crowd_terms(crowd, values)),
+            lambda values: _duel_terms(duels, values).unionByName(_crowd_terms(crowd, values, shares)),
         )
-    records = tallies.groupBy("driver").agg(*named(contests="sum(contests)", wins="sum(wins)"))
-    return records.join(ratings.selectExpr("driver", "exp(value) AS strength"), "driver")
+    records = tallies.groupBy("driver").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
+    return records.join(ratings.select("driver", F.exp("value").alias("strength")), "driver")
 
 
 def pace_effects(laps: DataFrame) -> DataFrame:
     """Each driver's ``pace_factor``, fitted with one for every race to the median clean lap times. Below 1 is quick."""
     entries = materialize(
-        laps.where(f"{IS_CLEAN} AND lap_time_sec > 0")
+        laps.where(is_clean() & (F.col("lap_time_sec") > 0))
         .groupBy(*ENTRY)
-        .agg(*named(clean_laps="count(*)", log_time="ln(median(lap_time_sec))"))
-        .where(f"clean_laps >= {MIN_CLEAN_LAPS}")
+        .agg(F.count("*").alias("clean_laps"), F.log(F.median("lap_time_sec")).alias("log_time"))
+        .where(F.col("clean_laps") >= MIN_CLEAN_LAPS)
         .drop("clean_laps")
     )
     effects = minimise_by_component(with_component(entries, entries, RACE), "driver", _pace_terms, _pace_array_terms)
-    drivers = entries.groupBy("driver").agg(*named(races="count(*)"))
-    return drivers.join(effects.selectExpr("driver", "exp(value) AS pace_factor"), "driver")
+    drivers = entries.groupBy("driver").agg(F.count("*").alias("races"))
+    return drivers.join(effects.select("driver", F.exp("value").alias("pace_factor")), "driver")
 
 
 def _pace_terms(entries: DataFrame, effects: DataFrame) -> DataFrame:
     """For given driver effects the best race effect is simply a mean, so only the drivers are unknowns."""
-    adjusted = attach(entries, effects, ["driver"], "inner")
-    races = adjusted.groupBy(*RACE).agg(*named(race_effect="avg(log_time - value)", field="count(*)"))
-    return attach(adjusted, races, RACE, "inner").selectExpr(
-        "driver", "race_effect + value - log_time AS slope", "1 - 1 / field AS curvature"
+    rated = attach(entries, effects, ["driver"], "inner")
+    adjusted = F.col("log_time") - F.col("value")
+    races = rated.groupBy(*RACE).agg(F.avg(adjusted).alias("race_effect"), F.count("*").alias("field"))
+    return attach(rated, races, RACE, "inner").select(
+        "driver", (F.col("race_effect") - adjusted).alias("slope"), (1 - 1 / F.col("field")).alias("curvature")
     )
 
 
-def _pace_array_terms(entries: pd.DataFrame, drivers: pd.Index) -> Callable:
+def _pace_array_terms(entries: pd.DataFrame, drivers: pd.Index) -> TermsAt:
     own, race = drivers.get_indexer(entries["driver"]), entries.groupby(list(RACE)).ngroup().to_numpy()
     log_time, field = entries["log_time"].to_numpy(), np.bincount(race)[race]
 
@@ -94,7 +94,7 @@ def _duel_terms(duels: DataFrame, ratings: DataFrame) -> DataFrame:
     return _contest_terms(attach(rated, ratings.toDF("rival", "rival_value"), ["rival"], "inner"))
 
 
-def _duel_array_terms(duels: pd.DataFrame, drivers: pd.Index) -> Callable:
+def _duel_array_terms(duels: pd.DataFrame, drivers: pd.Index) -> TermsAt:
     own, rival = drivers.get_indexer(duels["driver"]), drivers.get_indexer(duels["rival"])
     contests, wins = duels["contests"].to_numpy(), duels["wins"].to_numpy()
 
@@ -107,37 +107,45 @@ def _duel_array_terms(duels: pd.DataFrame, drivers: pd.Index) -> Callable:
 
 def _contest_terms(meetings: DataFrame) -> DataFrame:
     """The slope is the expected wins less the real ones."""
-    return meetings.selectExpr("*", "(1 + tanh((value - rival_value) / 2)) / 2 AS chance").selectExpr(
-        "driver", "contests * chance - wins AS slope", "contests * chance * (1 - chance) AS curvature"
+    chance = (1 + F.tanh((F.col("value") - F.col("rival_value")) / 2)) / 2
+    expected_wins = F.col("contests") * chance
+    return meetings.select(
+        "driver", (expected_wins - F.col("wins")).alias("slope"), (expected_wins * (1 - chance)).alias("curvature")
     )
 
 
 def _results_by_rank(seats: DataFrame) -> DataFrame:
     """A driver meets everyone else in the roster and beats those placed behind."""
-    sizes = seats.groupBy(*ROSTER).agg(*named(size="count(*)"))
-    ranked = with_row_number(seats, ROSTER, ["place"], "nth")
-    return attach(ranked, sizes, ROSTER).selectExpr(*ROSTER, "driver", "size - 1 AS contests", "size - nth AS wins")
+    size = F.col("count")
+    return attach(with_row_number(seats, ROSTER, ["place"], "nth"), seats.groupBy(*ROSTER).count(), ROSTER).select(
+        *ROSTER, "driver", (size - 1).alias("contests"), (size - F.col("nth")).alias("wins")
+    )
+
 
+def _grid_shares() -> Column:
+    """A rating ``value`` shared out over the nearest points of the grid by Lagrange interpolation."""
+    cell = F.floor(F.col("value") / _GRID_STEP)
+    fraction = F.col("value") / _GRID_STEP - cell
+    shares = []
+    for offset in _GRID_OFFSETS:
+        share = math.prod((fraction - other) / (offset - other) for other in _GRID_OFFSETS if other != offset)
+        shares.append(F.struct(((cell + offset) * _GRID_STEP).alias("rival_value"), share.alias("share")))
+    return F.array(*shares)
 
-def _crowd_terms(crowd: DataFrame, ratings: DataFrame) -> DataFrame:
+
+def _crowd_terms(crowd: DataFrame, ratings: DataFrame, shares: Column) -> DataFrame:
     """The terms of large rosters, from stand-ins that give the same expected wins as meeting everyone.
 
-    Each driver is shared out over the nearest points of a grid of ratings by Lagrange interpolation.
-    Every driver then meets the occupied points, whose number follows the range of the ratings and not
-    the number of drivers. One more row takes out the meeting with themselves and brings in their wins.
+    Every driver meets the occupied points of a grid of ratings, whose number follows the range of the
+    ratings and not the number of drivers. One more row takes out the meeting with themselves and brings
+    in their wins.
     """
     seats = attach(crowd, ratings, ["driver"], "inner")
-    shares = []
-    for offset in _GRID_OFFSETS:
-        others = [other for other in _GRID_OFFSETS if other != offset]
-        share = " * ".join(f"(fraction - {other})" for other in others)
-        shares.append(f"cell + {offset}, {share} / {math.prod(offset - other for other in others)}")
     stand_ins = (
-        seats.selectExpr(*ROSTER, f"floor(value / {_GRID_STEP}D) AS cell", f"value / {_GRID_STEP}D - cell AS fraction")
-        .selectExpr(*ROSTER, f"stack({len(shares)}, {', '.join(shares)}) AS (point, share)")
-        .groupBy(*ROSTER, "point")
-        .agg(*named(rival_value=f"point * {_GRID_STEP}D", contests="sum(share)", wins="0L"))
+        seats.select(*ROSTER, F.inline(shares))
+        .groupBy(*ROSTER, "rival_value")
+        .agg(F.sum("share").alias("contests"), F.lit(0).alias("wins"))
     )
-    met = attach(seats.drop("contests", "wins"), stand_ins, ROSTER, "inner").drop(*ROSTER, "point")
-    themselves = seats.selectExpr("driver", "value", "value AS rival_value", "-1D AS contests", "wins")
+    met = attach(seats.drop("contests", "wins"), stand_ins, ROSTER, "inner")
+    themselves = seats.withColumns({"rival_value": F.col("value"), "contests": F.lit(-1.0)})
     return _contest_terms(met.unionByName(themselves))

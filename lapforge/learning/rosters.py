@@ -7,11 +7,13 @@ small rosters are ever expanded into pairs; each analysis has a way without pair
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
-from lapforge.functions.laps import HAS_TEAM
+from lapforge.functions.columns import holds
+from lapforge.functions.laps import has_team
 from lapforge.operators.components import connected_components
-from lapforge.operators.joins import attach, excluding, matching, pin
+from lapforge.operators.groups import split_by_group_size
+from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
 from lapforge.operators.pairs import pairs_within
 from lapforge.schemas import RACE
@@ -22,36 +24,35 @@ MAX_SMALL_ROSTER = 32
 
 def split_rosters(seats: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Split rows of one roster and driver into those of small rosters and, if there are any, of large ones."""
-    large = pin(seats.groupBy(*ROSTER).count().where(f"count > {MAX_SMALL_ROSTER}").drop("count"))
-    return (excluding(seats, large.rows), matching(seats, large.rows)) if large.size else (seats, None)
+    return split_by_group_size(seats, ROSTER, MAX_SMALL_ROSTER)
 
 
 def with_teammates(small_seats: DataFrame) -> DataFrame:
     """Each seat of a small roster with each of the other seats, whose columns form the struct ``mate``."""
-    mates = small_seats.selectExpr(*ROSTER, "struct(*) AS mate")
-    return small_seats.join(mates, list(ROSTER)).where("driver != mate.driver")
+    mates = small_seats.select(*ROSTER, F.struct("*").alias("mate"))
+    return small_seats.join(mates, list(ROSTER)).where(F.col("driver") != F.col("mate.driver"))
 
 
 def with_component(rows: DataFrame, links: DataFrame, meeting: Sequence[str]) -> DataFrame:
     """Add a ``component`` that is the same for all drivers whom chains of a shared ``meeting`` in ``links`` connect."""
     # Linking everyone to one driver of the meeting connects the same drivers as linking all pairs would.
-    hosts = links.groupBy(*meeting).agg(*named(host="min(driver)"))
-    components = connected_components(attach(links, hosts, meeting).selectExpr("driver AS a", "host AS b"))
-    return attach(rows, components.toDF("driver", "linked"), ["driver"]).selectExpr(
-        "* EXCEPT (linked)", "coalesce(linked, driver) AS component"
-    )
+    hosts = links.groupBy(*meeting).agg(F.min("driver").alias("host"))
+    components = connected_components(attach(links, hosts, meeting).select("driver", "host").toDF("a", "b"))
+    linked = attach(rows, components.toDF("driver", "component"), ["driver"])
+    return linked.withColumn("component", F.coalesce("component", "driver"))
 
 
 def teammate_groups(laps: DataFrame) -> DataFrame:
     """Per driver: the first driver and size of the group that chains of teammates link them to, and their teammates."""
     entries = materialize(laps.select(*ROSTER, "driver").distinct())
-    seats = entries.where(HAS_TEAM)
+    seats = entries.where(has_team())
     members = materialize(with_component(entries.select("driver").distinct(), seats, ROSTER))
-    groups = members.groupBy("component").agg(*named(group_driver="min(driver)", group_size="count(*)"))
+    groups = members.groupBy("component").agg(F.min("driver").alias("group_driver"), F.count("*").alias("group_size"))
     return (
         attach(members, groups, ["component"])
         .join(_teammate_counts(seats), "driver", "left")
-        .selectExpr("driver", "group_driver", "group_size", "coalesce(teammates, 0) AS teammates")
+        .select("driver", "group_driver", "group_size", "teammates")
+        .fillna(0)
     )
 
 
@@ -62,30 +63,32 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     so those are counted per cohort. A teammate from a small roster adds one unless already counted.
     """
     small, large = split_rosters(seats)
-    mates = with_teammates(small).selectExpr("driver", "mate.driver AS mate").distinct()
+    mates = with_teammates(small).select("driver", F.col("mate.driver").alias("mate")).distinct()
     if large is None:
-        return mates.groupBy("driver").agg(*named(teammates="count(*)"))
+        return mates.groupBy("driver").agg(F.count("*").alias("teammates"))
 
-    members = materialize(
-        large.groupBy("driver").agg(*named(cohort=f"sort_array(collect_list(struct({', '.join(ROSTER)})))"))
+    members = materialize(large.groupBy("driver").agg(F.sort_array(F.collect_list(F.struct(*ROSTER))).alias("cohort")))
+    with_cohorts = attach(attach(mates, members, ["driver"]), members.toDF("mate", "mate_cohort"), ["mate"])
+    further = with_cohorts.where(~holds(F.arrays_overlap("cohort", "mate_cohort")))
+    return (
+        attach(members, _cohort_teammates(members), ["cohort"])
+        .select("driver", "teammates")
+        .unionByName(further.select("driver", F.lit(1).alias("teammates")))
+        .groupBy("driver")
+        .agg(F.sum("teammates").alias("teammates"))
     )
-    cohorts = members.groupBy("cohort").agg(*named(size="count(*)"))
-    overlaps = pairs_within(cohorts.selectExpr("*", "explode(cohort) AS roster"), ["roster"], "cohort")
-    reach = (
+
+
+def _cohort_teammates(members: DataFrame) -> DataFrame:
+    """Per cohort, the other drivers in it and in all cohorts with which it shares a roster."""
+    cohorts = members.groupBy("cohort").agg(F.count("*").alias("drivers"))
+    overlaps = pairs_within(cohorts.withColumn("roster", F.explode("cohort")), ["roster"], "cohort")
+    both_ways = F.stack(F.lit(2), "a.cohort", "b.drivers", "b.cohort", "a.drivers").alias("cohort", "drivers")
+    return (
         overlaps.select("a", "b")
         .distinct()
-        .selectExpr("stack(2, a.cohort, b.size, b.cohort, a.size) AS (cohort, size)")
+        .select(both_ways)
         .unionByName(cohorts)
         .groupBy("cohort")
-        .agg(*named(teammates="sum(size) - 1"))
-    )
-    further = attach(attach(mates, members, ["driver"]), members.toDF("mate", "mate_cohort"), ["mate"]).where(
-        "arrays_overlap(cohort, mate_cohort) IS NOT TRUE"
-    )
-    return (
-        attach(members, reach, ["cohort"])
-        .select("driver", "teammates")
-        .unionByName(further.selectExpr("driver", "1L AS teammates"))
-        .groupBy("driver")
-        .agg(*named(teammates="sum(teammates)"))
+        .agg((F.sum("drivers") - 1).alias("teammates"))
     )

@@ -1,16 +1,18 @@
 """How tyres and fuel shape lap time, and which kinds of stint there are."""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lapforge.analytics.tyres import stint_degradation_trend
 from lapforge.analytics.venues import with_venue
-from lapforge.functions.expressions import literal, named, over
-from lapforge.functions.laps import COMPOUNDS, IS_CLEAN, ON_DRY_TYRES
-from lapforge.learning.features import fit_ridge, per_compound, weighted_sum, with_features
-from lapforge.operators.lineage import materialize, materialize_measured
+from lapforge.functions.columns import known
+from lapforge.functions.laps import COMPOUNDS, is_clean, on_dry_tyres
+from lapforge.learning.features import by_compound, fit_ridge, per_compound, with_features
+from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY, STINT
 
 MIN_REGRESSION_LAPS = 30
@@ -24,8 +26,6 @@ STINT_FEATURES = ("clean_laps", "slope_sec_per_lap", "lap_time_stddev")
 MAX_UNEXPLAINED_SHARE = 0.55
 KMEANS_SEEDS = range(5)
 
-_TYRE_TERMS = ["lap_number", *per_compound("1"), *per_compound("tyre_age")]
-
 
 @dataclass(frozen=True)
 class TyreModel:
@@ -35,9 +35,10 @@ class TyreModel:
     offset: dict[str, float]
     wear: dict[str, float]
 
-    def effect(self) -> str:
-        """What ``lap_number``, ``compound`` and ``tyre_age`` add to a driver's base pace, as an expression."""
-        return weighted_sum(_TYRE_TERMS, [self.per_race_lap, *self.offset.values(), *self.wear.values()])
+    def effect(self) -> Column:
+        """What ``lap_number``, ``compound`` and ``tyre_age`` add to a driver's base pace."""
+        of_tyres = by_compound(self.offset) + by_compound(self.wear) * F.col("tyre_age")
+        return F.col("lap_number") * self.per_race_lap + F.zeroifnull(of_tyres)
 
 
 def fit_tyre_model(clean_laps: DataFrame) -> TyreModel:
@@ -46,16 +47,16 @@ def fit_tyre_model(clean_laps: DataFrame) -> TyreModel:
     Every term is taken relative to its mean in the driver's race, which removes car and circuit. A wear
     term common to all compounds gives a sensible value to those that were never run.
     """
-    usual = f"avg(lap_time_sec) {over([*ENTRY, 'tyre_set'])}"
-    terms = {f"term_{n}": term for n, term in enumerate(["tyre_age", *_TYRE_TERMS])} | {"target": "lap_time_sec"}
-    centred = materialize(
-        clean_laps.selectExpr("*", f"abs(lap_time_sec - {usual}) AS deviation")
-        .where(f"deviation <= {MAX_STINT_DEVIATION_SEC} AND compound IS NOT NULL")
-        .selectExpr(*(f"{term} - avg({term}) {over(ENTRY)} AS {name}" for name, term in terms.items()))
+    time, age = F.col("lap_time_sec"), F.col("tyre_age")
+    entry, tyre_set = Window.partitionBy(*ENTRY), Window.partitionBy(*ENTRY, "tyre_set")
+    telling = clean_laps.withColumn("deviation", F.abs(time - F.avg(time).over(tyre_set))).where(
+        known("compound") & (F.col("deviation") <= MAX_STINT_DEVIATION_SEC)
     )
-    (common_wear, per_race_lap, *rest), _ = fit_ridge(centred, list(terms)[:-1], "target", penalty=1e-4)
-    wear = [common_wear + own_wear for own_wear in rest[len(COMPOUNDS) :]]
-    return TyreModel(per_race_lap, dict(zip(COMPOUNDS, rest)), dict(zip(COMPOUNDS, wear)))
+    terms = [time, age, F.col("lap_number"), *per_compound(1), *per_compound(age)]
+    target, *features = (term - F.avg(term).over(entry) for term in terms)
+    common_wear, per_race_lap, *of_compounds = fit_ridge(telling, features, target, penalty=1e-4).weights
+    wear = [common_wear + own_wear for own_wear in of_compounds[len(COMPOUNDS) :]]
+    return TyreModel(per_race_lap, dict(zip(COMPOUNDS, of_compounds)), dict(zip(COMPOUNDS, wear)))
 
 
 def tyre_fuel_regression(laps: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -64,54 +65,54 @@ def tyre_fuel_regression(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     The target is the lap time over the driver's mean in that race. All fits come from one aggregation
     of second moments; a fit is null if it has too few laps or can't tell the two predictors apart.
     """
-    counted = laps.where(f"{IS_CLEAN} AND {ON_DRY_TYRES} AND tyre_life_laps IS NOT NULL").selectExpr(
-        "*", "tyre_life_laps AS age", "lap_number AS lap", f"lap_time_sec - avg(lap_time_sec) {over(ENTRY)} AS time"
-    )
-    moments = named(
-        clean_laps="count(*)",
-        **{f"mean_{name}": f"avg({name})" for name in ("age", "lap", "time")},
-        **{f"var_{name}": f"var_pop({name})" for name in ("age", "lap", "time")},
-        **{f"{a}_{b}": f"covar_pop({a}, {b})" for a, b in (("age", "lap"), ("age", "time"), ("lap", "time"))},
-    )
-    can_fit = f"""clean_laps >= {MIN_REGRESSION_LAPS}
-        AND age_lap * age_lap < {MAX_SQUARED_CORRELATION}D * var_age * var_lap"""
-    return (
+    variables = {
+        "age": F.col("tyre_life_laps"),
+        "lap": F.col("lap_number"),
+        "time": F.col("lap_time_sec") - F.avg("lap_time_sec").over(Window.partitionBy(*ENTRY)),
+    }
+    counted = laps.where(is_clean() & on_dry_tyres() & known("tyre_life_laps")).withColumns(variables)
+    covariances = (F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2))
+    moments = (
         with_venue(counted, calendar)
         .groupBy("venue", "tyre_compound")
-        .agg(*moments)
-        .selectExpr("*", f"CASE WHEN {can_fit} THEN var_age * var_lap - age_lap * age_lap END AS determinant")
-        .selectExpr(
-            "*",
-            "(age_time * var_lap - lap_time * age_lap) / determinant AS sec_per_tyre_lap",
-            "(lap_time * var_age - age_time * age_lap) / determinant AS sec_per_race_lap",
-        )
-        .selectExpr(
-            "venue",
-            "tyre_compound",
-            "clean_laps",
-            "mean_time - sec_per_tyre_lap * mean_age - sec_per_race_lap * mean_lap AS intercept_sec",
-            "sec_per_tyre_lap",
-            "sec_per_race_lap",
-            "sqrt(abs(var_time - sec_per_tyre_lap * age_time - sec_per_race_lap * lap_time)) AS rmse_sec",
+        .agg(
+            F.count("*").alias("clean_laps"),
+            F.struct(*(F.avg(name).alias(name) for name in variables)).alias("mean"),
+            F.struct(*covariances).alias("covariance"),
         )
     )
 
+    mean, cov = F.col("mean"), F.col("covariance")
+    variances, overlap = cov["age_age"] * cov["lap_lap"], cov["age_lap"] * cov["age_lap"]
+    can_fit = (F.col("clean_laps") >= MIN_REGRESSION_LAPS) & (overlap < variances * MAX_SQUARED_CORRELATION)
+    determinant = F.when(can_fit, variances - overlap)
+    per_tyre_lap = (cov["age_time"] * cov["lap_lap"] - cov["lap_time"] * cov["age_lap"]) / determinant
+    per_race_lap = (cov["lap_time"] * cov["age_age"] - cov["age_time"] * cov["age_lap"]) / determinant
+    unexplained = cov["time_time"] - per_tyre_lap * cov["age_time"] - per_race_lap * cov["lap_time"]
+    return moments.select(
+        "venue",
+        "tyre_compound",
+        "clean_laps",
+        (mean["time"] - per_tyre_lap * mean["age"] - per_race_lap * mean["lap"]).alias("intercept_sec"),
+        per_tyre_lap.alias("sec_per_tyre_lap"),
+        per_race_lap.alias("sec_per_race_lap"),
+        F.sqrt(F.abs(unexplained)).alias("rmse_sec"),
+    )
+
 
 def stint_clusters(laps: DataFrame, kinds: int = 4, min_laps: int = 6) -> DataFrame:
     """Sort stints into kinds by k-means on their standardised length, degradation and consistency."""
-    stints, summary = materialize_measured(
-        stint_degradation_trend(laps).where(f"clean_laps >= {min_laps:d}").select(*STINT, *STINT_FEATURES),
-        stints="count(*)",
-        **{f"mean_{name}": f"avg({name})" for name in STINT_FEATURES},
-        **{f"spread_{name}": f"stddev_pop({name})" for name in STINT_FEATURES},
+    stints, summary = measure_while(
+        materialize,
+        stint_degradation_trend(laps).where(F.col("clean_laps") >= min_laps).select(*STINT, *STINT_FEATURES),
+        stints=F.count("*"),
+        means=F.array(*map(F.avg, STINT_FEATURES)),
+        spreads=F.array(*map(F.stddev_pop, STINT_FEATURES)),
     )
-    standardised = [
-        f"({name} - {literal(summary[f'mean_{name}'])}) / {literal(summary[f'spread_{name}'])}"
-        for name in STINT_FEATURES
-        if summary[f"spread_{name}"]
-    ]
+    scales = zip(STINT_FEATURES, summary["means"], summary["spreads"])
+    standardised = [(F.col(name) - mean) / spread for name, mean, spread in scales if spread]
     if not standardised:
-        return stints.selectExpr("*", "0 AS cluster_id")
+        return stints.withColumn("cluster_id", F.lit(0))
     points = with_features(stints, standardised)
     attempts = []
     for seed in KMEANS_SEEDS:

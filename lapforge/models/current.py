@@ -1,83 +1,112 @@
 """Current laps: one row per lap, however often it was loaded or corrected.
 
 The row with the latest load wins; within a load the greatest row wins, column by column from the
-left. That order is total, so the outcome never depends on the order in which rows arrive.
+left. That order is total, so the outcome never depends on the order in which rows arrive. Winners are
+picked by aggregates rather than windows, so that any number of copies collapses before the shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named, over
+from lapforge.functions.columns import known
+from lapforge.models.staging import is_placeable, stage_laps, type_laps
 from lapforge.models.tables import REVISION_HISTORY, TRACKED_COLUMNS
+from lapforge.operators.increments import in_races_of
 from lapforge.operators.joins import matching, pin
-from lapforge.operators.lineage import materialize
+from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import LAP, STAGED_LAPS
 
-IS_IDENTIFIED = "(driver IS NOT NULL AND lap_number IS NOT NULL)"
-
 _PRECEDENCE = ("loaded_at", *(name for name in STAGED_LAPS if name not in (*LAP, "loaded_at")))
+# Load time, session clock and lap time, which tell nearly all versions of a lap apart.
+_LEADING = _PRECEDENCE[:3]
+
+
+def is_identified() -> Column:
+    """Whether a staged row belongs to a particular lap."""
+    return known("driver", "lap_number")
 
 
-def latest_laps(staged: DataFrame, through: str = _PRECEDENCE[-1]) -> DataFrame:
-    """The winning row of every lap that has a driver and a lap number.
+def latest_laps(staged: DataFrame) -> DataFrame:
+    """The winning row of every lap that has a driver and a lap number."""
+    return _greatest_rows(staged.where(is_identified()), LAP, _PRECEDENCE).select(*STAGED_LAPS)
 
-    ``through`` is the rightmost column wanted besides the key and the load time. Columns after it could
-    only decide between rows that look the same to the caller, so they are not read, typed or shuffled.
+
+def latest_values(raw: DataFrame, *columns: str) -> DataFrame:
+    """The key and the named columns of :func:`latest_laps`, materialized, without typing all columns of all raw rows.
+
+    A first pass compares only the leading columns. Where rows tie on these and still differ in a named
+    column, a second pass compares the whole rows of just those laps.
     """
-    values = _precedence_through(through)
-    winners = _greatest_rows(staged.where(IS_IDENTIFIED), LAP, values)
-    return winners.selectExpr(*_unpacked(name for name in STAGED_LAPS if name in (*LAP, *values)))
+    laps = type_laps(raw, {*LAP, *_LEADING, *columns}).where(is_placeable() & is_identified())
+    lead = [F.unix_micros("loaded_at"), *map(_on_number_line, _LEADING[1:])]
+    values = F.struct(*dict.fromkeys(columns)).alias("values")
+    greatest = F.max(F.struct(*lead, values))["values"]
+    least = F.min(F.struct(*(-number for number in lead), values))["values"]
+    leaders = laps.groupBy(*LAP).agg(greatest.alias("values"), (greatest == least).alias("is_settled"))
+    leaders, measured = measure_while(
+        materialize, leaders.select(*LAP, "values.*", "is_settled"), ties=F.count_if(~F.col("is_settled"))
+    )
+    if not measured["ties"]:
+        return leaders.drop("is_settled")
+    tied = pin(leaders.where(~F.col("is_settled")).select(*LAP))
+    settled = leaders.where("is_settled").drop("is_settled")
+    return settled.union(materialize(latest_laps(matching(stage_laps(raw), tied.rows)).select(*settled.columns)))
 
 
 def unidentified_laps(staged: DataFrame) -> DataFrame:
     """The staged rows that belong to no particular lap."""
-    return staged.where(f"NOT {IS_IDENTIFIED}")
+    return staged.where(~is_identified())
 
 
 def lap_changes(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
     """The delivered laps that take effect, with ``action`` "inserted" or "updated". Stale rows and repeats don't."""
     if current is None:
-        return latest_laps(delivery).selectExpr("*", "'inserted' AS action")
-    offered = materialize(_greatest_rows(delivery.where(IS_IDENTIFIED), LAP, _PRECEDENCE))
-    contested = matching(current, pin(offered.select(*LAP)).rows)
+        return latest_laps(delivery).withColumn("action", F.lit("inserted"))
+    offered = delivery.where(is_identified())
+    keys = pin(offered.select(*LAP).distinct())
+    holders = matching(in_races_of(current, keys.rows), keys.rows).select(*STAGED_LAPS)
+    # The flag comes last in the comparison, so that a stored row wins against its own copy.
     return (
-        offered.join(contested.selectExpr(*LAP, f"{_packed(_PRECEDENCE)} AS holder"), list(LAP), "left")
-        .where("holder IS NULL OR winner > holder")
-        .selectExpr(*_unpacked(STAGED_LAPS), "if(holder IS NULL, 'inserted', 'updated') AS action")
+        offered.withColumn("is_stored", F.lit(False))
+        .unionByName(holders.withColumn("is_stored", F.lit(True)))
+        .groupBy(*LAP)
+        .agg(
+            F.max(F.struct(*_PRECEDENCE, "is_stored")).alias("winner"),
+            F.when(F.bool_or("is_stored"), "updated").otherwise("inserted").alias("action"),
+        )
+        .select(*LAP, "winner.*", "action")
+        .where(~F.col("is_stored"))
+        .select(*STAGED_LAPS, "action")
     )
 
 
 def revision_history(staged: DataFrame) -> DataFrame:
     """One row per lap and period in which its time, position, compound and validity stayed the same."""
-    values = _precedence_through(TRACKED_COLUMNS[-1])[1:]
-    tracked = _packed([f"winner.{name}" for name in TRACKED_COLUMNS])
+    # Columns right of the tracked ones could only decide between rows that look the same here.
+    deciding = _PRECEDENCE[1 : _PRECEDENCE.index(TRACKED_COLUMNS[-1]) + 1]
     # Repeats within a load are gone before this window, which leaves it one row per load of the lap.
-    by_load = over(LAP, ["valid_from"])
+    by_load = Window.partitionBy(*LAP).orderBy("valid_from")
     return (
-        _greatest_rows(staged.where(IS_IDENTIFIED), (*LAP, "loaded_at"), values)
-        .selectExpr(*LAP, "loaded_at AS valid_from", f"{tracked} AS tracked")
-        .selectExpr("*", f"lag(tracked) {by_load} AS previous")
-        .where("NOT tracked <=> previous")
-        .selectExpr(
-            "*", "tracked.*", f"row_number() {by_load} AS version_number", f"lead(valid_from) {by_load} AS valid_to"
+        _greatest_rows(staged.where(is_identified()), (*LAP, "loaded_at"), deciding)
+        .select(*LAP, F.col("loaded_at").alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("tracked"))
+        .withColumn("previous", F.lag("tracked").over(by_load))
+        .where(~F.col("tracked").eqNullSafe(F.col("previous")))
+        .select(
+            "*",
+            "tracked.*",
+            F.row_number().over(by_load).alias("version_number"),
+            F.lead("valid_from").over(by_load).alias("valid_to"),
         )
-        .selectExpr(*REVISION_HISTORY.layout)
+        .select(*REVISION_HISTORY.layout)
     )
 
 
 def _greatest_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """An aggregate rather than a window: any number of copies collapses before the shuffle."""
-    return rows.selectExpr(*key, f"{_packed(values)} AS candidate").groupBy(*key).agg(*named(winner="max(candidate)"))
-
-
-def _precedence_through(last: str) -> tuple[str, ...]:
-    return _PRECEDENCE[: _PRECEDENCE.index(last) + 1]
-
-
-def _packed(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(columns)})"
+    return rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("winner")).select(*key, "winner.*")
 
 
-def _unpacked(names: Iterable[str]) -> list[str]:
-    return [name if name in LAP else f"winner.{name}" for name in names]
+def _on_number_line(name: str) -> Column:
+    """A staged double with null lowest and NaN highest, as a number whose negative has the reverse order."""
+    return F.coalesce(F.nanvl(name, F.lit(float("inf"))), F.lit(float("-inf")))

@@ -1,23 +1,18 @@
 """Enrichment: what a lap means within its stint and its race."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named, over
-from lapforge.functions.laps import IS_GREEN, IS_OUTLAP, IS_PIT_LAP
+from lapforge.functions.laps import is_green, is_outlap, is_pit_lap
 from lapforge.models.tables import ENRICHED
-from lapforge.operators.groups import by_group_size
-from lapforge.operators.joins import attach, pin
+from lapforge.operators.increments import in_races_of
+from lapforge.operators.joins import attach, matching, pin
 from lapforge.operators.ordered import with_row_number
 from lapforge.schemas import RACE, STAGED_LAPS, STINT
 
 # Repeats of a lap are ordered by load and then by their values, so that every run numbers them alike.
-_TIE_BREAKERS = [name for name in STAGED_LAPS if name not in (*STINT, "lap_number", "loaded_at")]
-_ORDER_IN_STINT = ("lap_number", "loaded_at", *_TIE_BREAKERS)
-
-
-def with_flags(staged: DataFrame) -> DataFrame:
-    """Add whether the lap was run under green flag, ended in the pit lane, or began there."""
-    return staged.select("*", *named(is_green_flag_lap=IS_GREEN, is_pit_lap=IS_PIT_LAP, is_outlap=IS_OUTLAP))
+_LAP_ORDER = ("lap_number", "loaded_at")
+_TIE_BREAKERS = tuple(name for name in STAGED_LAPS if name not in (*STINT, *_LAP_ORDER))
 
 
 def enrich_laps(staged: DataFrame) -> DataFrame:
@@ -25,17 +20,38 @@ def enrich_laps(staged: DataFrame) -> DataFrame:
 
     Both measures look at laps of every kind, so ``staged`` must hold whole races.
     """
-    measured = by_group_size(staged, RACE, _measure_ordinary_races, _measure_mass_races)
-    gapped = measured.selectExpr("*", "lap_time_sec - race_best_sec AS gap_to_fastest_lap_sec")
-    return with_flags(gapped).selectExpr(*ENRICHED.layout)
+    return with_flags(with_gap_to_fastest(with_stint_lap_number(staged), among=staged)).select(*ENRICHED.layout)
+
+
+def enrich_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Enrich newly staged laps as part of their whole race.
+
+    Of the ``earlier`` laps only the key and the lap time are read, and only those of the stints that
+    the new laps continue are shuffled.
+    """
+    same_races = in_races_of(earlier.select(*STINT, *_LAP_ORDER, "lap_time_sec"), arrived)
+    same_stints = matching(same_races, arrived.select(*STINT).distinct())
+    stints = arrived.withColumn("has_arrived", F.lit(True)).unionByName(same_stints, allowMissingColumns=True)
+    races = same_races.unionByName(arrived.select(*same_races.columns))
+    numbered = with_stint_lap_number(stints).where("has_arrived")
+    return with_flags(with_gap_to_fastest(numbered, among=races)).select(*ENRICHED.layout)
+
+
+def with_flags(laps: DataFrame) -> DataFrame:
+    """Add whether the lap was run under green flag, ended in the pit lane, or began there."""
+    return laps.withColumns({"is_green_flag_lap": is_green(), "is_pit_lap": is_pit_lap(), "is_outlap": is_outlap()})
+
 
+def with_stint_lap_number(laps: DataFrame) -> DataFrame:
+    """Number the rows of each stint from 1, whatever the pit columns say."""
+    return with_row_number(laps, STINT, (*_LAP_ORDER, *_TIE_BREAKERS), "stint_lap_number")
 
-def _measure_ordinary_races(laps: DataFrame) -> DataFrame:
-    """The race window comes first, so that its shuffle serves the stint window too."""
-    with_best = laps.selectExpr("*", f"min(lap_time_sec) {over(RACE)} AS race_best_sec")
-    return with_best.selectExpr("*", f"row_number() {over(STINT, _ORDER_IN_STINT)} AS stint_lap_number")
 
+def with_gap_to_fastest(laps: DataFrame, among: DataFrame) -> DataFrame:
+    """Add how much slower each lap is than the fastest of its race ``among`` the given laps.
 
-def _measure_mass_races(laps: DataFrame) -> DataFrame:
-    best = pin(laps.groupBy(*RACE).agg(*named(race_best_sec="min(lap_time_sec)")))
-    return attach(with_row_number(laps, STINT, _ORDER_IN_STINT, "stint_lap_number"), best.rows, RACE)
+    An aggregate that is joined back rather than a window, which would put a mass race into one task.
+    """
+    fastest = pin(among.groupBy(*RACE).agg(F.min("lap_time_sec").alias("race_best_sec")))
+    gap = F.col("lap_time_sec") - F.col("race_best_sec")
+    return attach(laps, fastest.rows, RACE).withColumn("gap_to_fastest_lap_sec", gap).drop("race_best_sec")

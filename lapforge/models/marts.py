@@ -1,44 +1,45 @@
 """The three marts over enriched laps. Nulls form groups, text is compared exactly and repeated laps count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
-from lapforge.models.tables import RACE_PACE, RACE_SUMMARY, SECTORS, SPEED_TRAPS, TYRE_STRATEGY
+from lapforge.functions.columns import known, widened
+from lapforge.models.enriched import with_flags, with_gap_to_fastest
+from lapforge.models.tables import RACE_SUMMARY, SECTORS, SPEED_TRAPS, TYRE_STRATEGY
 from lapforge.operators.joins import attach
-from lapforge.operators.medians import aggregate_with_medians
 from lapforge.schemas import ENTRY, LABELLED_ENTRY, STINT
 
-# Stated on the stored flags, which Parquet can filter on.
-_FLYING = "lap_time_sec IS NOT NULL AND NOT is_pit_lap AND NOT is_outlap"
-_CLEAN = f"{_FLYING} AND is_green_flag_lap AND is_accurate"
-
-# The greatest of these pairs holds the greatest position on the lowest, or highest, lap number.
-_END_LAPS = {
-    "first_lap": "max(struct(-bigint(lap_number) AS priority, position)) FILTER (WHERE lap_number IS NOT NULL)",
-    "last_lap": "max(struct(bigint(lap_number) AS priority, position)) FILTER (WHERE lap_number IS NOT NULL)",
-}
+# Degradation compares this many laps at either end of a stint.
+STINT_END_LAPS = 3
 
 
 def race_pace(enriched: DataFrame) -> DataFrame:
     """Pace, consistency, sector times and speeds per driver and race.
 
-    Only clean laps count: timed, accurate, under green flag and without a visit to the pit lane.
+    Only clean laps count: timed, accurate, under green flag and without a visit to the pit lane. The
+    median keeps one count per distinct time of one driver's race, however often a lap is repeated.
     """
-    pace = aggregate_with_medians(
-        enriched.where(_CLEAN),
-        LABELLED_ENTRY,
-        medians={"median_lap_time_sec": "lap_time_sec"},
-        total_green_flag_laps="count(lap_number)",
-        fastest_lap_sec="min(lap_time_sec)",
-        avg_lap_time_sec="avg(lap_time_sec)",
-        lap_time_stddev="stddev_samp(lap_time_sec)",
-        **{f"avg_sector_{n}_sec": f"avg(sector_{n}_time_sec)" for n in SECTORS},
-        **{f"best_sector_{n}_sec": f"min(sector_{n}_time_sec)" for n in SECTORS},
-        **{f"avg_speed_trap_{trap}": f"avg(speed_trap_{trap})" for trap in SPEED_TRAPS},
-        avg_gap_to_fastest_lap_sec="avg(gap_to_fastest_lap_sec)",
-        loaded_at="max(loaded_at)",
+    return (
+        enriched.where(_is_clean())
+        .groupBy(*LABELLED_ENTRY)
+        .agg(
+            F.count("lap_number").alias("total_green_flag_laps"),
+            F.min("lap_time_sec").alias("fastest_lap_sec"),
+            F.avg("lap_time_sec").alias("avg_lap_time_sec"),
+            F.median("lap_time_sec").alias("median_lap_time_sec"),
+            F.stddev_samp("lap_time_sec").alias("lap_time_stddev"),
+            *(F.avg(f"sector_{n}_time_sec").alias(f"avg_sector_{n}_sec") for n in SECTORS),
+            *(F.min(f"sector_{n}_time_sec").alias(f"best_sector_{n}_sec") for n in SECTORS),
+            *(F.avg(f"speed_trap_{trap}").alias(f"avg_speed_trap_{trap}") for trap in SPEED_TRAPS),
+            F.avg("gap_to_fastest_lap_sec").alias("avg_gap_to_fastest_lap_sec"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
     )
-    return pace.selectExpr(*RACE_PACE.layout)
+
+
+def race_pace_of_staged(staged: DataFrame) -> DataFrame:
+    """The :func:`race_pace` of whole races of staged laps, enriched with no more than it needs."""
+    return race_pace(with_flags(with_gap_to_fastest(staged, among=staged)))
 
 
 def tyre_strategy(enriched: DataFrame) -> DataFrame:
@@ -48,31 +49,28 @@ def tyre_strategy(enriched: DataFrame) -> DataFrame:
     "first three" and "last three" seldom hold exactly three laps. For a measure that does, see
     :func:`lapforge.analytics.tyres.stint_degradation_trend`.
     """
-    kept = enriched.where(f"{_FLYING} AND tyre_compound IS NOT NULL")
-    lengths = (
-        kept.where("driver IS NOT NULL AND stint IS NOT NULL")
-        .groupBy(*STINT)
-        .agg(*named(stint_lap_count="count(lap_number)"))
-    )
-    stints = (
+    kept = enriched.where(_is_flying() & known("tyre_compound"))
+    lengths = kept.where(known("driver", "stint")).groupBy(*STINT).agg(F.count("lap_number").alias("stint_lap_count"))
+    nth = F.col("stint_lap_number")
+    opening = _mean_time_where(nth <= STINT_END_LAPS)
+    closing = _mean_time_where(nth > F.col("stint_lap_count") - STINT_END_LAPS)
+    return (
         attach(kept, lengths, STINT)
         .groupBy(*LABELLED_ENTRY, "stint", "tyre_compound", "stint_lap_count")
         .agg(
-            *named(
-                stint_start_lap="min(lap_number)",
-                stint_end_lap="max(lap_number)",
-                max_tyre_age="max(tyre_life_laps)",
-                fastest_lap_sec="min(lap_time_sec)",
-                avg_lap_time_sec="avg(lap_time_sec)",
-                avg_first_3_laps_sec="avg(lap_time_sec) FILTER (WHERE stint_lap_number <= 3)",
-                avg_last_3_laps_sec="avg(lap_time_sec) FILTER (WHERE stint_lap_number > stint_lap_count - 3)",
-                avg_green_flag_lap_sec="avg(lap_time_sec) FILTER (WHERE is_green_flag_lap)",
-                loaded_at="max(loaded_at)",
-            )
+            F.min("lap_number").alias("stint_start_lap"),
+            F.max("lap_number").alias("stint_end_lap"),
+            F.max("tyre_life_laps").alias("max_tyre_age"),
+            F.min("lap_time_sec").alias("fastest_lap_sec"),
+            F.avg("lap_time_sec").alias("avg_lap_time_sec"),
+            opening.alias("avg_first_3_laps_sec"),
+            closing.alias("avg_last_3_laps_sec"),
+            (closing - opening).alias("deg_first_to_last_sec"),
+            _mean_time_where(F.col("is_green_flag_lap")).alias("avg_green_flag_lap_sec"),
+            F.max("loaded_at").alias("loaded_at"),
         )
+        .select(*TYRE_STRATEGY.layout)
     )
-    worn = stints.selectExpr("*", "avg_last_3_laps_sec - avg_first_3_laps_sec AS deg_first_to_last_sec")
-    return worn.selectExpr(*TYRE_STRATEGY.layout)
 
 
 def race_summary(flagged: DataFrame) -> DataFrame:
@@ -83,17 +81,16 @@ def race_summary(flagged: DataFrame) -> DataFrame:
 def entry_totals(flagged: DataFrame) -> DataFrame:
     """The part of the race summary that is a single aggregation, and so can also run on a stream."""
     return flagged.groupBy(*LABELLED_ENTRY).agg(
-        *named(
-            **_END_LAPS,
-            total_laps="count(lap_number)",
-            green_flag_laps="count_if(is_green_flag_lap)",
-            pit_stop_count="count_if(is_pit_lap)",
-            fastest_lap_sec="min(lap_time_sec) FILTER (WHERE is_accurate)",
-            avg_green_flag_lap_sec=f"avg(lap_time_sec) FILTER (WHERE {_CLEAN})",
-            total_stints="max(stint)",
-            compounds_used="sort_array(collect_set(tyre_compound))",
-            loaded_at="max(loaded_at)",
-        )
+        _position_by(-widened("lap_number")).alias("first_lap"),
+        _position_by(widened("lap_number")).alias("last_lap"),
+        F.count("lap_number").alias("total_laps"),
+        F.count_if("is_green_flag_lap").alias("green_flag_laps"),
+        F.count_if("is_pit_lap").alias("pit_stop_count"),
+        F.min(F.when(F.col("is_accurate"), F.col("lap_time_sec"))).alias("fastest_lap_sec"),
+        _mean_time_where(_is_clean()).alias("avg_green_flag_lap_sec"),
+        F.max("stint").alias("total_stints"),
+        F.sort_array(F.collect_set("tyre_compound")).alias("compounds_used"),
+        F.max("loaded_at").alias("loaded_at"),
     )
 
 
@@ -102,10 +99,28 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 
     They are the positions at the end of the first and last recorded lap, also after a retirement.
     """
-    positions = (
-        totals.where("driver IS NOT NULL")
-        .groupBy(*ENTRY)
-        .agg(*named(start_position="max(first_lap).position", finish_position="max(last_lap).position"))
-        .selectExpr("*", "try_subtract(start_position, finish_position) AS positions_gained")
+    spellings = Window.partitionBy(*ENTRY)
+    start, finish = (F.when(known("driver"), F.max(lap).over(spellings)["position"]) for lap in ("first_lap", "last_lap"))
+    return (
+        totals.withColumns({"start_position": start, "finish_position": finish})
+        .withColumn("positions_gained", F.try_subtract("start_position", "finish_position"))
+        .select(*RACE_SUMMARY.layout)
     )
-    return attach(totals, positions, ENTRY).selectExpr(*RACE_SUMMARY.layout)
+
+
+def _is_flying() -> Column:
+    """Stated on the stored flags, which Parquet can filter on."""
+    return known("lap_time_sec") & ~F.col("is_pit_lap") & ~F.col("is_outlap")
+
+
+def _is_clean() -> Column:
+    return _is_flying() & F.col("is_green_flag_lap") & F.col("is_accurate")
+
+
+def _mean_time_where(condition: Column) -> Column:
+    return F.avg(F.when(condition, F.col("lap_time_sec")))
+
+
+def _position_by(priority: Column) -> Column:
+    """Aggregate: the highest priority of any numbered lap, with the greatest position among such laps."""
+    return F.max(F.when(known("lap_number"), F.struct(priority.alias("priority"), "position")))

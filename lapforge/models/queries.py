@@ -7,7 +7,7 @@ and not stored, so that only the columns which the model needs are read and type
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.models import tables
-from lapforge.models.enriched import enrich_laps, with_flags
+from lapforge.models.enriched import with_flags, with_gap_to_fastest, with_stint_lap_number
 from lapforge.models.staging import unplaceable_rows
 from lapforge.models.views import staged_laps
 from lapforge.plans import build, corrections
@@ -15,16 +15,16 @@ from lapforge.sources.inputs import Inputs
 from lapforge.sources.warehouse import sandbox
 
 
-def stg_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw laps with types, clear names and real nulls."""
+def stg_laps(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The raw laps with types, clear names and real nulls. With ``strict``, an unreadable number fails the job."""
     warehouse = sandbox(spark, {tables.RAW: Inputs(spark, data_dir).raw_laps()})
-    build.build_staging(warehouse)
+    build.build_staging(warehouse, strict)
     return warehouse.table(tables.STAGING).read()
 
 
 def stg_laps_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that staging leaves out, and which of their columns are to blame."""
-    return unplaceable_rows(Inputs(spark, data_dir).read("raw_laps"))
+    return unplaceable_rows(Inputs(spark, data_dir).raw_laps())
 
 
 def int_laps_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,15 @@ def int_laps_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pace, consistency, sector times and speeds per driver and race."""
-    warehouse = sandbox(spark, {tables.ENRICHED: enrich_laps(staged_laps(spark, data_dir))})
+    laps = with_flags(staged_laps(spark, data_dir))
+    warehouse = sandbox(spark, {tables.ENRICHED: with_gap_to_fastest(laps, among=laps)})
     build.build_race_pace(warehouse)
     return warehouse.table(tables.RACE_PACE).read()
 
 
 def mart_tyre_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, pace and tyre degradation of every stint."""
-    warehouse = sandbox(spark, {tables.ENRICHED: enrich_laps(staged_laps(spark, data_dir))})
+    warehouse = sandbox(spark, {tables.ENRICHED: with_flags(with_stint_lap_number(staged_laps(spark, data_dir)))})
     build.build_tyre_strategy(warehouse)
     return warehouse.table(tables.TYRE_STRATEGY).read()
 

@@ -1,13 +1,17 @@
 """Staging: from all-text raw rows to typed laps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapforge.functions import parsing
-from lapforge.schemas import LAP_COLUMNS, LapColumn
+from lapforge.functions.columns import known
+from lapforge.schemas import LAP_COLUMNS, STAGED_LAPS, LapColumn
 
 # A row that can't be placed in a race and a load is of no use downstream.
 REQUIRED_COLUMNS = ("year", "round_number", "loaded_at")
-IS_PLACEABLE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS) + ")"
 
 _PARSER_OF_TYPE = {
     "double": parsing.decimal,
@@ -26,14 +30,21 @@ _PARSER_OF_COLUMN = {
 }
 
 
-def typed_value(column: LapColumn) -> str:
-    """The expression that reads a staged value from its raw column."""
-    return _PARSER_OF_COLUMN.get(column.name, _PARSER_OF_TYPE[column.type])(column.raw_name)
+@cache
+def typed_value(column: LapColumn) -> Column:
+    """The expression that reads a staged column from its raw one."""
+    parser = _PARSER_OF_COLUMN.get(column.name, _PARSER_OF_TYPE[column.type])
+    return parser(F.col(column.raw_name)).alias(column.name)
+
+
+def type_laps(raw: DataFrame, names: Collection[str] = tuple(STAGED_LAPS)) -> DataFrame:
+    """Every raw row with the named staged columns, which are null where the text is unreadable."""
+    return raw.select(*(typed_value(column) for column in LAP_COLUMNS if column.name in names))
 
 
-def type_laps(raw: DataFrame, *also: str) -> DataFrame:
-    """Every raw row in staged form, with null for what is unreadable, plus the expressions in ``also``."""
-    return raw.selectExpr(*(f"{typed_value(column)} AS {column.name}" for column in LAP_COLUMNS), *also)
+def is_placeable() -> Column:
+    """Whether a typed row has a race and a load time."""
+    return known(*REQUIRED_COLUMNS)
 
 
 def stage_laps(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -41,25 +52,25 @@ def stage_laps(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     Other unreadable values become null. With ``strict``, an unreadable number or load time fails the job.
     """
-    return type_laps(raw.where(_is_readable_or_fail()) if strict else raw).where(IS_PLACEABLE)
+    return type_laps(raw.where(_is_readable_or_fail()) if strict else raw).where(is_placeable())
 
 
 def unplaceable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out, with the names of their unreadable required columns."""
-    required = [column for column in LAP_COLUMNS if column.name in REQUIRED_COLUMNS]
-    names = ", ".join(f"CASE WHEN {typed_value(column)} IS NULL THEN '{column.raw_name}' END" for column in required)
-    return raw.selectExpr("*", f"concat_ws(',', {names}) AS unreadable_columns").where("unreadable_columns != ''")
+    required = (column for column in LAP_COLUMNS if column.name in REQUIRED_COLUMNS)
+    names = F.concat_ws(",", *(F.when(typed_value(column).isNull(), column.raw_name) for column in required))
+    return raw.withColumn("unreadable_columns", names).where(F.col("unreadable_columns") != "")
 
 
-def _is_readable_or_fail() -> str:
+def _is_readable_or_fail() -> Column:
     """A filter rather than a cast, so that it also covers columns which a later step doesn't read."""
-    branches = []
+    complaints = []
     for column in LAP_COLUMNS:
-        unreadable = f"{typed_value(column)} IS NULL"
-        if column.name not in REQUIRED_COLUMNS:
-            if column.type not in ("double", "int"):
-                continue
-            unreadable = f"NOT {parsing.is_placeholder(column.raw_name)} AND {unreadable}"
-        message = f"concat_ws(' ', 'Unreadable {column.raw_name}:', {column.raw_name})"
-        branches.append(f"WHEN {unreadable} THEN CAST(raise_error({message}) AS BOOLEAN)")
-    return f"CASE {' '.join(branches)} ELSE true END"
+        text, is_lost = F.col(column.raw_name), typed_value(column).isNull()
+        complaint = F.concat_ws(" ", F.lit(f"Unreadable {column.raw_name}:"), text)
+        if column.name in REQUIRED_COLUMNS:
+            complaints.append(F.when(is_lost, complaint))
+        elif column.type in ("double", "int"):
+            complaints.append(F.when(is_lost & ~parsing.is_placeholder(text), complaint))
+    first_complaint = F.coalesce(*complaints)
+    return F.when(first_complaint.isNull(), True).otherwise(F.raise_error(first_complaint))

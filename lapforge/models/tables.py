@@ -4,8 +4,10 @@ from lapforge.schemas import LABELLED_ENTRY, LAP, RACE, RAW_LAPS, STAGED_LAPS, s
 from lapforge.sources.tables import TableSpec
 
 SECTORS = (1, 2, 3)
+SECTOR_TIMES = tuple(f"sector_{n}_time_sec" for n in SECTORS)
 # Speed is measured at two intermediate points, on the finish line and on the longest straight.
 SPEED_TRAPS = ("i1", "i2", "fl", "st")
+SPEEDS = tuple(f"speed_trap_{trap}" for trap in SPEED_TRAPS)
 # The values of a lap whose corrections are kept in its history.
 TRACKED_COLUMNS = ("lap_time_sec", "position", "tyre_compound", "is_deleted", "is_accurate")
 
@@ -33,11 +35,11 @@ ENRICHED = TableSpec(
     "Staged laps with flags, their number within the stint and their gap to the fastest lap of the race.",
     {
         **staged_columns(*RACE, "event_name", "session_type", "driver", "driver_number", "team"),
-        **staged_columns("lap_number", "position", "lap_time_sec", *(f"sector_{n}_time_sec" for n in SECTORS)),
+        **staged_columns("lap_number", "position", "lap_time_sec", *SECTOR_TIMES),
         **staged_columns("session_time_sec", "lap_start_time_sec", "lap_start_date"),
         **staged_columns("pit_in_time_sec", "pit_out_time_sec"),
         **staged_columns("tyre_compound", "tyre_life_laps", "is_fresh_tyre", "stint"),
-        **staged_columns(*(f"speed_trap_{trap}" for trap in SPEED_TRAPS), "track_status"),
+        **staged_columns(*SPEEDS, "track_status"),
         **staged_columns("is_personal_best", "is_deleted", "deleted_reason", "is_inferred", "is_accurate"),
         "is_green_flag_lap": "boolean",
         "is_pit_lap": "boolean",

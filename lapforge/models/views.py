@@ -1,33 +1,37 @@
-"""The layers of a data folder as unstored DataFrames, for reports that have no warehouse to read from."""
+"""The layers computed straight from a data folder, for reports that have no warehouse to read from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.models import marts
-from lapforge.models.current import latest_laps
-from lapforge.models.enriched import enrich_laps
+from lapforge.models.current import latest_values
+from lapforge.models.enriched import with_flags, with_gap_to_fastest, with_stint_lap_number
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import ENRICHED, RACE_PACE, RACE_SUMMARY, STAGING, TYRE_STRATEGY
+from lapforge.operators.lineage import store
+from lapforge.operators.partitions import spread
 from lapforge.sources.inputs import Inputs
 
 
 def staged_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed laps, repeats included."""
-    return stage_laps(Inputs(spark, data_dir).raw_laps())
+    return stage_laps(spread(Inputs(spark, data_dir).raw_laps()))
 
 
-def current_laps(spark: SparkSession, data_dir: str, through: str = "is_accurate") -> DataFrame:
-    """One row per lap, with the staged columns up to ``through``; by default all that the timing service delivers."""
-    return latest_laps(staged_laps(spark, data_dir), through)
+def current_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per lap with its key and the named columns; materialized, so cheap to read several times."""
+    return latest_values(spread(Inputs(spark, data_dir).raw_laps()), *columns)
 
 
 def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """What a first build would store in each of the five tables, by table name."""
-    staged = staged_laps(spark, data_dir)
-    enriched = enrich_laps(staged)
+    """What a first build would store in each of the five tables, by table name. The raw laps are typed once."""
+    staged = store(staged_laps(spark, data_dir))
+    flagged = with_flags(staged)
+    numbered = with_stint_lap_number(flagged)
+    enriched = with_gap_to_fastest(numbered, among=staged)
     return {
         STAGING.name: staged,
-        ENRICHED.name: enriched,
+        ENRICHED.name: enriched.select(*ENRICHED.layout),
         RACE_PACE.name: marts.race_pace(enriched),
-        TYRE_STRATEGY.name: marts.tyre_strategy(enriched),
-        RACE_SUMMARY.name: marts.race_summary(enriched),
+        TYRE_STRATEGY.name: marts.tyre_strategy(numbered),
+        RACE_SUMMARY.name: marts.race_summary(flagged),
     }

@@ -3,11 +3,11 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
 from lapforge.operators.groups import max_group_rows
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import store
+from lapforge.operators.lineage import measure_while, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,28 +20,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph, size = _store_edges(edges)
     merges = []
     while size > max_group_rows(edges.sparkSession):
-        priority = f"struct(xxhash64(neighbour, {len(merges)}), neighbour)"
-        merge, _ = store(
-            graph.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS neighbour")
-            .groupBy("node")
-            .agg(*named(component=f"min({priority}).neighbour"))
-        )
+        merge = store(_lowest_neighbours(graph, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             graph = attach(graph, merge.toDF(end, f"merged_{end}"), [end], "inner")
-        graph, size = _store_edges(graph.selectExpr("merged_a AS a", "merged_b AS b"))
+        graph, size = _store_edges(graph.select("merged_a", "merged_b").toDF("a", "b"))
 
     components = _finish(graph)
     for merge in reversed(merges):
-        components = attach(merge, components.toDF("component", "final"), ["component"]).selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        merged_further = attach(merge, components.toDF("component", "final"), ["component"])
+        components = merged_further.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = store(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return stored, measured["rows"]
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    stored, measured = measure_while(store, ordered.distinct(), edges=F.count("*"))
+    return stored, measured["edges"]
+
+
+def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+    """Every node counts among its own neighbours."""
+    either_end = F.explode(F.array("a", "b"))
+    priority = F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour")
+    return (
+        graph.withColumn("node", either_end)
+        .withColumn("neighbour", either_end)
+        .groupBy("node")
+        .agg(F.min_by("neighbour", priority).alias("component"))
+    )
 
 
 def _finish(graph: DataFrame) -> DataFrame:
@@ -56,4 +63,5 @@ def _finish(graph: DataFrame) -> DataFrame:
         return pd.DataFrame({"node": nodes, "component": nodes[parent]})
 
     node_type = dict(graph.dtypes)["a"]
-    return graph.groupBy(*named(remainder="true")).applyInPandas(label, f"node {node_type}, component {node_type}")
+    remainder = graph.groupBy(F.lit(True).alias("remainder"))
+    return remainder.applyInPandas(label, f"node {node_type}, component {node_type}")

@@ -8,6 +8,7 @@ only the oversized groups the more expensive plan that spreads one group over ma
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapforge.operators.joins import excluding, matching, pin
 
@@ -22,14 +23,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, oversized: Transform) -> DataFrame:
-    """Apply ``ordinary`` to the groups that fit into a task and ``oversized`` to all others.
+def split_by_group_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``limit`` rows and, if there are any, those of larger groups.
 
-    Both must give the same columns. ``rows`` is read more than once, so materialize it first if it
-    is costly to compute.
+    ``rows`` is read more than once, so materialize it first if it is costly to compute.
     """
-    sizes = rows.groupBy(*group).count()
-    large = pin(sizes.where(f"count > {max_group_rows(rows.sparkSession)}").drop("count"))
-    if not large.size:
-        return ordinary(rows)
-    return ordinary(excluding(rows, large.rows)).unionByName(oversized(matching(rows, large.rows)))
+    large = pin(rows.groupBy(*group).count().where(F.col("count") > limit).drop("count"))
+    return (excluding(rows, large.rows), matching(rows, large.rows)) if large.size else (rows, None)
+
+
+def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, oversized: Transform) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit into a task and ``oversized`` to the rest; both give the same columns."""
+    small, large = split_by_group_size(rows, group, max_group_rows(rows.sparkSession))
+    return ordinary(small) if large is None else ordinary(small).unionByName(oversized(large))

@@ -1,32 +1,38 @@
 """Joins of many rows, possibly with a hot key, against one row per key.
 
-All of them compare keys with ``<=>``. That lets null keys match, and it gives both inputs a shuffle
+All of them compare keys null-safely. That lets null keys match, and it gives both inputs a shuffle
 that no neighbouring aggregate or window shares. Adaptive execution splits a skewed partition only in
 a join of that shape; with plain equality, a join next to an aggregate on the same key keeps the hot
 key in one task.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.operators.lineage import materialize_measured
+from lapforge.functions.columns import all_of
+from lapforge.operators.lineage import materialize, measure_while
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = "spark.lapforge.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# What a fixed-width value takes in a hash table, with room to spare.
+_BYTES_PER_VALUE = 16
 
-def _join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, also: Sequence[str] = ()) -> DataFrame:
-    renamed = other.withColumnsRenamed({key: f"_other_{key}" for key in on})
-    condition = " AND ".join([*(f"{key} <=> _other_{key}" for key in on), *also])
-    return rows.join(renamed, F.expr(condition), how)
+
+class Pinned(NamedTuple):
+    """Materialized rows for the small side of a join, their number, and whatever else was measured on them."""
+
+    rows: DataFrame
+    size: int
+    measured: dict[str, Any]
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup`` to the rows with the same key."""
-    return _join(rows, lookup, on, how).drop(*(f"_other_{key}" for key in on))
+    return _join(rows, lookup, on, how).drop(*map(_other, on))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -39,37 +45,32 @@ def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join(rows, keys, keys.columns, "left_anti")
 
 
-class PinnedKeys(NamedTuple):
-    """Materialized keys and their number."""
+def pin(lookup: DataFrame, **measures: Column) -> Pinned:
+    """Materialize rows that will be joined to a large table, and broadcast them if they measure small.
 
-    rows: DataFrame
-    size: int
+    Adaptive execution would notice a small side only after it has begun to shuffle the large one.
+    Rows above ``spark.lapforge.maxBroadcastBytes`` are joined by shuffle as usual.
+    """
+    limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    rows, measured = measure_while(materialize, lookup, size=F.count("*"), bytes=F.sum(_row_bytes(lookup)), **measures)
+    is_small = (measured["bytes"] or 0) <= limit
+    return Pinned(F.broadcast(rows) if is_small else rows, measured["size"], measured)
 
 
-def pin(keys: DataFrame) -> PinnedKeys:
-    """Materialize keys that will filter a large table, and broadcast them if they measure small.
+def _row_bytes(rows: DataFrame) -> Column:
+    total = F.lit(_BYTES_PER_VALUE * len(rows.columns))
+    for name, data_type in rows.dtypes:
+        if data_type == "string":
+            total += F.coalesce(F.octet_length(name), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            total += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
+    return total
 
-    Adaptive execution would notice a small side only after it has begun to shuffle the large one.
-    Keys above the limit are joined by shuffle as usual.
-    """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in keys.dtypes if data_type == "string"]
-    row_bytes = " + ".join([f"{16 * len(keys.columns)}L", *texts])
-    stored, measured = materialize_measured(keys, rows="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)")
-    return PinnedKeys(F.broadcast(stored) if measured["bytes"] <= BROADCAST_LIMIT_BYTES else stored, measured["rows"])
 
+def _join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    renamed = other.withColumnsRenamed({key: _other(key) for key in on})
+    return rows.join(renamed, all_of(F.col(key).eqNullSafe(F.col(_other(key))) for key in on), how)
 
-def surely_new(keys: DataFrame, stored: DataFrame, filled: Sequence[str]) -> DataFrame:
-    """The keys for which SQL's ``(a, b, ...) NOT IN (stored)`` is true: a null on either side matches anything.
 
-    Spark runs that predicate as a nested loop over a broadcast of the whole stored table. Here it is
-    one equi-join for each subset of the nullable columns: the subset must be equal, and each column
-    outside it must be null on one side. The ``filled`` columns must never be null.
-    """
-    nullable = [column for column in keys.columns if column not in filled]
-    for size in range(len(nullable), -1, -1):
-        for equal in combinations(nullable, size):
-            wild = [column for column in nullable if column not in equal]
-            patterns = stored.selectExpr(*filled, *equal, *(f"{column} IS NULL AS _any_{column}" for column in wild))
-            either_null = [f"({column} IS NULL OR _any_{column})" for column in wild]
-            keys = _join(keys, patterns.distinct(), [*filled, *equal], "left_anti", either_null)
-    return keys
+def _other(key: str) -> str:
+    return f"_other_{key}"

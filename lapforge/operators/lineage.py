@@ -2,14 +2,15 @@
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from lapforge.functions.expressions import named
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Outcome = TypeVar("Outcome")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,19 +37,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and take aggregates over all rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**measures)))
-    return stored, observation.get
-
-
-def store(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize_measured`, but through a Parquet table. Loops need this.
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide rows whose readers each need a few columns, and for loops.
 
     A checkpoint inherits the size estimate of its plan, which multiplies with every pass of a loop
     that joins; a written table is known by its real size.
     """
-    observation, folder = Observation(), scratch_folder(rows.sparkSession)
-    rows.observe(observation, *named(rows="count(*)", **measures)).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measure_while(
+    action: Callable[[DataFrame], Outcome], rows: DataFrame, /, **measures: Column
+) -> tuple[Outcome, dict[str, Any]]:
+    """Run an action such as :func:`materialize`, and take aggregates over all rows in the same pass."""
+    observation = Observation()
+    outcome = action(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return outcome, observation.get

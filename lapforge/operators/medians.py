@@ -1,31 +1,29 @@
 """Exact medians for groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
+from lapforge.functions.columns import known
 from lapforge.operators.groups import by_group_size
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
-from lapforge.operators.ordered import Preceding, with_preceding
+from lapforge.operators.ordered import sum_of, with_preceding
 
 
-def aggregate_with_medians(
-    rows: DataFrame, group: Sequence[str], medians: Mapping[str, str], **measures: str
-) -> DataFrame:
-    """One row per group with the ``measures`` and, for each output name in ``medians``, that column's median.
+def aggregate_with_medians(rows: DataFrame, group: Sequence[str], *measures: Column, **medians: str) -> DataFrame:
+    """One row per group with the ``measures`` and, under each keyword, the median of the column that it names.
 
     Spark's ``median`` holds a group's values in the memory of one task, so it only gets the groups
     that fit. Medians skip nulls and average the middle two.
     """
 
     def in_memory(part: DataFrame) -> DataFrame:
-        middles = {name: f"median({column})" for name, column in medians.items()}
-        return part.groupBy(*group).agg(*named(**measures, **middles))
+        return part.groupBy(*group).agg(*measures, *(F.median(column).alias(name) for name, column in medians.items()))
 
     def by_counting(part: DataFrame) -> DataFrame:
-        result = part.groupBy(*group).agg(*named(_rows="count(*)", **measures)).drop("_rows")
+        result = part.groupBy(*group).agg(*measures) if measures else part.select(*group).distinct()
         for name, column in medians.items():
             result = attach(result, _median_by_counting(part, group, column, name), group)
         return result
@@ -35,8 +33,12 @@ def aggregate_with_medians(
 
 def _median_by_counting(rows: DataFrame, group: Sequence[str], column: str, name: str) -> DataFrame:
     """Count each distinct value, and pick those at which the running count passes the middle."""
-    counts = materialize(rows.where(f"{column} IS NOT NULL").groupBy(*group, column).count())
-    totals = counts.groupBy(*group).agg(*named(total="sum(count)"))
-    running = with_preceding(counts, group, [column], below=Preceding("sum", "count"))
-    middle = attach(running, totals, group).where("2 * below <= total AND total <= 2 * (below + count)")
-    return middle.groupBy(*group).agg(*named(**{name: f"avg({column})"}))
+    counts = materialize(rows.where(known(column)).groupBy(*group, column).count())
+    halves = counts.groupBy(*group).agg((F.sum("count") / 2).alias("half"))
+    running = with_preceding(counts, group, [column], below=sum_of(F.col("count")))
+    return (
+        attach(running, halves, group)
+        .where(F.col("half").between(F.col("below"), F.col("below") + F.col("count")))
+        .groupBy(*group)
+        .agg(F.avg(column).alias(name))
+    )

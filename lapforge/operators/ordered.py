@@ -1,97 +1,108 @@
 """Row numbers, ranks and running aggregates within groups of any size.
 
 An oversized group is cut into slices by range partitioning. Each slice runs its own window, and one
-total per slice carries the result over to the slices after it. Orders are lists of expressions,
-ascending with nulls first; negate a number to descend.
+total per slice carries the result over to the slices after it.
 """
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named, over
 from lapforge.operators.groups import by_group_size
-from lapforge.operators.joins import attach
+from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import materialize
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+Order = Sequence[Column | str]
 
 
-class Preceding(NamedTuple):
-    """An aggregate over the rows before the current one. Without any, a sum is 0 and the others are null."""
+class Fold(NamedTuple):
+    """An aggregate that can be taken in parts: of what, how, how two parts merge, and its result without rows."""
 
-    aggregate: Literal["sum", "min", "max"]
-    value: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    empty: int | None = None
 
-    def combine(self, *parts: str) -> str:
-        """Merge partial results, each of which may be null."""
-        if self.aggregate == "sum":
-            return " + ".join(f"coalesce({part}, 0)" for part in parts)
-        return f"{'least' if self.aggregate == 'min' else 'greatest'}({', '.join(parts)}, NULL)"
+    def over(self, window: WindowSpec) -> Column:
+        """The aggregate over a window, whose frame may be empty."""
+        return F.coalesce(self.aggregate(self.value).over(window), F.lit(self.empty))
 
 
-def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str], **folds: Preceding) -> DataFrame:
-    """Add one column per fold. ``order`` must tell the rows of a group apart."""
-    earlier = over(group, order, _EARLIER_ROWS)
-    columns = {name: fold.combine(f"{fold.aggregate}({fold.value}) {earlier}") for name, fold in folds.items()}
+def sum_of(value: Column) -> Fold:
+    """The sum, 0 without rows."""
+    return Fold(value, F.sum, lambda left, right: left + right, empty=0)
+
+
+def least_of(value: Column) -> Fold:
+    """The minimum, null without rows."""
+    return Fold(value, F.min, F.least)
+
+
+def greatest_of(value: Column) -> Fold:
+    """The maximum, null without rows."""
+    return Fold(value, F.max, F.greatest)
+
+
+def with_preceding(rows: DataFrame, group: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
+    """Add each fold over the group's rows before the current one. ``order`` must tell the rows of a group apart."""
+    earlier = _earlier_rows(group, order)
     return by_group_size(
         rows,
         group,
-        ordinary=lambda part: part.select("*", *named(**columns)),
+        ordinary=lambda part: part.withColumns({name: fold.over(earlier) for name, fold in folds.items()}),
         oversized=lambda part: _fold_in_slices(part, group, order, folds),
     )
 
 
-def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1. Rows that tie are numbered in any order."""
 
+    def in_one_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+
     def in_slices(part: DataFrame) -> DataFrame:
         # The id lets a long run of identical rows span slices; storing it keeps it the same on retries.
         distinct = materialize(part.withColumn("_row", F.monotonically_increasing_id()))
-        counted = _fold_in_slices(distinct, group, [*order, "_row"], {"_before": Preceding("sum", "1")})
-        return counted.selectExpr("*", f"int(_before + 1) AS {name}").drop("_row", "_before")
+        counted = _fold_in_slices(distinct, group, [*order, "_row"], {name: sum_of(F.lit(1))})
+        return counted.withColumn(name, (F.col(name) + 1).cast("int")).drop("_row")
+
+    return by_group_size(rows, group, in_one_window, in_slices)
 
-    return by_group_size(
-        rows,
-        group,
-        ordinary=lambda part: part.selectExpr("*", f"row_number() {over(group, order)} AS {name}"),
-        oversized=in_slices,
-    )
 
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, descending: bool = False) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a lower ``value``, or with a higher one if ``descending``."""
+    order = F.desc(value) if descending else F.asc(value)
 
-def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a lower ``value``."""
+    def in_one_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(order)))
 
     def by_distinct_value(part: DataFrame) -> DataFrame:
-        valued = part.selectExpr("*", f"{value} AS _value")
-        ties = valued.groupBy(*group, "_value").count()
-        counted = _fold_in_slices(ties, group, ["_value"], {"_before": Preceding("sum", "count")})
-        ranks = counted.selectExpr(*group, "_value", f"int(_before + 1) AS {name}")
-        return attach(valued, ranks, [*group, "_value"]).drop("_value")
+        ties = part.groupBy(*group, value).count()
+        counted = _fold_in_slices(ties, group, [order], {name: sum_of(F.col("count"))})
+        return attach(part, counted.select(*group, value, (F.col(name) + 1).cast("int").alias(name)), [*group, value])
 
-    return by_group_size(
-        rows,
-        group,
-        ordinary=lambda part: part.selectExpr("*", f"rank() {over(group, [value])} AS {name}"),
-        oversized=by_distinct_value,
-    )
+    return by_group_size(rows, group, in_one_window, by_distinct_value)
 
 
-def _fold_in_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], folds: dict[str, Preceding]
-) -> DataFrame:
+def _fold_in_slices(rows: DataFrame, group: Sequence[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
     # Range bounds come from a sample, so the slice numbers are stored before they are read twice.
-    ranged = rows.repartitionByRange(*map(F.expr, [*group, *order]))
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
 
-    earlier_slices = over(group, ["_slice"], _EARLIER_ROWS)
-    totals = {name: f"{fold.aggregate}({fold.value})" for name, fold in folds.items()}
-    carries = {f"_carry_{name}": f"{fold.aggregate}({name}) {earlier_slices}" for name, fold in folds.items()}
-    carried = sliced.groupBy(*piece).agg(*named(**totals)).select(*piece, *named(**carries))
+    earlier_slices = _earlier_rows(group, ["_slice"])
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold._replace(value=F.col(name)).over(earlier_slices) for name, fold in folds.items()})
+    )
+
+    earlier_in_slice = _earlier_rows(piece, order)
+    return attach(sliced, pin(carried).rows, piece).withColumns(
+        {name: fold.merge(F.col(name), fold.over(earlier_in_slice)) for name, fold in folds.items()}
+    )
+
 
-    earlier_rows = over(piece, order, _EARLIER_ROWS)
-    results = {name: fold.combine(f"_carry_{name}", f"{totals[name]} {earlier_rows}") for name, fold in folds.items()}
-    return attach(sliced, carried, piece).select("*", *named(**results)).drop("_slice", *carries)
+def _earlier_rows(group: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
 from lapforge.operators.joins import attach
 
 BLOCK_SIZE = 16
@@ -16,10 +16,15 @@ def pairs_within(rows: DataFrame, group: Sequence[str], member: str) -> DataFram
     ``a`` has the lower ``member``. A large group is hashed into blocks of about ``BLOCK_SIZE`` members
     and every two blocks meet under a join key of their own, so its pairs are spread over all tasks.
     """
-    blocks = rows.groupBy(*group).agg(*named(members="count(*)", blocks=f"int(ceil(count(*) / {BLOCK_SIZE}))"))
-    values = f"struct({', '.join(name for name in rows.columns if name not in group)})"
-    placed = attach(rows, blocks.where("members > 1"), group, "inner")
-    own_block, every_block = f"pmod(hash({member}), blocks)", "explode(sequence(0, blocks - 1))"
-    left = placed.selectExpr(*group, f"{values} AS a", f"{own_block} AS block_a", f"{every_block} AS block_b")
-    right = placed.selectExpr(*group, f"{values} AS b", f"{every_block} AS block_a", f"{own_block} AS block_b")
-    return left.join(right, [*group, "block_a", "block_b"]).where(f"a.{member} < b.{member}").select(*group, "a", "b")
+    sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
+    placed = attach(rows, sizes, group, "inner")
+    values = F.struct(*(name for name in rows.columns if name not in group))
+    blocks = F.ceil(F.col("count") / BLOCK_SIZE).cast("int")
+    own_block, every_block = F.pmod(F.hash(member), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = placed.select(*group, values.alias("a"), own_block.alias("block_a"), every_block.alias("block_b"))
+    right = placed.select(*group, values.alias("b"), every_block.alias("block_a"), own_block.alias("block_b"))
+    return (
+        left.join(right.hint("merge"), [*group, "block_a", "block_b"])
+        .where(F.col("a")[member] < F.col("b")[member])
+        .select(*group, "a", "b")
+    )

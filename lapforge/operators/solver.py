@@ -9,16 +9,16 @@ of the last passes so that their slopes cancel as far as possible.
 
 import math
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import literal, named
 from lapforge.operators.groups import by_group_size, max_group_rows
-from lapforge.operators.lineage import store
+from lapforge.operators.lineage import measure_while, store
 
 # Tasks get this module's functions with their closure, so the package needn't be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,9 +31,9 @@ TOLERANCE = 1e-9
 # From the loss's rows and the current (key, value) to (key, slope, curvature), which add up per key to
 # the first and second derivative of the loss.
 LossTerms = Callable[[DataFrame, DataFrame], DataFrame]
-# The same within a task: from rows and their distinct keys to a function, which gives each row's slope
-# and curvature for the values of these keys.
-ArrayLossTerms = Callable[[pd.DataFrame, pd.Index], Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]
+# The same within a task: from the values of its keys to the slope and curvature of each of its rows.
+TermsAt = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+ArrayLossTerms = Callable[[pd.DataFrame, pd.Index], TermsAt]
 
 
 def minimise_by_component(rows: DataFrame, key: str, terms: LossTerms, array_terms: ArrayLossTerms) -> DataFrame:
@@ -42,15 +42,16 @@ def minimise_by_component(rows: DataFrame, key: str, terms: LossTerms, array_ter
     Components that fit into a task are hashed into blocks and need no shuffle between passes. Larger
     ones go through :func:`minimise`.
     """
-    rows, measured = store(rows)
-    blocks = max(math.ceil(4 * measured["rows"] / max_group_rows(rows.sparkSession)), 1)
+    spark = rows.sparkSession
+    rows, measured = measure_while(store, rows, rows=F.count("*"))
+    blocks = max(math.ceil(4 * measured["rows"] / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
 
     def solve_block(block: pd.DataFrame) -> pd.DataFrame:
         owners, keys = pd.factorize(block[key])
         return pd.DataFrame({key: keys, "value": _minimise_arrays(owners, array_terms(block, keys))})
 
     def in_blocks(part: DataFrame) -> DataFrame:
-        grouped = part.groupBy(*named(block=f"pmod(xxhash64(component), {blocks})"))
+        grouped = part.groupBy(F.pmod(F.xxhash64("component"), blocks).alias("block"))
         return grouped.applyInPandas(solve_block, f"{key} {dict(rows.dtypes)[key]}, value double")
 
     def across_tasks(part: DataFrame) -> DataFrame:
@@ -62,44 +63,49 @@ def minimise_by_component(rows: DataFrame, key: str, terms: LossTerms, array_ter
 def minimise(keys: DataFrame, terms_at: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The best ``value`` for each row of the single column ``keys``. Only a few inner products per pass are fetched."""
     (key,) = keys.columns
-    blank = f"array_repeat(0D, {HISTORY})"
-    state = keys.selectExpr(key, "0D AS value", f"{blank} AS targets", f"{blank} AS residuals")
+    blank = F.array_repeat(F.lit(0.0), HISTORY)
+    state = keys.withColumns({"value": F.lit(0.0), "targets": blank, "residuals": blank})
+    targets, residuals = _by_age("targets"), _by_age("residuals")
+    measures = {
+        "steepest": F.max(F.abs("slope")),
+        "products": F.array(*(F.sum(residuals[0] * residual) for residual in residuals)),
+    }
     products = np.zeros((HISTORY, HISTORY))
     for passes in range(1, MAX_PASSES + 1):
-        state, measured = store(
-            _newton_step(state, terms_at(state.selectExpr(key, "value")), key),
-            steepest="coalesce(max(abs(slope)), 0)",
-            products=_array(f"sum(residuals[0] * residuals[{age}])" for age in range(HISTORY)),
-        )
-        if measured["steepest"] <= TOLERANCE:
+        stepped = _newton_step(state, terms_at(state.select(key, "value")), key)
+        state, measured = measure_while(store, stepped, **measures)
+        if (measured["steepest"] or 0) <= TOLERANCE:
             return state.select(key, "value")
         products[1:, 1:] = products[:-1, :-1].copy()
         products[0, :] = products[:, 0] = measured["products"]
-        weights = _mixing_weights(products[:passes, :passes])
-        mixed = " + ".join(f"{literal(weight)} * targets[{age}]" for age, weight in enumerate(weights))
-        state = state.selectExpr(key, f"{mixed} AS value", "targets", "residuals")
+        weights = _mixing_weights(products[:passes, :passes]).tolist()
+        state = state.withColumn("value", sum(target * weight for target, weight in zip(targets, weights)))
     raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes.")
 
 
 def _newton_step(state: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     """Add up each key's terms and its penalty, and put this pass at the front of its history."""
-    penalties = state.selectExpr("*", "value AS slope", "1D AS curvature")
-    carried = {name: _array(f"max({name}[{age}])" for age in range(HISTORY - 1)) for name in ("targets", "residuals")}
-    return (
-        penalties.unionByName(terms, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(*named(value="max(value)", slope="sum(slope)", curvature="sum(curvature)", **carried))
-        .selectExpr(
-            key,
-            "value",
-            "slope",
-            "array_prepend(targets, value - slope / curvature) AS targets",
-            "array_prepend(residuals, slope / sqrt(curvature)) AS residuals",
-        )
+    totals = terms.groupBy(key).agg(F.sum("slope").alias("loss_slope"), F.sum("curvature").alias("loss_curvature"))
+    value = F.col("value")
+    slope, curvature = F.col("loss_slope") + value, F.col("loss_curvature") + 1
+
+    def pushed(history: str, newest: Column) -> Column:
+        return F.array_prepend(F.slice(history, 1, HISTORY - 1), newest).alias(history)
+
+    return state.join(totals, key).select(
+        key,
+        value,
+        slope.alias("slope"),
+        pushed("targets", value - slope / curvature),
+        pushed("residuals", slope / F.sqrt(curvature)),
     )
 
 
-def _minimise_arrays(owners: np.ndarray, terms_at: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _by_age(history: str) -> list[Column]:
+    return [F.col(history)[age] for age in range(HISTORY)]
+
+
+def _minimise_arrays(owners: np.ndarray, terms_at: TermsAt) -> np.ndarray:
     values = np.zeros(owners.max() + 1)
     targets = residuals = np.empty((0, len(values)))
     for _ in range(MAX_PASSES):
@@ -119,7 +125,3 @@ def _mixing_weights(products: np.ndarray) -> np.ndarray:
     correlations = products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
     weights = scale * np.linalg.solve(correlations, scale)
     return weights / weights.sum()
-
-
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"

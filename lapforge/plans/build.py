@@ -10,10 +10,10 @@ from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
 from lapforge.models import marts
-from lapforge.models.enriched import enrich_laps
+from lapforge.models.enriched import enrich_arrivals, enrich_laps
 from lapforge.models.staging import stage_laps, unplaceable_rows
 from lapforge.models.tables import (
     ENRICHED,
@@ -26,8 +26,8 @@ from lapforge.models.tables import (
     TYRE_STRATEGY,
 )
 from lapforge.operators.groups import Transform
-from lapforge.operators.joins import PinnedKeys, matching, pin, surely_new
-from lapforge.operators.lineage import materialize
+from lapforge.operators.increments import surely_new
+from lapforge.operators.partitions import spread
 from lapforge.plans.steps import catch_up, side_by_side
 from lapforge.schemas import ENTRY, LAP, RACE, STINT
 from lapforge.sources.tables import Progress, TableSpec, Written
@@ -60,10 +60,8 @@ def build_staging(warehouse: Warehouse, strict: bool = False) -> None:
     raw, staging, quarantine = map(warehouse.table, (RAW, STAGING, STAGING_QUARANTINE))
 
     def append_laps(arrived: DataFrame, progress: Progress) -> Written:
-        laps = stage_laps(arrived, strict)
-        if staging.last_run():
-            laps = matching(laps, unseen_keys(laps, staging.read(), LAP).rows)
-        return staging.append(laps, progress)
+        laps = stage_laps(spread(arrived), strict)
+        return staging.append(surely_new(laps, staging.read(), LAP) if staging.exists() else laps, progress)
 
     def append_unplaceable(arrived: DataFrame, progress: Progress) -> Written:
         return quarantine.append(unplaceable_rows(arrived), progress)
@@ -76,18 +74,30 @@ def build_staging(warehouse: Warehouse, strict: bool = False) -> None:
 
 
 def build_enriched(warehouse: Warehouse) -> None:
-    """Append new laps, measured against all staged laps of their race."""
-    _append_unseen(warehouse, STAGING, ENRICHED, enrich_laps, key=LAP, scope=RACE)
+    """Append the newly staged laps, measured against all staged laps of their race.
+
+    This table holds exactly the keys of the staging runs it has consumed, and staging admits only
+    unseen keys, so they needn't be checked again.
+    """
+    staging, enriched = warehouse.table(STAGING), warehouse.table(ENRICHED)
+
+    def append(arrived: DataFrame, progress: Progress) -> Written:
+        if not enriched.exists():
+            return enriched.append(enrich_laps(arrived), progress)
+        earlier = staging.read(last_run=enriched.consumed(STAGING.name))
+        return enriched.append(enrich_arrivals(arrived, earlier), progress)
+
+    catch_up(enriched, staging, append)
 
 
 def build_tyre_strategy(warehouse: Warehouse) -> None:
     """Append the stints that the mart doesn't hold."""
-    _append_unseen(warehouse, ENRICHED, TYRE_STRATEGY, marts.tyre_strategy, key=STINT, scope=STINT)
+    _append_to_mart(warehouse, TYRE_STRATEGY, marts.tyre_strategy, STINT)
 
 
 def build_race_summary(warehouse: Warehouse) -> None:
     """Append the drivers and races that the mart doesn't hold."""
-    _append_unseen(warehouse, ENRICHED, RACE_SUMMARY, marts.race_summary, key=ENTRY, scope=ENTRY)
+    _append_to_mart(warehouse, RACE_SUMMARY, marts.race_summary, ENTRY)
 
 
 def build_race_pace(warehouse: Warehouse) -> None:
@@ -97,58 +107,34 @@ def build_race_pace(warehouse: Warehouse) -> None:
     log.info("Replaced %s with %d rows.", mart.name, written.row_count)
 
 
-def unseen_keys(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> PinnedKeys:
-    """The keys of the arrived rows that surely differ from every stored key; a null matches anything.
-
-    Only key columns are read, and only the stored keys of the arriving races are shuffled.
-    """
-    keys = materialize(arrived.select(*key).distinct())
-    races = pin(keys.select(*RACE).distinct())
-    rivals = materialize(matching(stored.select(*key), races.rows).distinct())
-    return pin(surely_new(keys, rivals, filled=RACE))
-
-
 def describe_layers(warehouse: Warehouse) -> DataFrame:
     """Rows, drivers, fastest lap and latest load of each race in each of the five built tables."""
     parts = []
     for model in MODELS:
-        time = "lap_time_sec" if "lap_time_sec" in model.layout else "fastest_lap_sec"
+        time = F.col("lap_time_sec" if "lap_time_sec" in model.layout else "fastest_lap_sec")
         rows = warehouse.table(model).read()
-        parts.append(rows.selectExpr(f"'{model.name}' AS model", *ENTRY, f"{time} AS time_sec", "loaded_at"))
-    figures = named(
-        row_count="count(*)",
-        drivers="count(DISTINCT driver)",
-        fastest_lap_sec="min(time_sec)",
-        loaded_at="max(loaded_at)",
+        parts.append(rows.select(F.lit(model.name).alias("model"), *ENTRY, time.alias("time_sec"), "loaded_at"))
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("model", *RACE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("driver").alias("drivers"),
+            F.min("time_sec").alias("fastest_lap_sec"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
     )
-    return reduce(DataFrame.unionByName, parts).groupBy("model", *RACE).agg(*figures)
 
 
-def _append_unseen(
-    warehouse: Warehouse,
-    source_spec: TableSpec,
-    target_spec: TableSpec,
-    transform: Transform,
-    key: Sequence[str],
-    scope: Sequence[str],
-) -> None:
-    """Append the unseen keys of a model whose rows depend only on source rows with the same ``scope``.
+def _append_to_mart(warehouse: Warehouse, spec: TableSpec, aggregate: Transform, key: Sequence[str]) -> None:
+    """Append the unseen keys of a mart whose rows depend only on the enriched laps with the same key.
 
-    Keys from runs that were consumed before are stored or blocked for good, so only new runs can bring
-    unseen keys, and only their scopes need to be computed.
+    Any key to which an earlier lap contributes was stored or blocked for good in that lap's run. So an
+    unseen key is complete within the new laps, and no earlier lap is read.
     """
-    source, target = warehouse.table(source_spec), warehouse.table(target_spec)
+    mart = warehouse.table(spec)
 
     def append(arrived: DataFrame, progress: Progress) -> Written:
-        if not target.last_run():
-            return target.append(transform(arrived), progress)
-        unseen = unseen_keys(arrived, target.read(), key)
-        if not unseen.size:
-            return target.append(target.no_rows(), progress)
-        everything = source.read(last_run=progress.offset)
-        if scope == key:
-            return target.append(transform(matching(everything, unseen.rows)), progress)
-        scopes = pin(unseen.rows.select(*scope).distinct())
-        return target.append(matching(transform(matching(everything, scopes.rows)), unseen.rows), progress)
-
-    catch_up(target, source, append)
+        return mart.append(aggregate(surely_new(arrived, mart.read(), key) if mart.exists() else arrived), progress)
+
+    catch_up(mart, warehouse.table(ENRICHED), append)

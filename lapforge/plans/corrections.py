@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lapforge.models.current import lap_changes, revision_history, unidentified_laps
-from lapforge.models.enriched import enrich_laps
-from lapforge.models.marts import race_pace
+from lapforge.models.marts import race_pace_of_staged
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import CURRENT_RACE_PACE, LATEST, LATEST_QUARANTINE, RAW, REVISION_HISTORY
-from lapforge.operators.joins import matching, pin
+from lapforge.operators.increments import in_races_of
+from lapforge.operators.partitions import spread
 from lapforge.plans.steps import catch_up, side_by_side
 from lapforge.schemas import RACE
 from lapforge.sources.tables import Progress, Written
@@ -36,7 +36,8 @@ def merge_latest_laps(warehouse: Warehouse) -> None:
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, progress: Progress | None = None) -> Written:
     """Upsert raw rows into the table of current laps. Merging the same rows again changes nothing."""
     latest = warehouse.table(LATEST)
-    return latest.upsert(lap_changes(stage_laps(delivery), latest.read() if latest.last_run() else None), progress)
+    current = latest.read() if latest.last_run() else None
+    return latest.upsert(lap_changes(stage_laps(spread(delivery)), current), progress)
 
 
 def refresh_current_pace(warehouse: Warehouse) -> None:
@@ -50,13 +51,13 @@ def refresh_current_pace(warehouse: Warehouse) -> None:
         log.info("%s is up to date.", mart.name)
         return
     laps, changed_races = latest.read(last_run=available), None
-    if mart.last_run():
+    if mart.exists():
         changed_races = latest.changed_keys(consumed + 1, available).select(*RACE).distinct()
-        laps = matching(laps, pin(changed_races).rows)
-    written = mart.upsert(race_pace(enrich_laps(laps)), Progress(LATEST.name, available), clear=changed_races)
+        laps = in_races_of(laps, changed_races)
+    written = mart.upsert(race_pace_of_staged(laps), Progress(LATEST.name, available), clear=changed_races)
     log.info("Refreshed %s in run %d.", mart.name, written.run_number)
 
 
 def rebuild_revision_history(warehouse: Warehouse) -> None:
     """Replace the history table. A stale row may belong anywhere in a lap's past, so it isn't appended to."""
-    warehouse.table(REVISION_HISTORY).replace(revision_history(stage_laps(warehouse.table(RAW).read())))
+    warehouse.table(REVISION_HISTORY).replace(revision_history(stage_laps(spread(warehouse.table(RAW).read()))))

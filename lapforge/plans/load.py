@@ -1,32 +1,38 @@
-"""Load jobs. Each appends to the raw table in a single write, so no round is ever half loaded."""
+"""Load jobs. Each appends to the raw table in a single write, so no round is ever half loaded.
 
+A job that finds nothing new writes nothing.
+"""
+
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import named
 from lapforge.ingest import feed as feed_source
 from lapforge.ingest import files as file_source
-from lapforge.models.current import IS_IDENTIFIED
+from lapforge.models.current import is_identified
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import RAW, REJECTED_LINES
 from lapforge.operators.joins import attach, excluding, matching, pin
-from lapforge.operators.lineage import materialize
-from lapforge.schemas import LAP, RACE
+from lapforge.operators.lineage import materialize, measure_while
+from lapforge.schemas import LAP, RACE, ddl
+from lapforge.sources.folders import qualified
+from lapforge.sources.tables import Progress
 from lapforge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A file is shared out in pieces of this many lines, so that one large file doesn't tie up one task.
-LINES_PER_PIECE = 1000
-
 
 def load_new_rounds(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Append the race laps of every calendar round that the raw table lacks, and return the appended rows."""
+    """Append the race laps of every calendar round that the raw table lacks, and return the appended rows.
+
+    Rounds of which the feed has no race laps yet are passed over; a later run picks them up.
+    """
     raw = warehouse.table(RAW)
-    rounds = pin(feed_source.not_yet_loaded(calendar.select(*RACE, "event_name"), raw.read_or_empty()))
+    rounds = pin(feed_source.not_yet_loaded(feed_source.offered_rounds(feed, calendar), raw.read_or_empty()))
     if not rounds.size:
-        log.info("Every round is loaded already.")
+        log.info("The feed has no round that isn't loaded already.")
         return raw.no_rows()
     laps = feed_source.race_laps_of(feed, rounds.rows)
     return _append_raw(warehouse, feed_source.as_raw_rows(laps, feed_source.load_stamp()))
@@ -40,28 +46,21 @@ def load_round_range(
     Returns a report and the appended rows. The report has a row for each requested round, whose
     ``status`` is "loaded", "skipped" (the raw table had it) or "unavailable" (unscheduled or without race laps).
     """
-    in_range = f"year = {year:d} AND round_number BETWEEN {first_round:d} AND {last_round:d}"
+    in_range = (F.col("year") == year) & F.col("round_number").between(first_round, last_round)
     appended = load_new_rounds(warehouse, feed.where(in_range), calendar.where(in_range))
 
-    season = warehouse.table(RAW).read_or_empty().where(f"year = '{year:d}'")
-    report = warehouse.spark.range(first_round, last_round + 1).selectExpr(f"{year:d} AS year", "id AS round_number")
+    season = warehouse.table(RAW).read_or_empty().where(F.col("year") == str(year))
+    report = warehouse.spark.range(first_round, last_round + 1, numPartitions=1).select(F.lit(year), "id").toDF(*RACE)
     for facts in (
         calendar.select(*RACE, "event_name"),
-        feed_source.loaded_rounds(appended).withColumnRenamed("row_count", "added"),
-        feed_source.loaded_rounds(season).withColumnRenamed("row_count", "stored"),
+        feed_source.loaded_rounds(appended).withColumnRenamed("row_count", "rows_added"),
+        feed_source.loaded_rounds(season).withColumnRenamed("row_count", "rows_stored"),
     ):
         report = report.join(facts.where(in_range), list(RACE), "left")
-    report = materialize(
-        report.selectExpr(
-            *RACE,
-            "event_name",
-            "CASE WHEN added > 0 THEN 'loaded' WHEN stored > 0 THEN 'skipped' ELSE 'unavailable' END AS status",
-            "coalesce(added, 0) AS rows_added",
-            "coalesce(stored, 0) AS rows_stored",
-        )
-    )
+    status = F.when(F.col("rows_added") > 0, "loaded").when(F.col("rows_stored") > 0, "skipped").otherwise("unavailable")
+    report = materialize(report.select(*RACE, "event_name", status.alias("status"), "rows_added", "rows_stored").fillna(0))
     # At most one row per requested round.
-    for row in report.where("status = 'unavailable'").collect():
+    for row in report.where(F.col("status") == "unavailable").collect():
         log.warning("Round %d of %d is not available; going on without it.", row.round_number, year)
     return report, appended
 
@@ -72,30 +71,25 @@ def resume_rounds(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) ->
     Appends the feed rows of laps that aren't stored; stored laps stay even where the feed differs.
     Returns, per round that is both stored and offered, its laps before and after and what was added.
     """
-    stored = stage_laps(warehouse.table(RAW).read_or_empty()).where(IS_IDENTIFIED)
     offered = feed_source.identified_race_laps(feed)
-    offered_rounds = pin(matching(calendar.select(*RACE), offered.select(*RACE).distinct()))
-    stored_laps = materialize(matching(stored, offered_rounds.rows).select(*LAP).distinct())
-    lap_counts = stored_laps.groupBy(*RACE).agg(*named(laps_before="count(*)"))
-    rounds = materialize(attach(calendar.select(*RACE, "event_name"), lap_counts, RACE, "inner"))
+    candidates = pin(feed_source.offered_rounds(offered, calendar)).rows
+    stored = stage_laps(warehouse.table(RAW).read_or_empty()).where(is_identified())
+    stored_laps = materialize(matching(stored.select(*LAP), candidates.select(*RACE)).distinct())
+    rounds = attach(candidates, stored_laps.groupBy(*RACE).agg(F.count("*").alias("laps_before")), RACE, "inner")
 
     missing = excluding(feed_source.race_laps_of(offered, rounds), stored_laps)
-    appended = _append_raw(warehouse, feed_source.as_raw_rows(missing, feed_source.load_stamp()))
-
-    added = (
-        stage_laps(appended)
-        .groupBy(*LAP)
-        .count()
-        .groupBy(*RACE)
-        .agg(*named(new_laps="count(*)", new_rows="sum(count)", drivers="count(DISTINCT driver)"))
-    )
-    return attach(rounds, added, RACE).selectExpr(
-        *RACE,
-        "laps_before",
-        "laps_before + coalesce(new_laps, 0) AS laps_after",
-        "coalesce(new_rows, 0) AS rows_added",
-        "coalesce(drivers, 0) AS drivers_completed",
+    missing, measured = measure_while(materialize, missing, rows=F.count("*"))
+    if measured["rows"]:
+        _append_raw(warehouse, feed_source.as_raw_rows(missing, feed_source.load_stamp()))
+
+    added = missing.groupBy(*RACE).agg(
+        F.count_distinct("driver", "lap_number").alias("laps_added"),
+        F.count("*").alias("rows_added"),
+        F.count_distinct("driver").alias("drivers_completed"),
     )
+    laps_after = (F.col("laps_before") + F.col("laps_added")).alias("laps_after")
+    report = attach(rounds, added, RACE).fillna(0)
+    return report.select(*RACE, "laps_before", laps_after, "rows_added", "drivers_completed")
 
 
 def load_round_files(warehouse: Warehouse, files: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -104,24 +98,44 @@ def load_round_files(warehouse: Warehouse, files: DataFrame, calendar: DataFrame
     Lines that can't be read go to the quarantine table first: once the round is loaded, no later run
     looks at its file again.
     """
-    raw, quarantine = warehouse.table(RAW), warehouse.table(REJECTED_LINES)
+    raw = warehouse.table(RAW)
     chosen = pin(file_source.files_to_load(files, calendar, raw.read_or_empty()))
-    if not chosen.size:
-        log.info("The rounds of all files are loaded already.")
+    lines, counts = measure_while(
+        materialize,
+        file_source.split_lines(attach(files, chosen.rows, ["file_id"], "inner")),
+        accepted=F.count_if(F.isnull("reason")),
+        rejected=F.count("reason"),
+    )
+    if counts["rejected"]:
+        _quarantine_lines(warehouse, file_source.rejected_lines(lines))
+    if not counts["accepted"]:
+        log.info("No file has laps of a round that isn't loaded already.")
+        return raw.no_rows()
+    return _append_raw(warehouse, file_source.as_raw_rows(lines, feed_source.load_stamp()))
+
+
+def import_raw_laps(warehouse: Warehouse, path: str) -> DataFrame:
+    """Append Parquet files that are already in raw form, such as an export of an earlier warehouse, once per path."""
+    raw = warehouse.table(RAW)
+    source = "import_" + hashlib.sha256(qualified(warehouse.spark, path).encode()).hexdigest()[:16]
+    if raw.consumed(source) >= 0:
+        log.info("%s was imported before.", path)
         return raw.no_rows()
-    lines = file_source.data_lines(attach(files, chosen.rows, ["file_id"], "inner"))
-    pieces = lines.repartition("file_id", (lines.line_number / LINES_PER_PIECE).cast("int"))
-    split = materialize(file_source.split_lines(pieces))
+    return _append_raw(warehouse, warehouse.spark.read.schema(ddl(RAW.layout)).parquet(path), Progress(source, 0))
+
 
-    known_files = quarantine.read_or_empty().select("file_id").distinct()
-    rejected = quarantine.append(excluding(file_source.rejected_lines(split), known_files))
-    if rejected.row_count:
-        log.warning("Put %d unreadable lines into %s.", rejected.row_count, quarantine.name)
-    return _append_raw(warehouse, file_source.as_raw_rows(split, feed_source.load_stamp()))
+def _quarantine_lines(warehouse: Warehouse, rejected: DataFrame) -> None:
+    quarantine = warehouse.table(REJECTED_LINES)
+    if quarantine.exists():
+        rejected = excluding(rejected, quarantine.read().select("file_id").distinct())
+        if rejected.isEmpty():
+            return
+    written = quarantine.append(rejected)
+    log.warning("Put %d unreadable lines into %s.", written.row_count, quarantine.name)
 
 
-def _append_raw(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def _append_raw(warehouse: Warehouse, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
     raw = warehouse.table(RAW)
-    written = raw.append(rows)
+    written = raw.append(rows, progress)
     log.info("Appended %d rows to %s.", written.row_count, raw.name)
-    return raw.read_written(written)
+    return raw.read(written.run_number, written.run_number)

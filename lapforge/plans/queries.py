@@ -5,7 +5,8 @@ The incremental ones run twice: before and after ``raw_laps_next`` is appended t
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapforge.models.tables import CURRENT_RACE_PACE, ENRICHED, LATEST, RACE_SUMMARY, RAW, STAGING, TYRE_STRATEGY
 from lapforge.plans.build import build, describe_layers
@@ -30,7 +31,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     build(warehouse)
     refresh(warehouse, inputs.feed_laps(), inputs.race_calendar())
     summary = warehouse.table(RACE_SUMMARY).read(numbered=True)
-    return summary.selectExpr("* EXCEPT (loaded_at, run_number)", "run_number > 1 AS is_new")
+    return summary.withColumn("is_new", _from_second_run()).drop("loaded_at", "run_number")
 
 
 def stg_laps_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +57,18 @@ def mart_race_summary_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_laps_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current laps after merging the next delivery, each "inserted", "updated" or "kept" by it."""
     laps = _run_twice(spark, data_dir, merge_latest_laps).table(LATEST).read(numbered=True)
-    return laps.selectExpr("* EXCEPT (action, run_number)", "if(run_number > 1, action, 'kept') AS action")
+    return laps.withColumn("action", F.when(_from_second_run(), F.col("action")).otherwise("kept")).drop("run_number")
 
 
 def race_pace_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pace on current laps after the next delivery; ``refreshed`` marks the races that it changed."""
     warehouse = _run_twice(spark, data_dir, merge_latest_laps, refresh_current_pace)
     pace = warehouse.table(CURRENT_RACE_PACE).read(numbered=True)
-    return pace.selectExpr("* EXCEPT (run_number)", "run_number > 1 AS refreshed")
+    return pace.withColumn("refreshed", _from_second_run()).drop("run_number")
+
+
+def _from_second_run() -> Column:
+    return F.col("run_number") > 1
 
 
 def _built_twice(spark: SparkSession, data_dir: str, *chain: TableSpec) -> DataFrame:

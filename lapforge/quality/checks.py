@@ -8,9 +8,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import is_in, literal, named
+from lapforge.functions.columns import any_of, holds, known
 from lapforge.schemas import RACE
 
 
@@ -22,10 +23,9 @@ class AcceptedValues:
     values: Sequence[str | int]
     where: str = "true"
 
-    def is_broken(self) -> str:
+    def is_broken(self) -> Column:
         """The condition for a failing row; never null."""
-        accepted = is_in(self.column, self.values) if self.values else f"{self.column} IS NULL"
-        return f"((({self.where}) AND NOT {accepted}) IS TRUE)"
+        return holds(F.expr(self.where)) & known(self.column) & ~F.col(self.column).isin(list(self.values))
 
 
 @dataclass(frozen=True)
@@ -46,91 +46,97 @@ def report(tables: Tables, suite: Suite) -> DataFrame:
     """One row per check. ``failures`` counts repeated keys, rows with null, or distinct rejected values."""
     parts = [_key_and_null_failures(tables[checks.model], checks) for checks in suite]
     parts += [_value_failures(tables[checks.model], checks) for checks in suite if checks.accepted_values]
-    return _union(parts).selectExpr("*", "failures = 0 AS passed")
+    return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 
 def duplicate_keys(tables: Tables, suite: Suite) -> DataFrame:
     """Each key that several rows of a table share, with the number of these rows and of the loads they came in."""
     key_columns = dict.fromkeys(column for checks in suite for column in checks.unique_key)
-    parts = [
-        tables[checks.model]
-        .groupBy(*checks.unique_key)
-        .agg(*named(model=literal(checks.model), row_count="count(*)", loads="count(DISTINCT loaded_at)"))
-        .where("row_count > 1")
-        for checks in suite
-    ]
-    return _union(parts).select("model", *key_columns, "row_count", "loads")
+    return (
+        _union(tables[checks.model].select(_model(checks), *checks.unique_key, "loaded_at") for checks in suite)
+        .groupBy("model", *key_columns)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("loaded_at").alias("loads"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def null_failures(tables: Tables, suite: Suite) -> DataFrame:
     """Per table, checked column and race with nulls: the failing rows and all rows of the race."""
-    parts = []
-    for checks in (checks for checks in suite if checks.not_null):
-        counts = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in checks.not_null)
-        parts.append(
-            tables[checks.model]
-            .groupBy(*RACE)
-            .agg(*named(model=literal(checks.model), nulls=f"map({counts})", race_rows="count(*)"))
-        )
+
+    def per_race(checks: TableChecks) -> DataFrame:
+        nulls = F.map_from_arrays(F.lit(list(checks.not_null)), F.array(*map(_null_count, checks.not_null)))
+        races = tables[checks.model].groupBy(*RACE)
+        return races.agg(_model(checks), nulls.alias("nulls"), F.count("*").alias("race_rows"))
+
     return (
-        _union(parts)
-        .selectExpr("*", "explode(nulls) AS (column_name, null_rows)")
-        .where("null_rows > 0")
+        _union(per_race(checks) for checks in suite if checks.not_null)
+        .select("*", F.explode("nulls").alias("column_name", "null_rows"))
+        .where(F.col("null_rows") > 0)
         .select("model", "column_name", *RACE, "null_rows", "race_rows")
     )
 
 
 def rejected_values(tables: Tables, suite: Suite) -> DataFrame:
     """Each value outside its accepted list, with the number of rows and races that hold it."""
-    rejected = _union(_rejections(tables[checks.model], checks) for checks in suite if checks.accepted_values)
     return (
-        rejected.groupBy("model", "check_index", "column_name", "rejected_value")
-        .agg(*named(row_count="count(*)", races="count(DISTINCT year, round_number)"))
+        _union(_rejections(tables[checks.model], checks) for checks in suite if checks.accepted_values)
+        .groupBy("model", "check_index", "column_name", "rejected_value")
+        .agg(F.count("*").alias("row_count"), F.count_distinct(*RACE).alias("races"))
         .drop("check_index")
     )
 
 
 def _key_and_null_failures(table: DataFrame, checks: TableChecks) -> DataFrame:
     """Nulls are counted per key on the way, so that these checks need no scan of their own."""
-    nulls = {f"nulls_in_{column}": f"count_if({column} IS NULL)" for column in checks.not_null}
-    per_key = table.groupBy(*checks.unique_key).agg(*named(copies="count(*)", **nulls))
-    counts = [("unique", "*", "count_if(copies > 1)")]
-    counts += [("not_null", column, f"coalesce(sum(nulls_in_{column}), 0)") for column in checks.not_null]
-    return _one_row_per_check(per_key, checks.model, counts)
+    nulls = (_null_count(column).alias(f"nulls_in_{column}") for column in checks.not_null)
+    per_key = table.groupBy(*checks.unique_key).agg(F.count("*").alias("copies"), *nulls)
+    outcomes = [_outcome("unique", "*", F.count_if(F.col("copies") > 1))]
+    outcomes += [_outcome("not_null", column, F.sum(f"nulls_in_{column}")) for column in checks.not_null]
+    return _one_row_per_check(per_key, checks, outcomes)
 
 
 def _value_failures(table: DataFrame, checks: TableChecks) -> DataFrame:
     values = _rejections(table, checks).select("check_index", "rejected_value").distinct()
-    counts = [
-        ("accepted_values", check.column, f"count_if(check_index = {index})")
+    outcomes = [
+        _outcome("accepted_values", check.column, F.count_if(F.col("check_index") == index))
         for index, check in enumerate(checks.accepted_values)
     ]
-    return _one_row_per_check(values, checks.model, counts)
+    return _one_row_per_check(values, checks, outcomes)
 
 
 def _rejections(table: DataFrame, checks: TableChecks) -> DataFrame:
     """One row per table row and accepted-values check that it fails."""
-    outcomes = ", ".join(
-        f"{index}, '{check.column}', CASE WHEN {check.is_broken()} THEN string({check.column}) END"
-        for index, check in enumerate(checks.accepted_values)
-    )
-    return (
-        table.where(" OR ".join(check.is_broken() for check in checks.accepted_values))
-        .selectExpr(
-            f"{literal(checks.model)} AS model",
-            *RACE,
-            f"stack({len(checks.accepted_values)}, {outcomes}) AS (check_index, column_name, rejected_value)",
+    broken = [check.is_broken() for check in checks.accepted_values]
+    verdicts = [
+        F.struct(
+            F.lit(index).alias("check_index"),
+            F.lit(check.column).alias("column_name"),
+            F.when(broken[index], F.col(check.column).cast("string")).alias("rejected_value"),
         )
-        .where("rejected_value IS NOT NULL")
-    )
+        for index, check in enumerate(checks.accepted_values)
+    ]
+    failing = table.where(any_of(broken))
+    return failing.select(_model(checks), *RACE, F.inline(F.array(*verdicts))).where(known("rejected_value"))
 
 
-def _one_row_per_check(rows: DataFrame, model: str, counts: Sequence[tuple[str, str, str]]) -> DataFrame:
-    results = ", ".join(
-        f"struct('{check}' AS check_name, '{column}' AS column_name, {failures} AS failures)"
-        for check, column, failures in counts
+def _outcome(check_name: str, column_name: str, failures: Column) -> Column:
+    return F.struct(
+        F.lit(check_name).alias("check_name"),
+        F.lit(column_name).alias("column_name"),
+        F.coalesce(failures, F.lit(0)).alias("failures"),
     )
-    return rows.agg(*named(results=f"array({results})")).selectExpr(f"{literal(model)} AS model", "inline(results)")
+
+
+def _one_row_per_check(rows: DataFrame, checks: TableChecks, outcomes: Sequence[Column]) -> DataFrame:
+    return rows.agg(F.array(*outcomes).alias("outcomes")).select(_model(checks), F.inline("outcomes"))
+
+
+def _null_count(column: str) -> Column:
+    return F.count_if(F.isnull(column))
+
+
+def _model(checks: TableChecks) -> Column:
+    return F.lit(checks.model).alias("model")
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

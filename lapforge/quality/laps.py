@@ -1,62 +1,73 @@
 """Audits of the laps themselves: holes, times that don't add up, and contradictory tyre data."""
 
+from collections.abc import Mapping
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.clock import whole_milliseconds
-from lapforge.functions.expressions import named
-from lapforge.functions.laps import BY_LAP, HAS_TEAM, IS_OUTLAP, lap_before
-from lapforge.models.tables import SECTORS
+from lapforge.functions.columns import known, widened
+from lapforge.functions.laps import by_lap, has_team, is_outlap, on_lap_before
+from lapforge.models.tables import SECTOR_TIMES
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
 from lapforge.schemas import ENTRY, LAP
 
 TIMING_TOLERANCE_MS = 3
 
-_STINT_RULES = {
-    "stint_jump": "bigint(stint) - previous.stint NOT IN (0, 1)",
-    "stint_without_stop": f"stint != previous.stint AND previous.pit_in_time_sec IS NULL AND NOT {IS_OUTLAP}",
-    "compound_change": "stint = previous.stint AND tyre_compound != previous.tyre_compound",
-    "tyre_age_jump": "stint = previous.stint AND tyre_life_laps != previous.tyre_life_laps + 1L",
-}
-
 
 def sequence_gaps(laps: DataFrame) -> DataFrame:
-    """The runs of lap numbers that are missing between 1 and each driver's last lap of a race."""
+    """The runs of lap numbers that are missing between 1 and each driver's last lap of a race. Laps may repeat."""
+    lap, previous = F.col("lap_number"), F.col("previous_lap")
     return (
-        laps.where("lap_number >= 1")
-        .selectExpr(*LAP, f"lag(lap_number, 1, 0) {BY_LAP} AS previous_lap")
-        .where("lap_number - previous_lap > 1")
-        .selectExpr(
+        laps.where(known("driver") & (lap >= 1))
+        .select(*LAP)
+        .distinct()
+        .withColumn("previous_lap", F.lag(lap, 1, 0).over(by_lap()))
+        .where(lap - previous > 1)
+        .select(
             *ENTRY,
-            "previous_lap + 1 AS first_missing_lap",
-            "lap_number - 1 AS last_missing_lap",
-            "lap_number - previous_lap - 1 AS missing_laps",
+            (previous + 1).alias("first_missing_lap"),
+            (lap - 1).alias("last_missing_lap"),
+            (lap - previous - 1).alias("missing_laps"),
         )
     )
 
 
 def timing_audit(laps: DataFrame, tolerance_ms: int = TIMING_TOLERANCE_MS) -> DataFrame:
     """The laps whose three sectors, or whose start and end on the session clock, don't give the lap time."""
-    sectors = " + ".join(whole_milliseconds(f"sector_{n}_time_sec") for n in SECTORS)
-    clock = f"{whole_milliseconds('session_time_sec')} - {whole_milliseconds('lap_start_time_sec')}"
+
+    def ms(name: str) -> Column:
+        return whole_milliseconds(F.col(name))
+
+    implied_times = {
+        "sector_sum": sum(map(ms, SECTOR_TIMES)),
+        "session_clock": ms("session_time_sec") - ms("lap_start_time_sec"),
+    }
     return (
-        laps.selectExpr("*", f"stack(2, 'sector_sum', {sectors}, 'session_clock', {clock}) AS (rule_name, implied_ms)")
-        .selectExpr(*LAP, "rule_name", f"implied_ms - {whole_milliseconds('lap_time_sec')} AS error_ms", "is_accurate")
-        .where(f"abs(error_ms) > {tolerance_ms:d}")
+        laps.select("*", _row_per_rule(implied_times, "implied_ms"))
+        .select(*LAP, "rule_name", (F.col("implied_ms") - ms("lap_time_sec")).alias("error_ms"), "is_accurate")
+        .where(F.abs("error_ms") > tolerance_ms)
     )
 
 
 def stint_integrity(laps: DataFrame) -> DataFrame:
     """One row per lap and way in which its stint, compound or tyre age contradicts the lap before."""
-    previous = lap_before("struct(stint, pit_in_time_sec, tyre_compound, tyre_life_laps)")
-    rules = ", ".join(f"'{name}', {condition}" for name, condition in _STINT_RULES.items())
+    previous = F.col("previous")
+    step = widened("stint") - previous["stint"]
+    rules = {
+        "stint_jump": ~step.isin(0, 1),
+        "stint_without_stop": (step != 0) & previous["pit_in_time_sec"].isNull() & ~is_outlap(),
+        "compound_change": (step == 0) & (F.col("tyre_compound") != previous["tyre_compound"]),
+        "tyre_age_jump": (step == 0) & (widened("tyre_life_laps") - previous["tyre_life_laps"] != 1),
+    }
+    compared = F.struct("stint", "pit_in_time_sec", "tyre_compound", "tyre_life_laps")
     return (
-        laps.selectExpr("*", f"{previous} AS previous")
-        .selectExpr("*", f"stack({len(_STINT_RULES)}, {rules}) AS (rule_name, is_broken)")
+        laps.withColumn("previous", on_lap_before(compared))
+        .select(*LAP, _row_per_rule(rules, "is_broken"), "stint", previous["stint"].alias("previous_stint"))
         .where("is_broken")
-        .selectExpr(*LAP, "rule_name", "stint", "previous.stint AS previous_stint")
+        .drop("is_broken")
     )
 
 
@@ -65,16 +76,18 @@ def team_spellings(staged: DataFrame) -> DataFrame:
 
     # Spark has no Unicode normalization. This sees each distinct spelling once, not every lap.
     @F.pandas_udf("string")
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
-
-    spellings = materialize(
-        staged.where(HAS_TEAM)
-        .groupBy("team")
-        .agg(*named(row_count="count(*)"))
-        .withColumn("folded", F.regexp_replace(F.trim(F.lower(composed("team"))), " +", " "))
-    )
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC").str.lower().str.strip(" ").str.replace(" +", " ", regex=True)
+
+    counted = staged.where(has_team()).groupBy("team").agg(F.count("*").alias("row_count"))
+    spellings = materialize(counted.withColumn("folded", folded("team")))
     teams = spellings.groupBy("folded").agg(
-        *named(canonical_team="min_by(team, struct(-row_count, team))", spellings="count(*)")
+        F.min_by("team", F.struct(-F.col("row_count"), "team")).alias("canonical_team"),
+        F.count("*").alias("spellings"),
     )
     return attach(spellings, teams, ["folded"]).select("team", "canonical_team", "row_count", "spellings")
+
+
+def _row_per_rule(values: Mapping[str, Column], name: str) -> Column:
+    rules = (F.struct(F.lit(rule).alias("rule_name"), value.alias(name)) for rule, value in values.items())
+    return F.inline(F.array(*rules))

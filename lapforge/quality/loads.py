@@ -1,108 +1,114 @@
 """Audits of what was loaded: is it complete, readable, and the same as at its source?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapforge.functions import parsing
 from lapforge.functions.clock import in_seconds, utc_date, whole_microseconds
-from lapforge.functions.expressions import named
-from lapforge.ingest.feed import IS_RACE_SESSION, identified_race_laps
+from lapforge.ingest.feed import identified_race_laps, race_laps
 from lapforge.models.staging import typed_value
 from lapforge.operators.joins import matching, pin
-from lapforge.operators.lineage import materialize
-from lapforge.schemas import LABELLED_ENTRY, LAP, LAP_COLUMNS, RACE
+from lapforge.schemas import LABELLED_ENTRY, LAP, LAP_COLUMNS, RACE, LapColumn
 
+_VALUE_CLASSES = ("null_rows", "missing_rows", "readable_rows", "unreadable_rows")
 _DRIFT_MEASURES = ("total_laps", "pit_stop_count", "finish_position", "fastest_lap_sec")
 
 
 def round_load_status(staged: DataFrame, calendar: DataFrame, feed: DataFrame) -> DataFrame:
     """Every scheduled or staged round: loaded, pending, unavailable or unscheduled, and how late it was loaded."""
     loads = staged.groupBy(*RACE).agg(
-        *named(
-            row_count="count(*)",
-            loads="count(DISTINCT loaded_at)",
-            first_loaded_at="min(loaded_at)",
-            last_loaded_at="max(loaded_at)",
-        )
+        F.count("*").alias("row_count"),
+        F.count_distinct("loaded_at").alias("loads"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
-    offered = feed.where(IS_RACE_SESSION).selectExpr(*RACE, "true AS offered").distinct()
-    scheduled = calendar.selectExpr("*", "true AS scheduled").join(offered, list(RACE), "left")
-    return scheduled.join(loads, list(RACE), "full").selectExpr(
-        *RACE,
-        "event_name",
-        """CASE
-            WHEN scheduled IS NULL THEN 'unscheduled'
-            WHEN row_count > 0 THEN 'loaded'
-            WHEN offered THEN 'pending'
-            ELSE 'unavailable'
-        END AS status""",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(loads, 0) AS loads",
-        "first_loaded_at",
-        "last_loaded_at",
-        f"datediff({utc_date('first_loaded_at')}, event_date) AS days_to_load",
+    offered = race_laps(feed).select(*RACE).distinct().withColumn("is_offered", F.lit(True))
+    status = (
+        F.when(F.isnull("is_scheduled"), "unscheduled")
+        .when(F.col("row_count") > 0, "loaded")
+        .when(F.col("is_offered"), "pending")
+        .otherwise("unavailable")
+    )
+    return (
+        calendar.withColumn("is_scheduled", F.lit(True))
+        .join(offered, list(RACE), "left")
+        .join(loads, list(RACE), "full")
+        .fillna(0, ["row_count", "loads"])
+        .select(
+            *RACE,
+            "event_name",
+            status.alias("status"),
+            *loads.drop(*RACE).columns,
+            F.datediff(utc_date(F.col("first_loaded_at")), "event_date").alias("days_to_load"),
+        )
     )
 
 
 def cast_profile(raw: DataFrame) -> DataFrame:
     """Per typed raw column, how many values are null, a placeholder, readable, or lost by typing."""
     columns = [column for column in LAP_COLUMNS if column.type != "string"]
-    classes = ("null_rows", "missing_rows", "readable_rows", "unreadable_rows")
-    classified = raw.selectExpr(
-        *(
-            f"""CASE
-                WHEN {column.raw_name} IS NULL THEN 0
-                WHEN {parsing.is_placeholder(column.raw_name)} THEN 1
-                WHEN {typed_value(column)} IS NOT NULL THEN 2
-                ELSE 3
-            END AS {column.raw_name}"""
-            for column in columns
-        )
+    # Rows fall into few patterns of classes, so they are counted before they are split into columns.
+    patterns = raw.groupBy(F.array(*map(_value_class, columns)).alias("classes")).count()
+    # A pattern that occurs zero times keeps every column in the report when the table is empty.
+    nothing = raw.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(0), len(columns)), F.lit(0))
+    classes = F.map_from_arrays(F.lit([column.raw_name for column in columns]), "classes")
+    counts = (
+        F.sum(F.when(F.col("value_class") == code, F.col("count")).otherwise(0)).alias(name)
+        for code, name in enumerate(_VALUE_CLASSES)
     )
-    names = [column.raw_name for column in columns]
-    # Rows fall into few patterns, so they are counted before they are unpivoted. A pattern that occurs
-    # zero times keeps every column in the report when the table is empty.
-    nothing = raw.sparkSession.range(1).selectExpr(*(f"0 AS {name}" for name in names), "0L AS count")
-    patterns = classified.groupBy(*names).count().unionByName(nothing)
     return (
-        patterns.unpivot("count", names, "column_name", "class")
+        patterns.union(nothing)
+        .select(F.explode(classes).alias("column_name", "value_class"), "count")
         .groupBy("column_name")
-        .agg(*named(**{name: f"sum(if(class = {code}, count, 0))" for code, name in enumerate(classes)}))
+        .agg(*counts)
     )
 
 
 def feed_reconciliation(laps: DataFrame, feed: DataFrame) -> DataFrame:
-    """The laps that only the warehouse or only the feed has, or whose times differ, in races that both hold."""
-    stored = materialize(laps.selectExpr(*LAP, "lap_time_sec AS stored_lap_sec"))
-    offered = identified_race_laps(feed)
-    shared_races = pin(matching(stored.select(*RACE).distinct(), offered.select(*RACE).distinct())).rows
+    """The current laps that only the warehouse or only the feed has, or whose times differ, in races that both hold."""
+    offered = identified_race_laps(feed).withColumn("round_number", F.col("round_number").try_cast("int"))
+    shared_races = pin(matching(laps.select(*RACE).distinct(), offered.select(*RACE).distinct())).rows
+    stored = matching(laps, shared_races).select(
+        *LAP, F.col("lap_time_sec").alias("stored_lap_sec"), F.lit(True).alias("is_stored")
+    )
     offered = (
         matching(offered, shared_races)
-        .selectExpr("year", "try_cast(round_number AS INT) AS round_number", "driver", "lap_number", "laptime")
         .groupBy(*LAP)
-        .agg(*named(feed_lap_sec=in_seconds("min(laptime)"), is_offered="true"))
+        .agg(in_seconds(F.min("laptime")).alias("feed_lap_sec"), F.lit(True).alias("is_offered"))
+    )
+    same_time = whole_microseconds(F.col("stored_lap_sec")).eqNullSafe(whole_microseconds(F.col("feed_lap_sec")))
+    finding = (
+        F.when(F.isnull("is_stored"), "only_feed")
+        .when(F.isnull("is_offered"), "only_stored")
+        .when(~same_time, "time_differs")
     )
-    finding = f"""CASE
-        WHEN is_stored IS NULL THEN 'only_feed'
-        WHEN is_offered IS NULL THEN 'only_stored'
-        WHEN NOT {whole_microseconds("stored_lap_sec")} <=> {whole_microseconds("feed_lap_sec")} THEN 'time_differs'
-    END"""
     return (
-        matching(stored, shared_races)
-        .selectExpr("*", "true AS is_stored")
-        .join(offered, list(LAP), "full")
-        .selectExpr(*LAP, f"{finding} AS finding", "stored_lap_sec", "feed_lap_sec")
-        .where("finding IS NOT NULL")
+        stored.join(offered, list(LAP), "full")
+        .select(*LAP, finding.alias("finding"), "stored_lap_sec", "feed_lap_sec")
+        .where(F.isnotnull("finding"))
     )
 
 
 def summary_drift(stored_summary: DataFrame, true_summary: DataFrame) -> DataFrame:
     """Where an append-only race summary lacks a row, has one too many, or differs from the one on current laps."""
-    key, measures = f"struct({', '.join(LABELLED_ENTRY)}) AS entry", f"struct({', '.join(_DRIFT_MEASURES)})"
-    sides = [f"{side}_side.{name} AS {side}_{name}" for name in _DRIFT_MEASURES for side in ("stored", "true")]
-    finding = "CASE WHEN stored_side IS NULL THEN 'missing' WHEN true_side IS NULL THEN 'extra' ELSE 'differs' END"
+    # Within a struct, null equals null.
+    entry, measures = F.struct(*LABELLED_ENTRY).alias("entry"), F.struct(*_DRIFT_MEASURES)
+    sides = {"stored": F.col("stored_side"), "true": F.col("true_side")}
+    finding = F.when(sides["stored"].isNull(), "missing").when(sides["true"].isNull(), "extra").otherwise("differs")
     return (
-        stored_summary.selectExpr(key, f"{measures} AS stored_side")
-        .join(true_summary.selectExpr(key, f"{measures} AS true_side"), "entry", "full")
-        .where("NOT stored_side <=> true_side")
-        .selectExpr("entry.*", f"{finding} AS finding", *sides)
+        stored_summary.select(entry, measures.alias("stored_side"))
+        .join(true_summary.select(entry, measures.alias("true_side")), "entry", "full")
+        .where(~sides["stored"].eqNullSafe(sides["true"]))
+        .select(
+            "entry.*",
+            finding.alias("finding"),
+            *(values[name].alias(f"{side}_{name}") for name in _DRIFT_MEASURES for side, values in sides.items()),
+        )
     )
+
+
+def _value_class(column: LapColumn) -> Column:
+    """The index of the first of the value classes that fits."""
+    text = F.col(column.raw_name)
+    is_readable = typed_value(column).isNotNull()
+    return F.when(text.isNull(), 0).when(parsing.is_placeholder(text), 1).when(is_readable, 2).otherwise(3)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapforge.models.current import latest_laps
+from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS
+from lapforge.models.current import latest_values
 from lapforge.models.enriched import with_flags
 from lapforge.models.marts import race_summary
-from lapforge.models.staging import stage_laps
+from lapforge.models.tables import SECTOR_TIMES
 from lapforge.models.views import all_models, current_laps, staged_laps
+from lapforge.operators.partitions import spread
 from lapforge.plans.queries import mart_race_summary_append
 from lapforge.quality import checks, laps, loads
 from lapforge.quality.suite import standard_suite
@@ -41,34 +43,35 @@ def round_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column, the values that are missing and those that typing loses."""
-    return loads.cast_profile(Inputs(spark, data_dir).raw_laps())
+    return loads.cast_profile(spread(Inputs(spark, data_dir).raw_laps()))
 
 
 def feed_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps on which the warehouse and the timing feed disagree."""
-    stored = current_laps(spark, data_dir, through="lap_time_sec")
-    return loads.feed_reconciliation(stored, Inputs(spark, data_dir).feed_laps())
+    return loads.feed_reconciliation(current_laps(spark, data_dir, "lap_time_sec"), Inputs(spark, data_dir).feed_laps())
 
 
 def append_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the append-only race summary differs from the truth after the next delivery."""
-    current = latest_laps(stage_laps(Inputs(spark, data_dir).all_raw_laps()))
+    columns = ("event_name", "team", "position", "stint", "tyre_compound", "loaded_at", *CLEAN_COLUMNS)
+    current = latest_values(spread(Inputs(spark, data_dir).all_raw_laps()), *columns)
     return loads.summary_drift(mart_race_summary_append(spark, data_dir), race_summary(with_flags(current)))
 
 
 def lap_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of laps missing from each driver's race."""
-    return laps.sequence_gaps(current_laps(spark, data_dir, through="loaded_at"))
+    return laps.sequence_gaps(staged_laps(spark, data_dir))
 
 
 def lap_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps whose sector times or session clock don't add up."""
-    return laps.timing_audit(current_laps(spark, data_dir))
+    times = ("lap_time_sec", "lap_start_time_sec", "session_time_sec", *SECTOR_TIMES)
+    return laps.timing_audit(current_laps(spark, data_dir, *times, "is_accurate"))
 
 
 def stint_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps whose stint, pit and tyre data contradict the lap before."""
-    return laps.stint_integrity(current_laps(spark, data_dir, through="tyre_life_laps"))
+    return laps.stint_integrity(current_laps(spark, data_dir, *TYRE_COLUMNS, *PIT_COLUMNS))
 
 
 def team_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from lapforge.functions.laps import COMPOUNDS
+from lapforge.functions.laps import COMPOUNDS, RACE_SESSION
 from lapforge.models.tables import ENRICHED, MODELS, RACE_PACE, RACE_SUMMARY, STAGING, TYRE_STRATEGY
 from lapforge.quality.checks import AcceptedValues, Suite, TableChecks, report
 from lapforge.schemas import ENTRY, LAP, STINT
@@ -34,7 +34,7 @@ def staging_checks(seasons: Sequence[int] = SEASONS) -> TableChecks:
         not_null=(*LAP, "track_status", "event_name", "session_type"),
         accepted_values=(
             AcceptedValues("year", seasons),
-            AcceptedValues("session_type", ("R",)),
+            AcceptedValues("session_type", (RACE_SESSION,)),
             AcceptedValues("tyre_compound", COMPOUNDS, where="tyre_compound IS NOT NULL"),
         ),
     )

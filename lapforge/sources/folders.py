@@ -1,0 +1,24 @@
+"""Look at folders on whichever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute and with its scheme, so that readers, writers and the catalog agree on it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def finished_writes(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` that Spark has marked as completely written."""
+    file_system, hadoop_path = _locate(spark, parent)
+    if not file_system.exists(hadoop_path):
+        return []
+    children = (status.getPath() for status in file_system.listStatus(hadoop_path) if status.isDirectory())
+    return [child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS"))]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    # PySpark has no wrapper for Hadoop's file system classes.
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

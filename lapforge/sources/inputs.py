@@ -14,7 +14,8 @@ LAYOUTS = {
     "race_calendar": schemas.RACE_CALENDAR,
 }
 
-FEW_SPLITS = 4
+# By default a file stream ignores files that are dated a week before the newest one, such as a restored delivery.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -26,15 +27,15 @@ class Inputs:
 
     def raw_laps(self) -> DataFrame:
         """All laps loaded so far, as text: one row per lap and load."""
-        return self._spread(self.read("raw_laps"))
+        return self.read("raw_laps")
 
     def raw_laps_next(self) -> DataFrame:
         """The next delivery of raw rows: new races, late laps and corrections."""
-        return self._spread(self.read("raw_laps_next"))
+        return self.read("raw_laps_next")
 
     def all_raw_laps(self) -> DataFrame:
         """The laps loaded so far together with the next delivery."""
-        return self._spread(self.read("raw_laps", "raw_laps_next"))
+        return self.read("raw_laps", "raw_laps_next")
 
     def feed_laps(self) -> DataFrame:
         """What the timing service offers now, typed: one row per session, driver and lap."""
@@ -49,23 +50,14 @@ class Inputs:
         return self.read("race_calendar")
 
     def read(self, *names: str) -> DataFrame:
-        """One or more inputs of the same layout, as they are stored."""
+        """One or more inputs of the same layout."""
         paths = [f"{self.folder}/{name}.parquet" for name in names]
         return self.spark.read.schema(schemas.ddl(LAYOUTS[names[0]])).parquet(*paths)
 
     def stream(self, *names: str, files_per_batch: int | None = None) -> DataFrame:
         """One or more inputs of the same layout, as a single stream of their files."""
-        reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[names[0]]))
+        reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[names[0]])).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.folder}/{{{','.join(names)}}}.parquet")
-
-    def _spread(self, laps: DataFrame) -> DataFrame:
-        """Share out an input so small that its scan would leave most cores idle while it is typed.
-
-        Most later steps group by a key that holds the driver code and can reuse this shuffle. An input
-        with enough splits is left alone, so that it is reduced before it is shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = laps.select().rdd.getNumPartitions()
-        return laps.repartition(cores, "driver") if splits <= min(cores // 2, FEW_SPLITS) else laps
+        any_name = "{" + ",".join(names) + "}"
+        return reader.parquet(f"{self.folder}/{any_name}.parquet")

@@ -1,24 +1,31 @@
-"""Parquet catalog tables whose writes are all-or-nothing and safe to repeat.
+"""Partitioned Parquet tables in Spark's catalog whose writes are all-or-nothing and safe to repeat.
 
-Every write is one partition, ``(run_number, run_input)``. Spark stages the files, moves the finished
-folder into place and only then registers it, so a stopped job leaves nothing visible. ``run_input``
-names what the run consumed, such as the third run of the raw table or the seventh batch of a stream.
-Data and progress are thus committed together, and a restart knows where to go on.
+Every write goes to a new folder, which is then added to the catalog as the partition ``(run_number,
+run_input)``; a stopped job thus leaves nothing visible. ``run_input`` names what the run consumed, such
+as the third run of the raw table or the seventh batch of a stream. Data and progress are committed
+together, and a restart knows where to go on.
 
-A table expects one writer at a time.
+No file is ever overwritten or deleted. A table expects one writer at a time.
 """
 
+import re
+import threading
+import time
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapforge.functions.expressions import literal, named
+from lapforge.operators.lineage import measure_while
 from lapforge.schemas import Layout, ddl
+from lapforge.sources.folders import finished_writes
 
 SEED_RUN = 0
 
+_RUN_FOLDER = re.compile(r"run-(?P<number>\d+)-(?P<input>.+)-at-(?P<started>\d+)")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -37,6 +44,17 @@ class Progress(NamedTuple):
     source: str
     offset: int
 
+    @classmethod
+    def parse(cls, label: str) -> "Progress":
+        """Read a :attr:`label`."""
+        source, _, offset = label.rpartition("-")
+        return cls(source, int(offset))
+
+    @property
+    def label(self) -> str:
+        """The value of the partition column ``run_input``."""
+        return f"{self.source}-{self.offset}"
+
 
 class Written(NamedTuple):
     """The outcome of a write."""
@@ -56,17 +74,19 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, schema: str, folder: str | None, seed: DataFrame | None = None
+        self, spark: SparkSession, spec: TableSpec, schema: str, schema_folder: str, seed: DataFrame | None = None
     ):
         self.spark = spark
         self.spec = spec
         self.name = f"{schema}.`{spec.name}`"
         self._schema = schema
-        self._folder = folder
+        self._schema_folder = schema_folder
+        self._folder = f"{schema_folder}/{spec.name}"
         self._seed = seed
         self._stored_name = self.name
         self._stored_layout = spec.layout
         self._registered = False
+        self._registering = threading.RLock()
 
     def exists(self) -> bool:
         """Whether there is anything to read, even if it has no rows."""
@@ -78,9 +98,8 @@ class Table:
             return {}
         runs = {}
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect():
-            number, consumed = (part.partition("=")[2] for part in partition.split("/"))
-            source, _, offset = consumed.rpartition("-")
-            runs[int(number)] = Progress(source, int(offset))
+            number, label = (part.partition("=")[2] for part in partition.split("/"))
+            runs[int(number)] = Progress.parse(label)
         return runs
 
     def last_run(self) -> int:
@@ -93,11 +112,12 @@ class Table:
 
     def read(self, first_run: int = SEED_RUN, last_run: int | None = None, numbered: bool = False) -> DataFrame:
         """The rows of a range of runs, by default all so far. Later appends don't show in the result."""
+        last_run = self.last_run() if last_run is None else last_run
         if first_run > SEED_RUN or self._seed is None:
             rows = self._stored_rows(first_run, last_run)
         else:
-            rows = self._seed.selectExpr("*", f"{SEED_RUN} AS run_number")
-            if self._is_stored():
+            rows = self._seed.withColumn("run_number", F.lit(SEED_RUN))
+            if last_run > SEED_RUN:
                 rows = rows.unionByName(self._stored_rows(first_run, last_run))
         return rows if numbered else rows.drop("run_number")
 
@@ -105,124 +125,119 @@ class Table:
         """All rows, or none if the table is missing. Any other trouble in reading it is raised."""
         return self.read() if self.exists() else self.no_rows()
 
-    def read_written(self, written: Written) -> DataFrame:
-        """The rows of one write."""
-        return self.read(written.run_number, written.run_number) if written.row_count else self.no_rows()
-
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
-        return self.spark.sql(_select_nothing(self.spec.layout))
+        return self.spark.range(0).select().to(StructType.fromDDL(ddl(self.spec.layout)))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Written:
-        """Add the rows as a new run, matching columns by name. A missing table is created.
-
-        A run with ``progress`` is recorded even without rows, so that its input isn't read again.
-        """
-        written = self._write(rows, self.last_run() + 1, progress or _UNTRACKED)
-        if progress and not written.row_count:
-            self._write_empty(written.run_number, progress)
-        return written
+        """Add the rows as a new run, matching columns by name. A missing table is created."""
+        return self._write(rows, self.last_run() + 1, progress or _UNTRACKED)
 
     def replace(self, rows: DataFrame) -> Written:
-        """Replace a table that is only ever written whole. The old rows stay until the new ones are complete."""
-        written = self._write(rows, 1, _SNAPSHOT)
-        if not written.row_count:
-            self._write_empty(1, _SNAPSHOT)
-        return written
+        """Replace a table that is only ever written whole. Readers see the old rows until the new ones are complete."""
+        return self._write(rows, 1, _SNAPSHOT, replaces=bool(self.runs()))
 
     def create(self) -> None:
         """Create the table and its schema unless they exist."""
         if not self._is_stored():
             self._register()
 
-    def _stored_rows(self, first_run: int, last_run: int | None) -> DataFrame:
-        last_run = self.last_run() if last_run is None else last_run
-        columns = ", ".join(self.spec.layout)
-        return self.spark.sql(
-            f"SELECT {columns}, run_number FROM {self.name} WHERE run_number BETWEEN {first_run} AND {last_run}"
-        )
-
-    def _write(self, rows: DataFrame, run_number: int, progress: Progress) -> Written:
-        self.create()
-        observation = Observation()
-        ordered = rows.selectExpr(*self._stored_layout, str(run_number), _label(progress))
-        ordered.observe(observation, *named(rows="count(*)")).write.insertInto(self._stored_name, overwrite=True)
-        return Written(run_number, observation.get["rows"])
-
-    def _write_empty(self, run_number: int, progress: Progress) -> None:
-        partition = f"run_number = {run_number}, run_input = {_label(progress)}"
-        nothing = _select_nothing(self._stored_layout)
-        self.spark.sql(f"INSERT OVERWRITE {self._stored_name} PARTITION ({partition}) {nothing}")
+    def _stored_rows(self, first_run: int, last_run: int) -> DataFrame:
+        return self._partitions(first_run, last_run).drop("run_input")
 
-    def _is_stored(self) -> bool:
-        """Look in the catalog, then in the table's folder: a catalog without metastore forgets between sessions."""
-        if not self._registered:
-            self._registered = self.spark.catalog.tableExists(self._stored_name)
-        if not self._registered and self._has_files():
+    def _partitions(self, first_run: int, last_run: int) -> DataFrame:
+        self._require_stored()
+        return self.spark.table(self._stored_name).where(F.col("run_number").between(first_run, last_run))
+
+    def _write(self, rows: DataFrame, number: int, progress: Progress, replaces: bool = False) -> Written:
+        missing = self._stored_layout.keys() - {name.lower() for name in rows.columns}
+        if missing:
+            raise ValueError(f"The rows for {self.name} lack the columns {', '.join(sorted(missing))}.")
+        # A catalog that has forgotten the table must recover it before the new folder appears.
+        is_stored = self._is_stored()
+        folder = f"{self._folder}/run-{number}-{progress.label}-at-{time.time_ns()}"
+        aligned = rows.to(StructType.fromDDL(ddl(self._stored_layout)))
+        _, measured = measure_while(lambda counted: counted.write.parquet(folder), aligned, rows=F.count("*"))
+
+        if not is_stored:
             self._register()
-            self.spark.catalog.recoverPartitions(self._stored_name)
-        return self._registered
-
-    def _has_files(self) -> bool:
-        if self._folder is None:
-            return False
-        try:
-            self.spark.read.schema(ddl(self._stored_layout)).parquet(f"{self._folder}/{self.spec.name}")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
-        return True
-
-    def _register(self) -> None:
-        schema_location = f"LOCATION {literal(self._folder)}" if self._folder else ""
-        table_location = f"LOCATION {literal(f'{self._folder}/{self.spec.name}')}" if self._folder else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} {schema_location}")
+        change = f"{_partition(number, progress)} SET" if replaces else f"ADD {_partition(number, progress)}"
+        self.spark.sql(f"ALTER TABLE {self._stored_name} {change} LOCATION {_quoted(folder)}")
+        return Written(number, measured["rows"])
+
+    def _require_stored(self) -> None:
+        if not self._is_stored():
+            raise LookupError(f"{self.name} doesn't exist yet; run the job that writes it first.")
+
+    def _is_stored(self) -> bool:
+        # Steps that run side by side must not see the table before its partitions are recovered.
+        with self._registering:
+            if not self._registered:
+                self._registered = self.spark.catalog.tableExists(self._stored_name)
+            if not self._registered:
+                self._recover()
+            return self._registered
+
+    def _recover(self) -> None:
+        """Register the last finished attempt of each run: a catalog without metastore forgets between sessions."""
+        attempts = filter(None, map(_RUN_FOLDER.fullmatch, finished_writes(self.spark, self._folder)))
+        partitions = {}
+        for attempt in sorted(attempts, key=lambda attempt: int(attempt["started"])):
+            number, folder = int(attempt["number"]), f"{self._folder}/{attempt.string}"
+            partitions[number] = f"{_partition(number, Progress.parse(attempt['input']))} LOCATION {_quoted(folder)}"
+        if partitions:
+            self._register(*partitions.values())
+
+    def _register(self, *partitions: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._schema_folder)}")
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self._stored_name}
                 ({ddl(self._stored_layout)}, run_number int, run_input string)
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY (run_number, run_input) {table_location}
-            COMMENT {literal(self.spec.description)}
+            USING parquet PARTITIONED BY (run_number, run_input)
+            LOCATION {_quoted(self._folder)} COMMENT {_quoted(self.spec.description)}
         """)
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(partitions)}")
         self._registered = True
 
 
 class UpsertTable(Table):
     """A table in which the rows that a run writes for a key replace all earlier rows of that key.
 
-    An upsert writes only the changed keys, to ``<name>_versions``; the view ``<name>`` hides what they
+    An upsert appends only the changed keys, to ``<name>_versions``; the view ``<name>`` hides what they
     replace. Its cost thus follows the size of the change. :meth:`compact` keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, schema: str, folder: str | None):
-        super().__init__(spark, spec, schema, folder)
+    def __init__(self, spark: SparkSession, spec: TableSpec, schema: str, schema_folder: str):
+        super().__init__(spark, spec, schema, schema_folder)
         self._stored_name = f"{schema}.`{spec.name}_versions`"
-        self._stored_layout = spec.layout | {"is_tombstone": "boolean"}
+        self._stored_layout = spec.layout | {"is_cleared": "boolean"}
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None, clear: DataFrame | None = None) -> Written:
         """Replace the rows of every key in ``rows``. Keys in ``clear`` lose their old rows even without new ones."""
-        versions = rows.selectExpr("*", "false AS is_tombstone")
+        versions = rows.withColumn("is_cleared", F.lit(False))
         if clear is not None:
-            versions = versions.unionByName(clear.selectExpr("*", "true AS is_tombstone"), allowMissingColumns=True)
+            versions = versions.unionByName(clear.withColumn("is_cleared", F.lit(True)), allowMissingColumns=True)
         return self.append(versions, progress)
 
     def compact(self) -> Written:
-        """Write the current rows as one run. Earlier runs are not read again, and their files may be expired."""
+        """Write the current rows as one run, so that readers can pass over all runs before it."""
         written = self.upsert(self.read(), _SNAPSHOT)
         self._create_view(written.run_number)
         return written
 
     def changed_keys(self, first_run: int, last_run: int) -> DataFrame:
         """The keys that a range of runs wrote, compactions aside, possibly repeated."""
-        runs = f"run_number BETWEEN {first_run} AND {last_run} AND run_input != {_label(_SNAPSHOT)}"
-        return self.spark.table(self._stored_name).where(runs).select(*self.spec.upsert_key)
+        changes = self._partitions(first_run, last_run).where(F.col("run_input") != _SNAPSHOT.label)
+        return changes.select(*self.spec.upsert_key)
+
+    def _stored_rows(self, first_run: int, last_run: int) -> DataFrame:
+        self._require_stored()
+        return self.spark.sql(self._current_rows_sql(max(first_run, self._base_run(last_run)), last_run))
 
-    def _stored_rows(self, first_run: int, last_run: int | None) -> DataFrame:
-        runs = self.runs()
-        last_run = max(runs, default=SEED_RUN) if last_run is None else last_run
-        snapshots = [number for number, progress in runs.items() if progress == _SNAPSHOT and number <= last_run]
-        return self.spark.sql(self._current_rows_sql(max(1, first_run, *snapshots), last_run))
+    def _base_run(self, last_run: int) -> int:
+        """The newest run up to ``last_run`` that holds the whole table."""
+        return max((number for number, run in self.runs().items() if run == _SNAPSHOT and number <= last_run), default=1)
 
     def _current_rows_sql(self, first_run: int, last_run: int | None = None) -> str:
         key = ", ".join(self.spec.upsert_key)
@@ -238,21 +253,20 @@ class UpsertTable(Table):
         return f"""
             SELECT {", ".join(self.spec.layout)}, run_number FROM {self._stored_name} AS version
             {"" if first_run == last_run else without_replaced}
-            WHERE {in_range} AND NOT is_tombstone
+            WHERE {in_range} AND NOT is_cleared
         """
 
-    def _register(self) -> None:
-        super()._register()
-        self._create_view(first_run=1)
+    def _register(self, *partitions: str) -> None:
+        super()._register(*partitions)
+        self._create_view(self._base_run(self.last_run()) if partitions else 1)
 
     def _create_view(self, first_run: int) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows_sql(first_run)}")
 
 
-def _label(progress: Progress) -> str:
-    return literal(f"{progress.source}-{progress.offset}")
+def _partition(number: int, progress: Progress) -> str:
+    return f"PARTITION (run_number = {number}, run_input = {_quoted(progress.label)})"
 
 
-def _select_nothing(layout: Layout) -> str:
-    columns = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in layout.items())
-    return f"SELECT {columns} WHERE false"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.operators.lineage import scratch_folder
+from lapforge.sources.folders import qualified
 from lapforge.sources.tables import Table, TableSpec, UpsertTable
 
 
@@ -15,7 +16,7 @@ class Warehouse:
     """Places each table in the schema named after its layer.
 
     Attributes:
-        location: Folder for the tables and stream checkpoints. Without one, the catalog manages the files.
+        location: Folder for the tables and stream checkpoints, on storage that all executors share.
         catalog: Catalog to use in place of the session's current one.
         schemas: Other schema names for some layers. A layer mapped to nothing uses the default schema.
         default_schema: Schema of the tables that have no layer.
@@ -24,7 +25,7 @@ class Warehouse:
     """
 
     spark: SparkSession
-    location: str | None = None
+    location: str
     catalog: str | None = None
     schemas: Mapping[str, str | None] = field(default_factory=dict)
     default_schema: str = "default"
@@ -32,17 +33,12 @@ class Warehouse:
     seeds: Mapping[TableSpec, DataFrame] = field(default_factory=dict)
     _tables: dict[TableSpec, Table] = field(default_factory=dict, init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        self.location = qualified(self.spark, self.location)
+
     def table(self, spec: TableSpec) -> Table:
-        """The table, which need not exist yet."""
-        if spec not in self._tables:
-            schema = self.schema_name(spec.layer)
-            qualified = ".".join(_quoted(part) for part in (self.catalog, schema) if part)
-            folder = f"{self.location}/{schema}" if self.location else None
-            if spec.upsert_key:
-                self._tables[spec] = UpsertTable(self.spark, spec, qualified, folder)
-            else:
-                self._tables[spec] = Table(self.spark, spec, qualified, folder, self.seeds.get(spec))
-        return self._tables[spec]
+        """The table, which need not exist yet. A spec with an upsert key gives an :class:`UpsertTable`."""
+        return self._tables.setdefault(spec, self._open(spec))
 
     def schema_name(self, layer: str | None) -> str:
         """The schema that holds a layer."""
@@ -51,10 +47,15 @@ class Warehouse:
 
     def stream_checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream keeps its offsets and state between starts."""
-        if self.location is None:
-            raise ValueError("Streams need a warehouse with a location for their checkpoints.")
         return f"{self.location}/{self.prefix}streams/{stream_name}"
 
+    def _open(self, spec: TableSpec) -> Table:
+        name = self.schema_name(spec.layer)
+        schema = ".".join(_quoted(part) for part in (self.catalog, name) if part)
+        if spec.upsert_key:
+            return UpsertTable(self.spark, spec, schema, f"{self.location}/{name}")
+        return Table(self.spark, spec, schema, f"{self.location}/{name}", self.seeds.get(spec))
+
 
 def sandbox(spark: SparkSession, seeds: Mapping[TableSpec, DataFrame] | None = None) -> Warehouse:
     """A new warehouse in the shared checkpoint folder, for running jobs without touching real tables."""

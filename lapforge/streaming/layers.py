@@ -4,19 +4,22 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapforge.functions.expressions import named
-from lapforge.ingest.feed import as_raw_rows, load_stamp, loaded_rounds, race_laps_of
+from lapforge.functions.columns import any_of, known
+from lapforge.ingest.feed import as_raw_rows, load_stamp, loaded_rounds, race_laps, race_laps_of
 from lapforge.models.enriched import with_flags
 from lapforge.models.marts import entry_totals, summary_from_totals
-from lapforge.models.staging import IS_PLACEABLE, stage_laps, type_laps, unplaceable_rows
+from lapforge.models.staging import is_placeable, stage_laps, typed_value, unplaceable_rows
 from lapforge.models.tables import LATEST, RAW, STAGING, STAGING_QUARANTINE
+from lapforge.operators.increments import surely_new
 from lapforge.operators.joins import excluding, matching, pin
-from lapforge.plans.build import unseen_keys
+from lapforge.operators.partitions import spread
 from lapforge.plans.corrections import merge_delivery
+from lapforge.plans.steps import side_by_side
 from lapforge.quality.suite import SEASONS, staging_checks
-from lapforge.schemas import ENTRY, LAP
+from lapforge.schemas import ENTRY, LAP, LAP_COLUMNS
 from lapforge.sources.tables import Progress, Table
 from lapforge.sources.warehouse import Warehouse
 from lapforge.streaming.sinks import once_per_batch, start_stream, start_upserts
@@ -42,7 +45,7 @@ def start_feed_ingest(
     def append(batch: DataFrame, progress: Progress) -> None:
         raw.append(as_raw_rows(race_laps_of(batch, rounds), load_stamp()), progress)
 
-    return start_stream(warehouse, "feed_stream", feed, once_per_batch(raw, append), every)
+    return start_stream(warehouse, "feed_stream", race_laps(feed), once_per_batch(raw, append), every)
 
 
 def run_staging(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -53,20 +56,24 @@ def run_staging(warehouse: Warehouse, raw: DataFrame) -> None:
     """
     staging, quarantine, finished_runs = map(warehouse.table, (STAGING, STAGING_QUARANTINE, STAGING_RUNS))
     staging.create()
-    earlier = _rows_of_finished_runs(staging, finished_runs.consumed(_STAGING_STREAM))
+    last_finished_batch = finished_runs.consumed(_STAGING_STREAM)
+    earlier = _rows_of_finished_runs(staging, last_finished_batch)
 
     def append_laps(batch: DataFrame, progress: Progress) -> None:
-        laps = stage_laps(batch)
-        staging.append(laps if earlier is None else matching(laps, unseen_keys(laps, earlier, LAP).rows), progress)
+        laps = stage_laps(spread(batch))
+        staging.append(laps if earlier is None else surely_new(laps, earlier, LAP), progress)
 
     def append_both(batch: DataFrame, progress: Progress) -> None:
-        once_per_batch(quarantine, quarantine.append)(unplaceable_rows(batch), progress)
-        once_per_batch(staging, append_laps)(batch, progress)
+        side_by_side(
+            warehouse.spark,
+            partial(once_per_batch(staging, append_laps), batch, progress),
+            partial(once_per_batch(quarantine, quarantine.append), unplaceable_rows(batch), progress),
+        )
 
     start_stream(warehouse, _STAGING_STREAM, raw, append_both, every=None).awaitTermination()
     last_batch = staging.consumed(_STAGING_STREAM)
-    if last_batch > finished_runs.consumed(_STAGING_STREAM):
-        record = warehouse.spark.sql(f"SELECT {last_batch}L AS last_batch_id")
+    if last_batch > last_finished_batch:
+        record = warehouse.spark.range(last_batch, last_batch + 1, numPartitions=1).toDF(*STAGING_RUNS.layout)
         finished_runs.append(record, Progress(_STAGING_STREAM, last_batch))
 
 
@@ -110,28 +117,27 @@ def start_load_quality(
 def load_quality(raw: DataFrame, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """Per raw load stamp: rows that staging leaves out, that have a null or a bad value, and that are good."""
     checks = staging_checks(seasons)
-    has_null = "(" + " OR ".join(f"{column} IS NULL" for column in checks.not_null) + ")"
-    has_bad_value = "(" + " OR ".join(check.is_broken() for check in checks.accepted_values) + ")"
+    is_staged, has_null = is_placeable(), ~known(*checks.not_null)
+    has_bad_value = any_of(check.is_broken() for check in checks.accepted_values)
     return (
-        type_laps(raw, "loaded_at AS load_stamp")
+        raw.select(F.col("loaded_at").alias("load_stamp"), *map(typed_value, LAP_COLUMNS))
         .groupBy("load_stamp")
         .agg(
-            *named(
-                row_count="count(*)",
-                rejected_rows=f"count_if(NOT {IS_PLACEABLE})",
-                null_rows=f"count_if({IS_PLACEABLE} AND {has_null})",
-                bad_value_rows=f"count_if({IS_PLACEABLE} AND {has_bad_value})",
-                good_rows=f"count_if({IS_PLACEABLE} AND NOT {has_null} AND NOT {has_bad_value})",
-            )
+            F.count("*").alias("row_count"),
+            F.count_if(~is_staged).alias("rejected_rows"),
+            F.count_if(is_staged & has_null).alias("null_rows"),
+            F.count_if(is_staged & has_bad_value).alias("bad_value_rows"),
+            F.count_if(is_staged & ~has_null & ~has_bad_value).alias("good_rows"),
         )
     )
 
 
 def _rows_of_finished_runs(staging: Table, last_finished_batch: int) -> DataFrame | None:
     """The staged rows that block new ones: all but those that this stream wrote since it last finished."""
-    blocking = [
-        str(number)
-        for number, progress in staging.runs().items()
-        if progress.source != _STAGING_STREAM or progress.offset <= last_finished_batch
+    runs = staging.runs()
+    unfinished = [
+        number for number, run in runs.items() if run.source == _STAGING_STREAM and run.offset > last_finished_batch
     ]
-    return staging.read(numbered=True).where(f"run_number IN ({', '.join(blocking)})") if blocking else None
+    if len(unfinished) == len(runs):
+        return None
+    return staging.read(numbered=True).where(~F.col("run_number").isin(unfinished))

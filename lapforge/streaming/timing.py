@@ -3,17 +3,17 @@
 The transformations take a streaming or a static feed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapforge.functions.clock import in_seconds
-from lapforge.functions.expressions import named, over
+from lapforge.functions.columns import holds, known
 from lapforge.functions.laps import under_caution
 from lapforge.ingest.feed import identified_race_laps
 from lapforge.operators.joins import matching, pin
 from lapforge.operators.lineage import materialize
-from lapforge.schemas import ENTRY, LAP, SESSION
+from lapforge.schemas import LAP, SESSION
 from lapforge.sources.tables import Progress
 from lapforge.sources.warehouse import Warehouse
 from lapforge.streaming.sinks import once_per_batch, start_stream, start_upserts
@@ -26,21 +26,22 @@ MAX_PAUSE_US = 5 * 60 * 1_000_000
 
 
 def leaderboard(feed: DataFrame) -> DataFrame:
-    """Per session and driver: position, compound and time on the highest lap number, and the best valid time.
+    """Per session and driver: position, compound and time on the highest lap number, and the best valid time."""
 
-    Each value is the maximum of a pair that starts with the lap number, so late and repeated rows do no harm.
-    """
+    def greatest_on_last_lap(value: Column) -> Column:
+        # A maximum needs no order of arrival, so late and repeated rows do no harm.
+        return F.max(F.struct("lapnumber", value.alias("value")))["value"]
+
+    time = in_seconds(F.col("laptime"))
     return (
-        feed.where("driver IS NOT NULL AND lapnumber IS NOT NULL AND NOT isnan(lapnumber)")
+        feed.where(known("driver", "lapnumber") & ~F.isnan("lapnumber"))
         .groupBy(*DRIVER_SESSION)
         .agg(
-            *named(
-                last_lap="max(lapnumber)",
-                position="max(struct(lapnumber, nanvl(position, NULL) AS known)).known",
-                compound="max(struct(lapnumber, compound)).compound",
-                last_lap_sec="0 - " + in_seconds("max(struct(lapnumber, -double(laptime) AS negated)).negated"),
-                best_lap_sec=in_seconds("min(laptime) FILTER (WHERE deleted IS NOT TRUE)"),
-            )
+            F.max("lapnumber").alias("last_lap"),
+            greatest_on_last_lap(F.nanvl("position", F.lit(None))).alias("position"),
+            greatest_on_last_lap(F.col("compound")).alias("compound"),
+            (-greatest_on_last_lap(-time)).alias("last_lap_sec"),
+            F.min(F.when(~holds(F.col("deleted")), time)).alias("best_lap_sec"),
         )
     )
 
@@ -50,16 +51,14 @@ def lap_windows(feed: DataFrame) -> DataFrame:
     return (
         feed.groupBy(*SESSION, F.window("lapstartdate", WINDOW_LENGTH, WINDOW_SLIDE))
         .agg(
-            *named(
-                laps="count(*)",
-                caution_laps=f"count_if({under_caution('trackstatus')})",
-                pit_entries="count(pitintime)",
-                fastest_lap_sec=in_seconds("min(laptime)"),
-                mean_lap_sec=in_seconds("avg(laptime)"),
-            )
+            F.count("*").alias("laps"),
+            F.count_if(under_caution("trackstatus")).alias("caution_laps"),
+            F.count("pitintime").alias("pit_entries"),
+            in_seconds(F.min("laptime")).alias("fastest_lap_sec"),
+            in_seconds(F.avg("laptime")).alias("mean_lap_sec"),
         )
-        .selectExpr("*", "window.start AS window_start")
-        .selectExpr(*LAP_WINDOWS.layout)
+        .withColumn("window_start", F.col("window.start"))
+        .select(*LAP_WINDOWS.layout)
     )
 
 
@@ -69,30 +68,30 @@ def paired_pit_stops(feed: DataFrame) -> DataFrame:
     On a stream, whichever comes first waits in the join's state for the other.
     """
     laps = identified_race_laps(feed)
-    entries = laps.where("pitintime IS NOT NULL").selectExpr(*LAP, "pitintime AS pit_in_us")
-    exits = laps.where("pitouttime IS NOT NULL").selectExpr(
-        *ENTRY, "try_subtract(lap_number, 1) AS lap_number", "pitouttime AS pit_out_us"
+    entries = laps.where(known("pitintime")).select(*LAP, F.col("pitintime").alias("pit_in_us"))
+    exits = (
+        laps.where(known("pitouttime"))
+        .withColumn("lap_number", F.try_subtract("lap_number", F.lit(1)))
+        .select(*LAP, F.col("pitouttime").alias("pit_out_us"))
     )
     return (
         entries.dropDuplicates()
         .join(exits.dropDuplicates(), list(LAP))
-        .where("pit_out_us > pit_in_us")
-        .selectExpr("*", f"{in_seconds('pit_out_us - pit_in_us')} AS pit_lane_sec")
+        .where(F.col("pit_out_us") > F.col("pit_in_us"))
+        .withColumn("pit_lane_sec", in_seconds(F.col("pit_out_us") - F.col("pit_in_us")))
     )
 
 
 def running_fragments(feed: DataFrame) -> DataFrame:
     """A driver's laps within one fixed slot of the longest pause. They surely belong to the same spell."""
     return (
-        feed.where("driver IS NOT NULL AND lapstartdate IS NOT NULL")
+        feed.where(known("driver", "lapstartdate"))
         .groupBy(*DRIVER_SESSION, F.window("lapstartdate", f"{MAX_PAUSE_US} microseconds"))
         .agg(
-            *named(
-                first_lap_start="min(lapstartdate)",
-                last_lap_start="max(lapstartdate)",
-                laps="count(*)",
-                fastest_lap_sec=in_seconds("min(laptime)"),
-            )
+            F.min("lapstartdate").alias("first_lap_start"),
+            F.max("lapstartdate").alias("last_lap_start"),
+            F.count("*").alias("laps"),
+            in_seconds(F.min("laptime")).alias("fastest_lap_sec"),
         )
         .drop("window")
     )
@@ -103,19 +102,17 @@ def merge_spells(fragments: DataFrame) -> DataFrame:
 
     The windows hold at most a few rows per five minutes of one driver's session, however often laps repeat.
     """
-    order = ["first_lap_start", "last_lap_start"]
-    reached = f"max(last_lap_start) {over(DRIVER_SESSION, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    in_time_order = Window.partitionBy(*DRIVER_SESSION).orderBy("first_lap_start", "last_lap_start")
+    reached = F.max("last_lap_start").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        fragments.selectExpr("*", f"unix_micros(first_lap_start) - unix_micros({reached}) AS pause_us")
-        .selectExpr("*", f"count_if(pause_us > {MAX_PAUSE_US}) {over(DRIVER_SESSION, order)} AS spell")
+        fragments.withColumn("pause_us", F.unix_micros("first_lap_start") - F.unix_micros(reached))
+        .withColumn("spell", F.count_if(F.col("pause_us") > MAX_PAUSE_US).over(in_time_order))
         .groupBy(*DRIVER_SESSION, "spell")
         .agg(
-            *named(
-                first_lap_start="min(first_lap_start)",
-                last_lap_start="max(last_lap_start)",
-                laps="sum(laps)",
-                fastest_lap_sec="min(fastest_lap_sec)",
-            )
+            F.min("first_lap_start").alias("first_lap_start"),
+            F.max("last_lap_start").alias("last_lap_start"),
+            F.sum("laps").alias("laps"),
+            F.min("fastest_lap_sec").alias("fastest_lap_sec"),
         )
         .drop("spell")
     )
@@ -155,4 +152,5 @@ def start_running_spells(warehouse: Warehouse, feed: DataFrame, every: str | Non
             fragments = fragments.unionByName(matching(spells.read(), touched.rows))
         spells.upsert(merge_spells(fragments), progress)
 
-    return start_stream(warehouse, spells.spec.name, feed, once_per_batch(spells, extend), every)
+    lap_starts = feed.select(*DRIVER_SESSION, "lapstartdate", "laptime")
+    return start_stream(warehouse, spells.spec.name, lap_starts, once_per_batch(spells, extend), every)
