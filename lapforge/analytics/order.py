@@ -1,16 +1,45 @@
-"""Who runs where: the lap chart, the final order, and fights for position."""
+"""Who runs where: the grid, the lap chart, the final order, and fights for position."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions.clock import whole_milliseconds
-from lapforge.functions.columns import holds, widened
-from lapforge.functions.laps import CLOSE_INTERVAL_MS, has_clock, is_clean, on_lap_before, visits_pit_lane
+from lapforge.functions.clock import in_seconds, whole_milliseconds
+from lapforge.functions.columns import holds, known, widened
+from lapforge.functions.laps import (
+    CLOSE_INTERVAL_MS,
+    QUALIFYING_SESSION,
+    has_clock,
+    is_clean,
+    is_green,
+    on_lap_before,
+    visits_pit_lane,
+)
+from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
-from lapforge.operators.ordered import greatest_of, least_of, sum_of, with_preceding
+from lapforge.operators.ordered import greatest_of, least_of, sum_of, with_preceding, with_rank
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP
 
 
+def qualifying_results(feed: DataFrame) -> DataFrame:
+    """Each driver's best undeleted qualifying lap, its rank and its gap to pole. Equal times share a place.
+
+    This is the real grid; the race summary's start position is the one at the end of the first lap.
+    """
+    is_attempt = (F.col("session_type") == QUALIFYING_SESSION) & known("driver", "laptime") & ~holds(F.col("deleted"))
+    bests = materialize(
+        feed.where(is_attempt).groupBy(*ENTRY).agg(F.min(F.struct("laptime", "team", "compound")).alias("best"))
+    ).select(*ENTRY, "best.*")
+    poles = bests.groupBy(*RACE).agg(F.min("laptime").alias("pole_time"))
+    return attach(with_rank(bests, RACE, "laptime", "grid_place"), poles, RACE).select(
+        *ENTRY,
+        "team",
+        "grid_place",
+        "compound",
+        in_seconds(F.col("laptime")).alias("best_lap_sec"),
+        in_seconds(F.col("laptime") - F.col("pole_time")).alias("gap_to_pole_sec"),
+    )
+
+
 def lap_intervals(laps: DataFrame) -> DataFrame:
     """Running order, car ahead, interval to it and gap to the leader at the end of every lap.
 
@@ -79,7 +108,7 @@ def close_battles(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     intervals = materialize(lap_intervals(laps).drop("gap_to_leader_ms"))
     nth_behind_rival = F.row_number().over(Window.partitionBy(*ENTRY, "rival").orderBy("lap_number"))
     battles = (
-        intervals.where(_is_close())
+        intervals.where(F.col("interval_ms") <= CLOSE_INTERVAL_MS)
         .withColumnRenamed("driver_ahead", "rival")
         .withColumn("run", widened("lap_number") - nth_behind_rival)
         .groupBy(*ENTRY, "rival", "run")
@@ -97,6 +126,31 @@ def close_battles(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     return decided.select(*ENTRY, "first_lap", "last_lap", "rival", "closest_ms", "mean_interval_ms", passed)
 
 
+def on_track_passes(laps: DataFrame) -> DataFrame:
+    """Each lap that a driver began directly behind a rival and ended ahead of them, with the tyres of both.
+
+    Both cars must have run the lap under green flag and stayed out of the pit lane.
+    """
+    racing = laps.where(has_clock() & is_green() & ~visits_pit_lane())
+    racing = racing.select(*LAP, _clock_ms(), "tyre_compound", "tyre_life_laps")
+    rivals = racing.toDF(*RACE, "rival", "lap_number", "rival_clock_ms", "rival_compound", "rival_tyre_life_laps")
+    return (
+        racing.join(approaches(lap_intervals(laps)), list(LAP))
+        .join(rivals, [*RACE_LAP, "rival"])
+        .withColumn("lead_after_ms", F.col("rival_clock_ms") - F.col("clock_ms"))
+        .where(F.col("lead_after_ms") > 0)
+        .select(
+            *LAP,
+            "rival",
+            "gap_before_ms",
+            "lead_after_ms",
+            "tyre_compound",
+            "rival_compound",
+            (widened("rival_tyre_life_laps") - F.col("tyre_life_laps")).alias("fresher_by_laps"),
+        )
+    )
+
+
 def with_standing_after(fights: DataFrame, intervals: DataFrame, lap: str, measure: str, how: str) -> DataFrame:
     """Add the lap chart's ``measure`` one lap after ``lap``, as ``of_driver`` and ``of_rival``."""
     fights = fights.withColumn("deciding_lap", F.try_add(lap, F.lit(1)))
@@ -106,18 +160,23 @@ def with_standing_after(fights: DataFrame, intervals: DataFrame, lap: str, measu
     return fights.drop("deciding_lap")
 
 
-def at_lap_start(intervals: DataFrame) -> DataFrame:
-    """The lap chart with each row numbered as the lap that begins there."""
-    return intervals.withColumn("lap_number", F.try_add("lap_number", F.lit(1)))
+def approaches(intervals: DataFrame) -> DataFrame:
+    """For each lap that begins on the lap chart: the ``rival`` then directly ahead, if any, and ``gap_before_ms``."""
+    return intervals.select(
+        *ENTRY,
+        F.try_add("lap_number", F.lit(1)).alias("lap_number"),
+        F.col("driver_ahead").alias("rival"),
+        F.col("interval_ms").alias("gap_before_ms"),
+    )
 
 
 def traffic_pace_cost(laps: DataFrame) -> DataFrame:
     """Each driver's mean time of clean laps begun close behind another car against that in free air, per race."""
-    in_traffic, time = holds(_is_close()), F.col("lap_time_sec")
+    in_traffic, time = holds(F.col("gap_before_ms") <= CLOSE_INTERVAL_MS), F.col("lap_time_sec")
     return (
         laps.where(is_clean())
         .select(*LAP, time)
-        .join(at_lap_start(lap_intervals(laps)), list(LAP))
+        .join(approaches(lap_intervals(laps)), list(LAP))
         .groupBy(*ENTRY)
         .agg(
             F.count_if(in_traffic).alias("traffic_laps"),
@@ -131,7 +190,3 @@ def traffic_pace_cost(laps: DataFrame) -> DataFrame:
 
 def _clock_ms() -> Column:
     return whole_milliseconds(F.col("session_time_sec")).alias("clock_ms")
-
-
-def _is_close() -> Column:
-    return F.col("interval_ms") <= CLOSE_INTERVAL_MS

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.analytics.order import at_lap_start, lap_intervals, with_standing_after
+from lapforge.analytics.order import approaches, lap_intervals, with_standing_after
 from lapforge.functions.clock import whole_milliseconds
 from lapforge.functions.columns import holds, known, widened
 from lapforge.functions.laps import by_lap, has_team, is_flying, on_lap_after, under_caution, visits_pit_lane
@@ -73,9 +73,6 @@ def early_stop_duels(laps: DataFrame) -> DataFrame:
     """Stops made shortly before that of the car ahead, and whether the driver led it once both had stopped."""
     intervals = materialize(lap_intervals(laps).drop("running_order"))
     stops = _completed_stops(laps).select(*LAP)
-    approaches = at_lap_start(intervals).select(
-        *LAP, F.col("driver_ahead").alias("rival"), F.col("interval_ms").alias("gap_before_ms")
-    )
     # For each lap, the stop that a driver makes on it or on one of the next few.
     stop_lap = widened("rival_lap_number")
     next_stops = (
@@ -85,7 +82,7 @@ def early_stop_duels(laps: DataFrame) -> DataFrame:
         .agg(F.min("rival_lap_number").alias("rival_lap_number"))
     )
     duels = (
-        stops.join(approaches, list(LAP))
+        stops.join(approaches(intervals), list(LAP))
         .join(next_stops, [*RACE_LAP, "rival"])
         .where(stop_lap > F.col("lap_number"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues
 from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS, VALID_COLUMNS
-from lapforge.models.staging import stage_laps
 from lapforge.models.tables import RACE_PACE, RACE_SUMMARY, SECTOR_TIMES, SPEEDS, TYRE_STRATEGY
 from lapforge.models.views import all_models, current_laps, staged_laps
 from lapforge.sources.inputs import Inputs
@@ -81,6 +80,17 @@ def close_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     return order.close_battles(current_laps(spark, data_dir, "session_time_sec"))
 
 
+def on_track_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pass on the car directly ahead, with the tyres of both cars."""
+    columns = (*PIT_COLUMNS, "session_time_sec", "track_status", "tyre_compound", "tyre_life_laps")
+    return order.on_track_passes(current_laps(spark, data_dir, *columns))
+
+
+def qualifying_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's best qualifying lap in the feed, the grid place that it earns and the gap to pole."""
+    return order.qualifying_results(Inputs(spark, data_dir).feed_laps())
+
+
 def traffic_pace_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pace in traffic against their pace in free air."""
     return order.traffic_pace_cost(current_laps(spark, data_dir, *CLEAN_COLUMNS, "session_time_sec"))
@@ -159,6 +169,11 @@ def season_standings(
     return seasons.season_standings(laps, _calendar(spark, data_dir), points_scale)
 
 
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team championship of each season, with all spellings of a team counted together."""
+    return seasons.team_standings(current_laps(spark, data_dir, "team", "position"))
+
+
 def team_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap, pit and deletion counts per driver, team and season, and in total."""
     laps = current_laps(spark, data_dir, "team", "track_status", "pit_in_time_sec", "is_deleted", "position")
@@ -177,7 +192,7 @@ def approx_lap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct laps and drivers both deliveries hold, by load day."""
-    return sketches.distinct_laps_by_day(stage_laps(Inputs(spark, data_dir).all_raw_laps()))
+    return sketches.distinct_laps_by_day(Inputs(spark, data_dir).all_raw_laps())
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:

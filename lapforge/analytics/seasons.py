@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.clock import whole_milliseconds
@@ -13,6 +13,7 @@ from lapforge.operators.lineage import materialize
 from lapforge.operators.medians import aggregate_with_medians
 from lapforge.operators.ordered import sum_of, with_preceding, with_rank
 from lapforge.operators.pairs import pairs_within
+from lapforge.quality.laps import team_spellings
 from lapforge.schemas import ENTRY, RACE
 
 # Points for the finishing positions from first to tenth.
@@ -53,11 +54,10 @@ def driver_season_summary(summary: DataFrame, pace: DataFrame, stints: DataFrame
 
 def season_standings(laps: DataFrame, calendar: DataFrame, points_scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
     """Each driver's points per race, their running total in date order, and their final rank in the season."""
-    finish = F.col("finish_position")
-    points = F.when(finish.between(1, len(points_scale)), F.get(F.lit(list(points_scale)), finish - 1)).otherwise(0)
+    points = _points(F.col("finish_position"), points_scale).alias("points")
     finishes = laps.groupBy(*ENTRY).agg(F.max_by("position", "lap_number").alias("finish_position"))
     dated = attach(finishes, calendar.select(*RACE, "event_date"), RACE)
-    results = materialize(dated.select(*ENTRY, "event_date", finish, points.alias("points")))
+    results = materialize(dated.select(*ENTRY, "event_date", "finish_position", points))
 
     in_date_order = [F.asc_nulls_last("event_date"), "round_number"]
     running = with_preceding(results, _DRIVER_SEASON, in_date_order, points_before=sum_of(F.col("points")))
@@ -67,6 +67,28 @@ def season_standings(laps: DataFrame, calendar: DataFrame, points_scale: Sequenc
     return attach(running, ranks, _DRIVER_SEASON).select(*results.columns, points_so_far, "season_points", "season_rank")
 
 
+def team_standings(laps: DataFrame, points_scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
+    """The team championship of each season, under each team's most used spelling.
+
+    A result goes to the last team that the driver's laps of that race name.
+    """
+    finish = F.col("finish_position")
+    results = laps.groupBy(*ENTRY).agg(
+        F.max_by("position", "lap_number").alias("finish_position"),
+        F.max_by("team", F.when(has_team(), F.col("lap_number"))).alias("team"),
+    )
+    teams = (
+        attach(results, team_spellings(laps), ["team"], "inner")
+        .groupBy("year", F.col("canonical_team").alias("team"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(finish == 1).alias("wins"),
+            F.sum(_points(finish, points_scale)).alias("points"),
+        )
+    )
+    return with_rank(materialize(teams), ["year"], "points", "team_rank", descending=True)
+
+
 def team_season_rollup(laps: DataFrame) -> DataFrame:
     """Counts per driver, with subtotals per team and season and a grand total; ``level`` tells them apart."""
     counted = {
@@ -127,3 +149,7 @@ def teammate_pace_gaps(laps: DataFrame) -> DataFrame:
         F.count_if(F.col("gap_ms") > 0).alias("laps_b_faster"),
         median_gap_ms="gap_ms",
     )
+
+
+def _points(position: Column, scale: Sequence[int]) -> Column:
+    return F.when(position.between(1, len(scale)), F.get(F.lit(list(scale)), position - 1)).otherwise(0)

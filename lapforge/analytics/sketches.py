@@ -1,12 +1,13 @@
 """Approximate answers from mergeable sketches, whose size doesn't grow with the number of laps."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.analytics.venues import with_venue
 from lapforge.functions.clock import utc_date
 from lapforge.functions.laps import is_clean
 from lapforge.models.current import is_identified
+from lapforge.models.staging import stage_laps
 from lapforge.operators.joins import attach, pin
 from lapforge.schemas import LAP
 
@@ -42,20 +43,16 @@ def lap_percentiles(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("lap_time_sec", [step / steps for step in range(1, steps + 1)], QUANTILE_ACCURACY)
     clean = with_venue(laps.where(is_clean()).select(*LAP, "lap_time_sec"), calendar)
     scales = pin(clean.groupBy("venue").agg(quantiles.alias("quantiles")))
-    # A binary search for the number of quantiles at or below the lap's time.
-    reached = F.aggregate(
-        F.lit([2**bit for bit in range(PERCENTILE_BITS, -1, -1)]),
-        F.lit(0),
-        lambda below, leap: below + F.when(F.get("quantiles", below + leap - 1) <= F.col("lap_time_sec"), leap).otherwise(0),
-    )
+    reached = _count_up_to(F.col("quantiles"), F.col("lap_time_sec"))
     placed = attach(clean, scales.rows, ["venue"], "inner")
     return placed.select(*LAP, "venue", "lap_time_sec", (reached / steps).alias("percentile"))
 
 
-def distinct_laps_by_day(staged: DataFrame) -> DataFrame:
+def distinct_laps_by_day(raw: DataFrame) -> DataFrame:
     """Per load day its rows and distinct laps, and the distinct laps and drivers of all days up to it."""
     days = (
-        staged.where(is_identified())
+        stage_laps(raw)
+        .where(is_identified())
         .groupBy(utc_date(F.col("loaded_at")).alias("load_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -72,3 +69,12 @@ def distinct_laps_by_day(staged: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("laps").over(so_far)).alias("laps_so_far"),
         F.hll_sketch_estimate(F.hll_union_agg("drivers").over(so_far)).alias("drivers_so_far"),
     )
+
+
+def _count_up_to(quantiles: Column, value: Column) -> Column:
+    """A binary search for the number of quantiles at or below the value."""
+
+    def advance(reached: Column, leap: Column) -> Column:
+        return F.when(F.get(quantiles, reached + leap - 1) <= value, reached + leap).otherwise(reached)
+
+    return F.aggregate(F.lit([2**bit for bit in range(PERCENTILE_BITS, -1, -1)]), F.lit(0), advance)

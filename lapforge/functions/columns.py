@@ -1,4 +1,4 @@
-"""Null-aware helpers for putting conditions together."""
+"""General helpers for putting expressions together."""
 
 import operator
 from collections.abc import Iterable
@@ -31,3 +31,12 @@ def holds(condition: Column) -> Column:
 def widened(name: str) -> Column:
     """An int column as bigint, so that sums and differences of any two values fit."""
     return F.col(name).cast("bigint")
+
+
+def unfused(value: Column) -> Column:
+    """The same value, but a projection that holds it stays out of whole-stage code generation.
+
+    Spark would fuse a wide projection into one method. The JVM doesn't compile methods above 8000
+    bytes, and interprets them ten times slower than the small ones that Spark makes otherwise.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]

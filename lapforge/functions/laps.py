@@ -1,4 +1,9 @@
-"""The racing vocabulary, as conditions and aggregates over staged lap columns."""
+"""The racing vocabulary, as conditions and aggregates over staged lap columns.
+
+A column can't be built before Spark has started, so the fixed conditions are cached functions and not constants.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,8 +16,9 @@ DRY_COMPOUNDS = ("SOFT", "MEDIUM", "HARD")
 WET_COMPOUNDS = ("INTERMEDIATE", "WET")
 COMPOUNDS = (*DRY_COMPOUNDS, *WET_COMPOUNDS)
 
-# The session type of a race, as opposed to practice, qualifying and sprint.
+# Session types of the timing feed. Only races are loaded into the warehouse.
 RACE_SESSION = "R"
+QUALIFYING_SESSION = "Q"
 # A car this close to the one ahead is in its wake.
 CLOSE_INTERVAL_MS = 1000
 
@@ -24,61 +30,73 @@ VALID_COLUMNS = ("is_accurate", "is_deleted")
 TYRE_COLUMNS = ("stint", "tyre_compound", "tyre_life_laps")
 
 
+@cache
 def under_caution(track_status: str = "track_status") -> Column:
     """Whether the status holds a code for yellow (2), safety car (3, 4), red (5) or virtual safety car (6, 7)."""
     return F.col(track_status).rlike("[2-7]")
 
 
+@cache
 def is_green() -> Column:
     """No caution showed during the lap; null if its status is unknown."""
     return ~under_caution()
 
 
+@cache
 def is_pit_lap() -> Column:
     """The lap ended in the pit lane."""
     return known("pit_in_time_sec")
 
 
+@cache
 def is_outlap() -> Column:
     """The lap began in the pit lane."""
     return known("pit_out_time_sec")
 
 
+@cache
 def visits_pit_lane() -> Column:
     """The lap began or ended in the pit lane."""
     return is_pit_lap() | is_outlap()
 
 
+@cache
 def is_flying() -> Column:
     """The lap is timed and was driven on the track from line to line."""
     return known("lap_time_sec") & ~visits_pit_lane()
 
 
+@cache
 def is_clean() -> Column:
     """The lap shows the car's real pace: flying, accurately timed and under green flag."""
     return is_flying() & F.col("is_accurate") & is_green()
 
 
+@cache
 def is_valid() -> Column:
     """The lap may count for records."""
     return F.col("is_accurate") & ~holds(F.col("is_deleted"))
 
 
+@cache
 def has_clock() -> Column:
     """The session clock at the lap's end is neither null nor NaN."""
     return known("session_time_sec") & ~F.isnan("session_time_sec")
 
 
+@cache
 def has_team() -> Column:
     """The team is a real name and no placeholder."""
     return ~F.col("team").isin("", "nan", "None")
 
 
+@cache
 def on_dry_tyres() -> Column:
     """The compound is one of those for a dry track."""
     return F.col("tyre_compound").isin(*DRY_COMPOUNDS)
 
 
+@cache
 def by_lap() -> WindowSpec:
     """A driver's race in lap order. On current laps, this window is no larger than the race is long."""
     return Window.partitionBy(*ENTRY).orderBy("lap_number")

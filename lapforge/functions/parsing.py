@@ -14,8 +14,8 @@ _SECOND = r":\d\d(?:\.\d++)?+"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _LOADER_TIMESTAMP = rf"^{_DATE} {_MINUTE}{_SECOND}(?:\+00:00)?+\z"
 _ISO_TIMESTAMP = rf"^\s*({_DATE})(?:([ T]{_MINUTE})({_SECOND})? ?({_OFFSET})?)?\s*\z"
-# What stands in for each part of an ISO timestamp that is left out.
-_USUAL_PARTS = ["", "T00:00", ":00", "Z"]
+# What stands in for each group of an ISO timestamp that is left out.
+_USUAL_PARTS = {2: "T00:00", 3: ":00", 4: "Z"}
 
 
 def decimal(text: Column) -> Column:
@@ -46,16 +46,14 @@ def boolean(text: Column) -> Column:
 
 
 def timestamp(text: Column) -> Column:
-    """An ISO date with optional time, in UTC unless it names an offset, whatever the session's time zone.
-
-    ``zip_with`` also keeps the surrounding projection out of whole-stage code generation. Fused into
-    one method, the 36 columns of a lap exceed what the JVM compiles and run ten times slower.
-    """
-    parts = F.split(F.regexp_replace(text, _ISO_TIMESTAMP, "$1,$2,$3,$4"), ",")
-    completed = F.zip_with(parts, F.lit(_USUAL_PARTS), lambda part, usual: F.when(part == "", usual).otherwise(part))
+    """An ISO date with optional time, in UTC unless it names an offset, whatever the session's time zone."""
+    parts = [F.regexp_extract(text, _ISO_TIMESTAMP, 1)]
+    for group, usual in _USUAL_PARTS.items():
+        parts.append(F.regexp_replace(F.regexp_extract(text, _ISO_TIMESTAMP, group), "^$", usual))
+    # The first branch is a shortcut for the form that nearly all values have.
     return (
         F.when(text.rlike(_LOADER_TIMESTAMP), F.concat(F.substring_index(text, "+", 1), F.lit("Z")))
-        .when(text.rlike(_ISO_TIMESTAMP), F.array_join(completed, ""))
+        .when(text.rlike(_ISO_TIMESTAMP), F.concat(*parts))
         .try_cast("timestamp")
     )
 

@@ -18,8 +18,10 @@ from lapforge.analytics.order import traffic_pace_cost
 from lapforge.analytics.pits import pit_loss_by_race
 from lapforge.functions.columns import holds, known, widened
 from lapforge.functions.laps import (
+    CLEAN_COLUMNS,
     COMPOUNDS,
     DRY_COMPOUNDS,
+    TYRE_COLUMNS,
     WET_COMPOUNDS,
     first_known,
     has_clock,
@@ -54,7 +56,7 @@ def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     race_venues = calendar.select(*RACE, "venue")
     tyre_laps, ages_at_change = measure_while(
         materialize,
-        attach(with_tyre_state(laps), race_venues, RACE),
+        attach(with_tyre_state(laps.select(*LAP, *CLEAN_COLUMNS, *TYRE_COLUMNS)), race_venues, RACE),
         **{compound: _safe_life(compound) for compound in COMPOUNDS},
     )
     safe_life = {compound: age or MAX_TYRE_AGE for compound, age in ages_at_change.items()}

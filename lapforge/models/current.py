@@ -7,20 +7,22 @@ picked by aggregates rather than windows, so that any number of copies collapses
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapforge.functions.columns import known
-from lapforge.models.staging import is_placeable, stage_laps, type_laps
-from lapforge.models.tables import REVISION_HISTORY, TRACKED_COLUMNS
+from lapforge.models.staging import is_placeable, raw_rows_of, stage_laps, type_laps
+from lapforge.models.tables import TRACKED_COLUMNS
 from lapforge.operators.increments import in_races_of
 from lapforge.operators.joins import matching, pin
 from lapforge.operators.lineage import materialize, measure_while
+from lapforge.operators.partitions import spread
 from lapforge.schemas import LAP, STAGED_LAPS
 
 _PRECEDENCE = ("loaded_at", *(name for name in STAGED_LAPS if name not in (*LAP, "loaded_at")))
 # Load time, session clock and lap time, which tell nearly all versions of a lap apart.
 _LEADING = _PRECEDENCE[:3]
+_BEFORE_ANY_LOAD = -(2**62)
 
 
 def is_identified() -> Column:
@@ -39,20 +41,14 @@ def latest_values(raw: DataFrame, *columns: str) -> DataFrame:
     A first pass compares only the leading columns. Where rows tie on these and still differ in a named
     column, a second pass compares the whole rows of just those laps.
     """
-    laps = type_laps(raw, {*LAP, *_LEADING, *columns}).where(is_placeable() & is_identified())
-    lead = [F.unix_micros("loaded_at"), *map(_on_number_line, _LEADING[1:])]
-    values = F.struct(*dict.fromkeys(columns)).alias("values")
-    greatest = F.max(F.struct(*lead, values))["values"]
-    least = F.min(F.struct(*(-number for number in lead), values))["values"]
-    leaders = laps.groupBy(*LAP).agg(greatest.alias("values"), (greatest == least).alias("is_settled"))
-    leaders, measured = measure_while(
-        materialize, leaders.select(*LAP, "values.*", "is_settled"), ties=F.count_if(~F.col("is_settled"))
-    )
+    leaders = _leading_values(type_laps(spread(raw), {*LAP, *_LEADING, *columns}), list(dict.fromkeys(columns)))
+    leaders, measured = measure_while(materialize, leaders, ties=F.count_if("is_tied"))
+    settled = leaders.where(~F.col("is_tied")).drop("is_tied")
     if not measured["ties"]:
-        return leaders.drop("is_settled")
-    tied = pin(leaders.where(~F.col("is_settled")).select(*LAP))
-    settled = leaders.where("is_settled").drop("is_settled")
-    return settled.union(materialize(latest_laps(matching(stage_laps(raw), tied.rows)).select(*settled.columns)))
+        return settled
+    tied = pin(leaders.where("is_tied").select(*LAP))
+    rivals = stage_laps(raw_rows_of(raw, tied.rows))
+    return settled.union(materialize(_greatest_rows(rivals, LAP, _deciding(columns)).select(*settled.columns)))
 
 
 def unidentified_laps(staged: DataFrame) -> DataFrame:
@@ -67,44 +63,64 @@ def lap_changes(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
     offered = delivery.where(is_identified())
     keys = pin(offered.select(*LAP).distinct())
     holders = matching(in_races_of(current, keys.rows), keys.rows).select(*STAGED_LAPS)
+    rivals = offered.withColumn("is_stored", F.lit(False)).unionByName(holders.withColumn("is_stored", F.lit(True)))
+    action = F.when(F.bool_or("is_stored"), "updated").otherwise("inserted").alias("action")
     # The flag comes last in the comparison, so that a stored row wins against its own copy.
+    winners = _greatest_rows(rivals, LAP, (*_PRECEDENCE, "is_stored"), action)
+    return winners.where(~F.col("is_stored")).select(*STAGED_LAPS, "action")
+
+
+def tracked_by_load(staged: DataFrame) -> DataFrame:
+    """One row per lap and load: its number of ``copies``, its ``tracked`` values and those of its ``previous`` load."""
+    deciding, copies = _deciding(TRACKED_COLUMNS)[1:], F.count("*").alias("copies")
     return (
-        offered.withColumn("is_stored", F.lit(False))
-        .unionByName(holders.withColumn("is_stored", F.lit(True)))
-        .groupBy(*LAP)
-        .agg(
-            F.max(F.struct(*_PRECEDENCE, "is_stored")).alias("winner"),
-            F.when(F.bool_or("is_stored"), "updated").otherwise("inserted").alias("action"),
-        )
-        .select(*LAP, "winner.*", "action")
-        .where(~F.col("is_stored"))
-        .select(*STAGED_LAPS, "action")
+        _greatest_rows(staged.where(is_identified()), (*LAP, "loaded_at"), deciding, copies)
+        .select(*LAP, "loaded_at", "copies", F.struct(*TRACKED_COLUMNS).alias("tracked"))
+        .withColumn("previous", F.lag("tracked").over(_by_load()))
     )
 
 
 def revision_history(staged: DataFrame) -> DataFrame:
     """One row per lap and period in which its time, position, compound and validity stayed the same."""
-    # Columns right of the tracked ones could only decide between rows that look the same here.
-    deciding = _PRECEDENCE[1 : _PRECEDENCE.index(TRACKED_COLUMNS[-1]) + 1]
-    # Repeats within a load are gone before this window, which leaves it one row per load of the lap.
-    by_load = Window.partitionBy(*LAP).orderBy("valid_from")
-    return (
-        _greatest_rows(staged.where(is_identified()), (*LAP, "loaded_at"), deciding)
-        .select(*LAP, F.col("loaded_at").alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("tracked"))
-        .withColumn("previous", F.lag("tracked").over(by_load))
-        .where(~F.col("tracked").eqNullSafe(F.col("previous")))
-        .select(
-            "*",
-            "tracked.*",
-            F.row_number().over(by_load).alias("version_number"),
-            F.lead("valid_from").over(by_load).alias("valid_to"),
-        )
-        .select(*REVISION_HISTORY.layout)
+    versions = tracked_by_load(staged).where(~F.col("tracked").eqNullSafe(F.col("previous")))
+    return versions.select(
+        *LAP,
+        F.row_number().over(_by_load()).alias("version_number"),
+        "tracked.*",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(_by_load()).alias("valid_to"),
     )
 
 
-def _greatest_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("winner")).select(*key, "winner.*")
+def _by_load() -> WindowSpec:
+    """Repeats within a load are gone before this window, which leaves it one row per load of the lap."""
+    return Window.partitionBy(*LAP).orderBy("loaded_at")
+
+
+def _greatest_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str], *measures: Column) -> DataFrame:
+    winners = rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("winner"), *measures)
+    return winners.select("*", "winner.*").drop("winner")
+
+
+def _deciding(wanted: Sequence[str]) -> Sequence[str]:
+    """The order of precedence up to the last wanted column. The rest could only decide between rows that look alike."""
+    return _PRECEDENCE[: max(map(_PRECEDENCE.index, wanted)) + 1]
+
+
+def _leading_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per lap the columns of a row that leads on the leading columns, and whether another such row differs in them."""
+    lead = [F.coalesce(F.unix_micros("loaded_at"), F.lit(_BEFORE_ANY_LOAD)), *map(_on_number_line, _LEADING[1:])]
+    values = F.struct(*columns).alias("values")
+    greatest = F.max(F.struct(*lead, values))["values"]
+    least = F.min(F.struct(*(-number for number in lead), values))["values"]
+    # As a filter before the aggregate, this condition would have Spark parse the key and load time twice.
+    is_lap = F.bool_or(is_placeable() & is_identified())
+    return (
+        typed.groupBy(*LAP)
+        .agg(greatest.alias("values"), (greatest != least).alias("is_tied"), is_lap.alias("is_lap"))
+        .where("is_lap")
+        .select(*LAP, "values.*", "is_tied")
+    )
 
 
 def _on_number_line(name: str) -> Column:

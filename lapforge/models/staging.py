@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions import parsing
-from lapforge.functions.columns import known
+from lapforge.functions.columns import known, unfused
+from lapforge.operators.joins import matching
 from lapforge.schemas import LAP_COLUMNS, STAGED_LAPS, LapColumn
 
 # A row that can't be placed in a race and a load is of no use downstream.
@@ -23,6 +24,8 @@ _PARSER_OF_TYPE = {
 
 _PARSER_OF_COLUMN = {
     "session_time_sec": parsing.decimal_or_nan,
+    # Only jobs that type most of the columns read this one.
+    "lap_start_date": lambda text: unfused(parsing.timestamp(text)),
     "tyre_compound": lambda text: parsing.text_except(text, "nan", "None"),
     "deleted_reason": lambda text: parsing.text_except(text, "nan", ""),
     "year": parsing.integer,
@@ -55,6 +58,13 @@ def stage_laps(raw: DataFrame, strict: bool = False) -> DataFrame:
     return type_laps(raw.where(_is_readable_or_fail()) if strict else raw).where(is_placeable())
 
 
+def raw_rows_of(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """The raw rows that match one of the staged ``keys``. Only the key is typed to find them."""
+    names = keys.columns
+    typed_key = {f"typed_{column.name}": typed_value(column) for column in LAP_COLUMNS if column.name in names}
+    return matching(raw.withColumns(typed_key), keys.toDF(*(f"typed_{name}" for name in names))).drop(*typed_key)
+
+
 def unplaceable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out, with the names of their unreadable required columns."""
     required = (column for column in LAP_COLUMNS if column.name in REQUIRED_COLUMNS)

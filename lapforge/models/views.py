@@ -7,7 +7,6 @@ from lapforge.models.current import latest_values
 from lapforge.models.enriched import with_flags, with_gap_to_fastest, with_stint_lap_number
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import ENRICHED, RACE_PACE, RACE_SUMMARY, STAGING, TYRE_STRATEGY
-from lapforge.operators.lineage import store
 from lapforge.operators.partitions import spread
 from lapforge.sources.inputs import Inputs
 
@@ -19,12 +18,12 @@ def staged_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per lap with its key and the named columns; materialized, so cheap to read several times."""
-    return latest_values(spread(Inputs(spark, data_dir).raw_laps()), *columns)
+    return latest_values(Inputs(spark, data_dir).raw_laps(), *columns)
 
 
 def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """What a first build would store in each of the five tables, by table name. The raw laps are typed once."""
-    staged = store(staged_laps(spark, data_dir))
+    """What a first build would store in each of the five tables, by table name. Readers type only what they need."""
+    staged = staged_laps(spark, data_dir)
     flagged = with_flags(staged)
     numbered = with_stint_lap_number(flagged)
     enriched = with_gap_to_fastest(numbered, among=staged)

@@ -28,8 +28,11 @@ def split_by_group_size(rows: DataFrame, group: Sequence[str], limit: int) -> tu
 
     ``rows`` is read more than once, so materialize it first if it is costly to compute.
     """
-    large = pin(rows.groupBy(*group).count().where(F.col("count") > limit).drop("count"))
-    return (excluding(rows, large.rows), matching(rows, large.rows)) if large.size else (rows, None)
+    large = rows.groupBy(*group).count().where(F.col("count") > limit).drop("count")
+    if large.isEmpty():
+        return rows, None
+    keys = pin(large).rows
+    return excluding(rows, keys), matching(rows, keys)
 
 
 def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, oversized: Transform) -> DataFrame:

@@ -1,15 +1,19 @@
 """The routine after a race weekend."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lapforge.plans.build import build
 from lapforge.plans.load import load_new_rounds
-from lapforge.quality.suite import CheckResult, check_warehouse
+from lapforge.quality.suite import SEASONS, CheckResult, check_warehouse
 from lapforge.sources.warehouse import Warehouse
 
 
-def refresh(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) -> list[CheckResult]:
+def refresh(
+    warehouse: Warehouse, feed: DataFrame, calendar: DataFrame, seasons: Sequence[int] = SEASONS
+) -> list[CheckResult]:
     """Load new rounds, bring every layer up to date and run the data tests. Failed tests undo nothing."""
     load_new_rounds(warehouse, feed, calendar)
     build(warehouse)
-    return check_warehouse(warehouse)
+    return check_warehouse(warehouse, seasons)

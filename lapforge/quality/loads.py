@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from lapforge.functions import parsing
 from lapforge.functions.clock import in_seconds, utc_date, whole_microseconds
 from lapforge.ingest.feed import identified_race_laps, race_laps
-from lapforge.models.staging import typed_value
+from lapforge.models.current import tracked_by_load
+from lapforge.models.enriched import with_flags
+from lapforge.models.marts import race_summary
+from lapforge.models.staging import stage_laps, typed_value
 from lapforge.operators.joins import matching, pin
 from lapforge.schemas import LABELLED_ENTRY, LAP, LAP_COLUMNS, RACE, LapColumn
 
@@ -64,6 +67,25 @@ def cast_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_effects(raw: DataFrame) -> DataFrame:
+    """What each load brought: laps not seen before, corrections, laps sent again unchanged, and surplus rows.
+
+    A lap is compared with its own previous load, on the values that the revision history tracks.
+    """
+    tracked, previous = F.col("tracked"), F.col("previous")
+    return (
+        tracked_by_load(stage_laps(raw))
+        .groupBy("loaded_at")
+        .agg(
+            F.count_distinct(*RACE).alias("races"),
+            F.count_if(previous.isNull()).alias("new_laps"),
+            F.count_if(tracked != previous).alias("corrected_laps"),
+            F.count_if(tracked == previous).alias("unchanged_laps"),
+            F.sum(F.col("copies") - 1).alias("surplus_rows"),
+        )
+    )
+
+
 def feed_reconciliation(laps: DataFrame, feed: DataFrame) -> DataFrame:
     """The current laps that only the warehouse or only the feed has, or whose times differ, in races that both hold."""
     offered = identified_race_laps(feed).withColumn("round_number", F.col("round_number").try_cast("int"))
@@ -89,7 +111,7 @@ def feed_reconciliation(laps: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def summary_drift(stored_summary: DataFrame, true_summary: DataFrame) -> DataFrame:
+def summary_drift(stored_summary: DataFrame, laps: DataFrame) -> DataFrame:
     """Where an append-only race summary lacks a row, has one too many, or differs from the one on current laps."""
     # Within a struct, null equals null.
     entry, measures = F.struct(*LABELLED_ENTRY).alias("entry"), F.struct(*_DRIFT_MEASURES)
@@ -97,7 +119,7 @@ def summary_drift(stored_summary: DataFrame, true_summary: DataFrame) -> DataFra
     finding = F.when(sides["stored"].isNull(), "missing").when(sides["true"].isNull(), "extra").otherwise("differs")
     return (
         stored_summary.select(entry, measures.alias("stored_side"))
-        .join(true_summary.select(entry, measures.alias("true_side")), "entry", "full")
+        .join(race_summary(with_flags(laps)).select(entry, measures.alias("true_side")), "entry", "full")
         .where(~sides["stored"].eqNullSafe(sides["true"]))
         .select(
             "entry.*",

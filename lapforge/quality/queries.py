@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS
 from lapforge.models.current import latest_values
-from lapforge.models.enriched import with_flags
-from lapforge.models.marts import race_summary
 from lapforge.models.tables import SECTOR_TIMES
 from lapforge.models.views import all_models, current_laps, staged_laps
 from lapforge.operators.partitions import spread
@@ -46,6 +44,11 @@ def raw_cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.cast_profile(spread(Inputs(spark, data_dir).raw_laps()))
 
 
+def load_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of both deliveries, how many of its laps were new, corrected or merely sent again."""
+    return loads.load_effects(spread(Inputs(spark, data_dir).all_raw_laps()))
+
+
 def feed_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps on which the warehouse and the timing feed disagree."""
     return loads.feed_reconciliation(current_laps(spark, data_dir, "lap_time_sec"), Inputs(spark, data_dir).feed_laps())
@@ -54,8 +57,8 @@ def feed_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the append-only race summary differs from the truth after the next delivery."""
     columns = ("event_name", "team", "position", "stint", "tyre_compound", "loaded_at", *CLEAN_COLUMNS)
-    current = latest_values(spread(Inputs(spark, data_dir).all_raw_laps()), *columns)
-    return loads.summary_drift(mart_race_summary_append(spark, data_dir), race_summary(with_flags(current)))
+    current = latest_values(Inputs(spark, data_dir).all_raw_laps(), *columns)
+    return loads.summary_drift(mart_race_summary_append(spark, data_dir), current)
 
 
 def lap_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

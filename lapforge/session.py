@@ -7,10 +7,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM interprets methods above 8000 bytes, which typing a 36-column row can exceed.
+    # The JVM interprets methods above 8000 bytes, which wide projections and aggregates can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Per-driver medians and compound sets are small, so many of them fit before sorting pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # No stream drops late laps, so state grows with the history and belongs on disk rather than the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

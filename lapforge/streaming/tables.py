@@ -100,3 +100,5 @@ LOAD_QUALITY = TableSpec(
     | dict.fromkeys(("row_count", "rejected_rows", "null_rows", "bad_value_rows", "good_rows"), "bigint"),
     upsert_key=("load_stamp",),
 )
+
+UPSERTED_BY_STREAMS = (LIVE_ENTRY_TOTALS, LIVE_RACE_SUMMARY, LEADERBOARD, LAP_WINDOWS, RUNNING_SPELLS, LOAD_QUALITY)
