@@ -59,7 +59,7 @@ def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
         attach(with_tyre_state(laps.select(*LAP, *CLEAN_COLUMNS, *TYRE_COLUMNS)), race_venues, RACE),
         **{compound: _safe_life(compound) for compound in COMPOUNDS},
     )
-    safe_life = {compound: age or MAX_TYRE_AGE for compound, age in ages_at_change.items()}
+    safe_life = {compound: age for compound, age in ages_at_change.items() if age is not None}
     clean = tyre_laps.where(is_clean())
     model = fit_tyre_model(clean)
     pit_losses, usual_losses = _pit_losses(laps, race_venues)
@@ -157,13 +157,17 @@ def _options(stints: DataFrame, laps: DataFrame) -> DataFrame:
 
 
 def _with_next_compound(options: DataFrame, safe_life: Mapping[str, float]) -> DataFrame:
-    """Each option with each ``next_compound`` that suits the weather and lasts, and with the one really fitted."""
+    """Each option with each ``next_compound`` that suits the weather and lasts, and with the one really fitted.
+
+    A compound that nobody has been seen to change is not known to last, and so is never advised.
+    """
     stop_lap, own, fitted = F.col("stop_lap"), F.col("own"), F.col("fitted")
     # Timing data don't record the weather; the kind of tyre that was really fitted stands in for it.
     is_wet = fitted.isin(*WET_COMPOUNDS)
     choices = F.when(is_wet, F.array(fitted)).otherwise(F.lit(list(DRY_COMPOUNDS)))
     is_actual = stop_lap.eqNullSafe(F.col("actual_stop_lap")) & (stop_lap.isNull() | (F.col("next_compound") == fitted))
-    old_set_lasts = F.col("first_age") + F.col("old_laps") - 1 <= by_compound(safe_life, "own")
+    oldest = F.lit(MAX_TYRE_AGE)
+    old_set_lasts = F.col("first_age") + F.col("old_laps") - 1 <= F.coalesce(by_compound(safe_life, "own"), oldest)
     new_set_lasts = F.col("new_laps") <= by_compound(safe_life, "next_compound")
     weather_holds = own.isin(*WET_COMPOUNDS) == is_wet
     return (

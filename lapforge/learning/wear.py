@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from statistics import fmean
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
@@ -44,19 +45,20 @@ class TyreModel:
 def fit_tyre_model(clean_laps: DataFrame) -> TyreModel:
     """Fit on clean laps with their tyre state.
 
-    Every term is taken relative to its mean in the driver's race, which removes car and circuit. A wear
-    term common to all compounds gives a sensible value to those that were never run.
+    Every term is taken relative to its mean in the driver's race, which removes car and circuit. A
+    compound that was never run is given the mean wear of the others.
     """
     time, age = F.col("lap_time_sec"), F.col("tyre_age")
     entry, tyre_set = Window.partitionBy(*ENTRY), Window.partitionBy(*ENTRY, "tyre_set")
     telling = clean_laps.withColumn("deviation", F.abs(time - F.avg(time).over(tyre_set))).where(
         known("compound") & (F.col("deviation") <= MAX_STINT_DEVIATION_SEC)
     )
-    terms = [time, age, F.col("lap_number"), *per_compound(1), *per_compound(age)]
+    terms = [time, F.col("lap_number"), *per_compound(1), *per_compound(age)]
     target, *features = (term - F.avg(term).over(entry) for term in terms)
-    common_wear, per_race_lap, *of_compounds = fit_ridge(telling, features, target, penalty=1e-4).weights
-    wear = [common_wear + own_wear for own_wear in of_compounds[len(COMPOUNDS) :]]
-    return TyreModel(per_race_lap, dict(zip(COMPOUNDS, of_compounds)), dict(zip(COMPOUNDS, wear)))
+    per_race_lap, *of_compounds = fit_ridge(telling, features, target, penalty=1e-4).weights
+    offset = dict(zip(COMPOUNDS, of_compounds))
+    seen_wear = {compound: wear for compound, wear in zip(COMPOUNDS, of_compounds[len(COMPOUNDS) :]) if wear}
+    return TyreModel(per_race_lap, offset, dict.fromkeys(COMPOUNDS, fmean(seen_wear.values() or [0])) | seen_wear)
 
 
 def tyre_fuel_regression(laps: DataFrame, calendar: DataFrame) -> DataFrame:

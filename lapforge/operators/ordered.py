@@ -99,9 +99,8 @@ def _fold_in_slices(rows: DataFrame, group: Sequence[str], order: Order, folds:
     )
 
     earlier_in_slice = _earlier_rows(piece, order)
-    return attach(sliced, pin(carried).rows, piece).withColumns(
-        {name: fold.merge(F.col(name), fold.over(earlier_in_slice)) for name, fold in folds.items()}
-    )
+    results = {name: fold.merge(F.col(name), fold.over(earlier_in_slice)) for name, fold in folds.items()}
+    return attach(sliced, pin(carried).rows, piece).withColumns(results).drop("_slice")
 
 
 def _earlier_rows(group: Sequence[str], order: Order) -> WindowSpec:

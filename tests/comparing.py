@@ -1,7 +1,11 @@
 """Compare Spark results with each other and with their SQL definitions."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,10 +21,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the inputs of a data folder."""
     connection = duckdb.connect()
     for name in LAYOUTS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection.sql(statement).to_arrow_table()
 
 
+@cache
 def defined(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition gives on a data folder."""
     return run_sql(definition(name), data_dir)
@@ -33,7 +39,15 @@ def as_arrow(result: Result) -> pa.Table:
     return pa.table(columns, names=table.column_names)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def records(result: Result) -> list[dict]:
+    """The rows as dictionaries."""
     return as_arrow(result).to_pylist()
 
 
@@ -43,6 +57,12 @@ def tuples(result: Result, *columns: str) -> list[tuple]:
     return _sorted(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
+def only(result: Result) -> dict:
+    """The single row of the result."""
+    (row,) = records(result)
+    return row
+
+
 def assert_same(actual: Result, expected: Result) -> None:
     """Both hold the same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = as_arrow(actual), as_arrow(expected)
