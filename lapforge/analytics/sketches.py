@@ -1,6 +1,6 @@
 """Approximate answers from mergeable sketches, whose size doesn't grow with the number of laps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.analytics.venues import with_venue
@@ -43,8 +43,12 @@ def lap_percentiles(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("lap_time_sec", [step / steps for step in range(1, steps + 1)], QUANTILE_ACCURACY)
     clean = with_venue(laps.where(is_clean()).select(*LAP, "lap_time_sec"), calendar)
     scales = pin(clean.groupBy("venue").agg(quantiles.alias("quantiles")))
-    reached = _count_up_to(F.col("quantiles"), F.col("lap_time_sec"))
-    placed = attach(clean, scales.rows, ["venue"], "inner")
+    # A binary search for the number of quantiles at or below the lap's time, one bit per projection.
+    placed, reached = attach(clean, scales.rows, ["venue"], "inner").withColumn("reached", F.lit(0)), F.col("reached")
+    for bit in range(PERCENTILE_BITS, -1, -1):
+        further = reached + 2**bit
+        is_reached = F.get("quantiles", further - 1) <= F.col("lap_time_sec")
+        placed = placed.withColumn("reached", F.when(is_reached, further).otherwise(reached))
     return placed.select(*LAP, "venue", "lap_time_sec", (reached / steps).alias("percentile"))
 
 
@@ -69,12 +73,3 @@ def distinct_laps_by_day(raw: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("laps").over(so_far)).alias("laps_so_far"),
         F.hll_sketch_estimate(F.hll_union_agg("drivers").over(so_far)).alias("drivers_so_far"),
     )
-
-
-def _count_up_to(quantiles: Column, value: Column) -> Column:
-    """A binary search for the number of quantiles at or below the value."""
-
-    def advance(reached: Column, leap: Column) -> Column:
-        return F.when(F.get(quantiles, reached + leap - 1) <= value, reached + leap).otherwise(reached)
-
-    return F.aggregate(F.lit([2**bit for bit in range(PERCENTILE_BITS, -1, -1)]), F.lit(0), advance)

@@ -1,10 +1,14 @@
-"""Read typed values from the text of the raw table. Unreadable text gives null, never an error."""
+"""Read typed values from the text of the raw table. Unreadable text gives null, never an error.
+
+A cast that fails costs an exception inside Spark, so the frequent placeholders are kept away from it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast checks the order of these characters. Left alone, it would also take "1d", "0x1p3" and "inf".
-_DECIMAL_CHARACTERS = r"^\s*+[0-9.eE+-]++\s*+\z"
+# Blanks, signs, the point and the digits all lie between tab and "9"; Spark's cast checks their order.
+# Given other letters than the exponent's, it would also take "1d", "inf" and "0x1p3".
+_DECIMAL_CHARACTERS = r"^[\t-9eE]++\z"
 _NAN = r"(?i)^\s*nan\s*\z"
 _PLACEHOLDER = r"(?i)^\s*+(?:nan|nat|none)?\s*+\z"
 
@@ -41,7 +45,6 @@ def integer(text: Column) -> Column:
 
 def boolean(text: Column) -> Column:
     """true, t, yes, y, 1 or false, f, no, n, 0, in any case."""
-    # A failing cast costs an exception, so the frequent placeholders are kept away from it.
     return text_except(text, "nan", "None", "").try_cast("boolean")
 
 

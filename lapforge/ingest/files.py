@@ -63,7 +63,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
     places = F.transform(F.lit(list(TIMING_COLUMNS)), lambda name: F.array_position("names", name).cast("int"))
     about_file = ("file_id", *RACE, "event_name", "width", "places")
     return (
-        files.withColumn("lines", F.split("content", r"\r?\n"))
+        files.withColumn("lines", F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("header_number", header_number)
         .withColumn("header", F.get("lines", F.col("header_number") - 1))
         .withColumn("names", names)

@@ -24,17 +24,10 @@ def enrich_laps(staged: DataFrame) -> DataFrame:
 
 
 def enrich_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Enrich newly staged laps as part of their whole race.
-
-    Of the ``earlier`` laps only the key and the lap time are read, and only those of the stints that
-    the new laps continue are shuffled.
-    """
-    same_races = in_races_of(earlier.select(*STINT, *_LAP_ORDER, "lap_time_sec"), arrived)
-    same_stints = matching(same_races, arrived.select(*STINT).distinct())
-    stints = arrived.withColumn("has_arrived", F.lit(True)).unionByName(same_stints, allowMissingColumns=True)
-    races = same_races.unionByName(arrived.select(*same_races.columns))
-    numbered = with_stint_lap_number(stints).where("has_arrived")
-    return with_flags(with_gap_to_fastest(numbered, among=races)).select(*ENRICHED.layout)
+    """Enrich newly staged laps as part of their whole race, whose ``earlier`` laps are read in a few columns only."""
+    same_races = in_races_of(earlier, arrived)
+    numbered = continue_stints(arrived, same_races)
+    return with_flags(with_gap_to_fastest(numbered, among=same_races.unionByName(arrived))).select(*ENRICHED.layout)
 
 
 def with_flags(laps: DataFrame) -> DataFrame:
@@ -47,6 +40,13 @@ def with_stint_lap_number(laps: DataFrame) -> DataFrame:
     return with_row_number(laps, STINT, (*_LAP_ORDER, *_TIE_BREAKERS), "stint_lap_number")
 
 
+def continue_stints(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give the arrived laps their ``stint_lap_number`` among all laps. Only the stints that they touch are sorted."""
+    same_stints = matching(earlier.select(*STINT, *_LAP_ORDER), arrived.select(*STINT).distinct())
+    stints = arrived.withColumn("has_arrived", F.lit(True)).unionByName(same_stints, allowMissingColumns=True)
+    return with_stint_lap_number(stints).where("has_arrived").drop("has_arrived")
+
+
 def with_gap_to_fastest(laps: DataFrame, among: DataFrame) -> DataFrame:
     """Add how much slower each lap is than the fastest of its race ``among`` the given laps.
 

@@ -24,20 +24,22 @@ _PARSER_OF_TYPE = {
 
 _PARSER_OF_COLUMN = {
     "session_time_sec": parsing.decimal_or_nan,
-    # Only jobs that type most of the columns read this one.
-    "lap_start_date": lambda text: unfused(parsing.timestamp(text)),
     "tyre_compound": lambda text: parsing.text_except(text, "nan", "None"),
     "deleted_reason": lambda text: parsing.text_except(text, "nan", ""),
     "year": parsing.integer,
     "round_number": parsing.integer,
 }
 
+# Every job that types more than about ten columns reads one of these, and none filters on them.
+_SIGNS_OF_A_WIDE_PROJECTION = ("session_time_sec", "sector_1_time_sec")
+
 
 @cache
 def typed_value(column: LapColumn) -> Column:
     """The expression that reads a staged column from its raw one."""
     parser = _PARSER_OF_COLUMN.get(column.name, _PARSER_OF_TYPE[column.type])
-    return parser(F.col(column.raw_name)).alias(column.name)
+    text = F.col(column.raw_name)
+    return parser(unfused(text) if column.name in _SIGNS_OF_A_WIDE_PROJECTION else text).alias(column.name)
 
 
 def type_laps(raw: DataFrame, names: Collection[str] = tuple(STAGED_LAPS)) -> DataFrame:

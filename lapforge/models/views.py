@@ -1,5 +1,7 @@
 """The layers computed straight from a data folder, for reports that have no warehouse to read from."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.models import marts
@@ -7,7 +9,9 @@ from lapforge.models.current import latest_values
 from lapforge.models.enriched import with_flags, with_gap_to_fastest, with_stint_lap_number
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import ENRICHED, RACE_PACE, RACE_SUMMARY, STAGING, TYRE_STRATEGY
+from lapforge.operators.lineage import store
 from lapforge.operators.partitions import spread
+from lapforge.schemas import STAGED_LAPS, struct_type
 from lapforge.sources.inputs import Inputs
 
 
@@ -21,9 +25,13 @@ def current_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return latest_values(Inputs(spark, data_dir).raw_laps(), *columns)
 
 
-def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """What a first build would store in each of the five tables, by table name. Readers type only what they need."""
-    staged = staged_laps(spark, data_dir)
+def all_models(spark: SparkSession, data_dir: str, typed: Iterable[str] = tuple(STAGED_LAPS)) -> dict[str, DataFrame]:
+    """What a first build would store in each of the five tables, by table name.
+
+    The raw laps are typed once. A caller that depends on only some staged columns can name them in
+    ``typed``; the others, and what is computed from them, are then null.
+    """
+    staged = store(staged_laps(spark, data_dir).select(*typed)).to(struct_type(STAGED_LAPS))
     flagged = with_flags(staged)
     numbered = with_stint_lap_number(flagged)
     enriched = with_gap_to_fastest(numbered, among=staged)

@@ -87,8 +87,11 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, desc
 
 
 def _fold_in_slices(rows: DataFrame, group: Sequence[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
+    # A fixed number of slices, because adaptive execution would merge slices of copies, which compress to nothing.
+    spark = rows.sparkSession
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     # Range bounds come from a sample, so the slice numbers are stored before they are read twice.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
 
     earlier_slices = _earlier_rows(group, ["_slice"])
@@ -100,7 +103,8 @@ def _fold_in_slices(rows: DataFrame, group: Sequence[str], order: Order, folds:
 
     earlier_in_slice = _earlier_rows(piece, order)
     results = {name: fold.merge(F.col(name), fold.over(earlier_in_slice)) for name, fold in folds.items()}
-    return attach(sliced, pin(carried).rows, piece).withColumns(results).drop("_slice")
+    with_carries = attach(sliced, pin(carried).rows, piece).repartitionById(slices, "_slice")
+    return with_carries.withColumns(results).drop("_slice")
 
 
 def _earlier_rows(group: Sequence[str], order: Order) -> WindowSpec:

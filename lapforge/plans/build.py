@@ -25,12 +25,11 @@ from lapforge.models.tables import (
     STAGING_QUARANTINE,
     TYRE_STRATEGY,
 )
-from lapforge.operators.groups import Transform
 from lapforge.operators.increments import surely_new
 from lapforge.operators.partitions import spread
 from lapforge.plans.steps import catch_up, side_by_side
 from lapforge.schemas import ENTRY, LAP, RACE, STINT
-from lapforge.sources.tables import Progress, TableSpec, Written
+from lapforge.sources.tables import Progress, Table, Written
 from lapforge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,8 +59,7 @@ def build_staging(warehouse: Warehouse, strict: bool = False) -> None:
     raw, staging, quarantine = map(warehouse.table, (RAW, STAGING, STAGING_QUARANTINE))
 
     def append_laps(arrived: DataFrame, progress: Progress) -> Written:
-        laps = stage_laps(spread(arrived), strict)
-        return staging.append(surely_new(laps, staging.read(), LAP) if staging.exists() else laps, progress)
+        return staging.append(_unseen(stage_laps(spread(arrived), strict), staging, LAP), progress)
 
     def append_unplaceable(arrived: DataFrame, progress: Progress) -> Written:
         return quarantine.append(unplaceable_rows(arrived), progress)
@@ -91,13 +89,13 @@ def build_enriched(warehouse: Warehouse) -> None:
 
 
 def build_tyre_strategy(warehouse: Warehouse) -> None:
-    """Append the stints that the mart doesn't hold."""
-    _append_to_mart(warehouse, TYRE_STRATEGY, marts.tyre_strategy, STINT)
+    """Bring the tyre mart up to date with the enriched laps."""
+    catch_up(warehouse.table(TYRE_STRATEGY), warehouse.table(ENRICHED), partial(append_stints, warehouse))
 
 
 def build_race_summary(warehouse: Warehouse) -> None:
-    """Append the drivers and races that the mart doesn't hold."""
-    _append_to_mart(warehouse, RACE_SUMMARY, marts.race_summary, ENTRY)
+    """Bring the race summary up to date with the enriched laps."""
+    catch_up(warehouse.table(RACE_SUMMARY), warehouse.table(ENRICHED), partial(append_entries, warehouse))
 
 
 def build_race_pace(warehouse: Warehouse) -> None:
@@ -107,6 +105,22 @@ def build_race_pace(warehouse: Warehouse) -> None:
     log.info("Replaced %s with %d rows.", mart.name, written.row_count)
 
 
+def append_stints(warehouse: Warehouse, new_laps: DataFrame, progress: Progress | None = None) -> Written:
+    """Append the stints of newly enriched laps that the tyre mart doesn't hold.
+
+    Any stint to which an earlier lap contributes was stored or blocked for good in that lap's run. So an
+    unseen one is complete within the new laps, and no earlier lap is read.
+    """
+    mart = warehouse.table(TYRE_STRATEGY)
+    return mart.append(marts.tyre_strategy(_unseen(new_laps, mart, STINT)), progress)
+
+
+def append_entries(warehouse: Warehouse, new_laps: DataFrame, progress: Progress | None = None) -> Written:
+    """Like :func:`append_stints`, for the drivers and races that the race summary doesn't hold."""
+    mart = warehouse.table(RACE_SUMMARY)
+    return mart.append(marts.race_summary(_unseen(new_laps, mart, ENTRY)), progress)
+
+
 def describe_layers(warehouse: Warehouse) -> DataFrame:
     """Rows, drivers, fastest lap and latest load of each race in each of the five built tables."""
     parts = []
@@ -126,15 +140,5 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _append_to_mart(warehouse: Warehouse, spec: TableSpec, aggregate: Transform, key: Sequence[str]) -> None:
-    """Append the unseen keys of a mart whose rows depend only on the enriched laps with the same key.
-
-    Any key to which an earlier lap contributes was stored or blocked for good in that lap's run. So an
-    unseen key is complete within the new laps, and no earlier lap is read.
-    """
-    mart = warehouse.table(spec)
-
-    def append(arrived: DataFrame, progress: Progress) -> Written:
-        return mart.append(aggregate(surely_new(arrived, mart.read(), key) if mart.exists() else arrived), progress)
-
-    catch_up(mart, warehouse.table(ENRICHED), append)
+def _unseen(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    return surely_new(rows, table.read(), key) if table.exists() else rows

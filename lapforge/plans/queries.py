@@ -1,6 +1,6 @@
 """Whole jobs run on a data folder, each in a sandbox whose raw table starts as the folder's ``raw_laps``.
 
-The incremental ones run twice: before and after ``raw_laps_next`` is appended to the raw table.
+The incremental ones run twice: before and after ``raw_laps_next`` arrives.
 """
 
 from collections.abc import Callable
@@ -8,10 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapforge.models.enriched import continue_stints, with_flags, with_stint_lap_number
+from lapforge.models.staging import stage_laps
 from lapforge.models.tables import CURRENT_RACE_PACE, ENRICHED, LATEST, RACE_SUMMARY, RAW, STAGING, TYRE_STRATEGY
-from lapforge.plans.build import build, describe_layers
+from lapforge.models.views import staged_laps
+from lapforge.operators.increments import surely_new
+from lapforge.operators.lineage import store
+from lapforge.operators.partitions import spread
+from lapforge.plans.build import append_entries, append_stints, build, describe_layers
 from lapforge.plans.corrections import merge_latest_laps, refresh_current_pace
 from lapforge.plans.refresh import refresh
+from lapforge.schemas import LAP
 from lapforge.sources.inputs import Inputs
 from lapforge.sources.tables import TableSpec
 from lapforge.sources.warehouse import Warehouse, sandbox
@@ -46,12 +53,18 @@ def int_laps_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_tyre_strategy_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tyre mart after two runs; a stored stint stays as it is even if it gains laps."""
-    return _built_twice(spark, data_dir, STAGING, ENRICHED, TYRE_STRATEGY)
+    warehouse, (first, second) = sandbox(spark), _staging_runs(spark, data_dir)
+    append_stints(warehouse, with_flags(with_stint_lap_number(first)))
+    append_stints(warehouse, with_flags(store(continue_stints(second, first))))
+    return warehouse.table(TYRE_STRATEGY).read(numbered=True)
 
 
 def mart_race_summary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The race summary after two runs; a stored driver stays as they are even if later laps arrive."""
-    return _built_twice(spark, data_dir, STAGING, ENRICHED, RACE_SUMMARY)
+    warehouse = sandbox(spark)
+    for laps in _staging_runs(spark, data_dir):
+        append_entries(warehouse, with_flags(laps))
+    return warehouse.table(RACE_SUMMARY).read(numbered=True)
 
 
 def latest_laps_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +84,12 @@ def _from_second_run() -> Column:
     return F.col("run_number") > 1
 
 
+def _staging_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What each run adds to staging, unstored, so that a mart types only the columns that it needs."""
+    first, delivered = staged_laps(spark, data_dir), stage_laps(spread(Inputs(spark, data_dir).raw_laps_next()))
+    return first, surely_new(delivered, first, LAP)
+
+
 def _built_twice(spark: SparkSession, data_dir: str, *chain: TableSpec) -> DataFrame:
     warehouse = _run_twice(spark, data_dir, lambda warehouse: build(warehouse, [model.name for model in chain]))
     return warehouse.table(chain[-1]).read(numbered=True)

@@ -130,7 +130,7 @@ def summary_drift(stored_summary: DataFrame, laps: DataFrame) -> DataFrame:
 
 
 def _value_class(column: LapColumn) -> Column:
-    """The index of the first of the value classes that fits."""
-    text = F.col(column.raw_name)
-    is_readable = typed_value(column).isNotNull()
-    return F.when(text.isNull(), 0).when(parsing.is_placeholder(text), 1).when(is_readable, 2).otherwise(3)
+    """The index of the value's class. Most values are readable, which spares them the search for placeholders."""
+    text, value = F.col(column.raw_name), typed_value(column)
+    is_readable = (F.nanvl(value, F.lit(None)) if column.type == "double" else value).isNotNull()
+    return F.when(is_readable, 2).when(text.isNull(), 0).when(parsing.is_placeholder(text), 1).otherwise(3)

@@ -5,6 +5,8 @@ A layout maps column names to Spark SQL types, in column order.
 
 from typing import NamedTuple
 
+from pyspark.sql.types import StructType
+
 Layout = dict[str, str]
 
 RACE = ("year", "round_number")
@@ -113,6 +115,11 @@ def ddl(layout: Layout) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in layout.items())
 
 
+def struct_type(layout: Layout) -> StructType:
+    """The layout as a schema in which every column is nullable."""
+    return StructType.fromDDL(ddl(layout))
+
+
 def staged_columns(*names: str) -> Layout:
     """The layout of the named staging columns."""
     return {name: STAGED_LAPS[name] for name in names}

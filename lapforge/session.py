@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM interprets methods above 8000 bytes, which wide projections and aggregates can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A build generates more classes than the default of 100, and its later steps can reuse them already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Per-driver medians and compound sets are small, so many of them fit before sorting pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # No stream drops late laps, so state grows with the history and belongs on disk rather than the heap.

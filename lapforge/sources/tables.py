@@ -16,10 +16,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapforge.operators.lineage import measure_while
-from lapforge.schemas import Layout, ddl
+from lapforge.schemas import Layout, ddl, struct_type
 from lapforge.sources.folders import finished_writes
 
 SEED_RUN = 0
@@ -127,7 +126,7 @@ class Table:
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
-        return self.spark.range(0).select().to(StructType.fromDDL(ddl(self.spec.layout)))
+        return self.spark.range(0).select().to(struct_type(self.spec.layout))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Written:
         """Add the rows as a new run, matching columns by name. A missing table is created."""
@@ -156,7 +155,7 @@ class Table:
         # A catalog that has forgotten the table must recover it before the new folder appears.
         is_stored = self._is_stored()
         folder = f"{self._folder}/run-{number}-{progress.label}-at-{time.time_ns()}"
-        aligned = rows.to(StructType.fromDDL(ddl(self._stored_layout)))
+        aligned = rows.to(struct_type(self._stored_layout))
         _, measured = measure_while(lambda counted: counted.write.parquet(folder), aligned, rows=F.count("*"))
 
         if not is_stored:

@@ -39,10 +39,10 @@ def as_arrow(result: Result) -> pa.Table:
     return pa.table(columns, names=table.column_names)
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

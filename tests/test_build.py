@@ -44,6 +44,15 @@ def test_a_build_stopped_in_every_layer_ends_with_the_same_tables(spark, warehou
     assert 0 < set_aside == warehouse.table(RAW).read().count() - warehouse.table(STAGING).read().count()
 
 
+def test_a_second_build_appends_to_every_layer(spark, warehouse, rough_data):
+    inputs = Inputs(spark, rough_data)
+    for delivery in (inputs.raw_laps(), inputs.raw_laps_next()):
+        warehouse.table(RAW).append(delivery)
+        build(warehouse)
+    for mart in (TYRE_STRATEGY, RACE_SUMMARY):
+        assert_same(warehouse.table(mart).read(numbered=True), defined(f"{mart.name}_append", rough_data))
+
+
 def test_nothing_is_built_downstream_of_a_failure(warehouse):
     warehouse.table(RAW).append(raw_laps({"laptime": "DNF"}))
     with pytest.raises(Exception, match="Unreadable laptime"):

@@ -136,6 +136,13 @@ def test_the_summary_reads_only_the_raw_columns_it_needs(spark, rough_data):
     assert not re.search("speed|sector|deletedreason", read)
 
 
+def test_typing_generates_no_method_that_the_jvm_would_only_interpret(spark, rough_data, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    staged = stage_laps(Inputs(spark, rough_data).raw_laps())
+    for rows in (staged, latest_laps(staged), marts.race_pace_of_staged(staged), marts.race_summary(with_flags(staged))):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
+
+
 def test_the_latest_load_wins_whole_and_then_the_greatest_row():
     raw = raw_laps(
         {"laptime": "99.0"},

@@ -72,10 +72,11 @@ def test_ties_share_a_rank(skewed, either_plan, descending):
     assert tuples(with_rank(frame(GROUPED, rows), ["key"], "value", "rank", descending), "id", "rank") == expected
 
 
-def test_an_oversized_group_is_numbered_by_several_tasks(as_if_huge):
+def test_a_group_of_copies_is_shared_out_over_the_tasks(configure):
+    configure({MAX_GROUP_ROWS: 100})
     copies = frame(GROUPED, [(0, "hot", 1)] * 1000)
     tasks = Counter(tuples(with_row_number(copies, ["key"], ["value"], "nth").select(F.spark_partition_id())))
-    assert len(tasks) > 1
+    assert max(tasks.values()) < 200
 
 
 def test_medians_are_exact(skewed, either_plan):
