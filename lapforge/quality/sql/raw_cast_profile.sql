@@ -19,8 +19,8 @@ under_raw_names AS (
         is_accurate AS isaccurate, year, round_number, loaded_at
     FROM typed_laps
 )
-SELECT column_name, null_rows, missing_rows, readable_rows,
-    total - null_rows - missing_rows - readable_rows AS unreadable_rows
-FROM texts JOIN (
+SELECT column_name, coalesce(COLUMNS('^(null|missing)_rows$'), 0), readable_rows,
+    coalesce(total - null_rows - missing_rows - readable_rows, 0) AS unreadable_rows
+FROM texts RIGHT JOIN (
     UNPIVOT (SELECT count(COLUMNS(*)) FROM under_raw_names) ON COLUMNS(*) INTO NAME column_name VALUE readable_rows
 ) USING (column_name)
