@@ -63,12 +63,19 @@ def lap_intervals(laps: DataFrame) -> DataFrame:
     )
 
 
-def race_classification(laps: DataFrame) -> DataFrame:
-    """The final order of each race: most laps first, then earliest finish, so retired cars follow the finishers."""
+def finishes(laps: DataFrame) -> DataFrame:
+    """Each driver's last lap of each race, materialized. A lower ``result`` means more laps, then an earlier finish."""
     last_lap = F.max(F.struct("lap_number", "team", "position", _clock_ms())).alias("last_lap")
-    finishes = materialize(laps.groupBy(*ENTRY).agg(last_lap).select(*ENTRY, "last_lap.*"))
     result = F.struct((-widened("lap_number")).alias("shortfall"), F.isnull("clock_ms").alias("untimed"), "clock_ms")
-    placed = with_preceding(finishes, RACE, [result, "driver"], cars_ahead=sum_of(F.lit(1)), best_ahead=least_of(result))
+    return materialize(laps.groupBy(*ENTRY).agg(last_lap).select(*ENTRY, "last_lap.*")).withColumn("result", result)
+
+
+def race_classification(laps: DataFrame) -> DataFrame:
+    """The final order of each race: most laps first, then earliest finish, so retired cars follow the finishers."""
+    result = F.col("result")
+    placed = with_preceding(
+        finishes(laps), RACE, [result, "driver"], cars_ahead=sum_of(F.lit(1)), best_ahead=least_of(result)
+    )
     winner = F.coalesce("best_ahead", result)
     laps_behind = result["shortfall"] - winner["shortfall"]
     return placed.select(

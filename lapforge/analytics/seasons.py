@@ -18,6 +18,8 @@ from lapforge.schemas import ENTRY, RACE
 
 # Points for the finishing positions from first to tenth.
 POINTS_SCALE = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+# Longer than a usual race, and a bound on how many lap times are ever collected into one row.
+LAPS_PER_SPAN = 100
 
 _DRIVER_SEASON = ["year", "driver"]
 
@@ -63,8 +65,8 @@ def season_standings(laps: DataFrame, calendar: DataFrame, points_scale: Sequenc
     running = with_preceding(results, _DRIVER_SEASON, in_date_order, points_before=sum_of(F.col("points")))
     totals = results.groupBy(*_DRIVER_SEASON).agg(F.sum("points").alias("season_points"))
     ranks = with_rank(totals, ["year"], "season_points", "season_rank", descending=True)
-    points_so_far = (F.col("points_before") + F.col("points")).alias("points_so_far")
-    return attach(running, ranks, _DRIVER_SEASON).select(*results.columns, points_so_far, "season_points", "season_rank")
+    so_far = (F.col("points_before") + F.col("points")).alias("points_so_far")
+    return attach(running, ranks, _DRIVER_SEASON).select(*results.columns, so_far, "season_points", "season_rank")
 
 
 def team_standings(laps: DataFrame, points_scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
@@ -120,17 +122,17 @@ def team_season_rollup(laps: DataFrame) -> DataFrame:
 def teammate_pace_gaps(laps: DataFrame) -> DataFrame:
     """Per season, team and two of its drivers: their gaps on the laps that both drove clean in the same race.
 
-    Drivers are paired once per race, each with all their lap times, and not once per lap.
+    Drivers are paired with a whole span of lap times each, and not once per lap.
     """
     timed_lap = F.struct("lap_number", whole_milliseconds(F.col("lap_time_sec")))
     entries = (
         laps.where(is_clean() & has_team())
-        .groupBy(*ENTRY, "team")
+        .groupBy(*ENTRY, "team", F.floor(F.col("lap_number") / LAPS_PER_SPAN).alias("span"))
         .agg(F.map_from_entries(F.collect_list(timed_lap)).alias("times"))
     )
     gap_by_lap = F.map_zip_with("a.times", "b.times", lambda lap, own, other: own - other)
     gaps = (
-        pairs_within(materialize(entries), [*RACE, "team"], "driver")
+        pairs_within(materialize(entries), [*RACE, "team", "span"], "driver")
         .select(
             *RACE,
             "team",

@@ -96,7 +96,10 @@ def _load_files(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring staging, the enriched laps and the marts up to date."""
-    build.build(warehouse, options.select, options.strict)
+    if options.anew:
+        build.rebuild(warehouse, options.strict)
+    else:
+        build.build(warehouse, options.select, options.strict)
 
 
 def _test(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -201,7 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     add("load-files", _load_files, data)
     building = add("build", _build)
     selectable = [*build.LAYERS, *(model.name for model in MODELS)]
-    building.add_argument("--select", nargs="+", choices=selectable, default=build.LAYERS, help="layers or tables")
+    scope = building.add_mutually_exclusive_group()
+    scope.add_argument("--select", nargs="+", choices=selectable, default=build.LAYERS, help="layers or tables")
+    scope.add_argument("--anew", action="store_true", help="drop all five tables and build them from the raw table")
     building.add_argument("--strict", action="store_true", help="fail on an unreadable number or load time")
     add("test", _test, seasons)
     add("refresh", _refresh, data, landing, seasons)

@@ -1,6 +1,6 @@
-"""Look at folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -9,8 +9,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Write Parquet to a new folder and mark it once it is complete, even where the cluster turns such marks off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
 def finished_writes(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that Spark has marked as completely written."""
+    """The names of the folders in ``parent`` that :func:`write_marked` has completed."""
     file_system, hadoop_path = _locate(spark, parent)
     if not file_system.exists(hadoop_path):
         return []

@@ -31,7 +31,7 @@ from lapforge.functions.laps import (
 )
 from lapforge.learning.features import FALLBACK_COMPOUND, MAX_TYRE_AGE, by_compound, valid_compound, with_tyre_state
 from lapforge.learning.wear import TyreModel, fit_tyre_model
-from lapforge.operators.joins import attach
+from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP, STINT
 
@@ -55,20 +55,24 @@ def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     race_venues = calendar.select(*RACE, "venue")
     tyre_laps, ages_at_change = measure_while(
-        materialize,
-        attach(with_tyre_state(laps.select(*LAP, *CLEAN_COLUMNS, *TYRE_COLUMNS)), race_venues, RACE),
-        **{compound: _safe_life(compound) for compound in COMPOUNDS},
+        materialize, attach(_tyre_laps(laps), race_venues, RACE), **{name: _safe_life(name) for name in COMPOUNDS}
     )
     safe_life = {compound: age for compound, age in ages_at_change.items() if age is not None}
     clean = tyre_laps.where(is_clean())
     model = fit_tyre_model(clean)
-    pit_losses, usual_losses = _pit_losses(laps, race_venues)
 
-    stints = attach(attach(_stints(tyre_laps), _venue_wear(clean, model), ["venue"]), pit_losses, ["venue"])
-    options = _options(materialize(stints.fillna(usual_losses)), laps)
+    stints = attach(_stints(tyre_laps), pin(_venue_wear(clean, model)).rows, ["venue"])
+    options = _options(stints, _possible_stops(_with_pit_loss(tyre_laps, race_venues)))
     return _best_options(_priced(_with_next_compound(options, safe_life), model, _traffic_cost(laps)))
 
 
+def _tyre_laps(laps: DataFrame) -> DataFrame:
+    """The laps with their tyre state and the number of the ``previous_set``."""
+    earlier_sets = Window.partitionBy(*ENTRY).orderBy(widened("tyre_set")).rangeBetween(Window.unboundedPreceding, -1)
+    needed = laps.select(*LAP, *CLEAN_COLUMNS, *TYRE_COLUMNS, "session_time_sec")
+    return with_tyre_state(needed).withColumn("previous_set", F.max("tyre_set").over(earlier_sets))
+
+
 def _safe_life(compound: str) -> Column:
     """Tyre ages are few distinct numbers, so this exact quantile needs little memory."""
     return F.percentile(F.when(is_pit_lap() & (F.col("compound") == compound), F.col("tyre_age")), SAFE_LIFE_QUANTILE)
@@ -110,49 +114,52 @@ def _venue_wear(clean: DataFrame, model: TyreModel) -> DataFrame:
     )
 
 
-def _pit_losses(laps: DataFrame, race_venues: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The loss of a stop under green and under caution: per venue, and over all venues."""
+def _with_pit_loss(laps: DataFrame, race_venues: DataFrame) -> DataFrame:
+    """Add what a stop under the lap's flag costs at its venue, or at all venues if this one has seen none."""
     stops = {
         "green_loss": F.when(F.col("under_green"), F.col("stops")),
         "caution_loss": F.when(~F.col("under_green"), F.col("stops")),
     }
     losses = {name: F.sum(count * F.col("median_loss_sec")) / F.sum(count) for name, count in stops.items()}
     races, overall = measure_while(materialize, attach(pit_loss_by_race(laps), race_venues, RACE), **losses)
-    green = overall["green_loss"] or FALLBACK_PIT_LOSS_SEC
-    venues = races.groupBy("venue").agg(*(loss.alias(name) for name, loss in losses.items()))
-    return venues, {"green_loss": green, "caution_loss": overall["caution_loss"] or green}
+    venues = pin(races.groupBy("venue").agg(*(loss.alias(name) for name, loss in losses.items())))
+    green, caution = (F.coalesce(name, F.lit(overall[name])) for name in losses)
+    loss = F.coalesce(F.when(under_caution(), caution), green, F.lit(FALLBACK_PIT_LOSS_SEC))
+    return attach(laps, venues.rows, ["venue"]).withColumn("pit_loss", loss)
 
 
 def _traffic_cost(laps: DataFrame) -> float:
     """Seconds lost per lap in traffic. Drivers count by how many laps they have on both sides of the comparison."""
     in_traffic, free = F.col("traffic_laps"), F.col("free_laps")
     weight = in_traffic * free / (in_traffic + free)
-    (mean,) = traffic_pace_cost(laps).agg(F.try_divide(F.sum(F.col("traffic_cost_sec") * weight), F.sum(weight))).first()
-    return max(mean or 0.0, 0.0)
+    mean = F.try_divide(F.sum(F.col("traffic_cost_sec") * weight), F.sum(weight))
+    return traffic_pace_cost(laps).agg(F.greatest(mean, F.lit(0.0))).first()[0]
 
 
-def _options(stints: DataFrame, laps: DataFrame) -> DataFrame:
-    """Each stint with each ``stop_lap`` that the driver drove before the horizon; a last stint also without a stop."""
-    lap, clock = F.col("lap_number"), F.col("clock")
-    driven = laps.select(
-        *LAP, F.when(has_clock(), F.col("session_time_sec")).alias("clock"), under_caution().alias("caution")
-    )
-    # After the real stop, the clock already holds a pit loss.
-    rejoin = clock + F.when(lap > F.col("actual_stop_lap"), 0).otherwise(F.col("pit_loss"))
-    stops = (
-        stints.join(driven, list(ENTRY))
-        .where(((lap >= F.col("first_lap")) & (lap < F.col("horizon"))) | (lap == F.col("actual_stop_lap")))
-        .withColumn("pit_loss", F.when(F.col("caution"), F.col("caution_loss")).otherwise(F.col("green_loss")))
-        .withColumn("second", (rejoin - 0.5).try_cast("bigint"))
-    )
+def _possible_stops(laps: DataFrame) -> DataFrame:
+    """Each lap as a ``stop_lap`` that could end its own stint or the one before, and whether it rejoins in traffic."""
+    clock = F.when(has_clock(), F.col("session_time_sec"))
+    # Seen from the stint before, the clock already holds a pit loss.
+    endings = F.stack(F.lit(2), "tyre_set", clock + F.col("pit_loss"), "previous_set", clock).alias("stint", "rejoin")
+    stops = laps.select(*LAP, "pit_loss", clock.try_cast("bigint").alias("own_second"), endings).where(known("stint"))
     # Counting the cars per second of the clock answers "is someone just ahead?" without pairing cars.
-    own_second = clock.try_cast("bigint")
-    crossings = driven.groupBy(*RACE_LAP, own_second.alias("second")).agg(F.count(clock).alias("cars"))
-    other_cars = F.col("cars") - (F.col("second") == own_second).cast("int")
+    crossings = laps.groupBy(*RACE_LAP, clock.try_cast("bigint").alias("second")).agg(F.count(clock).alias("cars"))
+    other_cars = F.col("cars") - (F.col("second") == F.col("own_second")).cast("int")
+    just_ahead = stops.withColumn("second", (F.col("rejoin") - 0.5).try_cast("bigint"))
+    return attach(just_ahead, crossings, [*RACE_LAP, "second"]).select(
+        *STINT, F.col("lap_number").alias("stop_lap"), "pit_loss", holds(other_cars > 0).alias("rejoins_in_traffic")
+    )
+
+
+def _options(stints: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each stint with each stop before its horizon. A last stint's final lap stands for not stopping at all."""
+    lap = F.col("stop_lap")
+    is_actual_end = lap == F.col("last_lap")
+    is_stop = known("actual_stop_lap") | ~is_actual_end
     return (
-        attach(stops, crossings, [*RACE_LAP, "second"])
-        .select(*stints.columns, lap.alias("stop_lap"), "pit_loss", holds(other_cars > 0).alias("rejoins_in_traffic"))
-        .unionByName(stints.where(F.isnull("actual_stop_lap")), allowMissingColumns=True)
+        stints.join(stops, list(STINT))
+        .where(is_actual_end | ((lap >= F.col("first_lap")) & (lap < F.col("horizon"))))
+        .withColumns({name: F.when(is_stop, F.col(name)) for name in ("stop_lap", "rejoins_in_traffic")})
     )
 
 

@@ -192,7 +192,8 @@ def _fit_stop_odds(situations: DataFrame) -> Column:
         return F.lit(math.log(((seen["stops"] or 0) + 1) / ((seen["others"] or 0) + 1)))
 
     any_life = seen["life"] or 1.0
-    used = F.col("wear") / F.coalesce(by_compound({name: seen[name] or any_life for name in COMPOUNDS}), F.lit(any_life))
+    life = by_compound({compound: seen[compound] for compound in COMPOUNDS if seen[compound]})
+    used = F.col("wear") / F.coalesce(life, F.lit(any_life))
     features = [
         *(clipped(used, low, high) for low, high in pairwise(_USED_LIFE_STEPS)),
         *per_compound(1),

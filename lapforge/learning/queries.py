@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.functions.laps import CLEAN_COLUMNS, TYRE_COLUMNS
-from lapforge.learning import advice, forecasts, ratings, rosters, wear
+from lapforge.learning import advice, effects, forecasts, rosters, strength, wear
 from lapforge.models.tables import SPEEDS
 from lapforge.models.views import current_laps
 from lapforge.sources.inputs import Inputs
@@ -16,12 +16,12 @@ def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers rated by their results against teammates, allowing for how strong those were."""
-    return ratings.strength_ratings(current_laps(spark, data_dir, "session_time_sec", "team", "position"))
+    return strength.strength_ratings(current_laps(spark, data_dir, "session_time_sec", "team", "position"))
 
 
 def driver_pace_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pace apart from the circuits and fields they raced in."""
-    return ratings.pace_effects(current_laps(spark, data_dir, *CLEAN_COLUMNS))
+    return effects.pace_effects(current_laps(spark, data_dir, *CLEAN_COLUMNS))
 
 
 def tyre_fuel_regression(spark: SparkSession, data_dir: str) -> DataFrame:

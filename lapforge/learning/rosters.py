@@ -22,17 +22,6 @@ ROSTER = (*RACE, "team")
 MAX_SMALL_ROSTER = 32
 
 
-def split_rosters(seats: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows of one roster and driver into those of small rosters and, if there are any, of large ones."""
-    return split_by_group_size(seats, ROSTER, MAX_SMALL_ROSTER)
-
-
-def with_teammates(small_seats: DataFrame) -> DataFrame:
-    """Each seat of a small roster with each of the other seats, whose columns form the struct ``mate``."""
-    mates = small_seats.select(*ROSTER, F.struct("*").alias("mate"))
-    return small_seats.join(mates, list(ROSTER)).where(F.col("driver") != F.col("mate.driver"))
-
-
 def with_component(rows: DataFrame, links: DataFrame, meeting: Sequence[str]) -> DataFrame:
     """Add a ``component`` that is the same for all drivers whom chains of a shared ``meeting`` in ``links`` connect."""
     # Linking everyone to one driver of the meeting connects the same drivers as linking all pairs would.
@@ -62,8 +51,9 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     Drivers who sit in exactly the same large rosters form a cohort and have the same teammates there,
     so those are counted per cohort. A teammate from a small roster adds one unless already counted.
     """
-    small, large = split_rosters(seats)
-    mates = with_teammates(small).select("driver", F.col("mate.driver").alias("mate")).distinct()
+    small, large = split_by_group_size(seats, ROSTER, MAX_SMALL_ROSTER)
+    in_same_roster = small.join(small.withColumnRenamed("driver", "mate"), list(ROSTER))
+    mates = in_same_roster.where(F.col("driver") != F.col("mate")).select("driver", "mate").distinct()
     if large is None:
         return mates.groupBy("driver").agg(F.count("*").alias("teammates"))
 

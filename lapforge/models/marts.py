@@ -99,10 +99,12 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 
     They are the positions at the end of the first and last recorded lap, also after a retirement.
     """
-    spellings = Window.partitionBy(*ENTRY)
-    start, finish = (F.when(known("driver"), F.max(lap).over(spellings)["position"]) for lap in ("first_lap", "last_lap"))
+
+    def position_on(lap: str) -> Column:
+        return F.when(known("driver"), F.max(lap).over(Window.partitionBy(*ENTRY))["position"])
+
     return (
-        totals.withColumns({"start_position": start, "finish_position": finish})
+        totals.withColumns({"start_position": position_on("first_lap"), "finish_position": position_on("last_lap")})
         .withColumn("positions_gained", F.try_subtract("start_position", "finish_position"))
         .select(*RACE_SUMMARY.layout)
     )

@@ -3,7 +3,8 @@
 WITH placed AS (
     SELECT *,
         first_value(known_position) OVER (entry ORDER BY lap_number NULLS LAST, position DESC NULLS LAST) AS opening,
-        first_value(known_position) OVER (entry ORDER BY lap_number DESC NULLS LAST, position DESC NULLS LAST) AS closing
+        first_value(known_position) OVER (entry ORDER BY lap_number DESC NULLS LAST, position DESC NULLS LAST)
+            AS closing
     FROM (
         SELECT *, CASE WHEN driver IS NOT NULL AND lap_number IS NOT NULL THEN position END AS known_position
         FROM int_laps_enriched

@@ -36,6 +36,6 @@ def split_by_group_size(rows: DataFrame, group: Sequence[str], limit: int) -> tu
 
 
 def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, oversized: Transform) -> DataFrame:
-    """Apply ``ordinary`` to the groups that fit into a task and ``oversized`` to the rest; both give the same columns."""
+    """Apply ``ordinary`` to the groups that fit into a task and ``oversized`` to the rest, and unite both."""
     small, large = split_by_group_size(rows, group, max_group_rows(rows.sparkSession))
     return ordinary(small) if large is None else ordinary(small).unionByName(oversized(large))

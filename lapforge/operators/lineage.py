@@ -7,6 +7,8 @@ from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lapforge.folders import qualified
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Outcome = TypeVar("Outcome")
@@ -18,11 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir() or ""
+    if configured and not in_use.startswith(qualified(spark, configured)):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lapforge-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapforge-"))
     return context.getCheckpointDir()
 
 

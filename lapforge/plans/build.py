@@ -54,6 +54,16 @@ def build(warehouse: Warehouse, select: Collection[str] = LAYERS, strict: bool =
         side_by_side(warehouse.spark, *(partial(builders[model], warehouse) for model in chosen))
 
 
+def rebuild(warehouse: Warehouse, strict: bool = False) -> None:
+    """Build all five tables anew from the whole raw table, which lets late laps into rows that were frozen.
+
+    Tables are dropped from the marts upward, so that a stop never leaves one that outlives its source.
+    """
+    for model in reversed(MODELS):
+        warehouse.table(model).drop()
+    build(warehouse, strict=strict)
+
+
 def build_staging(warehouse: Warehouse, strict: bool = False) -> None:
     """Type the raw loads that staging hasn't seen, append the new laps and quarantine the unplaceable rows."""
     raw, staging, quarantine = map(warehouse.table, (RAW, STAGING, STAGING_QUARANTINE))

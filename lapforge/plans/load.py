@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapforge.folders import qualified
 from lapforge.ingest import feed as feed_source
 from lapforge.ingest import files as file_source
 from lapforge.models.current import is_identified
@@ -17,7 +18,6 @@ from lapforge.models.tables import RAW, REJECTED_LINES
 from lapforge.operators.joins import attach, excluding, matching, pin
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import LAP, RACE, ddl
-from lapforge.sources.folders import qualified
 from lapforge.sources.tables import Progress
 from lapforge.sources.warehouse import Warehouse
 
@@ -57,8 +57,9 @@ def load_round_range(
         feed_source.loaded_rounds(season).withColumnRenamed("row_count", "rows_stored"),
     ):
         report = report.join(facts.where(in_range), list(RACE), "left")
-    status = F.when(F.col("rows_added") > 0, "loaded").when(F.col("rows_stored") > 0, "skipped").otherwise("unavailable")
-    report = materialize(report.select(*RACE, "event_name", status.alias("status"), "rows_added", "rows_stored").fillna(0))
+    added, stored = F.col("rows_added"), F.col("rows_stored")
+    status = F.when(added > 0, "loaded").when(stored > 0, "skipped").otherwise("unavailable")
+    report = materialize(report.select(*RACE, "event_name", status.alias("status"), added, stored).fillna(0))
     # At most one row per requested round.
     for row in report.where(F.col("status") == "unavailable").collect():
         log.warning("Round %d of %d is not available; going on without it.", row.round_number, year)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues
-from lapforge.learning import advice, forecasts, ratings, rosters, wear
+from lapforge.learning import advice, effects, forecasts, rosters, strength, wear
 from lapforge.models.tables import LATEST, MODELS, RACE_PACE, RACE_SUMMARY, RAW, STAGING, TYRE_STRATEGY
 from lapforge.quality import checks, laps, loads
 from lapforge.quality.suite import standard_suite
@@ -82,8 +82,8 @@ REPORTS = {
     "approx_lap_percentiles": Report(sketches.lap_percentiles, (LATEST, _CALENDAR)),
     "approx_distinct_laps": Report(sketches.distinct_laps_by_day, (RAW,)),
     "teammate_groups": Report(rosters.teammate_groups),
-    "driver_strength_ratings": Report(ratings.strength_ratings),
-    "driver_pace_effects": Report(ratings.pace_effects),
+    "driver_strength_ratings": Report(strength.strength_ratings),
+    "driver_pace_effects": Report(effects.pace_effects),
     "tyre_fuel_regression": Report(wear.tyre_fuel_regression, (LATEST, _CALENDAR)),
     "stint_clusters": Report(wear.stint_clusters),
     "lap_time_forecast": Report(forecasts.lap_time_forecast),
@@ -96,10 +96,11 @@ REPORTS = {
 
 def publish_report(warehouse: Warehouse, inputs: Inputs, name: str) -> Table:
     """Compute one of the ``REPORTS`` and replace its table."""
-    report = REPORTS[name]
-    rows = report.compute(
-        *(inputs.read(source) if isinstance(source, str) else warehouse.table(source).read() for source in report.sources)
-    )
+
+    def read(source: TableSpec | str) -> DataFrame:
+        return inputs.read(source) if isinstance(source, str) else warehouse.table(source).read()
+
+    rows = REPORTS[name].compute(*map(read, REPORTS[name].sources))
     table = warehouse.table(TableSpec("report", name, f"The report {name} as last published.", dict(rows.dtypes)))
     log.info("Published %d rows in %s.", table.replace(rows).row_count, table.name)
     return table

@@ -8,7 +8,8 @@ WITH declared (model, not_null, accepted_values) AS (
             'year round_number driver lap_number is_green_flag_lap is_pit_lap is_outlap stint_lap_number', NULL),
         ('mart_driver_race_pace', 'year round_number driver team total_green_flag_laps event_name', NULL),
         ('mart_tyre_strategy',
-            'year round_number driver stint team tyre_compound stint_start_lap stint_end_lap stint_lap_count event_name',
+            'year round_number driver stint team tyre_compound '
+                || 'stint_start_lap stint_end_lap stint_lap_count event_name',
             'tyre_compound'),
         ('mart_race_summary', NULL, NULL)
 ),

@@ -12,18 +12,21 @@ import re
 import threading
 import time
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapforge.folders import finished_writes, write_marked
+from lapforge.glossary import COLUMN_NOTES
 from lapforge.operators.lineage import measure_while
-from lapforge.schemas import Layout, ddl, struct_type
-from lapforge.sources.folders import finished_writes
+from lapforge.schemas import Layout, struct_type
 
 SEED_RUN = 0
 
 _RUN_FOLDER = re.compile(r"run-(?P<number>\d+)-(?P<input>.+)-at-(?P<started>\d+)")
+_DROP_FOLDER = re.compile(r"dropped-at-(?P<started>\d+)")
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,7 @@ class Written(NamedTuple):
 
 _UNTRACKED = Progress("load", 0)
 _SNAPSHOT = Progress("snapshot", 0)
+_RUN_COLUMNS = {"run_number": "int", "run_input": "string"}
 
 
 class Table:
@@ -141,6 +145,13 @@ class Table:
         if not self._is_stored():
             self._register()
 
+    def drop(self) -> None:
+        """Take the table out of the catalog. Its files stay, with a marker that keeps them from being recovered."""
+        if self._is_stored():
+            self.spark.sql(f"DROP TABLE {self._stored_name}")
+            self._registered = False
+            write_marked(self.no_rows(), f"{self._folder}/dropped-at-{time.time_ns()}")
+
     def _stored_rows(self, first_run: int, last_run: int) -> DataFrame:
         return self._partitions(first_run, last_run).drop("run_input")
 
@@ -156,7 +167,7 @@ class Table:
         is_stored = self._is_stored()
         folder = f"{self._folder}/run-{number}-{progress.label}-at-{time.time_ns()}"
         aligned = rows.to(struct_type(self._stored_layout))
-        _, measured = measure_while(lambda counted: counted.write.parquet(folder), aligned, rows=F.count("*"))
+        _, measured = measure_while(partial(write_marked, folder=folder), aligned, rows=F.count("*"))
 
         if not is_stored:
             self._register()
@@ -179,19 +190,22 @@ class Table:
 
     def _recover(self) -> None:
         """Register the last finished attempt of each run: a catalog without metastore forgets between sessions."""
-        attempts = filter(None, map(_RUN_FOLDER.fullmatch, finished_writes(self.spark, self._folder)))
+        names = finished_writes(self.spark, self._folder)
+        writes = filter(None, (_RUN_FOLDER.fullmatch(name) or _DROP_FOLDER.fullmatch(name) for name in names))
         partitions = {}
-        for attempt in sorted(attempts, key=lambda attempt: int(attempt["started"])):
-            number, folder = int(attempt["number"]), f"{self._folder}/{attempt.string}"
-            partitions[number] = f"{_partition(number, Progress.parse(attempt['input']))} LOCATION {_quoted(folder)}"
+        for write in sorted(writes, key=lambda write: int(write["started"])):
+            if write.re is _DROP_FOLDER:
+                partitions.clear()
+            else:
+                number, location = int(write["number"]), _quoted(f"{self._folder}/{write.string}")
+                partitions[number] = f"{_partition(number, Progress.parse(write['input']))} LOCATION {location}"
         if partitions:
             self._register(*partitions.values())
 
     def _register(self, *partitions: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._schema_folder)}")
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self._stored_name}
-                ({ddl(self._stored_layout)}, run_number int, run_input string)
+            CREATE TABLE IF NOT EXISTS {self._stored_name} ({_described(self._stored_layout | _RUN_COLUMNS)})
             USING parquet PARTITIONED BY (run_number, run_input)
             LOCATION {_quoted(self._folder)} COMMENT {_quoted(self.spec.description)}
         """)
@@ -236,7 +250,8 @@ class UpsertTable(Table):
 
     def _base_run(self, last_run: int) -> int:
         """The newest run up to ``last_run`` that holds the whole table."""
-        return max((number for number, run in self.runs().items() if run == _SNAPSHOT and number <= last_run), default=1)
+        compactions = (number for number, run in self.runs().items() if run == _SNAPSHOT and number <= last_run)
+        return max(compactions, default=1)
 
     def _current_rows_sql(self, first_run: int, last_run: int | None = None) -> str:
         key = ", ".join(self.spec.upsert_key)
@@ -263,6 +278,10 @@ class UpsertTable(Table):
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows_sql(first_run)}")
 
 
+def _described(layout: Layout) -> str:
+    return ", ".join(f"`{name}` {kind} COMMENT {_quoted(COLUMN_NOTES.get(name, ''))}" for name, kind in layout.items())
+
+
 def _partition(number: int, progress: Progress) -> str:
     return f"PARTITION (run_number = {number}, run_input = {_quoted(progress.label)})"
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapforge.folders import qualified
 from lapforge.operators.lineage import scratch_folder
-from lapforge.sources.folders import qualified
 from lapforge.sources.tables import Table, TableSpec, UpsertTable
 
 

@@ -99,9 +99,11 @@ def start_race_summary(warehouse: Warehouse, raw: DataFrame, every: str | None =
         once_per_batch(totals, totals.upsert)(changed_totals, progress)
         consumed, available = summary.consumed(totals.spec.name), totals.last_run()
         if consumed < available:
-            touched = pin(totals.changed_keys(consumed + 1, available).select(*ENTRY).distinct())
-            revised = summary_from_totals(matching(totals.read(), touched.rows))
-            summary.upsert(revised, Progress(totals.spec.name, available))
+            touched = totals.read()
+            if consumed >= 0:
+                entries = totals.changed_keys(consumed + 1, available).select(*ENTRY).distinct()
+                touched = matching(touched, pin(entries).rows)
+            summary.upsert(summary_from_totals(touched), Progress(totals.spec.name, available))
 
     running_totals = entry_totals(with_flags(stage_laps(raw)))
     return start_stream(warehouse, summary.spec.name, running_totals, revise, every, mode="update")

@@ -85,7 +85,7 @@ def configure(spark):
             spark.conf.set(key, str(value))
 
     yield change
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -17,7 +17,7 @@ from lapforge.models.tables import (
     STAGING_QUARANTINE,
     TYRE_STRATEGY,
 )
-from lapforge.plans.build import build
+from lapforge.plans.build import build, rebuild
 from lapforge.plans.corrections import merge_delivery, merge_latest_laps, refresh_current_pace
 from lapforge.plans.refresh import refresh
 from lapforge.sources.inputs import Inputs
@@ -101,6 +101,24 @@ def test_stored_rows_stay_as_they_are_over_three_loads(warehouse):
     assert tuples(warehouse.table(RACE_PACE).read(), "driver", "total_green_flag_laps") == [("AAA", 3), ("BBB", 2)]
 
 
+def test_a_rebuild_lets_late_laps_in_even_if_it_is_stopped(warehouse):
+    for load in (raw_laps({}), raw_laps({"lapnumber": "2"})):
+        warehouse.table(RAW).append(load)
+        build(warehouse, ["stg", "int", RACE_SUMMARY.name])
+    with stopped_at(ENRICHED):
+        rebuild(warehouse)
+    warehouse = reopened(warehouse)
+    build(warehouse)
+    assert tuples(warehouse.table(STAGING).read(numbered=True), "lap_number", "run_number") == [(1, 1), (2, 1)]
+    assert tuples(warehouse.table(RACE_SUMMARY).read(), "total_laps") == [(2,)]
+
+
+def test_ancient_and_distant_dates_are_stored(warehouse):
+    warehouse.table(RAW).append(raw_laps({"lapstartdate": "0001-01-01"}, {"lapstartdate": "9999-12-31"}))
+    build(warehouse, ["stg"])
+    assert [start.year for (start,) in tuples(warehouse.table(STAGING).read(), "lap_start_date")] == [1, 9999]
+
+
 def test_failed_data_tests_undo_nothing_and_a_second_refresh_adds_nothing(warehouse):
     feed = feed_laps({}, {})
     for _ in range(2):

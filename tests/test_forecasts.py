@@ -67,7 +67,8 @@ def test_a_lap_time_forecast_sees_neither_its_own_time_nor_later_ones(laps):
 
 
 def test_pit_stops_are_ranked_well_and_the_chances_are_calibrated(spark, data, truth):
-    following = truth[list(LAP)].assign(lap_number=truth["lap_number"] - 1, pits_next_lap=truth["pit_in_time_sec"].notna())
+    pits = truth["pit_in_time_sec"].notna()
+    following = truth[list(LAP)].assign(lap_number=truth["lap_number"] - 1, pits_next_lap=pits)
     result = in_order(queries.pit_stop_forecast(spark, data), LAP)
     assert_has_cases(result, truth.loc[truth["year"] >= 2026, list(LAP)].merge(following))
     stops, chance = result["pits_next_lap"], result["probability"]

@@ -139,7 +139,8 @@ def test_the_summary_reads_only_the_raw_columns_it_needs(spark, rough_data):
 def test_typing_generates_no_method_that_the_jvm_would_only_interpret(spark, rough_data, configure):
     configure({"spark.sql.adaptive.enabled": False})
     staged = stage_laps(Inputs(spark, rough_data).raw_laps())
-    for rows in (staged, latest_laps(staged), marts.race_pace_of_staged(staged), marts.race_summary(with_flags(staged))):
+    pace, summary = marts.race_pace_of_staged(staged), marts.race_summary(with_flags(staged))
+    for rows in (staged, latest_laps(staged), pace, summary):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
 
 
@@ -178,7 +179,8 @@ def test_only_new_and_newer_laps_are_changes():
         {"lapnumber": "3", "loaded_at": "2025-04-01"},
         {"lapnumber": "4"},
     )
-    assert tuples(lap_changes(stage_laps(delivery), current), "lap_number", "action") == [(3, "updated"), (4, "inserted")]
+    changes = lap_changes(stage_laps(delivery), current)
+    assert tuples(changes, "lap_number", "action") == [(3, "updated"), (4, "inserted")]
 
 
 def test_returning_to_earlier_values_starts_a_version():

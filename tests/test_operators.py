@@ -14,7 +14,7 @@ from lapforge.operators import increments
 from lapforge.operators.components import connected_components
 from lapforge.operators.groups import MAX_GROUP_ROWS
 from lapforge.operators.joins import MAX_BROADCAST_BYTES, attach, excluding, matching, pin
-from lapforge.operators.lineage import CHECKPOINT_DIR, shared_folder
+from lapforge.operators.lineage import CHECKPOINT_DIR, materialize, shared_folder, store
 from lapforge.operators.medians import aggregate_with_medians
 from lapforge.operators.ordered import greatest_of, least_of, sum_of, with_preceding, with_rank, with_row_number
 from lapforge.operators.pairs import pairs_within
@@ -42,9 +42,8 @@ def either_plan(request):
 
 def test_folds_cover_exactly_the_preceding_rows(skewed, either_plan):
     value = F.col("value")
-    folded = with_preceding(
-        frame(GROUPED, skewed), ["key"], [F.desc("id")], total=sum_of(value), low=least_of(value), high=greatest_of(value)
-    )
+    folds = {"total": sum_of(value), "low": least_of(value), "high": greatest_of(value)}
+    folded = with_preceding(frame(GROUPED, skewed), ["key"], [F.desc("id")], **folds)
     expected = []
     for number, key, _ in skewed:
         before = [value for other, its_key, value in skewed if its_key == key and other > number and value is not None]
@@ -56,7 +55,8 @@ def test_row_numbers_run_through_identical_rows(skewed, either_plan):
     numbered = with_row_number(frame(GROUPED, skewed).drop("id"), ["key"], ["value"], "nth")
     expected = Counter()
     for key in {key for _, key, _ in skewed}:
-        values = sorted((value for _, its_key, value in skewed if its_key == key), key=lambda v: -99 if v is None else v)
+        values = [value for _, its_key, value in skewed if its_key == key]
+        values.sort(key=lambda value: (value is not None, value or 0))
         expected.update((key, value, nth) for nth, value in enumerate(values, start=1))
     assert Counter(tuples(numbered)) == expected
 
@@ -162,21 +162,16 @@ def test_solver_finds_the_penalised_mean_of_each_key(skewed):
         assert np.isclose(value, sum(seen) / (len(seen) + 1))
 
 
-def session_on(master: str, checkpoint_dir: str | None) -> mock.Mock:
-    session = mock.Mock()
-    session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
-    session.conf.get.side_effect = {CHECKPOINT_DIR: checkpoint_dir}.get
-    return session
-
-
-def test_the_configured_checkpoint_folder_is_used():
-    session = session_on("yarn", "hdfs:///checkpoints")
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///checkpoints")
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, CHECKPOINT_DIR: tmp_path})
+    assert [tuples(save(spark.range(2))) for save in (materialize, store)] == [[(0,), (1,)]] * 2
+    assert list(tmp_path.glob("*/rdd-*")) and list(tmp_path.glob("*/scratch-*"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_temporary_folder(master):
+    session = mock.Mock()
+    session.sparkContext.master = master
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(session_on(master, None))
+        shared_folder(session)

@@ -23,7 +23,8 @@ def test_the_standard_suite_has_forty_checks_on_columns_that_exist():
 def test_nulls_are_alike_for_uniqueness_and_pass_accepted_values():
     compounds = [None, None, "soft", "soft", "", "SOFT"]
     tables = {"laps": staged_laps(*({"tyre_compound": compound} for compound in compounds))}
-    suite = [TableChecks("laps", ["tyre_compound"], ["tyre_compound", "team"], [AcceptedValues("tyre_compound", ["SOFT"])])]
+    only_soft = AcceptedValues("tyre_compound", ["SOFT"])
+    suite = [TableChecks("laps", ["tyre_compound"], not_null=["tyre_compound", "team"], accepted_values=[only_soft])]
     assert tuples(checks.report(tables, suite), "check_name", "column_name", "failures", "passed") == [
         ("accepted_values", "tyre_compound", 2, False),
         ("not_null", "team", 0, True),

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from lapforge.analytics.order import race_classification
-from lapforge.learning import queries, ratings, rosters
+from lapforge.learning import effects, queries, rosters, strength
 from lapforge.operators.groups import MAX_GROUP_ROWS
-from lapforge.schemas import ENTRY, RACE
+from lapforge.schemas import ENTRY, LAP, RACE
 from tests.comparing import defined, records, tuples
 from tests.rows import staged_laps
 
@@ -53,15 +53,14 @@ def assert_are_best_pace_factors(result, clean_laps: pd.DataFrame) -> None:
     assert np.allclose([row[2] for row in rows], np.exp(effects), rtol=1e-8)
 
 
-@pytest.fixture
-def crowded_laps(monkeypatch):
-    """Races in which most of the field runs under one team name, which counts as a large roster."""
-    monkeypatch.setattr(rosters, "MAX_SMALL_ROSTER", 3)
+@pytest.fixture(scope="module")
+def crowded_laps():
+    """Races in which most of the field runs under one team name, which makes a large roster."""
     chance, laps = random.Random(3), [{"driver": "alone", "team": "nan"}]
     for race in (1, 2, 3):
-        for seat, driver in enumerate(chance.sample(range(16), 11)):
-            team = f"Team {seat // 2}" if seat < 4 else "Privateer"
-            laps.append({"round_number": race, "driver": f"D{driver}", "team": team, "session_time_sec": chance.random()})
+        for seat, driver in enumerate(chance.sample(range(50), rosters.MAX_SMALL_ROSTER + 8)):
+            entry = {"round_number": race, "driver": f"D{driver}", "session_time_sec": chance.random()}
+            laps.append(entry | {"team": f"Team {seat // 2}" if seat < 6 else "Privateer"})
     return staged_laps(*laps)
 
 
@@ -70,9 +69,11 @@ def test_strengths_minimise_the_penalised_loss(spark, rough_data):
     assert_are_best_strengths(queries.driver_strength_ratings(spark, rough_data), contests)
 
 
-def test_large_rosters_are_rated_as_if_every_pair_had_been_made(crowded_laps):
+@pytest.mark.parametrize("task_size", [100, 1000], ids=["across tasks", "in one task"])
+def test_large_rosters_are_rated_as_if_every_pair_had_been_made(crowded_laps, configure, task_size):
+    configure({MAX_GROUP_ROWS: task_size})
     contests = contests_in(records(race_classification(crowded_laps)))
-    assert_are_best_strengths(ratings.strength_ratings(crowded_laps), contests)
+    assert_are_best_strengths(strength.strength_ratings(crowded_laps), contests)
 
 
 def test_teammates_in_overlapping_large_rosters_count_once(crowded_laps):
@@ -93,10 +94,10 @@ def test_pace_factors_minimise_the_penalised_loss(spark, rough_data):
 def test_pace_factors_of_a_component_too_large_for_one_task(configure):
     configure({MAX_GROUP_ROWS: 12})
     chance = random.Random(4)
-    entries = [(race, f"D{driver}") for race in range(4) for driver in chance.sample(range(9), 6)] + [(9, "X"), (9, "Y")]
+    entries = [(race, f"D{driver}") for race in range(4) for driver in chance.sample(range(9), 6)]
     laps = [
-        {"year": 2025, "round_number": race, "driver": driver, "lap_number": lap, "lap_time_sec": chance.uniform(80, 99)}
-        for race, driver in entries
+        dict(zip(LAP, (2025, race, driver, lap)), lap_time_sec=chance.uniform(80, 99))
+        for race, driver in [*entries, (9, "X"), (9, "Y")]
         for lap in range(5)
     ]
-    assert_are_best_pace_factors(ratings.pace_effects(staged_laps(*laps)), pd.DataFrame(laps))
+    assert_are_best_pace_factors(effects.pace_effects(staged_laps(*laps)), pd.DataFrame(laps))

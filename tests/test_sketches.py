@@ -13,8 +13,8 @@ def clean_laps_with_venue(source: str, data: str) -> pd.DataFrame:
     statement = f"""
         SELECT {", ".join(LAP)}, venue, tyre_compound, lap_time_sec
         FROM ({definition(source)}) JOIN race_calendar USING (year, round_number)
-        WHERE venue IS NOT NULL AND lap_time_sec IS NOT NULL AND is_accurate AND NOT regexp_matches(track_status, '[2-7]')
-            AND pit_in_time_sec IS NULL AND pit_out_time_sec IS NULL
+        WHERE venue IS NOT NULL AND lap_time_sec IS NOT NULL AND is_accurate
+            AND NOT regexp_matches(track_status, '[2-7]') AND pit_in_time_sec IS NULL AND pit_out_time_sec IS NULL
     """
     return run_sql(statement, data).to_pandas()
 
@@ -47,7 +47,8 @@ def test_distinct_counts_are_within_three_percent(spark, data_root):
     data = str(data_root / "sf0.1")
     laps = defined("staged_deliveries", data).select([*LAP, "loaded_at"]).to_pandas().dropna()
     laps["day"] = laps["loaded_at"].dt.date
-    first_of_lap, first_of_driver = (laps.sort_values("day").drop_duplicates(key)["day"] for key in (list(LAP), "driver"))
+    by_day = laps.sort_values("day")
+    first_of_lap, first_of_driver = (by_day.drop_duplicates(key)["day"] for key in (list(LAP), "driver"))
     days = dict(iter(laps.groupby("day")))
     for row in records(queries.approx_distinct_laps(spark, data)):
         loaded = days.pop(row["load_date"])

@@ -8,32 +8,41 @@ import pytest
 
 from lapforge.models.tables import LATEST, RAW, STAGING, STAGING_QUARANTINE
 from lapforge.sources.inputs import Inputs
-from lapforge.streaming import layers, queries, tables, timing
+from lapforge.streaming import layers, queries, timing
+from lapforge.streaming.tables import (
+    LAP_WINDOWS,
+    LEADERBOARD,
+    LIVE_ENTRY_TOTALS,
+    LIVE_PIT_STOPS,
+    LIVE_RACE_SUMMARY,
+    LOAD_QUALITY,
+    RUNNING_SPELLS,
+)
 from tests.comparing import assert_same, defined, tuples
 from tests.failures import reopened, stopped_at
 from tests.rows import add_file, feed_laps, raw_laps
 
-# Per query: the job, its inputs, the table at which it is stopped and the table that it keeps.
+# Per query: the job, its inputs and the tables that it writes, in that order.
 STREAMS = {
-    "stream_latest_laps": (layers.start_latest_laps, ("raw_laps", "raw_laps_next"), LATEST, LATEST),
-    "stream_race_summary": (layers.start_race_summary, ("raw_laps",), tables.LIVE_ENTRY_TOTALS, tables.LIVE_RACE_SUMMARY),
-    "stream_load_quality": (layers.start_load_quality, ("raw_laps",), tables.LOAD_QUALITY, tables.LOAD_QUALITY),
-    "stream_leaderboard": (timing.start_leaderboard, ("feed_laps",), tables.LEADERBOARD, tables.LEADERBOARD),
-    "stream_lap_windows": (timing.start_lap_windows, ("feed_laps",), tables.LAP_WINDOWS, tables.LAP_WINDOWS),
-    "stream_pit_stops": (timing.start_pit_stops, ("feed_laps",), tables.LIVE_PIT_STOPS, tables.LIVE_PIT_STOPS),
-    "stream_running_spells": (timing.start_running_spells, ("feed_laps",), tables.RUNNING_SPELLS, tables.RUNNING_SPELLS),
+    "stream_latest_laps": (layers.start_latest_laps, ["raw_laps", "raw_laps_next"], [LATEST]),
+    "stream_race_summary": (layers.start_race_summary, ["raw_laps"], [LIVE_ENTRY_TOTALS, LIVE_RACE_SUMMARY]),
+    "stream_load_quality": (layers.start_load_quality, ["raw_laps"], [LOAD_QUALITY]),
+    "stream_leaderboard": (timing.start_leaderboard, ["feed_laps"], [LEADERBOARD]),
+    "stream_lap_windows": (timing.start_lap_windows, ["feed_laps"], [LAP_WINDOWS]),
+    "stream_pit_stops": (timing.start_pit_stops, ["feed_laps"], [LIVE_PIT_STOPS]),
+    "stream_running_spells": (timing.start_running_spells, ["feed_laps"], [RUNNING_SPELLS]),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_replayed_after_a_stop_counts_once(spark, warehouse, rough_data, name):
-    start, input_names, stop_table, kept_table = STREAMS[name]
+    start, input_names, written = STREAMS[name]
     source = Inputs(spark, rough_data).stream(*input_names, files_per_batch=1)
-    with stopped_at(stop_table, after_writing=True):
+    with stopped_at(written[0], after_writing=True):
         start(warehouse, source).awaitTermination()
     warehouse = reopened(warehouse)
     start(warehouse, source).awaitTermination()
-    kept = warehouse.table(kept_table)
+    kept = warehouse.table(written[-1])
     assert kept.last_run() > 1
     assert_same(kept.read().drop("action"), defined(name, rough_data))
 
@@ -71,12 +80,12 @@ def test_staged_rows_block_later_runs_but_not_their_own(spark, warehouse, tmp_pa
 
 def test_a_late_lap_in_an_old_file_joins_two_spells(spark, warehouse, tmp_path):
     def spells_after(minutes: list[int], file_age: timedelta) -> list[tuple]:
-        start = datetime(2025, 3, 1, 12, tzinfo=UTC)
-        path = add_file(tmp_path, "feed_laps", feed_laps(*({"lapstartdate": start + timedelta(minutes=m)} for m in minutes)))
+        laps = feed_laps(*({"lapstartdate": datetime(2025, 3, 1, 12, minute, tzinfo=UTC)} for minute in minutes))
+        path = add_file(tmp_path, "feed_laps", laps)
         dated = (datetime.now() - file_age).timestamp()
         os.utime(path, (dated, dated))
         timing.start_running_spells(warehouse, Inputs(spark, str(tmp_path)).stream("feed_laps")).awaitTermination()
-        return tuples(warehouse.table(tables.RUNNING_SPELLS).read(), "laps")
+        return tuples(warehouse.table(RUNNING_SPELLS).read(), "laps")
 
     assert spells_after([0, 5, 15], timedelta(0)) == [(1,), (2,)]
     assert spells_after([10], timedelta(days=400)) == [(4,)]
@@ -87,7 +96,7 @@ def test_an_exit_waits_for_its_entry_across_a_restart(spark, warehouse, tmp_path
     for arrivals, stops in [([exit_lap], []), ([entry_lap], [(1, 22.0)]), ([exit_lap, entry_lap], [(1, 22.0)])]:
         add_file(tmp_path, "feed_laps", feed_laps(*arrivals))
         timing.start_pit_stops(warehouse, Inputs(spark, str(tmp_path)).stream("feed_laps")).awaitTermination()
-        assert tuples(warehouse.table(tables.LIVE_PIT_STOPS).read(), "lap_number", "pit_lane_sec") == stops
+        assert tuples(warehouse.table(LIVE_PIT_STOPS).read(), "lap_number", "pit_lane_sec") == stops
 
 
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
@@ -100,4 +109,4 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_
         running.processAllAvailable()
     finally:
         running.stop()
-    assert tuples(warehouse.table(tables.LEADERBOARD).read(), "last_lap", "position") == [(2.0, None)]
+    assert tuples(warehouse.table(LEADERBOARD).read(), "last_lap", "position") == [(2.0, None)]

@@ -5,6 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lapforge.glossary import COLUMN_NOTES
+from lapforge.models.tables import MODELS, RACE_SUMMARY
 from lapforge.sources.tables import Progress, TableSpec
 from tests.comparing import tuples
 from tests.failures import reopened
@@ -113,6 +115,15 @@ def test_compaction_changes_no_row_and_is_no_change(warehouse):
     assert tuples(table.changed_keys(3, 4)) == [("b",)]
 
 
+def test_the_catalog_explains_tables_and_columns(spark, warehouse):
+    table = warehouse.table(RACE_SUMMARY)
+    table.create()
+    described = {row.col_name: row.comment for row in spark.sql(f"DESCRIBE {table.name}").collect()}
+    assert described["start_position"] == COLUMN_NOTES["start_position"]
+    assert spark.catalog.getTable(table.name).description == RACE_SUMMARY.description
+    assert COLUMN_NOTES.keys() <= {*described, *(name for model in MODELS for name in model.layout)}
+
+
 def test_layers_name_their_schema_unless_told_otherwise(warehouse):
     renamed = replace(warehouse, prefix="", schemas={"stg": " staging ", "int": None}, default_schema="common")
     names = [renamed.schema_name(layer) for layer in ("mart", "stg", "int", None)]
