@@ -9,6 +9,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents unless they exist."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def write_marked(rows: DataFrame, folder: str) -> None:
     """Write Parquet to a new folder and mark it once it is complete, even where the cluster turns such marks off."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

@@ -8,6 +8,7 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lapforge.folders import qualified
+from lapforge.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and not in_use.startswith(qualified(spark, configured)):
         context.setCheckpointDir(configured)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lapforge-"))
     return context.getCheckpointDir()

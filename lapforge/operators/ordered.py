@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapforge.operators.groups import by_group_size
 from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import materialize
+from lapforge.session import SHUFFLE_PARTITIONS
 
 Order = Sequence[Column | str]
 
@@ -89,7 +90,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, desc
 def _fold_in_slices(rows: DataFrame, group: Sequence[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
     # A fixed number of slices, because adaptive execution would merge slices of copies, which compress to nothing.
     spark = rows.sparkSession
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slices = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
     # Range bounds come from a sample, so the slice numbers are stored before they are read twice.
     sliced = materialize(rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]

@@ -90,7 +90,7 @@ def build_enriched(warehouse: Warehouse) -> None:
     staging, enriched = warehouse.table(STAGING), warehouse.table(ENRICHED)
 
     def append(arrived: DataFrame, progress: Progress) -> Written:
-        if not enriched.exists():
+        if not enriched.last_run():
             return enriched.append(enrich_laps(arrived), progress)
         earlier = staging.read(last_run=enriched.consumed(STAGING.name))
         return enriched.append(enrich_arrivals(arrived, earlier), progress)

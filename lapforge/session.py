@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; they only make the jobs faster or their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +31,8 @@ RECOMMENDED_SETTINGS = {
 def create_session(app_name: str = "lapforge", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` override the recommended ones."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

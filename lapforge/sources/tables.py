@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.folders import finished_writes, write_marked
+from lapforge.folders import finished_writes, make_folder, write_marked
 from lapforge.glossary import COLUMN_NOTES
 from lapforge.operators.lineage import measure_while
 from lapforge.schemas import Layout, struct_type
@@ -143,6 +143,7 @@ class Table:
     def create(self) -> None:
         """Create the table and its schema unless they exist."""
         if not self._is_stored():
+            make_folder(self.spark, self._folder)
             self._register()
 
     def drop(self) -> None:

@@ -1,10 +1,12 @@
 """Exactly-once delivery of micro-batches to warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapforge.session import SHUFFLE_PARTITIONS, is_local
 from lapforge.sources.tables import Progress, Table, TableSpec
 from lapforge.sources.warehouse import Warehouse
 
@@ -38,7 +40,8 @@ def start_stream(
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .foreachBatch(lambda batch, batch_id: write(batch, Progress(name, batch_id)))
     )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with _state_partitions_to_suit(warehouse.spark):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def start_upserts(warehouse: Warehouse, spec: TableSpec, aggregated: DataFrame, every: str | None) -> StreamingQuery:
@@ -46,3 +49,16 @@ def start_upserts(warehouse: Warehouse, spec: TableSpec, aggregated: DataFrame,
     table = warehouse.table(spec)
     table.create()
     return start_stream(warehouse, spec.name, aggregated, once_per_batch(table, table.upsert), every, mode="update")
+
+
+@contextmanager
+def _state_partitions_to_suit(spark: SparkSession) -> Iterator[None]:
+    """A stream has a state store per shuffle partition. On one machine, Spark's default of 200 is mostly overhead."""
+    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
