@@ -33,6 +33,12 @@ def widened(name: str) -> Column:
     return F.col(name).cast("bigint")
 
 
+def finite(value: Column) -> Column:
+    """A double, or null in place of NaN and the infinities."""
+    # The remainder leaves finite values as they are and turns the others into NaN, evaluating the value only once.
+    return F.nanvl(value % float("inf"), F.lit(None))
+
+
 def unfused(value: Column) -> Column:
     """The same value, but a projection that holds it stays out of whole-stage code generation.
 

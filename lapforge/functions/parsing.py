@@ -6,6 +6,8 @@ A cast that fails costs an exception inside Spark, so the frequent placeholders
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapforge.functions.columns import finite
+
 # Blanks, signs, the point and the digits all lie between tab and "9"; Spark's cast checks their order.
 # Given other letters than the exponent's, it would also take "1d", "inf" and "0x1p3".
 _DECIMAL_CHARACTERS = r"^[\t-9eE]++\z"
@@ -24,8 +26,7 @@ _USUAL_PARTS = {2: "T00:00", 3: ":00", 4: "Z"}
 
 def decimal(text: Column) -> Column:
     """A finite decimal, exponent allowed."""
-    # The remainder leaves finite values as they are and turns an overflow into NaN, with a single parse.
-    return F.nanvl(_any_decimal(text) % float("inf"), F.lit(None))
+    return finite(_any_decimal(text))
 
 
 def decimal_or_nan(text: Column) -> Column:

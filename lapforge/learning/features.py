@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions.columns import widened
+from lapforge.functions.columns import finite, widened
 from lapforge.functions.laps import COMPOUNDS, by_lap
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY
@@ -87,4 +87,4 @@ def fit_ridge(examples: DataFrame, features: Sequence[Column], target: Column, p
 
 
 def _or_zero(feature: Column) -> Column:
-    return F.zeroifnull(feature.cast("double"))
+    return F.zeroifnull(finite(feature.cast("double")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapforge.analytics.tyres import stint_degradation_trend
 from lapforge.analytics.venues import with_venue
-from lapforge.functions.columns import known
+from lapforge.functions.columns import finite, known
 from lapforge.functions.laps import COMPOUNDS, is_clean, on_dry_tyres
 from lapforge.learning.features import by_compound, fit_ridge, per_compound, with_features
 from lapforge.operators.lineage import materialize, measure_while
@@ -104,15 +104,16 @@ def tyre_fuel_regression(laps: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def stint_clusters(laps: DataFrame, kinds: int = 4, min_laps: int = 6) -> DataFrame:
     """Sort stints into kinds by k-means on their standardised length, degradation and consistency."""
+    features = [finite(F.col(name)) for name in STINT_FEATURES]
     stints, summary = measure_while(
         materialize,
         stint_degradation_trend(laps).where(F.col("clean_laps") >= min_laps).select(*STINT, *STINT_FEATURES),
         stints=F.count("*"),
-        means=F.array(*map(F.avg, STINT_FEATURES)),
-        spreads=F.array(*map(F.stddev_pop, STINT_FEATURES)),
+        means=F.array(*map(F.avg, features)),
+        spreads=F.array(*(finite(F.stddev_pop(feature)) for feature in features)),
     )
-    scales = zip(STINT_FEATURES, summary["means"], summary["spreads"])
-    standardised = [(F.col(name) - mean) / spread for name, mean, spread in scales if spread]
+    scales = zip(features, summary["means"], summary["spreads"])
+    standardised = [(feature - mean) / spread for feature, mean, spread in scales if spread]
     if not standardised:
         return stints.withColumn("cluster_id", F.lit(0))
     points = with_features(stints, standardised)

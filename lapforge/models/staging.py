@@ -1,5 +1,6 @@
 """Staging: from all-text raw rows to typed laps."""
 
+import uuid
 from collections.abc import Collection
 from functools import cache
 
@@ -57,7 +58,11 @@ def stage_laps(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     Other unreadable values become null. With ``strict``, an unreadable number or load time fails the job.
     """
-    return type_laps(raw.where(_is_readable_or_fail()) if strict else raw).where(is_placeable())
+    typed = type_laps(raw.where(_is_readable_or_fail()) if strict else raw)
+    # Besides showing in listeners and stream progress, the metric keeps filters above the typing. Pushed
+    # below it they couldn't reach the scan anyway, and would parse their columns a second time.
+    counted = typed.observe(f"staging_{uuid.uuid4().hex}", F.count_if(~is_placeable()).alias("unplaceable_rows"))
+    return counted.where(is_placeable())
 
 
 def raw_rows_of(raw: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole jobs run on a data folder, each in a sandbox whose raw table starts as the folder's ``raw_laps``.
+"""Whole jobs run on a data folder, each in a sandbox that starts from the folder's ``raw_laps``.
 
 The incremental ones run twice: before and after ``raw_laps_next`` arrives.
 """

@@ -78,7 +78,7 @@ def paired_pit_stops(feed: DataFrame) -> DataFrame:
         entries.dropDuplicates()
         .join(exits.dropDuplicates(), list(LAP))
         .where(F.col("pit_out_us") > F.col("pit_in_us"))
-        .withColumn("pit_lane_sec", in_seconds(F.col("pit_out_us") - F.col("pit_in_us")))
+        .withColumn("pit_lane_sec", in_seconds(F.try_subtract("pit_out_us", "pit_in_us")))
     )
 
 

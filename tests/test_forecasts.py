@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapforge.functions.laps import CLEAN_COLUMNS, COMPOUNDS, TYRE_COLUMNS, is_clean
 from lapforge.learning import advice, forecasts, queries
 from lapforge.learning.features import with_tyre_state
-from lapforge.learning.wear import STINT_FEATURES, fit_tyre_model
+from lapforge.learning.wear import STINT_FEATURES, fit_tyre_model, stint_clusters
 from lapforge.models.tables import SPEEDS
 from lapforge.models.views import current_laps
 from lapforge.schemas import ENTRY, LAP, STINT
@@ -130,6 +130,11 @@ def test_stint_clusters_are_compact_and_settled(spark, data):
     assert distances[np.arange(len(points)), cluster].sum() <= 0.6 * (points.to_numpy() ** 2).sum()
 
 
+def test_an_absurd_lap_time_does_not_stop_the_clustering():
+    absurd = F.when((F.col("driver") == "20") & (F.col("lap_number") == 3), 1e308).otherwise(F.col("lap_time_sec"))
+    assert stint_clusters(one_stop_race().withColumn("lap_time_sec", absurd)).where("cluster_id >= 0").count() == 26
+
+
 def one_stop_race():
     """Each driver, named after their stop lap, makes one stop and runs far from all others."""
     laps = []

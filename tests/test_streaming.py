@@ -99,6 +99,11 @@ def test_an_exit_waits_for_its_entry_across_a_restart(spark, warehouse, tmp_path
         assert tuples(warehouse.table(LIVE_PIT_STOPS).read(), "lap_number", "pit_lane_sec") == stops
 
 
+def test_absurd_pit_times_do_not_block_the_stream():
+    feed = feed_laps({"pitintime": -(2**63)}, {"lapnumber": 2.0, "pitouttime": 2**63 - 1})
+    assert tuples(timing.paired_pit_stops(feed), "pit_lane_sec") == [(None,)]
+
+
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
     add_file(tmp_path, "feed_laps", feed_laps({"position": 3.0}))
     running = timing.start_leaderboard(warehouse, Inputs(spark, str(tmp_path)).stream("feed_laps"), every="1 second")
