@@ -58,11 +58,12 @@ def stage_laps(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     Other unreadable values become null. With ``strict``, an unreadable number or load time fails the job.
     """
-    typed = type_laps(raw.where(_is_readable_or_fail()) if strict else raw)
-    # Besides showing in listeners and stream progress, the metric keeps filters above the typing. Pushed
-    # below it they couldn't reach the scan anyway, and would parse their columns a second time.
-    counted = typed.observe(f"staging_{uuid.uuid4().hex}", F.count_if(~is_placeable()).alias("unplaceable_rows"))
-    return counted.where(is_placeable())
+    if not strict:
+        return _counting_unplaceable(type_laps(raw)).where(is_placeable())
+    checked = _counting_unplaceable(raw.select(*map(typed_value, LAP_COLUMNS), _first_complaint().alias("complaint")))
+    # A filter rather than failing casts, so that it also covers columns which a later step doesn't read.
+    is_readable_or_fails = F.when(F.isnull("complaint"), True).otherwise(F.raise_error(F.col("complaint")))
+    return checked.where(is_readable_or_fails).drop("complaint")
 
 
 def raw_rows_of(raw: DataFrame, keys: DataFrame) -> DataFrame:
@@ -79,8 +80,17 @@ def unplaceable_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("unreadable_columns", names).where(F.col("unreadable_columns") != "")
 
 
-def _is_readable_or_fail() -> Column:
-    """A filter rather than a cast, so that it also covers columns which a later step doesn't read."""
+def _counting_unplaceable(typed: DataFrame) -> DataFrame:
+    """Add a metric for listeners and stream progress, which also keeps later filters above the typing.
+
+    Pushed below it, a filter still couldn't reach the scan. It would parse its columns a second time,
+    and each of them would double the constraints that the optimizer works through.
+    """
+    return typed.observe(f"staging_{uuid.uuid4().hex}", F.count_if(~is_placeable()).alias("unplaceable_rows"))
+
+
+def _first_complaint() -> Column:
+    """A message about the raw row's first unreadable number or required column; null if there is none."""
     complaints = []
     for column in LAP_COLUMNS:
         text, is_lost = F.col(column.raw_name), typed_value(column).isNull()
@@ -89,5 +99,4 @@ def _is_readable_or_fail() -> Column:
             complaints.append(F.when(is_lost, complaint))
         elif column.type in ("double", "int"):
             complaints.append(F.when(is_lost & ~parsing.is_placeholder(text), complaint))
-    first_complaint = F.coalesce(*complaints)
-    return F.when(first_complaint.isNull(), True).otherwise(F.raise_error(first_complaint))
+    return F.coalesce(*complaints)

@@ -60,6 +60,16 @@ def test_nothing_is_built_downstream_of_a_failure(warehouse):
     assert existing(warehouse) == []
 
 
+def test_strict_staging_also_works_on_later_loads(warehouse):
+    for lap in "12":
+        warehouse.table(RAW).append(raw_laps({}, {"lapnumber": lap, "driver": "BBB"}))
+        build(warehouse, ["stg"], strict=True)
+    warehouse.table(RAW).append(raw_laps({"lapnumber": "3", "position": "DNF"}))
+    with pytest.raises(Exception, match="Unreadable position"):
+        build(warehouse, ["stg"], strict=True)
+    assert tuples(warehouse.table(STAGING).read(), "driver", "lap_number") == [("AAA", 1), ("BBB", 1), ("BBB", 2)]
+
+
 def test_layers_and_tables_can_be_selected(warehouse):
     warehouse.table(RAW).append(raw_laps({}))
     with pytest.raises(LookupError, match=STAGING.name):
