@@ -15,6 +15,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made, with all that it holds."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def write_marked(rows: DataFrame, folder: str) -> None:
     """Write Parquet to a new folder and mark it once it is complete, even where the cluster turns such marks off."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

@@ -1,36 +1,38 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.operators.groups import max_group_rows
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import measure_while, store
+from lapforge.operators.lineage import measure_while, release, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``: each ``node`` linked to another, and as ``component`` one node of its component.
+    """For undirected edges ``(a, b)``: each ``node`` linked to another, and as ``component`` the lowest that it reaches.
 
-    Every pass merges each node into its neighbour with the lowest hash. The graph shrinks by a constant
-    factor per pass on average, so even a long chain takes only logarithmically many. The passes stop
-    once the remaining edges are counted to fit into a task, which finishes them.
+    Every pass merges each node into its first neighbour, until no edge is left. The passes take turns at
+    ordering nodes by value, which collapses a star around its lowest node at once, and by a fresh hash,
+    which shrinks any graph by a constant factor on average. Even a long chain takes logarithmically many.
     """
     graph, size = _store_edges(edges)
     merges = []
-    while size > max_group_rows(edges.sparkSession):
-        merge = store(_lowest_neighbours(graph, seed=len(merges)))
-        merges.append(merge)
+    while size or not merges:
+        merges.append(store(_first_neighbours(graph, len(merges))))
+        renamed = graph
         for end in ("a", "b"):
-            graph = attach(graph, merge.toDF(end, f"merged_{end}"), [end], "inner")
-        graph, size = _store_edges(graph.select("merged_a", "merged_b").toDF("a", "b"))
+            renamed = attach(renamed, merges[-1].toDF(end, f"merged_{end}"), [end], "inner")
+        contracted, size = _store_edges(renamed.select("merged_a", "merged_b").toDF("a", "b"))
+        release(graph)
+        graph = contracted
 
-    components = _finish(graph)
-    for merge in reversed(merges):
-        merged_further = attach(merge, components.toDF("component", "final"), ["component"])
-        components = merged_further.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        merged_further = attach(merge, labels.toDF("label", "final"), ["label"])
+        labels = merged_further.select("node", F.coalesce("final", "label").alias("label"))
+    labels = store(labels)
+    release(graph, *merges)
+    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return attach(labels, lowest, ["label"]).drop("label")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -39,29 +41,13 @@ def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["edges"]
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+def _first_neighbours(graph: DataFrame, passes: int) -> DataFrame:
     """Every node counts among its own neighbours."""
     either_end = F.explode(F.array("a", "b"))
-    priority = F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour")
+    order = F.xxhash64("neighbour", F.lit(passes)) if passes % 2 else F.col("neighbour")
     return (
         graph.withColumn("node", either_end)
         .withColumn("neighbour", either_end)
         .groupBy("node")
-        .agg(F.min_by("neighbour", priority).alias("component"))
+        .agg(F.min_by("neighbour", order).alias("label"))
     )
-
-
-def _finish(graph: DataFrame) -> DataFrame:
-    def label(edges: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-        ends, parent = codes.reshape(2, -1), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-            ends = parent[ends]
-        return pd.DataFrame({"node": nodes, "component": nodes[parent]})
-
-    node_type = dict(graph.dtypes)["a"]
-    remainder = graph.groupBy(F.lit(True).alias("remainder"))
-    return remainder.applyInPandas(label, f"node {node_type}, component {node_type}")

@@ -60,7 +60,7 @@ def pin(lookup: DataFrame, **measures: Column) -> Pinned:
 def _row_bytes(rows: DataFrame) -> Column:
     total = F.lit(_BYTES_PER_VALUE * len(rows.columns))
     for name, data_type in rows.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             total += F.coalesce(F.octet_length(name), F.lit(0))
         elif data_type.startswith(("array", "map", "struct")):
             total += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))

@@ -2,18 +2,38 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from lapforge.folders import qualified
+from lapforge.folders import qualified, remove_folder
 from lapforge.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Outcome = TypeVar("Outcome")
 
+# The folder behind each result of store(). Only these are ever removed.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class ScratchScope:
+    """What :func:`store` has written since :func:`scratch_scope` was entered."""
+
+    def __init__(self) -> None:
+        self.stored: list[DataFrame] = []
+
+    def release_all_but(self, result: DataFrame) -> None:
+        """Remove the intermediate results that led to a stored result."""
+        release(*(rows for rows in self.stored if rows is not result and rows in _STORED))
+
+
+_SCOPES: ContextVar[tuple[ScratchScope, ...]] = ContextVar("scratch_scopes", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -50,7 +70,28 @@ def store(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STORED[stored] = folder
+    for scope in _SCOPES.get():
+        scope.stored.append(stored)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind results of :func:`store` that nothing will read again."""
+    for rows in stored:
+        remove_folder(rows.sparkSession, _STORED.pop(rows))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Keep track of what the operators called within store, which their caller otherwise couldn't release."""
+    scope = ScratchScope()
+    token = _SCOPES.set((*_SCOPES.get(), scope))
+    try:
+        yield scope
+    finally:
+        _SCOPES.reset(token)
 
 
 def measure_while(
