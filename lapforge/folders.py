@@ -9,6 +9,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The qualified path with its special characters escaped, as libraries other than Spark expect it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, hadoop_path = _locate(spark, path)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lapforge.functions.columns import known
 from lapforge.models.staging import is_placeable, raw_rows_of, stage_laps, type_laps
 from lapforge.models.tables import TRACKED_COLUMNS
-from lapforge.operators.increments import in_races_of
 from lapforge.operators.joins import matching, pin
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.operators.partitions import spread
@@ -57,12 +56,15 @@ def unidentified_laps(staged: DataFrame) -> DataFrame:
 
 
 def lap_changes(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
-    """The delivered laps that take effect, with ``action`` "inserted" or "updated". Stale rows and repeats don't."""
+    """The delivered laps that take effect, with ``action`` "inserted" or "updated". Stale rows and repeats don't.
+
+    Of the ``current`` laps, those of the delivery's races are enough.
+    """
     if current is None:
         return latest_laps(delivery).withColumn("action", F.lit("inserted"))
     offered = delivery.where(is_identified())
     keys = pin(offered.select(*LAP).distinct())
-    holders = matching(in_races_of(current, keys.rows), keys.rows).select(*STAGED_LAPS)
+    holders = matching(current, keys.rows).select(*STAGED_LAPS)
     rivals = offered.withColumn("is_stored", F.lit(False)).unionByName(holders.withColumn("is_stored", F.lit(True)))
     action = F.when(F.bool_or("is_stored"), "updated").otherwise("inserted").alias("action")
     # The flag comes last in the comparison, so that a stored row wins against its own copy.

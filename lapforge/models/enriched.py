@@ -18,9 +18,14 @@ _TIE_BREAKERS = tuple(name for name in STAGED_LAPS if name not in (*STINT, *_LAP
 def enrich_laps(staged: DataFrame) -> DataFrame:
     """One row per staged row, with flags, ``stint_lap_number`` and ``gap_to_fastest_lap_sec``.
 
-    Both measures look at laps of every kind, so ``staged`` must hold whole races.
+    Both measures look at laps of every kind, so ``staged`` must hold whole races. It is read twice: in five
+    columns for the fastest laps and the sizes of the stints, and then in full.
     """
-    return with_flags(with_gap_to_fastest(with_stint_lap_number(staged), among=staged)).select(*ENRICHED.layout)
+    stints = staged.groupBy(*STINT).agg(F.count("*").alias("rows"), F.min("lap_time_sec").alias("best_sec"))
+    races = stints.groupBy(*RACE).agg(F.max("rows").alias("rows"), F.min("best_sec").alias("race_best_sec"))
+    fastest = pin(races, largest=F.max("rows"))
+    numbered = with_stint_lap_number(staged, fastest.measured["largest"] or 0)
+    return with_flags(_with_gap(numbered, fastest.rows.drop("rows"))).select(*ENRICHED.layout)
 
 
 def enrich_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -35,9 +40,9 @@ def with_flags(laps: DataFrame) -> DataFrame:
     return laps.withColumns({"is_green_flag_lap": is_green(), "is_pit_lap": is_pit_lap(), "is_outlap": is_outlap()})
 
 
-def with_stint_lap_number(laps: DataFrame) -> DataFrame:
+def with_stint_lap_number(laps: DataFrame, largest_stint: int | None = None) -> DataFrame:
     """Number the rows of each stint from 1, whatever the pit columns say."""
-    return with_row_number(laps, STINT, (*_LAP_ORDER, *_TIE_BREAKERS), "stint_lap_number")
+    return with_row_number(laps, STINT, (*_LAP_ORDER, *_TIE_BREAKERS), "stint_lap_number", largest_stint)
 
 
 def continue_stints(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -53,5 +58,9 @@ def with_gap_to_fastest(laps: DataFrame, among: DataFrame) -> DataFrame:
     An aggregate that is joined back rather than a window, which would put a mass race into one task.
     """
     fastest = pin(among.groupBy(*RACE).agg(F.min("lap_time_sec").alias("race_best_sec")))
+    return _with_gap(laps, fastest.rows)
+
+
+def _with_gap(laps: DataFrame, fastest: DataFrame) -> DataFrame:
     gap = F.col("lap_time_sec") - F.col("race_best_sec")
-    return attach(laps, fastest.rows, RACE).withColumn("gap_to_fastest_lap_sec", gap).drop("race_best_sec")
+    return attach(laps, fastest, RACE).withColumn("gap_to_fastest_lap_sec", gap).drop("race_best_sec")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.functions.columns import known, widened
+from lapforge.functions.laps import CLEAN_COLUMNS
 from lapforge.models.enriched import with_flags, with_gap_to_fastest
 from lapforge.models.tables import RACE_SUMMARY, SECTORS, SPEED_TRAPS, TYRE_STRATEGY
 from lapforge.operators.joins import attach
@@ -11,6 +12,8 @@ from lapforge.schemas import ENTRY, LABELLED_ENTRY, STINT
 
 # Degradation compares this many laps at either end of a stint.
 STINT_END_LAPS = 3
+# The staged columns that the race summary rests on.
+SUMMARY_COLUMNS = (*LABELLED_ENTRY, "lap_number", "position", "stint", "tyre_compound", "loaded_at", *CLEAN_COLUMNS)
 
 
 def race_pace(enriched: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Staging: from all-text raw rows to typed laps."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapforge.functions import parsing
 from lapforge.functions.columns import known, unfused
-from lapforge.operators.joins import matching
+from lapforge.operators.joins import excluding, matching
 from lapforge.schemas import LAP_COLUMNS, STAGED_LAPS, LapColumn
 
 # A row that can't be placed in a race and a load is of no use downstream.
@@ -68,9 +68,12 @@ def stage_laps(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def raw_rows_of(raw: DataFrame, keys: DataFrame) -> DataFrame:
     """The raw rows that match one of the staged ``keys``. Only the key is typed to find them."""
-    names = keys.columns
-    typed_key = {f"typed_{column.name}": typed_value(column) for column in LAP_COLUMNS if column.name in names}
-    return matching(raw.withColumns(typed_key), keys.toDF(*(f"typed_{name}" for name in names))).drop(*typed_key)
+    return _by_typed_key(matching, raw, keys)
+
+
+def without_raw_rows_of(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """The raw rows other than :func:`raw_rows_of`."""
+    return _by_typed_key(excluding, raw, keys)
 
 
 def unplaceable_rows(raw: DataFrame) -> DataFrame:
@@ -80,6 +83,12 @@ def unplaceable_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("unreadable_columns", names).where(F.col("unreadable_columns") != "")
 
 
+def _by_typed_key(choose: Callable[[DataFrame, DataFrame], DataFrame], raw: DataFrame, keys: DataFrame) -> DataFrame:
+    names = keys.columns
+    typed_key = {f"typed_{column.name}": typed_value(column) for column in LAP_COLUMNS if column.name in names}
+    return choose(raw.withColumns(typed_key), keys.toDF(*(f"typed_{name}" for name in names))).drop(*typed_key)
+
+
 def _counting_unplaceable(typed: DataFrame) -> DataFrame:
     """Add a metric for listeners and stream progress, which also keeps later filters above the typing.
 

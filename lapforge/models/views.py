@@ -1,19 +1,28 @@
 """The layers computed straight from a data folder, for reports that have no warehouse to read from."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapforge.functions.laps import CLEAN_COLUMNS
 from lapforge.models import marts
 from lapforge.models.current import latest_values
-from lapforge.models.enriched import with_flags, with_gap_to_fastest, with_stint_lap_number
+from lapforge.models.enriched import enrich_laps, with_flags
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import ENRICHED, RACE_PACE, RACE_SUMMARY, STAGING, TYRE_STRATEGY
 from lapforge.operators.lineage import store
 from lapforge.operators.partitions import spread
-from lapforge.schemas import STAGED_LAPS, struct_type
+from lapforge.schemas import LAP, STAGED_LAPS, struct_type
 from lapforge.sources.inputs import Inputs
 
+# The staged columns that decide which rows the five tables have, and columns known to rest on these alone.
+# Asking for any other column is right too; it only has all columns typed.
+_CORE_COLUMNS = (*LAP, *CLEAN_COLUMNS, "event_name", "session_type", "team", "stint", "tyre_compound", "loaded_at")
+_FROM_CORE_COLUMNS = (
+    *("is_green_flag_lap", "is_pit_lap", "is_outlap", "stint_lap_number", "total_green_flag_laps"),
+    *("stint_start_lap", "stint_end_lap", "stint_lap_count"),
+)
+
 
 def staged_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed laps, repeats included."""
@@ -25,20 +34,24 @@ def current_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return latest_values(Inputs(spark, data_dir).raw_laps(), *columns)
 
 
-def all_models(spark: SparkSession, data_dir: str, typed: Iterable[str] = tuple(STAGED_LAPS)) -> dict[str, DataFrame]:
-    """What a first build would store in each of the five tables, by table name.
+def all_models(spark: SparkSession, data_dir: str, needed: Mapping[str, Collection[str]]) -> dict[str, DataFrame]:
+    """The ``needed`` columns of what a first build would store, by table name.
 
-    The raw laps are typed once. A caller that depends on only some staged columns can name them in
-    ``typed``; the others, and what is computed from them, are then null.
+    The raw laps are typed and stored once, without their sector times, speeds and other details
+    unless one of the needed columns could rest on those.
     """
-    staged = store(staged_laps(spark, data_dir).select(*typed)).to(struct_type(STAGED_LAPS))
-    flagged = with_flags(staged)
-    numbered = with_stint_lap_number(flagged)
-    enriched = with_gap_to_fastest(numbered, among=staged)
-    return {
+    columns = {name for names in needed.values() for name in names}
+    staged = staged_laps(spark, data_dir)
+    if columns <= {*_CORE_COLUMNS, *_FROM_CORE_COLUMNS}:
+        staged = store(staged.select(*_CORE_COLUMNS)).to(struct_type(STAGED_LAPS))
+    else:
+        staged = store(staged)
+    enriched = enrich_laps(staged)
+    models = {
         STAGING.name: staged,
-        ENRICHED.name: enriched.select(*ENRICHED.layout),
+        ENRICHED.name: enriched,
         RACE_PACE.name: marts.race_pace(enriched),
-        TYRE_STRATEGY.name: marts.tyre_strategy(numbered),
-        RACE_SUMMARY.name: marts.race_summary(flagged),
+        TYRE_STRATEGY.name: marts.tyre_strategy(enriched),
+        RACE_SUMMARY.name: marts.race_summary(with_flags(staged)),
     }
+    return {name: models[name].select(*names) for name, names in needed.items()}

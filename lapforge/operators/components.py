@@ -8,7 +8,7 @@ from lapforge.operators.lineage import measure_while, release, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``: each ``node`` linked to another, and as ``component`` the lowest that it reaches.
+    """For undirected edges ``(a, b)``: each ``node`` linked to another, and as ``component`` the lowest it reaches.
 
     Every pass merges each node into its first neighbour, until no edge is left. The passes take turns at
     ordering nodes by value, which collapses a star around its lowest node at once, and by a fresh hash,

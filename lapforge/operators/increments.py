@@ -4,27 +4,29 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapforge.functions.columns import any_of
+from lapforge.functions.columns import all_of, any_of
 from lapforge.operators.joins import excluding, matching, pin
+from lapforge.operators.ordered import greatest_of, with_preceding
 from lapforge.schemas import RACE
 
-# Up to this many races are named in a filter; more are joined.
+# Up to this many races are named in a filter. More are joined, after a filter that skips the widest gaps between them.
 MAX_NAMED_RACES = 500
+MAX_SKIPPED_GAPS = 32
 
 
 def in_races_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored rows of the races that occur in ``arrived``.
 
-    A usual delivery holds a few races. As a filter they reach the Parquet scan, which then skips the
-    row groups of all earlier loads by their statistics.
+    However many they are, a filter reaches the Parquet scan, which then skips the row groups and pages of
+    other races by their statistics.
     """
     races = arrived.select(*RACE).distinct()
     named = races.take(MAX_NAMED_RACES + 1)
     if len(named) > MAX_NAMED_RACES:
-        return matching(stored, pin(races).rows)
+        return _in_many_races(stored, races)
     rounds = defaultdict(list)
     for year, round_number in named:
         rounds[year].append(round_number)
@@ -42,6 +44,23 @@ def surely_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
     return excluding(arrived, pin(blocked).rows)
 
 
+def _in_many_races(stored: DataFrame, races: DataFrame) -> DataFrame:
+    year, number, race, previous = F.col("year"), F.col("round_number"), F.struct(*RACE), F.col("previous")
+
+    def up_to(last: Row) -> Column:
+        return (year < last.year) | ((year == last.year) & (number <= last.round_number))
+
+    def onward(first: Row) -> Column:
+        return (year > first.year) | ((year == first.year) & (number >= first.round_number))
+
+    races, _, ends = pin(races, first=F.min(race), last=F.max(race))
+    widest_first = (previous.year == year, previous.round_number.cast("double") - number)
+    neighbours = with_preceding(races.withColumn("all", F.lit(0)), ["all"], RACE, previous=greatest_of(race))
+    gaps = neighbours.where(previous.isNotNull()).orderBy(*widest_first).take(MAX_SKIPPED_GAPS)
+    outside_gaps = all_of(up_to(gap.previous) | onward(gap) for gap in gaps)
+    return matching(stored.where(onward(ends["first"]) & up_to(ends["last"]) & outside_gaps), races)
+
+
 def _possibly_stored(keys: DataFrame, stored: DataFrame) -> DataFrame:
     """Spark runs ``NOT IN`` over several columns as a nested loop on a broadcast; this is one equi-join.
 

@@ -1,10 +1,13 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -17,28 +20,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Outcome = TypeVar("Outcome")
 
-# The folder behind each result of store(). Only these are ever removed.
+# The folder behind each result of store(), which is the only way for release() to come by a path.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-class ScratchScope:
-    """What :func:`store` has written since :func:`scratch_scope` was entered."""
-
-    def __init__(self) -> None:
-        self.stored: list[DataFrame] = []
-
-    def release_all_but(self, result: DataFrame) -> None:
-        """Remove the intermediate results that led to a stored result."""
-        release(*(rows for rows in self.stored if rows is not result and rows in _STORED))
-
-
-_SCOPES: ContextVar[tuple[ScratchScope, ...]] = ContextVar("scratch_scopes", default=())
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir() or ""
@@ -47,13 +37,35 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapforge-"))
+        own_folder = tempfile.mkdtemp(prefix="lapforge-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path that nothing has used yet, inside the shared folder."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, inside the shared folder. It lasts as long as the current scope, if any."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    at_end_of_scope(partial(remove_folder, spark, folder))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders and close the sandboxes that were made within it.
+
+    Results that rest on them must be consumed or written within the block. Outside any scope they are
+    kept, since a lazy result may be read at any time.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Have the innermost :func:`scratch_scope`, if there is one, call this when it ends."""
+    if scope := _SCOPE.get():
+        scope.callback(clean_up)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,12 +80,17 @@ def store(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which multiplies with every pass of a loop
     that joins; a written table is known by its real size.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return store_result(rows.sparkSession, lambda: rows)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and then remove whatever it stored on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
     _STORED[stored] = folder
-    for scope in _SCOPES.get():
-        scope.stored.append(stored)
     return stored
 
 
@@ -83,17 +100,6 @@ def release(*stored: DataFrame) -> None:
         remove_folder(rows.sparkSession, _STORED.pop(rows))
 
 
-@contextmanager
-def scratch_scope() -> Iterator[ScratchScope]:
-    """Keep track of what the operators called within store, which their caller otherwise couldn't release."""
-    scope = ScratchScope()
-    token = _SCOPES.set((*_SCOPES.get(), scope))
-    try:
-        yield scope
-    finally:
-        _SCOPES.reset(token)
-
-
 def measure_while(
     action: Callable[[DataFrame], Outcome], rows: DataFrame, /, **measures: Column
 ) -> tuple[Outcome, dict[str, Any]]:

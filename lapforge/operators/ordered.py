@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapforge.operators.groups import by_group_size
+from lapforge.operators.groups import by_group_size, max_group_rows
 from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import materialize
 from lapforge.session import SHUFFLE_PARTITIONS
@@ -57,8 +57,13 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Order, **folds:
     )
 
 
-def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1. Rows that tie are numbered in any order."""
+def with_row_number(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, largest_group: int | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1. Rows that tie are numbered in any order.
+
+    A caller that has measured the ``largest_group`` already can spare the pass that counts.
+    """
 
     def in_one_window(part: DataFrame) -> DataFrame:
         return part.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
@@ -69,6 +74,8 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: s
         counted = _fold_in_slices(distinct, group, [*order, "_row"], {name: sum_of(F.lit(1))})
         return counted.withColumn(name, (F.col(name) + 1).cast("int")).drop("_row")
 
+    if largest_group is not None and largest_group <= max_group_rows(rows.sparkSession):
+        return in_one_window(rows)
     return by_group_size(rows, group, in_one_window, in_slices)
 
 

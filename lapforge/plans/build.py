@@ -26,6 +26,7 @@ from lapforge.models.tables import (
     TYRE_STRATEGY,
 )
 from lapforge.operators.increments import surely_new
+from lapforge.operators.lineage import store
 from lapforge.operators.partitions import spread
 from lapforge.plans.steps import catch_up, side_by_side
 from lapforge.schemas import ENTRY, LAP, RACE, STINT
@@ -69,7 +70,9 @@ def build_staging(warehouse: Warehouse, strict: bool = False) -> None:
     raw, staging, quarantine = map(warehouse.table, (RAW, STAGING, STAGING_QUARANTINE))
 
     def append_laps(arrived: DataFrame, progress: Progress) -> Written:
-        return staging.append(_unseen(stage_laps(spread(arrived), strict), staging, LAP), progress)
+        laps = stage_laps(spread(arrived), strict)
+        # Finding the new laps takes several passes, which shouldn't each parse the text again.
+        return staging.append(surely_new(store(laps), staging.read(), LAP) if staging.exists() else laps, progress)
 
     def append_unplaceable(arrived: DataFrame, progress: Progress) -> Written:
         return quarantine.append(unplaceable_rows(arrived), progress)

@@ -9,7 +9,7 @@ from lapforge.models.current import lap_changes, revision_history, unidentified_
 from lapforge.models.marts import race_pace_of_staged
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import CURRENT_RACE_PACE, LATEST, LATEST_QUARANTINE, RAW, REVISION_HISTORY
-from lapforge.operators.increments import in_races_of
+from lapforge.operators.lineage import scratch_scope, store
 from lapforge.operators.partitions import spread
 from lapforge.plans.steps import catch_up, side_by_side
 from lapforge.schemas import RACE
@@ -36,8 +36,12 @@ def merge_latest_laps(warehouse: Warehouse) -> None:
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, progress: Progress | None = None) -> Written:
     """Upsert raw rows into the table of current laps. Merging the same rows again changes nothing."""
     latest = warehouse.table(LATEST)
-    current = latest.read() if latest.last_run() else None
-    return latest.upsert(lap_changes(stage_laps(spread(delivery)), current), progress)
+    staged, current = stage_laps(spread(delivery)), None
+    with scratch_scope():
+        if latest.last_run():
+            staged = store(staged)
+            current = latest.read_races_of(staged)
+        return latest.upsert(latest.in_key_order(lap_changes(staged, current)), progress)
 
 
 def refresh_current_pace(warehouse: Warehouse) -> None:
@@ -53,7 +57,7 @@ def refresh_current_pace(warehouse: Warehouse) -> None:
     laps, changed_races = latest.read(last_run=available), None
     if mart.exists():
         changed_races = latest.changed_keys(consumed + 1, available).select(*RACE).distinct()
-        laps = in_races_of(laps, changed_races)
+        laps = latest.read_races_of(changed_races)
     written = mart.upsert(race_pace_of_staged(laps), Progress(LATEST.name, available), clear=changed_races)
     log.info("Refreshed %s in run %d.", mart.name, written.run_number)
 

@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lapforge.operators.lineage import scratch_scope
 from lapforge.sources.tables import Progress, Table, Written
 
 log = logging.getLogger(__name__)
@@ -18,13 +20,14 @@ def catch_up(target: Table, source: Table, write: Callable[[DataFrame, Progress]
     if consumed >= available:
         log.info("%s is up to date.", target.name)
         return
-    written = write(source.read(consumed + 1, available), Progress(source.spec.name, available))
+    with scratch_scope():
+        written = write(source.read(consumed + 1, available), Progress(source.spec.name, available))
     log.info("Wrote %d rows to %s.", written.row_count, target.name)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent steps at the same time. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     for outcome in outcomes:
         outcome.result()

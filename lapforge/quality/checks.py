@@ -4,6 +4,7 @@ A report takes ``tables``, a DataFrame per model name, and a suite with the chec
 checks of one kind on a table share a single scan.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -37,6 +38,12 @@ class TableChecks:
     not_null: Sequence[str] = ()
     accepted_values: Sequence[AcceptedValues] = ()
 
+    def columns_read(self, columns: Iterable[str]) -> list[str]:
+        """Which of the table's columns the checks, and the reports on them, may read."""
+        in_conditions = (re.findall(r"\w+", f"{check.column} {check.where}".lower()) for check in self.accepted_values)
+        named = {*RACE, "loaded_at", *self.unique_key, *self.not_null}.union(*in_conditions)
+        return [column for column in columns if column in named]
+
 
 Tables = Mapping[str, DataFrame]
 Suite = Sequence[TableChecks]

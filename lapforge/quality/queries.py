@@ -4,37 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS
 from lapforge.models.current import latest_values
-from lapforge.models.tables import SECTOR_TIMES
+from lapforge.models.tables import MODELS, SECTOR_TIMES
 from lapforge.models.views import all_models, current_laps, staged_laps
 from lapforge.operators.partitions import spread
 from lapforge.plans.queries import mart_race_summary_append
 from lapforge.quality import checks, laps, loads
 from lapforge.quality.suite import standard_suite
-from lapforge.schemas import LAP
 from lapforge.sources.inputs import Inputs
 
-# The staged columns that the standard suite checks, or that decide which rows the marts have.
-_BEHIND_DATA_TESTS = (*LAP, *CLEAN_COLUMNS, "event_name", "session_type", "team", "stint", "tyre_compound", "loaded_at")
-
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the forty data tests."""
-    return checks.report(all_models(spark, data_dir, _BEHIND_DATA_TESTS), standard_suite())
+    return checks.report(_checked_models(spark, data_dir), standard_suite())
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the uniqueness tests."""
-    return checks.duplicate_keys(all_models(spark, data_dir, _BEHIND_DATA_TESTS), standard_suite())
+    return checks.duplicate_keys(_checked_models(spark, data_dir), standard_suite())
 
 
 def dq_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the not-null tests by table, column and race."""
-    return checks.null_failures(all_models(spark, data_dir, _BEHIND_DATA_TESTS), standard_suite())
+    return checks.null_failures(_checked_models(spark, data_dir), standard_suite())
 
 
 def dq_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the accepted-values tests."""
-    return checks.rejected_values(all_models(spark, data_dir, _BEHIND_DATA_TESTS), standard_suite())
+    return checks.rejected_values(_checked_models(spark, data_dir), standard_suite())
 
 
 def round_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +80,9 @@ def stint_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a team with its most used one."""
     return laps.team_spellings(staged_laps(spark, data_dir))
+
+
+def _checked_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    layouts = {model.name: model.layout for model in MODELS}
+    needed = {table.model: table.columns_read(layouts[table.model]) for table in standard_suite()}
+    return all_models(spark, data_dir, needed)

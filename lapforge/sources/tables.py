@@ -11,19 +11,26 @@ No file is ever overwritten or deleted. A table expects one writer at a time.
 import re
 import threading
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.folders import finished_writes, make_folder, write_marked
-from lapforge.glossary import COLUMN_NOTES
+from lapforge.functions.columns import holds
+from lapforge.operators.increments import in_races_of
+from lapforge.operators.joins import attach
 from lapforge.operators.lineage import measure_while
-from lapforge.schemas import Layout, struct_type
+from lapforge.schemas import RACE, Layout, struct_type
+from lapforge.sources.sql_text import column_list, quoted
 
 SEED_RUN = 0
+# A stream merges its table's newest runs whenever this many of them stand for about as many batches each.
+MERGE_FAN_IN = 8
 
 _RUN_FOLDER = re.compile(r"run-(?P<number>\d+)-(?P<input>.+)-at-(?P<started>\d+)")
 _DROP_FOLDER = re.compile(r"dropped-at-(?P<started>\d+)")
@@ -66,6 +73,7 @@ class Written(NamedTuple):
 
 
 _UNTRACKED = Progress("load", 0)
+# A snapshot stands for all runs from its offset up to itself.
 _SNAPSHOT = Progress("snapshot", 0)
 _RUN_COLUMNS = {"run_number": "int", "run_input": "string"}
 
@@ -90,6 +98,7 @@ class Table:
         self._stored_layout = spec.layout
         self._registered = False
         self._registering = threading.RLock()
+        self._remembered_runs: dict[int, Progress] | None = None
 
     def exists(self) -> bool:
         """Whether there is anything to read, even if it has no rows."""
@@ -97,6 +106,8 @@ class Table:
 
     def runs(self) -> dict[int, Progress]:
         """What each committed run consumed, by run number."""
+        if self._remembered_runs is not None:
+            return dict(self._remembered_runs)
         if not self._is_stored():
             return {}
         runs = {}
@@ -105,6 +116,12 @@ class Table:
             runs[int(number)] = Progress.parse(label)
         return runs
 
+    def claim(self) -> None:
+        """Create the table if need be, and from now on keep its runs in memory, as befits its only writer."""
+        self._remembered_runs = None
+        self.create()
+        self._remembered_runs = self.runs()
+
     def last_run(self) -> int:
         """The number of the newest run, 0 before the first."""
         return max(self.runs(), default=SEED_RUN)
@@ -116,7 +133,7 @@ class Table:
     def read(self, first_run: int = SEED_RUN, last_run: int | None = None, numbered: bool = False) -> DataFrame:
         """The rows of a range of runs, by default all so far. Later appends don't show in the result."""
         last_run = self.last_run() if last_run is None else last_run
-        if first_run > SEED_RUN or self._seed is None:
+        if first_run > SEED_RUN or self._seed is None or SEED_RUN in self.runs():
             rows = self._stored_rows(first_run, last_run)
         else:
             rows = self._seed.withColumn("run_number", F.lit(SEED_RUN))
@@ -124,6 +141,10 @@ class Table:
                 rows = rows.unionByName(self._stored_rows(first_run, last_run))
         return rows if numbered else rows.drop("run_number")
 
+    def read_written(self) -> DataFrame:
+        """The rows as each run wrote them, with their ``run_number``."""
+        return self.read(numbered=True)
+
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is missing. Any other trouble in reading it is raised."""
         return self.read() if self.exists() else self.no_rows()
@@ -140,6 +161,12 @@ class Table:
         """Replace a table that is only ever written whole. Readers see the old rows until the new ones are complete."""
         return self._write(rows, 1, _SNAPSHOT, replaces=bool(self.runs()))
 
+    def rewrite(self, number: int, change: Callable[[DataFrame], DataFrame]) -> Written:
+        """Replace what one run wrote by a function of it. Those who have consumed the run won't see it again."""
+        progress = self.runs().get(number)
+        rows = change(self.read_written().where(F.col("run_number") == number))
+        return self._write(rows, number, progress or _UNTRACKED, replaces=progress is not None)
+
     def create(self) -> None:
         """Create the table and its schema unless they exist."""
         if not self._is_stored():
@@ -150,7 +177,7 @@ class Table:
         """Take the table out of the catalog. Its files stay, with a marker that keeps them from being recovered."""
         if self._is_stored():
             self.spark.sql(f"DROP TABLE {self._stored_name}")
-            self._registered = False
+            self._registered, self._remembered_runs = False, None
             write_marked(self.no_rows(), f"{self._folder}/dropped-at-{time.time_ns()}")
 
     def _stored_rows(self, first_run: int, last_run: int) -> DataFrame:
@@ -173,7 +200,9 @@ class Table:
         if not is_stored:
             self._register()
         change = f"{_partition(number, progress)} SET" if replaces else f"ADD {_partition(number, progress)}"
-        self.spark.sql(f"ALTER TABLE {self._stored_name} {change} LOCATION {_quoted(folder)}")
+        self.spark.sql(f"ALTER TABLE {self._stored_name} {change} LOCATION {quoted(folder)}")
+        if self._remembered_runs is not None:
+            self._remembered_runs[number] = progress
         return Written(number, measured["rows"])
 
     def _require_stored(self) -> None:
@@ -193,22 +222,27 @@ class Table:
         """Register the last finished attempt of each run: a catalog without metastore forgets between sessions."""
         names = finished_writes(self.spark, self._folder)
         writes = filter(None, (_RUN_FOLDER.fullmatch(name) or _DROP_FOLDER.fullmatch(name) for name in names))
-        partitions = {}
+        runs, folders = {}, {}
         for write in sorted(writes, key=lambda write: int(write["started"])):
             if write.re is _DROP_FOLDER:
-                partitions.clear()
+                runs.clear()
             else:
-                number, location = int(write["number"]), _quoted(f"{self._folder}/{write.string}")
-                partitions[number] = f"{_partition(number, Progress.parse(write['input']))} LOCATION {location}"
-        if partitions:
-            self._register(*partitions.values())
+                number = int(write["number"])
+                runs[number], folders[number] = Progress.parse(write["input"]), quoted(f"{self._folder}/{write.string}")
+        if runs:
+            needed = sorted(runs.keys() - self._needless(runs))
+            self._register(*(f"{_partition(number, runs[number])} LOCATION {folders[number]}" for number in needed))
+
+    def _needless(self, runs: dict[int, Progress]) -> set[int]:
+        """The runs that the catalog may forget."""
+        return set()
 
     def _register(self, *partitions: str) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._schema_folder)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {quoted(self._schema_folder)}")
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self._stored_name} ({_described(self._stored_layout | _RUN_COLUMNS)})
+            CREATE TABLE IF NOT EXISTS {self._stored_name} ({column_list(self._stored_layout | _RUN_COLUMNS)})
             USING parquet PARTITIONED BY (run_number, run_input)
-            LOCATION {_quoted(self._folder)} COMMENT {_quoted(self.spec.description)}
+            LOCATION {quoted(self._folder)} COMMENT {quoted(self.spec.description)}
         """)
         if partitions:
             self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(partitions)}")
@@ -234,58 +268,114 @@ class UpsertTable(Table):
             versions = versions.unionByName(clear.withColumn("is_cleared", F.lit(True)), allowMissingColumns=True)
         return self.append(versions, progress)
 
-    def compact(self) -> Written:
-        """Write the current rows as one run, so that readers can pass over all runs before it."""
-        written = self.upsert(self.read(), _SNAPSHOT)
-        self._create_view(written.run_number)
+    def read_races_of(self, arrived: DataFrame) -> DataFrame:
+        """The current rows of the races in ``arrived``. No version of another race is compared, and few are read."""
+        last_run = self.last_run()
+        first_run = self._base_run(last_run)
+        versions = in_races_of(self._partitions(first_run, last_run), arrived)
+        return self._current(versions, first_run, last_run).select(*self.spec.layout)
+
+    def read_written(self) -> DataFrame:
+        """All versions of all keys, with their ``run_number``."""
+        return self._partitions(SEED_RUN, self.last_run())
+
+    def compact(self, first_run: int = SEED_RUN) -> Written:
+        """Merge the runs from ``first_run`` on, by default all, into one in key order that stands for them."""
+        runs = self.runs()
+        last_run = max(runs, default=SEED_RUN)
+        if first_run <= min(_live(runs), default=SEED_RUN):
+            written = self.upsert(self.in_key_order(self.read()), _SNAPSHOT)
+            self._create_view(written.run_number)
+        else:
+            newest = self._current(self._partitions(first_run, last_run), first_run, last_run, with_cleared=True)
+            written = self.append(self.in_key_order(newest), _SNAPSHOT._replace(offset=first_run))
+        # What this compaction replaces stays until the next one, for readers that are under way.
+        self._forget(runs, self._needless(runs))
         return written
 
+    def compact_newest(self) -> None:
+        """Merge the newest runs if enough of about equal span have piled up, as a counter carries a digit.
+
+        After n writes there are then O(log n) runs, and each row has been rewritten O(log n) times.
+        """
+        live = [SEED_RUN, *_live(self.runs())]
+        spans = [later - earlier for earlier, later in pairwise(live)]
+        while len(spans) >= MERGE_FAN_IN and spans[-MERGE_FAN_IN] < 2 * spans[-1]:
+            spans[-MERGE_FAN_IN:] = [sum(spans[-MERGE_FAN_IN:])]
+        if len(spans) < len(live) - 1:
+            self.compact(first_run=live[len(spans)])
+
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        """The rows in ranges of the key, so that each file holds few races and a filter on races skips the others."""
+        key = self.spec.upsert_key
+        return rows.repartitionByRange(*key).sortWithinPartitions(*key[: len(RACE)])
+
     def changed_keys(self, first_run: int, last_run: int) -> DataFrame:
-        """The keys that a range of runs wrote, compactions aside, possibly repeated."""
-        changes = self._partitions(first_run, last_run).where(F.col("run_input") != _SNAPSHOT.label)
+        """The keys that a range of runs wrote, possibly repeated. Compactions count only where runs are gone."""
+        changes = self._partitions(first_run, last_run)
+        if self.runs().keys() >= set(range(max(first_run, 1), last_run + 1)):
+            changes = changes.where(~F.col("run_input").startswith(f"{_SNAPSHOT.source}-"))
         return changes.select(*self.spec.upsert_key)
 
     def _stored_rows(self, first_run: int, last_run: int) -> DataFrame:
-        self._require_stored()
-        return self.spark.sql(self._current_rows_sql(max(first_run, self._base_run(last_run)), last_run))
+        first_run = max(first_run, self._base_run(last_run))
+        return self._current(self._partitions(first_run, last_run), first_run, last_run)
+
+    def _current(self, versions: DataFrame, first_run: int, last_run: int, with_cleared: bool = False) -> DataFrame:
+        key = self.spec.upsert_key
+        if last_run > first_run:
+            # The first run, usually by far the largest, replaces nothing and stays out of the aggregate.
+            later = versions.where(F.col("run_number") > first_run)
+            newest = later.groupBy(*key).agg(F.max("run_number").alias("newest_run"))
+            versions = attach(versions, newest, key).where(~holds(F.col("run_number") < F.col("newest_run")))
+        if with_cleared:
+            return versions
+        return versions.where(~F.col("is_cleared")).select(*self.spec.layout, "run_number")
+
+    def _needless(self, runs: dict[int, Progress]) -> set[int]:
+        """All that a compaction stands for, except the last run of each source, which tells how far that has come."""
+        last_of_source = {run.source: number for number, run in sorted(runs.items())}
+        return runs.keys() - {*_live(runs), *last_of_source.values()}
+
+    def _forget(self, runs: dict[int, Progress], numbers: set[int]) -> None:
+        if numbers:
+            partitions = ", ".join(_partition(number, runs[number]) for number in numbers)
+            self.spark.sql(f"ALTER TABLE {self._stored_name} DROP IF EXISTS {partitions}")
+            for number in numbers & (self._remembered_runs or {}).keys():
+                del self._remembered_runs[number]
 
     def _base_run(self, last_run: int) -> int:
         """The newest run up to ``last_run`` that holds the whole table."""
         compactions = (number for number, run in self.runs().items() if run == _SNAPSHOT and number <= last_run)
         return max(compactions, default=1)
 
-    def _current_rows_sql(self, first_run: int, last_run: int | None = None) -> str:
-        key = ", ".join(self.spec.upsert_key)
-        same_key = " AND ".join(f"version.{name} <=> newest.{name}" for name in self.spec.upsert_key)
-        in_range = f"run_number >= {first_run}" + ("" if last_run is None else f" AND run_number <= {last_run}")
-        # The first run, usually by far the largest, replaces nothing and stays out of the aggregate.
-        without_replaced = f"""
-            LEFT ANTI JOIN (
-                SELECT {key}, max(run_number) AS newest_run FROM {self._stored_name}
-                WHERE {in_range} AND run_number > {first_run} GROUP BY {key}
-            ) AS newest ON {same_key} AND run_number < newest_run
-        """
-        return f"""
-            SELECT {", ".join(self.spec.layout)}, run_number FROM {self._stored_name} AS version
-            {"" if first_run == last_run else without_replaced}
-            WHERE {in_range} AND NOT is_cleared
-        """
-
     def _register(self, *partitions: str) -> None:
         super()._register(*partitions)
         self._create_view(self._base_run(self.last_run()) if partitions else 1)
 
     def _create_view(self, first_run: int) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows_sql(first_run)}")
+        key = ", ".join(self.spec.upsert_key)
+        same_key = " AND ".join(f"version.{name} <=> newest.{name}" for name in self.spec.upsert_key)
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self.name} AS
+            SELECT {", ".join(self.spec.layout)}, run_number FROM {self._stored_name} AS version
+            LEFT ANTI JOIN (
+                SELECT {key}, max(run_number) AS newest_run FROM {self._stored_name}
+                WHERE run_number > {first_run} GROUP BY {key}
+            ) AS newest ON {same_key} AND run_number < newest_run
+            WHERE run_number >= {first_run} AND NOT is_cleared
+        """)
 
 
-def _described(layout: Layout) -> str:
-    return ", ".join(f"`{name}` {kind} COMMENT {_quoted(COLUMN_NOTES.get(name, ''))}" for name, kind in layout.items())
+def _live(runs: dict[int, Progress]) -> list[int]:
+    """The runs, in order, for which no later snapshot stands."""
+    live, covered_from = [], float("inf")
+    for number, run in sorted(runs.items(), reverse=True):
+        if number < covered_from:
+            live.append(number)
+            covered_from = run.offset if run.source == _SNAPSHOT.source else number
+    return live[::-1]
 
 
 def _partition(number: int, progress: Progress) -> str:
-    return f"PARTITION (run_number = {number}, run_input = {_quoted(progress.label)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION (run_number = {number}, run_input = {quoted(progress.label)})"

@@ -3,13 +3,31 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.folders import qualified
-from lapforge.operators.lineage import scratch_folder
+from lapforge.operators.lineage import at_end_of_scope, scratch_folder
+from lapforge.sources.sql_text import identifier
 from lapforge.sources.tables import Table, TableSpec, UpsertTable
 
+SESSION_CATALOG = "spark_catalog"
+
+
+@dataclass(frozen=True)
+class SchemaNames:
+    """After a ``prefix``, a schema has its layer's name, the one in ``renamed``, or else the ``default``."""
+
+    renamed: Mapping[str, str | None] = field(default_factory=dict)
+    default: str = "default"
+    prefix: str = ""
+
+    def of(self, layer: str | None) -> str:
+        """The schema that holds a layer."""
+        chosen = self.renamed.get(layer, layer) or ""
+        return self.prefix + (chosen.strip() or self.default)
+
 
 @dataclass
 class Warehouse:
@@ -17,7 +35,8 @@ class Warehouse:
 
     Attributes:
         location: Folder for the tables and stream checkpoints, on storage that all executors share.
-        catalog: Catalog to use in place of the session's current one.
+        catalog: Catalog to use in place of the session's current one. Partitions with a location of their own
+            need Spark's session catalog; for others, see :mod:`lapforge.plans.deploy`.
         schemas: Other schema names for some layers. A layer mapped to nothing uses the default schema.
         default_schema: Schema of the tables that have no layer.
         prefix: Put before every schema name, so that several warehouses can share a catalog.
@@ -34,6 +53,9 @@ class Warehouse:
     _tables: dict[TableSpec, Table] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
+        catalog = self.catalog or self.spark.catalog.currentCatalog()
+        if catalog.lower() != SESSION_CATALOG:
+            raise ValueError(f"These tables need {SESSION_CATALOG}. For a warehouse in {catalog}, deploy it there.")
         self.location = qualified(self.spark, self.location)
 
     def table(self, spec: TableSpec) -> Table:
@@ -42,8 +64,7 @@ class Warehouse:
 
     def schema_name(self, layer: str | None) -> str:
         """The schema that holds a layer."""
-        chosen = self.schemas.get(layer, layer) or ""
-        return self.prefix + (chosen.strip() or self.default_schema)
+        return SchemaNames(self.schemas, self.default_schema, self.prefix).of(layer)
 
     def stream_checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream keeps its offsets and state between starts."""
@@ -51,17 +72,23 @@ class Warehouse:
 
     def _open(self, spec: TableSpec) -> Table:
         name = self.schema_name(spec.layer)
-        schema = ".".join(_quoted(part) for part in (self.catalog, name) if part)
+        schema = identifier(self.catalog, name)
         if spec.upsert_key:
             return UpsertTable(self.spark, spec, schema, f"{self.location}/{name}")
         return Table(self.spark, spec, schema, f"{self.location}/{name}", self.seeds.get(spec))
 
 
 def sandbox(spark: SparkSession, seeds: Mapping[TableSpec, DataFrame] | None = None) -> Warehouse:
-    """A new warehouse in the shared checkpoint folder, for running jobs without touching real tables."""
+    """A new warehouse in the shared checkpoint folder, for running jobs without touching real tables.
+
+    Within a :func:`~lapforge.operators.lineage.scratch_scope` it is closed with the scope, and leaves nothing behind.
+    """
     prefix = f"sandbox_{uuid.uuid4().hex[:12]}_"
-    return Warehouse(spark, scratch_folder(spark), prefix=prefix, seeds=seeds or {})
+    warehouse = Warehouse(spark, scratch_folder(spark), SESSION_CATALOG, prefix=prefix, seeds=seeds or {})
+    at_end_of_scope(partial(_drop_schemas, spark, prefix))
+    return warehouse
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _drop_schemas(spark: SparkSession, prefix: str) -> None:
+    for (schema,) in spark.sql(f"SHOW SCHEMAS IN {SESSION_CATALOG} LIKE '{prefix}*'").collect():
+        spark.sql(f"DROP SCHEMA {identifier(SESSION_CATALOG, schema)} CASCADE")

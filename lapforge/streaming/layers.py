@@ -15,6 +15,7 @@ from lapforge.models.staging import is_placeable, stage_laps, typed_value, unpla
 from lapforge.models.tables import LATEST, RAW, STAGING, STAGING_QUARANTINE
 from lapforge.operators.increments import surely_new
 from lapforge.operators.joins import excluding, matching, pin
+from lapforge.operators.lineage import store
 from lapforge.operators.partitions import spread
 from lapforge.plans.corrections import merge_delivery
 from lapforge.plans.steps import side_by_side
@@ -39,7 +40,6 @@ def start_feed_ingest(
     raw, skipped = warehouse.table(RAW), warehouse.table(SKIPPED_ROUNDS)
     if not skipped.last_run():
         skipped.replace(loaded_rounds(raw.read_or_empty()))
-    raw.create()
     rounds = excluding(calendar, skipped.read())
 
     def append(batch: DataFrame, progress: Progress) -> None:
@@ -61,14 +61,13 @@ def run_staging(warehouse: Warehouse, raw: DataFrame) -> None:
 
     def append_laps(batch: DataFrame, progress: Progress) -> None:
         laps = stage_laps(spread(batch))
-        staging.append(laps if earlier is None else surely_new(laps, earlier, LAP), progress)
+        staging.append(laps if earlier is None else surely_new(store(laps), earlier, LAP), progress)
+
+    stage, set_aside = once_per_batch(staging, append_laps), once_per_batch(quarantine, quarantine.append)
 
     def append_both(batch: DataFrame, progress: Progress) -> None:
-        side_by_side(
-            warehouse.spark,
-            partial(once_per_batch(staging, append_laps), batch, progress),
-            partial(once_per_batch(quarantine, quarantine.append), unplaceable_rows(batch), progress),
-        )
+        unplaceable = unplaceable_rows(batch)
+        side_by_side(warehouse.spark, partial(stage, batch, progress), partial(set_aside, unplaceable, progress))
 
     start_stream(warehouse, _STAGING_STREAM, raw, append_both, every=None).awaitTermination()
     last_batch = staging.consumed(_STAGING_STREAM)
@@ -80,7 +79,6 @@ def run_staging(warehouse: Warehouse, raw: DataFrame) -> None:
 def start_latest_laps(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge each batch of raw rows into the table of current laps. The table itself is the only state."""
     latest = warehouse.table(LATEST)
-    latest.create()
     merge = once_per_batch(latest, partial(merge_delivery, warehouse))
     return start_stream(warehouse, "latest_laps_stream", raw, merge, every)
 
@@ -93,16 +91,18 @@ def start_race_summary(warehouse: Warehouse, raw: DataFrame, every: str | None =
     driver's rows are then finished from them.
     """
     totals, summary = warehouse.table(LIVE_ENTRY_TOTALS), warehouse.table(LIVE_RACE_SUMMARY)
-    summary.create()
+    store_totals = once_per_batch(totals, totals.upsert)
+    summary.claim()
 
     def revise(changed_totals: DataFrame, progress: Progress) -> None:
-        once_per_batch(totals, totals.upsert)(changed_totals, progress)
+        store_totals(changed_totals, progress)
         consumed, available = summary.consumed(totals.spec.name), totals.last_run()
         if consumed < available:
             touched = totals.read()
             if consumed >= 0:
-                entries = totals.changed_keys(consumed + 1, available).select(*ENTRY).distinct()
-                touched = matching(touched, pin(entries).rows)
+                entries = pin(totals.changed_keys(consumed + 1, available).select(*ENTRY).distinct()).rows
+                touched = matching(totals.read_races_of(entries), entries)
+            summary.compact_newest()
             summary.upsert(summary_from_totals(touched), Progress(totals.spec.name, available))
 
     running_totals = entry_totals(with_flags(stage_laps(raw)))

@@ -6,19 +6,27 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapforge.operators.lineage import scratch_scope
 from lapforge.session import SHUFFLE_PARTITIONS, is_local
-from lapforge.sources.tables import Progress, Table, TableSpec
+from lapforge.sources.tables import Progress, Table, TableSpec, UpsertTable
 from lapforge.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, Progress], object]
 
 
 def once_per_batch(table: Table, write: BatchWriter) -> BatchWriter:
-    """Skip ``write`` for a batch that the table holds already, as happens when a stream restarts."""
+    """Skip ``write`` for a batch that the table holds already, as happens when a stream restarts.
+
+    The stream becomes the table's only writer, and keeps an upserted table compacted as it goes.
+    """
+    table.claim()
 
     def guarded(batch: DataFrame, progress: Progress) -> None:
         if table.consumed(progress.source) < progress.offset:
-            write(batch, progress)
+            if isinstance(table, UpsertTable):
+                table.compact_newest()
+            with scratch_scope():
+                write(batch, progress)
         else:
             # The rows aren't needed, but stateful operators only save their state when they run.
             batch.write.format("noop").mode("append").save()
@@ -47,7 +55,6 @@ def start_stream(
 def start_upserts(warehouse: Warehouse, spec: TableSpec, aggregated: DataFrame, every: str | None) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, writing only the groups that each batch changes."""
     table = warehouse.table(spec)
-    table.create()
     return start_stream(warehouse, spec.name, aggregated, once_per_batch(table, table.upsert), every, mode="update")
 
 

@@ -131,7 +131,6 @@ def start_lap_windows(warehouse: Warehouse, feed: DataFrame, every: str | None =
 def start_pit_stops(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each of the :func:`paired_pit_stops` to a table once."""
     stops = warehouse.table(LIVE_PIT_STOPS)
-    stops.create()
     return start_stream(warehouse, stops.spec.name, paired_pit_stops(feed), once_per_batch(stops, stops.append), every)
 
 
@@ -142,14 +141,13 @@ def start_running_spells(warehouse: Warehouse, feed: DataFrame, every: str | Non
     Here the table is the state, and a batch replaces the spells of just the drivers it holds.
     """
     spells = warehouse.table(RUNNING_SPELLS)
-    spells.create()
 
     def extend(batch: DataFrame, progress: Progress) -> None:
         fragments = running_fragments(batch)
         if spells.last_run():
             fragments = materialize(fragments)
             touched = pin(fragments.select(*DRIVER_SESSION).distinct())
-            fragments = fragments.unionByName(matching(spells.read(), touched.rows))
+            fragments = fragments.unionByName(matching(spells.read_races_of(touched.rows), touched.rows))
         spells.upsert(merge_spells(fragments), progress)
 
     lap_starts = feed.select(*DRIVER_SESSION, "lapstartdate", "laptime")

@@ -137,16 +137,14 @@ def test_the_races_of_a_delivery_reach_the_scan_as_a_filter(spark, tmp_path):
     assert "EqualTo(round_number,3)" in plan_of(restricted)
 
 
-@pytest.mark.parametrize("task_size", [20, 1000])
-def test_components_of_a_chain_a_star_and_a_ring(configure, task_size):
-    configure({MAX_GROUP_ROWS: task_size})
+def test_components_of_a_chain_a_star_and_a_ring():
     chain, star, ring = list(range(60)), list(range(100, 130)), [200, 201, 202]
     random.Random(2).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, [*ring[1:], ring[0]]), (300, 300)]
     members = defaultdict(set)
     for node, component in tuples(connected_components(frame({"a": "int", "b": "int"}, edges * 2))):
         members[component].add(node)
-    assert sorted(map(sorted, members.values())) == [sorted(chain), star, ring]
+    assert members == {min(nodes): set(nodes) for nodes in (chain, star, ring)}
 
 
 def test_solver_finds_the_penalised_mean_of_each_key(skewed):

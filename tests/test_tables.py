@@ -1,5 +1,6 @@
 """Writes to warehouse tables are whole or absent, and survive a catalog that forgets."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapforge.glossary import COLUMN_NOTES
 from lapforge.models.tables import MODELS, RACE_SUMMARY
+from lapforge.sources import tables
 from lapforge.sources.tables import Progress, TableSpec
 from tests.comparing import tuples
 from tests.failures import reopened
@@ -115,6 +117,23 @@ def test_compaction_changes_no_row_and_is_no_change(warehouse):
     assert tuples(table.changed_keys(3, 4)) == [("b",)]
 
 
+def test_merging_the_newest_runs_keeps_rows_clearings_and_progress(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
+    table, chance, expected = warehouse.table(LATEST_SCORES), random.Random(1), {}
+    for batch in range(14):
+        written, cleared = chance.sample("abcde", 2)
+        table.compact_newest()
+        table.upsert(scores((written, batch)), Progress("feed", batch), clear=scores((cleared, 0)).select("name"))
+        expected = {name: score for name, score in expected.items() if name != cleared} | {written: batch}
+        assert tuples(table.read()) == sorted(expected.items())
+    assert len(table.runs()) < 10
+    assert {name for name, in tuples(table.changed_keys(1, table.last_run()))} >= expected.keys()
+
+    table = reopened(warehouse).table(LATEST_SCORES)
+    assert table.consumed("feed") == 13
+    assert tuples(warehouse.spark.table(table.name), *LAYOUT) == tuples(table.read()) == sorted(expected.items())
+
+
 def test_the_catalog_explains_tables_and_columns(spark, warehouse):
     table = warehouse.table(RACE_SUMMARY)
     table.create()
