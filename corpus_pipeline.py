@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from lapforge.llm.near_duplicates import drop_near_duplicates
 from lapforge.llm.quality import drop_low_quality
 from lapforge.llm.queries import MIN_QUALITY, MIX, SHARDS, quality_model, read_table
 from lapforge.llm.sharding import assign_shards
-from lapforge.operators.lineage import scratch_scope, store
+from lapforge.operators.lineage import release, store_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Whatever else a stage stored is removed as soon as its result is written, and so is the result before it.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_scope() as scope:
-        for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
-            scope.release_all_but(docs)
+    docs, consumed = read_table(spark, sf_dir, "documents"), []
+    for _, stage in STAGES:
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
+        release(*consumed)
+        consumed = [docs]
     return docs
