@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions.clock import in_seconds, whole_milliseconds
+from lapforge.functions.clock import in_seconds, rounded_milliseconds, whole_difference
 from lapforge.functions.columns import holds, known, widened
 from lapforge.functions.laps import (
     CLOSE_INTERVAL_MS,
@@ -36,7 +36,7 @@ def qualifying_results(feed: DataFrame) -> DataFrame:
         "grid_place",
         "compound",
         in_seconds(F.col("laptime")).alias("best_lap_sec"),
-        in_seconds(F.col("laptime") - F.col("pole_time")).alias("gap_to_pole_sec"),
+        in_seconds(F.try_subtract("laptime", "pole_time")).alias("gap_to_pole_sec"),
     )
 
 
@@ -58,8 +58,8 @@ def lap_intervals(laps: DataFrame) -> DataFrame:
         *LAP,
         (F.col("cars_ahead") + 1).cast("int").alias("running_order"),
         F.col("ahead.driver").alias("driver_ahead"),
-        (clock - F.col("ahead.clock_ms")).alias("interval_ms"),
-        (clock - F.coalesce("leader_ms", clock)).alias("gap_to_leader_ms"),
+        whole_difference(clock, F.col("ahead.clock_ms")).alias("interval_ms"),
+        whole_difference(clock, F.coalesce("leader_ms", clock)).alias("gap_to_leader_ms"),
     )
 
 
@@ -84,7 +84,7 @@ def race_classification(laps: DataFrame) -> DataFrame:
         (F.col("cars_ahead") + 1).cast("int").alias("place"),
         F.col("lap_number").alias("laps_completed"),
         laps_behind.try_cast("int").alias("laps_behind"),
-        F.when(laps_behind == 0, F.col("clock_ms") - winner["clock_ms"]).alias("gap_to_winner_ms"),
+        F.when(laps_behind == 0, whole_difference(F.col("clock_ms"), winner["clock_ms"])).alias("gap_to_winner_ms"),
         F.col("position").alias("last_position"),
     )
 
@@ -144,8 +144,8 @@ def on_track_passes(laps: DataFrame) -> DataFrame:
     return (
         racing.join(approaches(lap_intervals(laps)), list(LAP))
         .join(rivals, [*RACE_LAP, "rival"])
-        .withColumn("lead_after_ms", F.col("rival_clock_ms") - F.col("clock_ms"))
-        .where(F.col("lead_after_ms") > 0)
+        .withColumn("lead_after_ms", whole_difference(F.col("rival_clock_ms"), F.col("clock_ms")))
+        .where(F.col("rival_clock_ms") > F.col("clock_ms"))
         .select(
             *LAP,
             "rival",
@@ -196,4 +196,4 @@ def traffic_pace_cost(laps: DataFrame) -> DataFrame:
 
 
 def _clock_ms() -> Column:
-    return whole_milliseconds(F.col("session_time_sec")).alias("clock_ms")
+    return rounded_milliseconds(F.col("session_time_sec")).alias("clock_ms")

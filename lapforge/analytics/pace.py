@@ -1,5 +1,7 @@
 """Pace within a race: traces, outliers, records and top speeds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
         laps.where(is_valid())
         .groupBy(*ENTRY)
         .agg(
-            sum(whole_milliseconds(F.min(sector)) for sector in SECTOR_TIMES).alias("ideal_lap_ms"),
+            reduce(F.try_add, (whole_milliseconds(F.min(sector)) for sector in SECTOR_TIMES)).alias("ideal_lap_ms"),
             whole_milliseconds(F.min("lap_time_sec")).alias("best_lap_ms"),
         )
         .where(known("ideal_lap_ms"))
-        .withColumn("unused_ms", F.col("best_lap_ms") - F.col("ideal_lap_ms"))
+        .withColumn("unused_ms", F.try_subtract("best_lap_ms", "ideal_lap_ms"))
     )
     return with_rank(materialize(entries), RACE, "ideal_lap_ms", "ideal_rank")
 

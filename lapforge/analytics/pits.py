@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.analytics.order import approaches, lap_intervals, with_standing_after
-from lapforge.functions.clock import whole_milliseconds
+from lapforge.functions.clock import rounded_milliseconds, whole_difference
 from lapforge.functions.columns import holds, known, widened
 from lapforge.functions.laps import by_lap, has_team, is_flying, on_lap_after, under_caution, visits_pit_lane
 from lapforge.operators.joins import attach
@@ -99,12 +99,12 @@ def early_stop_duels(laps: DataFrame) -> DataFrame:
 
 def _completed_stops(laps: DataFrame, *outlap_columns: str) -> DataFrame:
     """The pit laps of completed stops, with ``pit_lane_ms`` and the named columns of the next lap as ``outlap``."""
-    lane_time = whole_milliseconds(F.col("outlap.pit_out_time_sec")) - whole_milliseconds(F.col("pit_in_time_sec"))
+    entered, left = (rounded_milliseconds(F.col(name)) for name in ("pit_in_time_sec", "outlap.pit_out_time_sec"))
     return (
         laps.where(visits_pit_lane())
         .withColumn("outlap", on_lap_after(F.struct("pit_out_time_sec", *outlap_columns)))
-        .withColumn("pit_lane_ms", lane_time)
-        .where(F.col("pit_lane_ms") > 0)
+        .where(left > entered)
+        .withColumn("pit_lane_ms", whole_difference(left, entered))
     )
 
 

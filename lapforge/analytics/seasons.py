@@ -10,7 +10,6 @@ from lapforge.functions.columns import known
 from lapforge.functions.laps import has_team, is_clean, is_green, is_pit_lap
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import materialize
-from lapforge.operators.medians import aggregate_with_medians
 from lapforge.operators.ordered import sum_of, with_preceding, with_rank
 from lapforge.operators.pairs import pairs_within
 from lapforge.quality.laps import team_spellings
@@ -122,7 +121,8 @@ def team_season_rollup(laps: DataFrame) -> DataFrame:
 def teammate_pace_gaps(laps: DataFrame) -> DataFrame:
     """Per season, team and two of its drivers: their gaps on the laps that both drove clean in the same race.
 
-    Drivers are paired with a whole span of lap times each, and not once per lap.
+    Drivers are paired with a whole span of lap times each, and not once per lap. Their gaps stay in one
+    array per pair, which is no longer than one driver's season, and are never stored.
     """
     timed_lap = F.struct("lap_number", whole_milliseconds(F.col("lap_time_sec")))
     entries = (
@@ -130,26 +130,27 @@ def teammate_pace_gaps(laps: DataFrame) -> DataFrame:
         .groupBy(*ENTRY, "team", F.floor(F.col("lap_number") / LAPS_PER_SPAN).alias("span"))
         .agg(F.map_from_entries(F.collect_list(timed_lap)).alias("times"))
     )
-    gap_by_lap = F.map_zip_with("a.times", "b.times", lambda lap, own, other: own - other)
-    gaps = (
+    gap_by_lap = F.map_zip_with("a.times", "b.times", lambda lap, own, other: F.try_subtract(own, other))
+    gaps, compared = F.col("gaps"), F.size("gaps")
+    middle_two = (F.get(gaps, F.shiftright(compared - step, 1)).cast("double") for step in (0, 1))
+    return (
         pairs_within(materialize(entries), [*RACE, "team", "span"], "driver")
-        .select(
-            *RACE,
-            "team",
-            F.col("a.driver").alias("driver_a"),
-            F.col("b.driver").alias("driver_b"),
-            F.explode(F.map_values(gap_by_lap)).alias("gap_ms"),
+        .withColumn("gaps", F.explode(F.array(F.array_compact(F.map_values(gap_by_lap)))))
+        .where(compared > 0)
+        .groupBy("year", "team", F.col("a.driver").alias("driver_a"), F.col("b.driver").alias("driver_b"))
+        .agg(
+            F.size(F.collect_set("round_number")).cast("bigint").alias("races"),
+            F.sort_array(F.flatten(F.collect_list(gaps))).alias("gaps"),
         )
-        .where(known("gap_ms"))
-    )
-    return aggregate_with_medians(
-        materialize(gaps),
-        ["year", "team", "driver_a", "driver_b"],
-        F.count_distinct("round_number").alias("races"),
-        F.count("*").alias("laps_compared"),
-        F.count_if(F.col("gap_ms") < 0).alias("laps_a_faster"),
-        F.count_if(F.col("gap_ms") > 0).alias("laps_b_faster"),
-        median_gap_ms="gap_ms",
+        .withColumns(
+            {
+                "laps_compared": compared.cast("bigint"),
+                "laps_a_faster": F.size(F.filter(gaps, lambda gap: gap < 0)).cast("bigint"),
+                "laps_b_faster": F.size(F.filter(gaps, lambda gap: gap > 0)).cast("bigint"),
+                "median_gap_ms": sum(middle_two) / 2,
+            }
+        )
+        .drop("gaps")
     )
 
 

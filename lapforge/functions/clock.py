@@ -4,18 +4,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 24 * 60 * 60
-# Several whole numbers below this can be added up within 64 bits.
-_MAX_WHOLE = 1e18
+
+
+def rounded_milliseconds(seconds: Column) -> Column:
+    """Seconds rounded to milliseconds but left a double, which keeps its order however large it is; null for NaN."""
+    return F.nanvl(_nearest_whole(seconds * 1e3), F.lit(None))
 
 
 def whole_milliseconds(seconds: Column) -> Column:
-    """Seconds rounded to milliseconds, so that sums and ties are exact; null for NaN."""
-    return _nearest_whole(seconds * 1e3)
+    """Seconds rounded to milliseconds, so that sums and ties are exact; null for NaN and beyond 64 bits."""
+    return _nearest_whole(seconds * 1e3).try_cast("bigint")
 
 
 def whole_microseconds(seconds: Column) -> Column:
-    """Seconds rounded to microseconds; null for NaN."""
-    return _nearest_whole(seconds * 1e6)
+    """Seconds rounded to microseconds; null for NaN and beyond 64 bits."""
+    return _nearest_whole(seconds * 1e6).try_cast("bigint")
+
+
+def whole_difference(later: Column, earlier: Column) -> Column:
+    """The difference of two rounded doubles as a bigint; null only if it doesn't fit into one."""
+    exact = F.try_subtract(later.try_cast("bigint"), earlier.try_cast("bigint"))
+    return F.when(later == earlier, 0).otherwise(F.coalesce(exact, (later - earlier).try_cast("bigint")))
 
 
 def in_seconds(microseconds: Column) -> Column:
@@ -50,4 +59,4 @@ def _epoch_wall_time() -> Column:
 
 def _nearest_whole(value: Column) -> Column:
     # Halves go away from zero as in round(), which would take a detour through BigDecimal for every row.
-    return F.when(F.abs(value) < _MAX_WHOLE, (value + F.signum(value) * 0.5).cast("bigint"))
+    return F.when(F.abs(value - F.rint(value)) == 0.5, value + F.signum(value) * 0.5).otherwise(F.rint(value))

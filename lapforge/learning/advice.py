@@ -7,6 +7,9 @@ priced to its own end, with and without one more stop. The price is made of
 * the compound's pace and its wear at the venue,
 * the venue's pit loss, which is smaller under caution, and
 * the cost of traffic, if the car would rejoin right behind another.
+
+This is a review after the race, not a live forecast. It knows where the following stint really ended, on
+which laps cautions fell, where the other cars were, and whether wet tyres were called for.
 """
 
 from collections.abc import Mapping
@@ -29,8 +32,8 @@ from lapforge.functions.laps import (
     is_pit_lap,
     under_caution,
 )
-from lapforge.learning.features import FALLBACK_COMPOUND, MAX_TYRE_AGE, by_compound, valid_compound, with_tyre_state
-from lapforge.learning.wear import TyreModel, fit_tyre_model
+from lapforge.learning.features import FALLBACK_COMPOUND, by_compound, valid_compound, with_tyre_state
+from lapforge.learning.wear import TyreModel, fit_tyre_model, with_robust_weight
 from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP, STINT
@@ -101,12 +104,16 @@ def _stints(laps: DataFrame) -> DataFrame:
 
 def _venue_wear(clean: DataFrame, model: TyreModel) -> DataFrame:
     """Per venue, a map from compound to wear: the pooled slope within stints, drawn toward that of all venues."""
-    without_fuel = F.col("lap_time_sec") - F.col("lap_number") * model.per_race_lap
-    wear = (F.sum("moment") + by_compound(model.wear) * VENUE_WEAR_PRIOR) / (F.sum("weight") + VENUE_WEAR_PRIOR)
+    on_this_set, weight = Window.partitionBy(*ENTRY, "tyre_set", "compound"), F.col("weight")
+    age, time = (
+        value - F.sum(value * weight).over(on_this_set) / F.sum(weight).over(on_this_set)
+        for value in (F.col("tyre_age"), F.col("lap_time_sec") - F.col("lap_number") * model.per_race_lap)
+    )
+    wear = (F.sum("moment") + by_compound(model.wear) * VENUE_WEAR_PRIOR) / (F.sum("spread") + VENUE_WEAR_PRIOR)
     return (
-        clean.where(known("compound", "stint"))
-        .groupBy(*STINT, "venue", "compound")
-        .agg(F.regr_sxy(without_fuel, "tyre_age").alias("moment"), F.regr_sxx(without_fuel, "tyre_age").alias("weight"))
+        with_robust_weight(clean)
+        .where(known("compound", "stint"))
+        .withColumns({"moment": weight * age * time, "spread": weight * age * age})
         .groupBy("venue", "compound")
         .agg(wear.alias("wear"))
         .groupBy("venue")
@@ -173,8 +180,7 @@ def _with_next_compound(options: DataFrame, safe_life: Mapping[str, float]) -> D
     is_wet = fitted.isin(*WET_COMPOUNDS)
     choices = F.when(is_wet, F.array(fitted)).otherwise(F.lit(list(DRY_COMPOUNDS)))
     is_actual = stop_lap.eqNullSafe(F.col("actual_stop_lap")) & (stop_lap.isNull() | (F.col("next_compound") == fitted))
-    oldest = F.lit(MAX_TYRE_AGE)
-    old_set_lasts = F.col("first_age") + F.col("old_laps") - 1 <= F.coalesce(by_compound(safe_life, "own"), oldest)
+    old_set_lasts = ~holds(F.col("first_age") + F.col("old_laps") - 1 > by_compound(safe_life, "own"))
     new_set_lasts = F.col("new_laps") <= by_compound(safe_life, "next_compound")
     weather_holds = own.isin(*WET_COMPOUNDS) == is_wet
     return (

@@ -1,36 +1,29 @@
 """How quick each driver is, apart from the circuits, conditions and fields that they happened to race in."""
 
-import sys
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.laps import is_clean
-from lapforge.learning.rosters import with_component
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize
-from lapforge.operators.solver import TermsAt, minimise_by_component
+from lapforge.operators.lineage import store
+from lapforge.operators.solver import minimise
 from lapforge.schemas import ENTRY, RACE
 
-# The array terms run inside tasks; see the solver.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MIN_CLEAN_LAPS = 5
 
 
 def pace_effects(laps: DataFrame) -> DataFrame:
     """Each driver's ``pace_factor``, fitted with one for every race to the median clean lap times. Below 1 is quick."""
-    entries = materialize(
+    entries = store(
         laps.where(is_clean() & (F.col("lap_time_sec") > 0))
         .groupBy(*ENTRY)
         .agg(F.count("*").alias("clean_laps"), F.log(F.median("lap_time_sec")).alias("log_time"))
         .where(F.col("clean_laps") >= MIN_CLEAN_LAPS)
         .drop("clean_laps")
     )
-    effects = minimise_by_component(with_component(entries, entries, RACE), "driver", _pace_terms, _pace_array_terms)
+    effects = minimise(entries.select("driver").distinct(), partial(_pace_terms, entries))
     drivers = entries.groupBy("driver").agg(F.count("*").alias("races"))
     return drivers.join(effects.select("driver", F.exp("value").alias("pace_factor")), "driver")
 
@@ -43,14 +36,3 @@ def _pace_terms(entries: DataFrame, effects: DataFrame) -> DataFrame:
     return attach(rated, races, RACE, "inner").select(
         "driver", (F.col("race_effect") - adjusted).alias("slope"), (1 - 1 / F.col("field")).alias("curvature")
     )
-
-
-def _pace_array_terms(entries: pd.DataFrame, drivers: pd.Index) -> TermsAt:
-    own, race = drivers.get_indexer(entries["driver"]), entries.groupby(list(RACE)).ngroup().to_numpy()
-    log_time, field = entries["log_time"].to_numpy(), np.bincount(race)[race]
-
-    def terms_at(effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        adjusted = log_time - effects[own]
-        return np.bincount(race, adjusted)[race] / field - adjusted, 1 - 1 / field
-
-    return terms_at

@@ -13,8 +13,8 @@ from lapforge.functions.laps import COMPOUNDS, by_lap
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.schemas import ENTRY
 
-# No set lasts longer; a greater age is a data error and would dominate a linear fit.
-MAX_TYRE_AGE = 80
+# No set has run more laps before its race starts. An age that implies more, or is negative, is a data error.
+MAX_AGE_AT_START = 100
 # Assumed where the data tell nothing about a set.
 FALLBACK_COMPOUND = "MEDIUM"
 
@@ -41,13 +41,18 @@ def clipped(value: Column, low: float, high: float) -> Column:
 
 
 def with_tyre_state(laps: DataFrame) -> DataFrame:
-    """Add ``tyre_set``, ``tyre_age`` and a valid ``compound``, carried on from earlier laps where a lap lacks them."""
+    """Add ``tyre_set``, ``tyre_age`` and a valid ``compound``, carried on from earlier laps where a lap lacks them.
+
+    An impossible age counts as lacking.
+    """
     lap = F.col("lap_number")
 
     def carried(value: Column, at_first: int) -> Column:
         return F.coalesce(F.last(value, ignorenulls=True).over(by_lap()), F.lit(at_first))
 
-    age = clipped(lap + carried(widened("tyre_life_laps") - lap, at_first=0), 0, MAX_TYRE_AGE)
+    age_at_start = widened("tyre_life_laps") - lap
+    is_possible = (F.col("tyre_life_laps") >= 0) & (age_at_start <= MAX_AGE_AT_START)
+    age = lap + carried(F.when(is_possible, age_at_start), at_first=0)
     on_this_set = Window.partitionBy(*ENTRY, "tyre_set").orderBy(lap)
     return laps.withColumns({"tyre_set": carried(F.col("stint"), at_first=1), "tyre_age": age}).withColumn(
         "compound", F.last(valid_compound(), ignorenulls=True).over(on_this_set)
@@ -75,14 +80,18 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(feature_array(features)))
 
 
-def fit_ridge(examples: DataFrame, features: Sequence[Column], target: Column, penalty: float) -> LinearModel:
+def fit_ridge(
+    examples: DataFrame, features: Sequence[Column], target: Column, penalty: float, weight: Column | float = 1.0
+) -> LinearModel:
     """A ridge regression, solved from second moments in one pass. Without examples it predicts 0."""
-    labelled = examples.select(feature_array(features).alias("values"), target.cast("double").alias("label"))
+    labelled = examples.select(
+        feature_array(features).alias("values"), target.cast("double").alias("label"), F.lit(weight).alias("weight")
+    )
     labelled, measured = measure_while(materialize, labelled, examples=F.count("*"))
     if not measured["examples"]:
         return LinearModel([0.0] * len(features))
     vectors = labelled.withColumn("features", array_to_vector(F.col("values")))
-    model = LinearRegression(solver="normal", regParam=penalty).fit(vectors)
+    model = LinearRegression(solver="normal", regParam=penalty, weightCol="weight").fit(vectors)
     return LinearModel(model.coefficients.toArray().tolist(), model.intercept)
 
 

@@ -1,11 +1,9 @@
 """Rosters: the drivers of one team in one race, who can be compared in equal cars.
 
-A roster has two or three drivers, unless a placeholder name lumps a whole field into one team. Only
-small rosters are ever expanded into pairs; each analysis has a way without pairs for the large ones.
+A roster has two or three drivers, unless a placeholder name lumps a whole field into one team. In
+such a large roster, drivers who can't be told apart are pooled before any pairs are made.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from lapforge.functions.laps import has_team
 from lapforge.operators.components import connected_components
 from lapforge.operators.groups import split_by_group_size
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize
+from lapforge.operators.lineage import materialize, store
 from lapforge.operators.pairs import pairs_within
 from lapforge.schemas import RACE
 
@@ -22,20 +20,11 @@ ROSTER = (*RACE, "team")
 MAX_SMALL_ROSTER = 32
 
 
-def with_component(rows: DataFrame, links: DataFrame, meeting: Sequence[str]) -> DataFrame:
-    """Add a ``component`` that is the same for all drivers whom chains of a shared ``meeting`` in ``links`` connect."""
-    # Linking everyone to one driver of the meeting connects the same drivers as linking all pairs would.
-    hosts = links.groupBy(*meeting).agg(F.min("driver").alias("host"))
-    components = connected_components(attach(links, hosts, meeting).select("driver", "host").toDF("a", "b"))
-    linked = attach(rows, components.toDF("driver", "component"), ["driver"])
-    return linked.withColumn("component", F.coalesce("component", "driver"))
-
-
 def teammate_groups(laps: DataFrame) -> DataFrame:
     """Per driver: the first driver and size of the group that chains of teammates link them to, and their teammates."""
     entries = materialize(laps.select(*ROSTER, "driver").distinct())
     seats = entries.where(has_team())
-    members = materialize(with_component(entries.select("driver").distinct(), seats, ROSTER))
+    members = materialize(_with_component(entries.select("driver").distinct(), seats))
     groups = members.groupBy("component").agg(F.min("driver").alias("group_driver"), F.count("*").alias("group_size"))
     return (
         attach(members, groups, ["component"])
@@ -45,6 +34,15 @@ def teammate_groups(laps: DataFrame) -> DataFrame:
     )
 
 
+def _with_component(drivers: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add a ``component`` that is the same for all drivers whom chains of shared rosters connect."""
+    # Linking everyone to one driver of the roster connects the same drivers as linking all pairs would.
+    hosts = seats.groupBy(*ROSTER).agg(F.min("driver").alias("host"))
+    components = connected_components(attach(seats, hosts, ROSTER).select("driver", "host").toDF("a", "b"))
+    linked = attach(drivers, components.toDF("driver", "component"), ["driver"])
+    return linked.withColumn("component", F.coalesce("component", "driver"))
+
+
 def _teammate_counts(seats: DataFrame) -> DataFrame:
     """Distinct teammates per driver.
 
@@ -57,28 +55,34 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     if large is None:
         return mates.groupBy("driver").agg(F.count("*").alias("teammates"))
 
-    members = materialize(large.groupBy("driver").agg(F.sort_array(F.collect_list(F.struct(*ROSTER))).alias("cohort")))
-    with_cohorts = attach(attach(mates, members, ["driver"]), members.toDF("mate", "mate_cohort"), ["mate"])
-    further = with_cohorts.where(~holds(F.arrays_overlap("cohort", "mate_cohort")))
+    seated = store(large.groupBy("driver").agg(F.sort_array(F.collect_list(F.struct(*ROSTER))).alias("rosters")))
+    sized = seated.groupBy("rosters").agg(F.count("*").alias("drivers"))
+    cohorts = store(sized.withColumn("cohort", F.monotonically_increasing_id()))
+    counted = attach(seated, cohorts.join(_cohort_teammates(cohorts), "cohort"), ["rosters"])
+
+    with_rosters = attach(attach(mates, seated, ["driver"]), seated.toDF("mate", "mate_rosters"), ["mate"])
+    further = with_rosters.where(~holds(F.arrays_overlap("rosters", "mate_rosters")))
     return (
-        attach(members, _cohort_teammates(members), ["cohort"])
-        .select("driver", "teammates")
+        counted.select("driver", "teammates")
         .unionByName(further.select("driver", F.lit(1).alias("teammates")))
         .groupBy("driver")
         .agg(F.sum("teammates").alias("teammates"))
     )
 
 
-def _cohort_teammates(members: DataFrame) -> DataFrame:
-    """Per cohort, the other drivers in it and in all cohorts with which it shares a roster."""
-    cohorts = members.groupBy("cohort").agg(F.count("*").alias("drivers"))
-    overlaps = pairs_within(cohorts.withColumn("roster", F.explode("cohort")), ["roster"], "cohort")
+def _cohort_teammates(cohorts: DataFrame) -> DataFrame:
+    """Per cohort, the other drivers in it and in all cohorts with which it shares a roster.
+
+    The cohorts of a roster are paired, as four numbers per pair. They are few while a large field stays much
+    the same from race to race, and as many as its drivers if every driver enters other races.
+    """
+    overlaps = pairs_within(cohorts.select("cohort", "drivers", F.inline("rosters")), ROSTER, "cohort")
     both_ways = F.stack(F.lit(2), "a.cohort", "b.drivers", "b.cohort", "a.drivers").alias("cohort", "drivers")
     return (
         overlaps.select("a", "b")
         .distinct()
         .select(both_ways)
-        .unionByName(cohorts)
+        .unionByName(cohorts.drop("rosters"))
         .groupBy("cohort")
         .agg((F.sum("drivers") - 1).alias("teammates"))
     )

@@ -1,48 +1,40 @@
 """Rate drivers by their results against teammates, without listing all contests of a large roster.
 
 The fit needs each driver's wins, which follow from their rank in the roster, and their expected wins.
-For the latter a driver meets *stand-ins* for the roster. In a small roster these are simply its drivers.
-In a large one they are the points of a grid of ratings, over which the drivers are shared out by
-Lagrange interpolation; their number follows the range of the ratings and not the number of drivers.
+For the latter, a roster's drivers are pooled into narrow bands of ratings, and a driver meets each band
+once. The chance of winning is expanded in a Taylor series around the band's middle, so that a few sums
+of powers stand for all its drivers. That is so for every size of roster, and right to 1e-10 per contest.
 """
 
-import math
-import sys
-from typing import TypeVar
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from numpy.polynomial import Polynomial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.analytics.order import finishes
 from lapforge.functions.laps import has_team
-from lapforge.learning.rosters import MAX_SMALL_ROSTER, ROSTER, with_component
+from lapforge.learning.rosters import ROSTER
 from lapforge.operators.joins import attach
-from lapforge.operators.lineage import materialize
+from lapforge.operators.lineage import store
 from lapforge.operators.ordered import with_row_number
-from lapforge.operators.solver import TermsAt, minimise_by_component
+from lapforge.operators.solver import LossTerms, minimise
 
-# The array terms run inside tasks; see the solver.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Interpolating between eight grid points this far apart gives a chance of winning to within 1e-9.
-_GRID_STEP = 0.125
-_GRID_OFFSETS = range(-3, 5)
-# Each driver is among their own stand-ins. That even contest is taken out of the wins and the curvature.
+_BAND_WIDTH = 0.5
+_HIGHEST_POWER = 8
+# Each driver is in one of the bands that they meet. That even contest is taken out of the wins and the curvature.
 _OWN_WINS, _OWN_CURVATURE = 0.5, 0.25
 
-Numbers = TypeVar("Numbers", Column, np.ndarray)
-
 
 def strength_ratings(laps: DataFrame) -> DataFrame:
     """Bradley-Terry strengths from who finished ahead of which teammate, pulled toward 1 where contests are few.
 
     A driver beats a teammate with a chance of their strength divided by the sum of both strengths.
     """
-    seats = materialize(_seats(finishes(laps).where(has_team())))
-    ratings = minimise_by_component(with_component(seats, seats, ROSTER), "driver", _terms, _array_terms)
+    # A seat in a large roster meets many bands, so seats are shared out by their number rather than their bytes.
+    cores = laps.sparkSession.sparkContext.defaultParallelism
+    seats = store(_seats(finishes(laps).where(has_team())).repartition(cores, "driver"))
+    ratings = minimise(seats.select("driver").distinct(), _loss_terms(seats))
     records = seats.groupBy("driver").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
     return records.join(ratings.select("driver", F.exp("value").alias("strength")), "driver")
 
@@ -55,70 +47,41 @@ def _seats(results: DataFrame) -> DataFrame:
     return ranked.select(*ROSTER, "driver", (size - 1).alias("contests"), (size - F.col("nth")).alias("wins"))
 
 
-def _terms(seats: DataFrame, ratings: DataFrame) -> DataFrame:
+def _loss_terms(seats: DataFrame) -> LossTerms:
     """The slope is the expected wins less the real ones."""
-    rated = attach(seats, ratings, ["driver"], "inner")
-    chance = (1 + F.tanh((F.col("value") - F.col("rival_value")) / 2)) / 2
-    expected = F.col("weight") * chance
-    met = attach(rated, _stand_ins(rated), ROSTER, "inner").select("driver", expected, expected * (1 - chance))
-    own = seats.select("driver", -(F.col("wins") + _OWN_WINS), F.lit(-_OWN_CURVATURE))
-    return met.union(own).toDF("driver", "slope", "curvature")
-
-
-def _stand_ins(rated: DataFrame) -> DataFrame:
-    """Per roster, ratings as ``rival_value`` with the ``weight`` of drivers that each stands for."""
-    is_small, steps = F.col("contests") < MAX_SMALL_ROSTER, F.col("value") / _GRID_STEP
-    shares = F.posexplode(F.array(*_grid_shares(F.col("fraction")))).alias("nth", "share")
-    point = (F.col("cell") + F.col("nth") + _GRID_OFFSETS[0]) * _GRID_STEP
-    grid_points = (
-        rated.where(~is_small)
-        .withColumns({"cell": F.floor(steps), "fraction": steps - F.floor(steps)})
-        .select(*ROSTER, "cell", shares)
-        .groupBy(*ROSTER, point.alias("rival_value"))
-        .agg(F.sum("share").alias("weight"))
-    )
-    return grid_points.union(rated.where(is_small).select(*ROSTER, "value", F.lit(1.0)))
-
-
-def _array_terms(seats: pd.DataFrame, drivers: pd.Index) -> TermsAt:
-    own, wins = drivers.get_indexer(seats["driver"]), seats["wins"].to_numpy()
-    numbered = pd.DataFrame({"roster": seats.groupby(list(ROSTER)).ngroup(), "seat": np.arange(len(seats))})
-    is_small = seats["contests"] < MAX_SMALL_ROSTER
-    seat, rival = numbered[is_small].merge(numbered[is_small], on="roster")[["seat_x", "seat_y"]].to_numpy().T
-    large_rosters = [members.to_numpy() for _, members in numbered[~is_small].groupby("roster")["seat"]]
-
-    def terms_at(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ratings = values[own]
-        chance = _chance(ratings[seat] - ratings[rival])
-        sums = np.array([np.bincount(seat, term, len(seats)) for term in (chance, chance * (1 - chance))], float)
-        for members in large_rosters:
-            sums[:, members] = _sums_over_grid(ratings[members])
-        return sums[0] - wins - _OWN_WINS, sums[1] - _OWN_CURVATURE
+    rating = F.col("value")
+    middle = F.rint(rating / _BAND_WIDTH) * _BAND_WIDTH
+    power_sums = [F.sum(F.pow(rating - middle, power)) for power in range(_HIGHEST_POWER + 1)]
+    series = F.array(*_series_in_tanh(power_sums)).alias("series")
+
+    tanh, of_lead = F.col("tanh"), F.tanh((rating - F.col("middle")) / 2)
+    factors = [F.col("series")[degree] for degree in range(_HIGHEST_POWER + 2)]
+    rise = _polynomial([degree * factor for degree, factor in enumerate(factors)][1:], tanh) * (1 - tanh * tanh) / 2
+    is_own_band = (middle == F.col("middle")).cast("int")
+    slope = (_polynomial(factors, tanh) - is_own_band * (F.col("wins") + _OWN_WINS)).alias("slope")
+    curvature = (rise - is_own_band * _OWN_CURVATURE).alias("curvature")
+
+    def terms_at(ratings: DataFrame) -> DataFrame:
+        rated = attach(seats, ratings, ["driver"], "inner")
+        bands = rated.groupBy(*ROSTER, middle.alias("middle")).agg(series)
+        return attach(rated, bands, ROSTER, "inner").withColumn("tanh", of_lead).select("driver", slope, curvature)
 
     return terms_at
 
 
-def _sums_over_grid(ratings: np.ndarray) -> list[np.ndarray]:
-    """Expected wins and curvature in one large roster: worked out at the grid points, then interpolated."""
-    cell, fraction = np.divmod(ratings / _GRID_STEP, 1)
-    shares = np.column_stack(_grid_shares(fraction))
-    points = (cell - cell.min()).astype(int)[:, None] + np.arange(len(_GRID_OFFSETS))
-    weights = np.bincount(points.ravel(), shares.ravel())
-    chance = _chance(np.arange(1 - len(weights), len(weights)) * _GRID_STEP)
-    at_points = (np.convolve(weights, term, "valid") for term in (chance, chance * (1 - chance)))
-    return [(shares * sums[points]).sum(axis=1) for sums in at_points]
+def _series_in_tanh(power_sums: list[Column]) -> list[Column]:
+    """The expected wins against a band, as the factors of a polynomial in ``t = tanh(lead over its middle / 2)``.
 
-
-def _grid_shares(fraction: Numbers) -> list[Numbers]:
-    """What each of the nearest grid points gets of a rating that lies this far into its cell."""
-    distances = {offset: fraction - offset for offset in _GRID_OFFSETS}
-    shares = []
-    for offset in _GRID_OFFSETS:
-        others = [other for other in _GRID_OFFSETS if other != offset]
-        scale = 1 / math.prod(offset - other for other in others)
-        shares.append(math.prod((distances[other] for other in others), start=scale))
-    return shares
+    The chance of winning is ``(1 + t) / 2``, and ``t`` falls by ``(1 - t²) / 2`` per point that the rival gains.
+    So each term of the Taylor series is a polynomial in ``t``.
+    """
+    term, factors = Polynomial([0.5, 0.5]), [0.0] * (len(power_sums) + 1)
+    for power, total in enumerate(power_sums, 1):
+        for degree in term.coef.nonzero()[0]:
+            factors[degree] += total * float(term.coef[degree])
+        term = term.deriv() * Polynomial([-0.5, 0, 0.5]) / power
+    return factors
 
 
-def _chance(lead: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(lead / 2)) / 2
+def _polynomial(factors: list[Column], at: Column) -> Column:
+    return reduce(lambda total, factor: total * at + factor, reversed(factors))

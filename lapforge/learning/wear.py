@@ -19,8 +19,8 @@ from lapforge.schemas import ENTRY, STINT
 MIN_REGRESSION_LAPS = 30
 # Tyre age and lap number can't be told apart from this squared correlation on.
 MAX_SQUARED_CORRELATION = 0.99
-# A lap this much slower or faster than the rest of its stint says nothing about tyres.
-MAX_STINT_DEVIATION_SEC = 3
+# A lap that is off the median of its set of tyres by this share counts a quarter as much as one on it.
+ROBUST_SCALE = 0.05
 
 STINT_FEATURES = ("clean_laps", "slope_sec_per_lap", "lap_time_stddev")
 # K-means is started again with the next seed while it leaves more than this share of the variance.
@@ -42,20 +42,27 @@ class TyreModel:
         return F.col("lap_number") * self.per_race_lap + F.zeroifnull(of_tyres)
 
 
+def with_robust_weight(clean_laps: DataFrame) -> DataFrame:
+    """Add a Geman-McClure ``weight``, which fades with a lap's distance from the median of its set of tyres.
+
+    An absurd lap thus has no say, and takes none from the others. Laps whose weight has vanished are left out.
+    """
+    median = F.median("lap_time_sec").over(Window.partitionBy(*ENTRY, "tyre_set"))
+    distance = F.try_divide(F.col("lap_time_sec") - median, median * ROBUST_SCALE)
+    return clean_laps.withColumn("weight", finite(F.pow(1 + F.pow(distance, 2), -2))).where(F.col("weight") > 0)
+
+
 def fit_tyre_model(clean_laps: DataFrame) -> TyreModel:
     """Fit on clean laps with their tyre state.
 
     Every term is taken relative to its mean in the driver's race, which removes car and circuit. A
     compound that was never run is given the mean wear of the others.
     """
-    time, age = F.col("lap_time_sec"), F.col("tyre_age")
-    entry, tyre_set = Window.partitionBy(*ENTRY), Window.partitionBy(*ENTRY, "tyre_set")
-    telling = clean_laps.withColumn("deviation", F.abs(time - F.avg(time).over(tyre_set))).where(
-        known("compound") & (F.col("deviation") <= MAX_STINT_DEVIATION_SEC)
-    )
-    terms = [time, F.col("lap_number"), *per_compound(1), *per_compound(age)]
-    target, *features = (term - F.avg(term).over(entry) for term in terms)
-    per_race_lap, *of_compounds = fit_ridge(telling, features, target, penalty=1e-4).weights
+    entry, weight = Window.partitionBy(*ENTRY), F.col("weight")
+    terms = [F.col("lap_time_sec"), F.col("lap_number"), *per_compound(1), *per_compound(F.col("tyre_age"))]
+    target, *features = (term - F.sum(term * weight).over(entry) / F.sum(weight).over(entry) for term in terms)
+    telling = with_robust_weight(clean_laps).where(known("compound"))
+    per_race_lap, *of_compounds = fit_ridge(telling, features, target, penalty=1e-4, weight=weight).weights
     offset = dict(zip(COMPOUNDS, of_compounds))
     seen_wear = {compound: wear for compound, wear in zip(COMPOUNDS, of_compounds[len(COMPOUNDS) :]) if wear}
     return TyreModel(per_race_lap, offset, dict.fromkeys(COMPOUNDS, fmean(seen_wear.values() or [0])) | seen_wear)
@@ -81,12 +88,15 @@ def tyre_fuel_regression(laps: DataFrame, calendar: DataFrame) -> DataFrame:
             F.count("*").alias("clean_laps"),
             F.struct(*(F.avg(name).alias(name) for name in variables)).alias("mean"),
             F.struct(*covariances).alias("covariance"),
+            # Merging partial aggregates leaves rounding noise in the variance of a constant, so that can't tell.
+            ((F.min("age") < F.max("age")) & (F.min("lap") < F.max("lap"))).alias("both_vary"),
         )
     )
 
     mean, cov = F.col("mean"), F.col("covariance")
     variances, overlap = cov["age_age"] * cov["lap_lap"], cov["age_lap"] * cov["age_lap"]
-    can_fit = (F.col("clean_laps") >= MIN_REGRESSION_LAPS) & (overlap < variances * MAX_SQUARED_CORRELATION)
+    are_distinct = F.col("both_vary") & (overlap < variances * MAX_SQUARED_CORRELATION)
+    can_fit = (F.col("clean_laps") >= MIN_REGRESSION_LAPS) & are_distinct
     determinant = F.when(can_fit, variances - overlap)
     per_tyre_lap = (cov["age_time"] * cov["lap_lap"] - cov["lap_time"] * cov["age_lap"]) / determinant
     per_race_lap = (cov["lap_time"] * cov["age_age"] - cov["age_time"] * cov["age_lap"]) / determinant

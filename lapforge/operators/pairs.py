@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapforge.operators.joins import attach
 
-BLOCK_SIZE = 16
+BLOCK_SIZE = 256
 
 
 def pairs_within(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:

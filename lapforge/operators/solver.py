@@ -4,119 +4,88 @@ Spark ML holds all coefficients of a model in one vector, which rules out a coef
 once there are very many drivers. Here the unknowns stay in a DataFrame.
 
 Each pass takes a Newton step for every key on its own. Anderson acceleration then mixes the results
-of the last passes so that their slopes cancel as far as possible.
+of the last passes so that their slopes cancel as far as possible. A move that leads uphill, going by
+the slopes at both its ends, is taken back: the history is forgotten and a damped step is tried instead.
 """
 
-import math
-import sys
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.operators.groups import by_group_size, max_group_rows
-from lapforge.operators.lineage import measure_while, store
-
-# Tasks get this module's functions with their closure, so the package needn't be installed on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lapforge.operators.lineage import measure_while, release, store
 
 HISTORY = 10
 MAX_PASSES = 1000
-# A fit is done when no key's slope exceeds this.
+# A fit is done when no key's Newton step exceeds this.
 TOLERANCE = 1e-9
 
-# From the loss's rows and the current (key, value) to (key, slope, curvature), which add up per key to
-# the first and second derivative of the loss.
-LossTerms = Callable[[DataFrame, DataFrame], DataFrame]
-# The same within a task: from the values of its keys to the slope and curvature of each of its rows.
-TermsAt = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-ArrayLossTerms = Callable[[pd.DataFrame, pd.Index], TermsAt]
-
-
-def minimise_by_component(rows: DataFrame, key: str, terms: LossTerms, array_terms: ArrayLossTerms) -> DataFrame:
-    """The best ``value`` per key, where rows with different ``component`` share no unknowns.
-
-    Components that fit into a task are hashed into blocks and need no shuffle between passes. Larger
-    ones go through :func:`minimise`.
-    """
-    spark = rows.sparkSession
-    rows, measured = measure_while(store, rows, rows=F.count("*"))
-    blocks = max(math.ceil(4 * measured["rows"] / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
-
-    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
-        owners, keys = pd.factorize(block[key])
-        return pd.DataFrame({key: keys, "value": _minimise_arrays(owners, array_terms(block, keys))})
-
-    def in_blocks(part: DataFrame) -> DataFrame:
-        grouped = part.groupBy(F.pmod(F.xxhash64("component"), blocks).alias("block"))
-        return grouped.applyInPandas(solve_block, f"{key} {dict(rows.dtypes)[key]}, value double")
-
-    def across_tasks(part: DataFrame) -> DataFrame:
-        return minimise(part.select(key).distinct(), lambda values: terms(part, values))
-
-    return by_group_size(rows, ["component"], in_blocks, across_tasks)
+# From the current (key, value) to rows of (key, slope, curvature), which add up per key to the first and
+# second derivative of the loss.
+LossTerms = Callable[[DataFrame], DataFrame]
 
 
-def minimise(keys: DataFrame, terms_at: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def minimise(keys: DataFrame, terms_at: LossTerms) -> DataFrame:
     """The best ``value`` for each row of the single column ``keys``. Only a few inner products per pass are fetched."""
     (key,) = keys.columns
-    blank = F.array_repeat(F.lit(0.0), HISTORY)
-    state = keys.withColumns({"value": F.lit(0.0), "targets": blank, "residuals": blank})
-    targets, residuals = _by_age("targets"), _by_age("residuals")
+    residuals = [F.col("residuals")[age] for age in range(HISTORY)]
     measures = {
-        "steepest": F.max(F.abs("slope")),
+        "longest_step": F.max(F.abs(F.col("targets")[0] - F.col("value"))),
+        "climb": F.sum("climb"),
         "products": F.array(*(F.sum(residuals[0] * residual) for residual in residuals)),
     }
-    products = np.zeros((HISTORY, HISTORY))
-    for passes in range(1, MAX_PASSES + 1):
-        stepped = _newton_step(state, terms_at(state.select(key, "value")), key)
-        state, measured = measure_while(store, stepped, **measures)
-        if (measured["steepest"] or 0) <= TOLERANCE:
-            return state.select(key, "value")
-        products[1:, 1:] = products[:-1, :-1].copy()
-        products[0, :] = products[:, 0] = measured["products"]
-        weights = _mixing_weights(products[:passes, :passes]).tolist()
-        state = state.withColumn("value", sum(target * weight for target, weight in zip(targets, weights)))
+    newton_step = _newton_step(key)
+
+    def visit(state: DataFrame, point: Column) -> tuple[DataFrame, dict]:
+        moved = state.withColumn("trial", point)
+        terms = terms_at(moved.select(key, F.col("trial").alias("value")))
+        totals = terms.groupBy(key).agg(F.sum("slope").alias("loss_slope"), F.sum("curvature").alias("loss_curvature"))
+        return measure_while(store, moved.join(totals, key).select(*newton_step), **measures)
+
+    zero, blank = F.lit(0.0), F.array_repeat(F.lit(0.0), HISTORY)
+    best = store(keys.withColumns({"value": zero, "slope": zero, "targets": blank, "residuals": blank}))
+    point, products, remembered, damping = zero, np.zeros((HISTORY, HISTORY)), 0, 1.0
+    for _ in range(MAX_PASSES):
+        tried, measured = visit(best, point)
+        if (measured["longest_step"] or 0) <= TOLERANCE:
+            release(best)
+            return tried.select(key, "value")
+        if measured["climb"] <= 0:
+            release(best)
+            best, remembered, damping = tried, min(remembered + 1, HISTORY), 1.0
+            products[1:, 1:] = products[:-1, :-1].copy()
+            products[0, :] = products[:, 0] = measured["products"]
+            point = _mixed(_mixing_weights(products[:remembered, :remembered]))
+        else:
+            release(tried)
+            remembered, damping = 1, damping / 2
+            point = F.col("value") * (1 - damping) + F.col("targets")[0] * damping
     raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes.")
 
 
-def _newton_step(state: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    """Add up each key's terms and its penalty, and put this pass at the front of its history."""
-    totals = terms.groupBy(key).agg(F.sum("slope").alias("loss_slope"), F.sum("curvature").alias("loss_curvature"))
-    value = F.col("value")
-    slope, curvature = F.col("loss_slope") + value, F.col("loss_curvature") + 1
+def _newton_step(key: str) -> list[Column]:
+    """Add the penalty to a key's loss at its ``trial`` value, and put this pass at the front of its history."""
+    trial = F.col("trial")
+    slope, curvature = F.col("loss_slope") + trial, F.col("loss_curvature") + 1
 
     def pushed(history: str, newest: Column) -> Column:
         return F.array_prepend(F.slice(history, 1, HISTORY - 1), newest).alias(history)
 
-    return state.join(totals, key).select(
-        key,
-        value,
+    return [
+        F.col(key),
+        trial.alias("value"),
         slope.alias("slope"),
-        pushed("targets", value - slope / curvature),
+        ((slope + F.col("slope")) * (trial - F.col("value"))).alias("climb"),
+        pushed("targets", trial - slope / curvature),
         pushed("residuals", slope / F.sqrt(curvature)),
-    )
-
+    ]
 
-def _by_age(history: str) -> list[Column]:
-    return [F.col(history)[age] for age in range(HISTORY)]
 
-
-def _minimise_arrays(owners: np.ndarray, terms_at: TermsAt) -> np.ndarray:
-    values = np.zeros(owners.max() + 1)
-    targets = residuals = np.empty((0, len(values)))
-    for _ in range(MAX_PASSES):
-        slopes, curvatures = terms_at(values)
-        slope, curvature = values + np.bincount(owners, slopes), 1 + np.bincount(owners, curvatures)
-        if np.abs(slope).max() <= TOLERANCE:
-            return values
-        targets = np.vstack([values - slope / curvature, targets[: HISTORY - 1]])
-        residuals = np.vstack([slope / np.sqrt(curvature), residuals[: HISTORY - 1]])
-        values = _mixing_weights(residuals @ residuals.T) @ targets
-    raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes.")
+def _mixed(weights: np.ndarray) -> Column:
+    # Within a lambda the weights stay out of the generated code, which all passes can therefore share.
+    weighted = F.zip_with("targets", F.lit(weights.tolist()), lambda target, weight: target * F.zeroifnull(weight))
+    return F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
 
 
 def _mixing_weights(products: np.ndarray) -> np.ndarray:

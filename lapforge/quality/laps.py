@@ -1,6 +1,7 @@
 """Audits of the laps themselves: holes, times that don't add up, and contradictory tyre data."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,13 +43,13 @@ def timing_audit(laps: DataFrame, tolerance_ms: int = TIMING_TOLERANCE_MS) -> Da
         return whole_milliseconds(F.col(name))
 
     implied_times = {
-        "sector_sum": sum(map(ms, SECTOR_TIMES)),
-        "session_clock": ms("session_time_sec") - ms("lap_start_time_sec"),
+        "sector_sum": reduce(F.try_add, map(ms, SECTOR_TIMES)),
+        "session_clock": F.try_subtract(ms("session_time_sec"), ms("lap_start_time_sec")),
     }
     return (
         laps.select("*", _row_per_rule(implied_times, "implied_ms"))
-        .select(*LAP, "rule_name", (F.col("implied_ms") - ms("lap_time_sec")).alias("error_ms"), "is_accurate")
-        .where(F.abs("error_ms") > tolerance_ms)
+        .select(*LAP, "rule_name", F.try_subtract("implied_ms", ms("lap_time_sec")).alias("error_ms"), "is_accurate")
+        .where(~F.col("error_ms").between(-tolerance_ms, tolerance_ms))
     )
 
 

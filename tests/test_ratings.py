@@ -7,10 +7,10 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lapforge.analytics.order import race_classification
 from lapforge.learning import effects, queries, rosters, strength
-from lapforge.operators.groups import MAX_GROUP_ROWS
 from lapforge.schemas import ENTRY, LAP, RACE
 from tests.comparing import defined, records, tuples
 from tests.rows import staged_laps
@@ -69,13 +69,42 @@ def test_strengths_minimise_the_penalised_loss(spark, rough_data):
     assert_are_best_strengths(queries.driver_strength_ratings(spark, rough_data), contests)
 
 
-@pytest.mark.parametrize("task_size", [100, 1000], ids=["across tasks", "in one task"])
-def test_large_rosters_are_rated_as_if_every_pair_had_been_made(crowded_laps, configure, task_size):
-    configure({MAX_GROUP_ROWS: task_size})
+def test_large_rosters_are_rated_as_if_every_pair_had_been_made(crowded_laps):
     contests = contests_in(records(race_classification(crowded_laps)))
     assert_are_best_strengths(strength.strength_ratings(crowded_laps), contests)
 
 
+def test_rosters_of_tens_of_thousands_converge():
+    sizes = {1: 20_000, 2: 50_000}
+    races = staged_laps(*({"round_number": race, "position": size} for race, size in sizes.items()))
+    fields = races.withColumn("place", F.explode(F.sequence(F.lit(1), "position"))).repartition(8)
+    laps = fields.withColumns(
+        {"driver": F.format_string("%d-%05d", "round_number", "place"), "session_time_sec": F.col("place") * 1.0}
+    )
+    result = strength.strength_ratings(laps).orderBy("driver").toPandas()
+    for race, size in sizes.items():
+        rating = np.log(result[result["driver"].str.startswith(f"{race}-")]["strength"].to_numpy())
+        assert len(rating) == size
+        assert rating.mean() == pytest.approx(0, abs=1e-8)
+        for place in range(0, size, 499):
+            expected_wins = (1 / (1 + np.exp(rating - rating[place]))).sum() - 0.5
+            assert expected_wins + rating[place] == pytest.approx(size - 1 - place, abs=1e-5)
+
+
+def test_teammates_in_changing_rosters_of_300():
+    chance = random.Random(5)
+    fields = [chance.sample(range(1200), 300) for _ in range(12)]
+    laps = staged_laps(
+        *({"round_number": race, "driver": str(driver)} for race, field in enumerate(fields) for driver in field)
+    )
+    mates = defaultdict(set)
+    for field in fields:
+        for driver in field:
+            mates[str(driver)].update(field)
+    counted = dict(tuples(rosters.teammate_groups(laps), "driver", "teammates"))
+    assert counted == {driver: len(others) - 1 for driver, others in mates.items()}
+
+
 def test_teammates_in_overlapping_large_rosters_count_once(crowded_laps):
     mates = defaultdict(set, alone=set())
     for winner, loser in contests_in(records(race_classification(crowded_laps))):
@@ -91,8 +120,7 @@ def test_pace_factors_minimise_the_penalised_loss(spark, rough_data):
     assert_are_best_pace_factors(queries.driver_pace_effects(spark, rough_data), clean_laps)
 
 
-def test_pace_factors_of_a_component_too_large_for_one_task(configure):
-    configure({MAX_GROUP_ROWS: 12})
+def test_pace_factors_of_drivers_who_never_meet():
     chance = random.Random(4)
     entries = [(race, f"D{driver}") for race in range(4) for driver in chance.sample(range(9), 6)]
     laps = [
