@@ -28,7 +28,7 @@ TRAINED_ROLE = "assistant"
 
 
 def format_conversations(turns: DataFrame, max_turns: int = 256) -> DataFrame:
-    """From rows of conv_id, turn, role and text: conv_id, part, is_split, the formatted ``text`` and its ``loss_spans``.
+    """From rows of conv_id, turn, role and text: conv_id, part, is_split, the formatted ``text`` and ``loss_spans``.
 
     The spans are the assistant's texts, as (start, length) in code points from 0. A conversation is one
     row, part 0, unless it has over ``max_turns`` turns. It then ``is_split`` into parts of that many, which

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lapforge.llm import bloom
 from lapforge.llm.documents import distinct_documents, lower_ascii, texts_of, without
 from lapforge.llm.words import Batches, Words, byte_kinds, in_slices, ngrams, split_words
-from lapforge.operators.joins import attach, pin
+from lapforge.operators.joins import pin
 from lapforge.operators.lineage import store
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,7 +85,7 @@ def _contamination(texts: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFr
 
 
 class _ShingleTable:
-    """Rows with a ``token``, the hash of a shingle of ``width`` words, and a Bloom filter to scan the corpus for them."""
+    """Rows with a ``token``, the hash of a shingle of ``width`` words, and a Bloom filter to look for them."""
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows, size, measured = pin(rows, widths=F.collect_set("width"))

@@ -48,11 +48,12 @@ class Probes(NamedTuple):
         length = lines.counts[:, None] - self.shorter_by
         offset = lines.starts()[:, None] + self.shift
         starts, ends = (offset + length * (self.segment + step) // segments for step in (0, 1))
-        # With powers that fall along the text, a substring's sum is brought to scale by a multiplication.
+        # The powers fall along the text, so two multiplications make a substring's sum the same wherever it stands.
         powers = np.cumprod(np.full(len(lines.values) + 1, MULTIPLIER))
         sums = np.zeros_like(powers)
         np.cumsum(lines.values * powers[:0:-1], out=sums[1:])
-        return scramble((sums[ends] - sums[starts]) * powers[starts] * _inverse(powers[-1]) + length * segments + self.segment)
+        substrings = (sums[ends] - sums[starts]) * powers[starts] * _inverse(powers[-1])
+        return scramble(scramble(substrings) + length * segments + self.segment)
 
 
 def code_points(lines: pa.Array | pa.ChunkedArray) -> Ragged:

@@ -54,10 +54,12 @@ def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
         .agg(F.min("place").alias("place"))
     )
     place = dict(lines.dtypes)["place"]
-    entries = store(candidates.mapInArrow(partial(_entries, join), f"text string, place {place}, key long, is_segment boolean"))
+    layout = f"text string, place {place}, key long, is_segment boolean"
+    entries = store(candidates.mapInArrow(partial(_entries, join), layout))
     weight = F.octet_length("text") + _ENTRY_WEIGHT
     tiles = with_tile(entries, "key", "place", weight, join.tile_bytes, is_settled=~F.col("is_segment"))
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_verify, join), f"a {place}, b {place}")
+    by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
+    return by_tile.mapInArrow(partial(_verify, join), f"a {place}, b {place}")
 
 
 def _met_probes(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
@@ -115,7 +117,8 @@ def _verify(join: EditJoin, batches: Batches) -> Iterator[pa.RecordBatch]:
             linked = near[within_edits(lines, left[near], right[near], join.edits)]
             roots = unite(roots, left[linked], right[linked])
         joined = np.flatnonzero(roots != np.arange(len(roots)))
-        yield from pa.table({"a": entries["place"].take(roots[joined]), "b": entries["place"].take(joined)}).to_batches()
+        places = entries["place"].combine_chunks()
+        yield pa.record_batch({"a": places.take(roots[joined]), "b": places.take(joined)})
 
 
 def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:

@@ -8,6 +8,7 @@ are admitted, largest first, as far as they raise the likelihood by more than a
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -137,8 +138,8 @@ def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
             for part in in_slices([batch.filter(pc.equal(batch["lang"], language))]):
                 words, spellings = _words(part["text"])
                 uses = np.bincount(words.values, minlength=len(spellings.counts))
-                for features in _features(spellings):
-                    counts[language.as_py()] += np.bincount(features.values, np.repeat(uses, features.counts), _FEATURES)
+                for grams in _features(spellings):
+                    counts[language.as_py()] += np.bincount(grams.values, np.repeat(uses, grams.counts), _FEATURES)
     for language, times in counts.items():
         seen = np.flatnonzero(times)
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "times": times[seen]})
@@ -147,15 +148,16 @@ def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> Ragged:
     """By language and word, relative to the word's best language, with the words grouped by text."""
     words, spellings = _words(texts)
-    features = list(_features(spellings))
-    logs = np.array([sum(Ragged(row[f.values], f.counts).sums(np.float32) for f in features) for row in log_probabilities])
+    logs = np.zeros((len(log_probabilities), len(spellings.counts)), np.float32)
+    for grams, (language, of_feature) in product(_features(spellings), enumerate(log_probabilities)):
+        logs[language] += Ragged(of_feature[grams.values], grams.counts).sums(np.float32)
     # A byte is part of several n-grams, and shouldn't count as evidence that often.
     logs = (logs - logs.max(axis=0)) / sum(_NGRAM_BYTES)
     return Ragged(np.exp(np.maximum(logs, -30)).take(words.values, axis=1), words.counts)
 
 
 def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text's words that hold a letter, as numbers; and by number their lower-case letters between blanks, as bytes."""
+    """Each text's words that hold a letter, as numbers; and by number their bytes, lower-case and between blanks."""
     lists = pc.utf8_split_whitespace(texts.cast(pa.string()).fill_null(""))
     encoded = pc.dictionary_encode(lists.flatten())
     letters = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), r"[^\pL\pM]+", "")

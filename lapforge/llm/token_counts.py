@@ -56,7 +56,7 @@ class Vocabulary:
             import tiktoken
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-            encoding = tiktoken.Encoding(self.file_name, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
             return encoding.encode_ordinary
         if self.file_name.endswith(".json"):
             import tokenizers
@@ -123,8 +123,8 @@ class TokenLedger:
         commits, batch = self._commits(), hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]
         if any(commit.batch == batch for commit in commits):
             return False
-        rows = reduce(DataFrame.union, (rows.select(*GROUP, *MEASURES) for rows in changes), self._totals_after(commits))
-        totals = rows.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in MEASURES))
+        terms = (rows.select(*GROUP, *MEASURES) for rows in (self._totals_after(commits), *changes))
+        totals = reduce(DataFrame.union, terms).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in MEASURES))
         in_use = totals.where(F.exists(F.array(*MEASURES), lambda measure: measure != 0))
         write_marked(in_use, f"{self.folder}/{len(commits):08}-{batch}-{uuid.uuid4().hex}")
         return True

@@ -21,7 +21,9 @@ def hostile_text(chance):
 
 def digests(rows):
     conversations = {}
-    for conv_id, *turn in sorted(((c, t is None, t or 0, role or "", text or "") for c, t, role, text in rows), key=lambda row: row[1:]):
+    for conv_id, *turn in sorted(
+        ((c, t is None, t or 0, role or "", text or "") for c, t, role, text in rows), key=lambda row: row[1:]
+    ):
         conversations.setdefault(conv_id, []).append(turn[2:])
     for conv_id, turns in conversations.items():
         everything = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -34,8 +36,12 @@ def sha256(text):
 
 
 def test_adjacent_turns_merge_and_the_mask_covers_only_the_assistant(spark):
-    rows = [(1, 10, "assistant", "[INST]"), (1, 2, "user", "b</s>"), (1, 1, "user", "😀"), (1, 9, "assistant", "a[0] < 1")]
-    formatted = only(format_conversations(with_clashing_columns(table(spark, rows, LAYOUT)).withColumn("part", F.lit(7))))
+    rows = [
+        (1, 10, "assistant", "[INST]"), (1, 2, "user", "b</s>"), (1, 1, "user", "😀"), (1, 9, "assistant", "a[0] < 1")
+    ]
+    formatted = only(
+        format_conversations(with_clashing_columns(table(spark, rows, LAYOUT)).withColumn("part", F.lit(7)))
+    )
     assert formatted["text"] == (
         "<|start|>user<|text|>😀<|text|>b<\\/s><|end|>\n<|start|>assistant<|text|>a[0] < 1<|text|>[\\INST]<|end|>\n"
     )
@@ -46,7 +52,9 @@ def test_adjacent_turns_merge_and_the_mask_covers_only_the_assistant(spark):
 def test_escaping_leaves_no_control_string_and_is_reversible(spark):
     chance = random.Random(1)
     texts = table(spark, [(hostile_text(chance),) for _ in range(5000)], "text string")
-    escaped = texts.withColumn("escaped", chat.escape(F.col("text"))).withColumn("back", chat.unescape(F.col("escaped")))
+    escaped = texts.withColumn("escaped", chat.escape(F.col("text"))).withColumn(
+        "back", chat.unescape(F.col("escaped"))
+    )
     for text, safe, back in escaped.collect():
         assert back == text
         assert not any(control in safe for control in CONTROL_STRINGS)
@@ -59,7 +67,9 @@ def test_hostile_and_odd_conversations_are_read_back_whole(spark, request, plans
     roles, numbers = ["user", "assistant", "assistant", None, "a\n<|text|>"], [None, *range(6)]
     conversations = [0] * 700 + chance.choices([None, *range(1, 60)], k=400)
     rows = [(conv_id, chance.choice(numbers), chance.choice(roles), hostile_text(chance)) for conv_id in conversations]
-    rows += rows[-50:] + [(99, at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, "\\" * 50_000, "<s> " * 200_000])]
+    rows += rows[-50:] + [
+        (99, at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, "\\" * 50_000, "<s> " * 200_000])
+    ]
     read_back = tuples(queries.conversation_digests(table(spark, rows, LAYOUT)).drop("formatted_chars"))
     assert sorted(read_back, key=str) == sorted(digests(rows), key=str)
 

@@ -44,7 +44,11 @@ def test_hits_equal_brute_force(spark, request, plans):
     for _ in range(150):
         cuts = (item[chance.randint(0, 1) : chance.randint(12, 30)] for item in chance.choices(items, k=2))
         words = [word for cut in cuts for word in (*chance.choices(vocabulary, k=chance.randint(0, 3)), *cut)]
-        texts.append("".join(word + chance.choice([" ", ", ", "_", "\n"]) for word in words + prose(chance, chance.choice([0, 300]))))
+        texts.append(
+            "".join(
+                word + chance.choice([" ", ", ", "_", "\n"]) for word in words + prose(chance, chance.choice([0, 300]))
+            )
+        )
     rows = [*enumerate(map(" ".join, items)), (7, "lone"), (20, " ".join(items[7])), (21, None), (22, "?!")]
     found = find_contamination(documents(spark, texts + ODD_TEXTS), table(spark, rows, ITEMS))
     assert tuples(found, *COLUMNS) == list(brute_force(enumerate(texts + ODD_TEXTS), rows))
@@ -66,13 +70,17 @@ def test_lower_containment_finds_windows_with_a_changed_word(spark):
 
 
 def test_dropping_keeps_columns_and_resolves_repeated_and_missing_ids(spark):
-    docs = with_clashing_columns(with_ids(spark, [(1, ITEM), (1, ITEM), (2, "clean"), (2, "clean"), (3, None), (None, "x")]))
+    docs = with_clashing_columns(
+        with_ids(spark, [(1, ITEM), (1, ITEM), (2, "clean"), (2, "clean"), (3, None), (None, "x")])
+    )
     kept = drop_contaminated(docs, with_clashing_columns(table(spark, [(None, ITEM)], ITEMS)))
     assert tuples(kept) == tuples(docs.where("doc_id > 1").distinct())
 
 
 def test_without_items_or_documents(spark):
-    assert tuples(find_contamination(documents(spark, [ITEM]), table(spark, [], ITEMS)), *COLUMNS) == [(0, 13, 0, [], False)]
+    assert tuples(
+        find_contamination(documents(spark, [ITEM]), table(spark, [], ITEMS)), *COLUMNS
+    ) == [(0, 13, 0, [], False)]
     assert find_contamination(documents(spark, []), table(spark, [(1, ITEM)], ITEMS)).isEmpty()
 
 

@@ -22,7 +22,9 @@ def written_in(seed, **words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [("aa", written_in(0, aa=20_000)), ("bb", written_in(0, bb=2000)), ("cc", written_in(0, cc=2000))]
-    return train_language_model(table(spark, [*rows, (None, "xyz"), ("dd", None), ("ee", "12")], "lang string, text string"))
+    return train_language_model(
+        table(spark, [*rows, (None, "xyz"), ("dd", None), ("ee", "12")], "lang string, text string")
+    )
 
 
 def test_proportions_maximise_the_likelihood():
@@ -61,7 +63,9 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
     assert tuples(found, *docs.columns) == tuples(docs)
     for text, language, score in tuples(found, "text", "lang_pred", "score"):
-        assert (language in ALPHABETS and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (language, score) == ("und", 0)
+        assert (
+            language in ALPHABETS and 0 < score <= 1
+        ) if any(map(str.isalpha, text or "")) else (language, score) == ("und", 0)
 
 
 def test_without_languages_or_documents(spark, model):
@@ -77,5 +81,7 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, corpus, corpus_dir):
-    judged = queries.document_languages(spark, corpus_dir).where("held_out AND lang_pred != 'und'").join(corpus, "doc_id")
+    judged = queries.document_languages(spark, corpus_dir).where(
+        "held_out AND lang_pred != 'und'"
+    ).join(corpus, "doc_id")
     assert judged.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98

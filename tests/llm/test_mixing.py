@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapforge.llm import queries
-from lapforge.llm.mixing import Recipe, apportion, capped_targets, cycling_weights, mix_documents, named_weights, plan_mix
+from lapforge.llm.mixing import (
+    Recipe,
+    apportion,
+    capped_targets,
+    cycling_weights,
+    mix_documents,
+    named_weights,
+    plan_mix,
+)
 from tests.comparing import records, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_native, reshared, table, with_clashing_columns
 
@@ -37,7 +45,9 @@ def test_targets_equal_resharing_until_none_is_above_its_cap(spark, budget):
     chance = random.Random(1)
     sizes = {f"s{at}": chance.choice([0, 10, 10, chance.randint(1, 3000)]) for at in range(30)}
     weights = {source: float(chance.randint(0, 3)) for source in sizes}
-    sources = table(spark, zip(sizes, sizes.values(), weights.values()), "source string, source_size long, weight double")
+    sources = table(
+        spark, zip(sizes, sizes.values(), weights.values()), "source string, source_size long, weight double"
+    )
     targets = dict(tuples(capped_targets(sources, budget, 3), "source", "target"))
     assert targets == pytest.approx(reshared(sizes, weights, budget * sum(sizes.values()), 3))
 
@@ -53,7 +63,9 @@ def test_pieces_fill_equal_blocks_according_to_the_quotas(spark, as_if_huge):
     assert tuples(blocks.groupBy("shard").count()) == [(shard, 25) for shard in range(4)]
 
     pieces = records(mix.pieces)
-    taken = Counter((one["doc_id"], one["epoch"], one["first_word"] + at) for one in pieces for at in range(one["words"]))
+    taken = Counter(
+        (one["doc_id"], one["epoch"], one["first_word"] + at) for one in pieces for at in range(one["words"])
+    )
     assert set(taken.values()) == {1}
     assert all(0 <= one["first_word"] <= one["size"] - one["words"] for one in pieces)
 
@@ -69,7 +81,9 @@ def test_the_seed_alone_selects_the_documents(spark, configure):
 
 def test_odd_rows_keep_their_columns_and_null_weighs_last(spark):
     rows = [(1, "é", "a b"), (1, "é", "a b"), (2, "Z", "c " * 8), (3, None, "d\te"), (None, "x", "f")]
-    docs = with_clashing_columns(table(spark, [*rows, *((at, "Z", text) for at, text in enumerate(ODD_TEXTS[:3], 4))], LAYOUT))
+    docs = with_clashing_columns(
+        table(spark, [*rows, *((at, "Z", text) for at, text in enumerate(ODD_TEXTS[:3], 4))], LAYOUT)
+    )
     recipe = Recipe(cycling_weights([1, 2, 3]))
     assert tuples(plan_mix(docs, recipe).sources) == [(None, 2, 3, 6), ("Z", 8, 1, 2), ("é", 2, 2, 4)]
     mixed = mix_documents(docs, recipe)

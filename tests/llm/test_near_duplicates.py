@@ -12,7 +12,16 @@ from lapforge.llm.neighbourhoods import Similarity
 from lapforge.llm.tiles import with_tile
 from lapforge.llm.voronoi import VoronoiJoin, join_regions
 from tests.comparing import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, lowest_reachable, prose, table, with_clashing_columns, with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    lower_ascii,
+    lowest_reachable,
+    prose,
+    table,
+    with_clashing_columns,
+    with_ids,
+)
 
 
 def shingle_set(text, width):
@@ -113,7 +122,9 @@ def test_dropping_keeps_columns_and_resolves_repeated_and_missing_ids(spark):
     docs = with_clashing_columns(with_ids(spark, rows).select("text", "doc_id"))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text", "row") == [(-5, "a b", "row"), (3, "z", "row"), (4, None, "row"), (6, None, "row")]
+    assert tuples(kept, "doc_id", "text", "row") == [
+        (-5, "a b", "row"), (3, "z", "row"), (4, None, "row"), (6, None, "row")
+    ]
 
 
 def test_no_documents(spark):

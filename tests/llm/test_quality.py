@@ -38,7 +38,13 @@ def test_the_l1_penalty_makes_weights_exactly_zero_and_fits_repeat(spark):
 
 def test_the_end_of_a_very_long_text_counts(spark):
     opening = "dog bites x " * 100_000
-    scores = dict(tuples(score_quality(documents(spark, [opening, opening + "bites dog x " * 900_000]), fit(spark)), "doc_id", "score"))
+    scores = dict(
+        tuples(
+            score_quality(documents(spark, [opening, opening + "bites dog x " * 900_000]), fit(spark)),
+            "doc_id",
+            "score",
+        )
+    )
     assert scores[0] > 0.5 > scores[1]
 
 
@@ -70,6 +76,8 @@ def test_the_query_is_accurate_on_held_out_labels_and_shuffles_nothing(spark, da
 
 def test_held_out_labels_have_no_effect(spark, corpus, corpus_dir, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, corpus_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    queries.read_table(spark, corpus_dir, "labels").withColumn("quality", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     given, changed = (queries.quality_model(corpus, folder).weights for folder in (corpus_dir, str(tmp_path)))
     assert np.array_equal(given, changed)

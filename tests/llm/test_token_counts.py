@@ -15,7 +15,9 @@ LAYOUT = "source string, lang string, text string"
 
 def made_up_vocabulary(*merged):
     tokens = [*(bytes([byte]) for byte in range(256)), *merged]
-    return Vocabulary("toy.tiktoken", b"\n".join(b"%s %d" % (base64.b64encode(token), at) for at, token in enumerate(tokens)))
+    return Vocabulary(
+        "toy.tiktoken", b"\n".join(b"%s %d" % (base64.b64encode(token), at) for at, token in enumerate(tokens))
+    )
 
 
 BYTES, PAIRS = made_up_vocabulary(), made_up_vocabulary(b"ab")
@@ -31,7 +33,9 @@ def totals_of(ledger):
 
 
 def test_inserts_revisions_and_deletes_add_up(spark, ledger):
-    docs = table(spark, [("web", "en", "abab"), ("web", "en", "abab"), ("web", None, "abc"), (None, "fr", None)], LAYOUT)
+    docs = table(
+        spark, [("web", "en", "abab"), ("web", "en", "abab"), ("web", None, "abc"), (None, "fr", None)], LAYOUT
+    )
     ledger.commit(1, inserted(with_clashing_columns(docs).withColumn("n_tokens", F.lit(99)), PAIRS))
     assert totals_of(ledger) == [(None, "fr", 1, 0, 0), ("web", None, 1, 3, 2), ("web", "en", 2, 8, 4)]
 
@@ -54,7 +58,9 @@ def test_a_batch_counts_once_after_a_failure_and_a_restart(spark, ledger):
     assert totals_of(ledger) == [("web", "en", 1, 2, 2)]
 
     restarted = TokenLedger(spark, ledger.folder)
-    assert [restarted.commit(batch, changes) for batch in ("2031/01/02", "2031/01/01", "2031/01/02")] == [True, False, False]
+    assert [
+        restarted.commit(batch, changes) for batch in ("2031/01/02", "2031/01/01", "2031/01/02")
+    ] == [True, False, False]
     assert totals_of(ledger) == [("web", "en", 2, 4, 4)]
 
 
@@ -80,4 +86,6 @@ def test_odd_texts_are_counted_whole_by_each_kind_of_tokenizer(spark, ledger, fi
     assert len(encode("Hello world")) == 2
     assert min(len(encode("<|endoftext|>")), len(encode("</s>"))) > 1
     ledger.commit(1, inserted(table(spark, [("web", "en", text) for text in texts], LAYOUT), vocabulary))
-    assert tuples(ledger.totals(), "n_docs", "n_tokens") == [(len(texts), sum(len(encode(text or "")) for text in texts))]
+    assert tuples(ledger.totals(), "n_docs", "n_tokens") == [
+        (len(texts), sum(len(encode(text or "")) for text in texts))
+    ]
