@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues
+from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues, weather
 from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS, VALID_COLUMNS
 from lapforge.models.tables import RACE_PACE, RACE_SUMMARY, SECTOR_TIMES, SPEEDS, TYRE_STRATEGY
 from lapforge.models.views import all_models, current_laps, staged_laps
@@ -157,7 +157,7 @@ def teammate_pace_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three marts combined into one season record per driver."""
-    models = all_models(spark, data_dir)
+    models = all_models(spark, data_dir, {mart.name: mart.layout for mart in (RACE_SUMMARY, RACE_PACE, TYRE_STRATEGY)})
     return seasons.driver_season_summary(*(models[mart.name] for mart in (RACE_SUMMARY, RACE_PACE, TYRE_STRATEGY)))
 
 
@@ -195,5 +195,17 @@ def approx_distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_laps_by_day(Inputs(spark, data_dir).all_raw_laps())
 
 
+def drying_track_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many laps after the rain dry tyres become the quicker ones, and when the field changes to them."""
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, "tyre_compound")
+    return weather.drying_track_crossover(laps, Inputs(spark, data_dir).race_weather())
+
+
+def wear_by_track_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each dry compound loses pace on a cold and on a hot track."""
+    laps = current_laps(spark, data_dir, *CLEAN_COLUMNS, "stint", "tyre_compound")
+    return weather.wear_by_track_temperature(laps, Inputs(spark, data_dir).race_weather())
+
+
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).race_calendar()

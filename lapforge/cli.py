@@ -10,15 +10,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lapforge.models.tables import CURRENT_RACE_PACE, LATEST, MODELS
+from lapforge.folders import qualified
+from lapforge.models.tables import CURRENT_RACE_PACE, LATEST, MODELS, RAW
+from lapforge.operators.lineage import scratch_scope
 from lapforge.plans import build, corrections, load
+from lapforge.plans.deploy import deploy, describe_deployment
 from lapforge.plans.refresh import refresh
+from lapforge.plans.reload import MIN_OFFERED_SHARE, reload_rounds
 from lapforge.plans.reports import REPORTS, publish_report
 from lapforge.quality.suite import SEASONS, CheckResult, check_warehouse
+from lapforge.schemas import ddl
 from lapforge.session import create_session
 from lapforge.sources.inputs import Inputs
 from lapforge.sources.landing import read_landing
-from lapforge.sources.warehouse import Warehouse
+from lapforge.sources.managed import ManagedWarehouse
+from lapforge.sources.warehouse import SchemaNames, Warehouse
 from lapforge.streaming import layers, timing
 from lapforge.streaming.tables import UPSERTED_BY_STREAMS
 
@@ -28,7 +34,7 @@ JOB_FAILED = 1
 DATA_TEST_FAILED = 3
 PREVIEW_ROWS = 5
 
-Command = Callable[[Warehouse, argparse.Namespace], int | None]
+Command = Callable[..., int | None]
 
 _RAW_STREAMS = {
     "latest-laps": layers.start_latest_laps,
@@ -47,25 +53,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(argv)
-    if options.command is _load and (options.year is None) != (options.rounds is None):
+    if options.command in (_load, _reload) and (options.year is None) != (options.rounds is None):
         parser.error("--year and --rounds go together")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapforge").setLevel(logging.INFO)
     try:
-        warehouse = Warehouse(
-            create_session(),
-            options.warehouse,
-            catalog=options.catalog,
-            schemas=dict(options.schema),
-            default_schema=options.default_schema,
-            prefix=options.prefix,
-        )
-        return options.command(warehouse, options) or 0
+        with scratch_scope():
+            return options.command(_target(options), options) or 0
     except Exception:
         log.exception("The job failed. Nothing is half written; it can be run again.")
         return JOB_FAILED
 
 
+def _target(options: argparse.Namespace) -> Warehouse | ManagedWarehouse:
+    spark, naming = create_session(), (dict(options.schema), options.default_schema, options.prefix)
+    if options.command is _deploy:
+        location = options.warehouse and qualified(spark, options.warehouse)
+        return ManagedWarehouse(spark, options.catalog, options.format, SchemaNames(*naming), location)
+    return Warehouse(spark, options.warehouse, options.catalog, *naming)
+
+
 def _import_raw(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Take over Parquet files that are already in the raw table's text form."""
     load.import_raw_laps(warehouse, options.path)
@@ -94,6 +101,23 @@ def _load_files(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _preview(load.load_round_files(warehouse, inputs.round_files(), inputs.race_calendar()))
 
 
+def _load_landing(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the rounds of a landing folder of year=/round_number= Parquet exports, scheduled or not."""
+    _preview(load.load_landing(warehouse, options.folder, Inputs(warehouse.spark, options.data).race_calendar()))
+
+
+def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Pull loaded races from the feed again and replace them in every layer: all, or a range of one season."""
+    season_range = None if options.year is None else (options.year, *options.rounds)
+    reload_rounds(warehouse, *_feed_and_calendar(warehouse, options), season_range, options.min_share).show()
+
+
+def _deploy(warehouse: ManagedWarehouse, options: argparse.Namespace) -> None:
+    """Keep the raw table and the five built tables as managed tables of any catalog and format."""
+    deploy(warehouse, options.raw and warehouse.spark.read.schema(ddl(RAW.layout)).parquet(options.raw))
+    describe_deployment(warehouse).show(truncate=False)
+
+
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring staging, the enriched laps and the marts up to date."""
     if options.anew:
@@ -171,8 +195,7 @@ def _layer_and_schema(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, data, landing, seasons = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    target.add_argument("--warehouse", required=True, help="folder of the tables, on shared storage")
+    target, data, landing, seasons, rounds = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     target.add_argument("--catalog", help="catalog to use in place of the session's current one")
     target.add_argument(
         "--schema",
@@ -187,21 +210,31 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder with the inputs, each as <name>.parquet")
     landing.add_argument("--landing", help="read the feed from this folder of year=/round_number= exports")
     seasons.add_argument("--seasons", type=int, nargs="+", default=SEASONS, help="years that the data tests accept")
+    rounds.add_argument("--year", type=int, help="the season of --rounds")
+    rounds.add_argument("--rounds", type=int, nargs=2, metavar=("FIRST", "LAST"), help="both ends included")
 
     parser = argparse.ArgumentParser(prog="lapforge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[target, *shared], help=command.__doc__, description=command.__doc__)
+        added.add_argument(
+            "--warehouse", required=command is not _deploy, help="folder of the tables, on shared storage"
+        )
         added.set_defaults(command=command)
         return added
 
     add("import-raw", _import_raw).add_argument("path", help="a Parquet file or folder")
-    loading = add("load", _load, data, landing)
-    loading.add_argument("--year", type=int, help="the season of --rounds")
-    loading.add_argument("--rounds", type=int, nargs=2, metavar=("FIRST", "LAST"), help="both ends included")
+    add("load", _load, data, landing, rounds)
     add("resume", _resume, data, landing)
     add("load-files", _load_files, data)
+    add("load-landing", _load_landing, data).add_argument("folder", help="the landing folder")
+    add("reload", _reload, data, landing, rounds).add_argument(
+        "--min-share", type=float, default=MIN_OFFERED_SHARE, help="of a race's stored laps that the feed must offer"
+    )
+    deploying = add("deploy", _deploy)
+    deploying.add_argument("--format", help="such as orc or iceberg; by default the catalog's own")
+    deploying.add_argument("--raw", help="Parquet rows in the raw table's form to append first")
     building = add("build", _build)
     selectable = [*build.LAYERS, *(model.name for model in MODELS)]
     scope = building.add_mutually_exclusive_group()

@@ -68,6 +68,16 @@ def as_raw_rows(laps: DataFrame, loaded_at: str) -> DataFrame:
     return laps.select(*map(_as_text, TIMING_COLUMNS), *loader_columns(loaded_at))
 
 
+def exports_as_raw_rows(laps: DataFrame, loaded_at: str) -> DataFrame:
+    """Like :func:`as_raw_rows`, but a text or flag that is ``absent`` from the lap's file is "nan", not "None"."""
+    placeholders = {
+        name: F.when(F.array_contains("absent", name), formatting.MISSING_NUMBER).otherwise(_as_text(name)).alias(name)
+        for name in TIMING_COLUMNS
+        if FEED_LAPS[name] in ("string", "boolean")
+    }
+    return laps.select(*(placeholders.get(name, _as_text(name)) for name in TIMING_COLUMNS), *loader_columns(loaded_at))
+
+
 def loader_columns(loaded_at: str) -> list[Column]:
     """The raw columns that tell which race and which load a row belongs to."""
     return [

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.ingest.feed import loaded_rounds
 from lapforge.models.tables import RAW, REJECTED_LINES
+from lapforge.operators.lineage import scratch_folder
 from lapforge.plans import load
 from lapforge.sources.inputs import Inputs
+from lapforge.sources.landing import lay_out_exports
 from lapforge.sources.warehouse import Warehouse, sandbox
 
 
@@ -43,6 +45,13 @@ def ingest_round_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_round_files(_warehouse(inputs), inputs.round_files(), inputs.race_calendar())
 
 
+def ingest_landing_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text rows appended by laying the Parquet exports out as a landing folder and loading that."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    lay_out_exports(inputs.round_exports(), folder)
+    return load.load_landing(_warehouse(inputs), folder, inputs.race_calendar())
+
+
 def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that loading the CSV files put into quarantine, with their place in the file and the reason."""
     inputs = Inputs(spark, data_dir)

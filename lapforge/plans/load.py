@@ -15,9 +15,11 @@ from lapforge.ingest import files as file_source
 from lapforge.models.current import is_identified
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import RAW, REJECTED_LINES
+from lapforge.operators.increments import in_races_of
 from lapforge.operators.joins import attach, excluding, matching, pin
-from lapforge.operators.lineage import materialize, measure_while
+from lapforge.operators.lineage import materialize, measure_while, scratch_scope
 from lapforge.schemas import LAP, RACE, ddl
+from lapforge.sources.landing import Landing, decode_exports
 from lapforge.sources.tables import Progress
 from lapforge.sources.warehouse import Warehouse
 
@@ -74,8 +76,7 @@ def resume_rounds(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) ->
     """
     offered = feed_source.identified_race_laps(feed)
     candidates = pin(feed_source.offered_rounds(offered, calendar)).rows
-    stored = stage_laps(warehouse.table(RAW).read_or_empty()).where(is_identified())
-    stored_laps = materialize(matching(stored.select(*LAP), candidates.select(*RACE)).distinct())
+    stored_laps = materialize(stored_laps_of(warehouse.table(RAW).read_or_empty(), candidates))
     rounds = attach(candidates, stored_laps.groupBy(*RACE).agg(F.count("*").alias("laps_before")), RACE, "inner")
 
     missing = excluding(feed_source.race_laps_of(offered, rounds), stored_laps)
@@ -93,6 +94,30 @@ def resume_rounds(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) ->
     return report.select(*RACE, "laps_before", laps_after, "rows_added", "drivers_completed")
 
 
+def stored_laps_of(raw: DataFrame, rounds: DataFrame) -> DataFrame:
+    """The distinct laps that the raw rows hold of the given rounds."""
+    return matching(stage_laps(raw).where(is_identified()).select(*LAP), rounds.select(*RACE)).distinct()
+
+
+def load_landing(warehouse: Warehouse, folder: str, calendar: DataFrame) -> DataFrame:
+    """Append every round of a landing folder that the raw table lacks, and return the appended rows.
+
+    A round with an unreadable file is logged and left out whole, so a later run can still load it. The
+    files of loaded rounds aren't opened.
+    """
+    raw, landing = warehouse.table(RAW), Landing(warehouse.spark, folder)
+    rounds = pin(feed_source.not_yet_loaded(landing.rounds(), raw.read_or_empty())).rows
+    with scratch_scope():
+        laps, broken = decode_exports(in_races_of(landing.files(), rounds), rounds)
+        for row in broken.toLocalIterator():
+            log.warning("Round %s of %s is unreadable and left out: %s", row.round_number, row.year, row.fault)
+        if laps.isEmpty():
+            log.info("%s has no laps of a round that isn't loaded already.", folder)
+            return raw.no_rows()
+        named = attach(laps, calendar.select(*RACE, "event_name"), RACE)
+        return _append_raw(warehouse, feed_source.exports_as_raw_rows(named, feed_source.load_stamp()))
+
+
 def load_round_files(warehouse: Warehouse, files: DataFrame, calendar: DataFrame) -> DataFrame:
     """Append the newest file of every round that the raw table lacks, and return the appended rows.
 

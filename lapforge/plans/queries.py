@@ -8,20 +8,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.models.enriched import continue_stints, with_flags, with_stint_lap_number
+from lapforge.models.enriched import with_flags
+from lapforge.models.marts import SUMMARY_COLUMNS
 from lapforge.models.staging import stage_laps
 from lapforge.models.tables import CURRENT_RACE_PACE, ENRICHED, LATEST, RACE_SUMMARY, RAW, STAGING, TYRE_STRATEGY
-from lapforge.models.views import staged_laps
 from lapforge.operators.increments import surely_new
+from lapforge.operators.joins import attach
 from lapforge.operators.lineage import store
 from lapforge.operators.partitions import spread
-from lapforge.plans.build import append_entries, append_stints, build, describe_layers
+from lapforge.plans import reload
+from lapforge.plans.build import append_entries, build, describe_layers
 from lapforge.plans.corrections import merge_latest_laps, refresh_current_pace
+from lapforge.plans.deploy import deploy, describe_deployment
 from lapforge.plans.refresh import refresh
-from lapforge.schemas import LAP
+from lapforge.schemas import LAP, RACE
 from lapforge.sources.inputs import Inputs
+from lapforge.sources.managed import ManagedWarehouse
 from lapforge.sources.tables import TableSpec
-from lapforge.sources.warehouse import Warehouse, sandbox
+from lapforge.sources.warehouse import SchemaNames, Warehouse, sandbox
 
 
 def build_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +57,15 @@ def int_laps_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_tyre_strategy_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tyre mart after two runs; a stored stint stays as it is even if it gains laps."""
-    warehouse, (first, second) = sandbox(spark), _staging_runs(spark, data_dir)
-    append_stints(warehouse, with_flags(with_stint_lap_number(first)))
-    append_stints(warehouse, with_flags(store(continue_stints(second, first))))
-    return warehouse.table(TYRE_STRATEGY).read(numbered=True)
+    return _built_twice(spark, data_dir, STAGING, ENRICHED, TYRE_STRATEGY)
 
 
 def mart_race_summary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The race summary after two runs; a stored driver stays as they are even if later laps arrive."""
-    warehouse = sandbox(spark)
-    for laps in _staging_runs(spark, data_dir):
+    warehouse, inputs = sandbox(spark), Inputs(spark, data_dir)
+    deliveries = (inputs.raw_laps(), inputs.raw_laps_next())
+    first, second = (store(stage_laps(spread(raw)).select(*SUMMARY_COLUMNS)) for raw in deliveries)
+    for laps in (first, surely_new(second, first, LAP)):
         append_entries(warehouse, with_flags(laps))
     return warehouse.table(RACE_SUMMARY).read(numbered=True)
 
@@ -80,14 +83,31 @@ def race_pace_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.withColumn("refreshed", _from_second_run()).drop("run_number")
 
 
-def _from_second_run() -> Column:
-    return F.col("run_number") > 1
+def reload_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each built table holds per race after the feed's loaded races were pulled again, with the race's status."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = sandbox(spark, {RAW: inputs.raw_laps()})
+    build(warehouse)
+    rounds = reload.reload_rounds(warehouse, inputs.feed_laps(), inputs.race_calendar())
+    layers = attach(describe_layers(warehouse), rounds.select(*RACE, "status"), RACE).fillna({"status": "untouched"})
+    return layers.select("model", *RACE, "status", "row_count", "drivers", "fastest_lap_sec")
 
 
-def _staging_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """What each run adds to staging, unstored, so that a mart types only the columns that it needs."""
-    first, delivered = staged_laps(spark, data_dir), stage_laps(spread(Inputs(spark, data_dir).raw_laps_next()))
-    return first, surely_new(delivered, first, LAP)
+def deploy_to_catalog(
+    spark: SparkSession, data_dir: str, catalog: str | None = None, table_format: str | None = "orc"
+) -> DataFrame:
+    """What a catalog reports of the six managed tables, with their rows before and after the next delivery."""
+    inputs, scratch = Inputs(spark, data_dir), sandbox(spark)
+    warehouse = ManagedWarehouse(spark, catalog, table_format, SchemaNames(prefix=scratch.prefix), scratch.location)
+    deploy(warehouse, inputs.raw_laps())
+    first = store(describe_deployment(warehouse).select("model", F.col("row_count").alias("rows_run_1")))
+    deploy(warehouse, inputs.raw_laps_next())
+    both = describe_deployment(warehouse).withColumnRenamed("row_count", "rows_run_2").join(first, "model")
+    return both.select("model", "layer", "table_format", "is_managed", "rows_run_1", "rows_run_2", "drivers")
+
+
+def _from_second_run() -> Column:
+    return F.col("run_number") > 1
 
 
 def _built_twice(spark: SparkSession, data_dir: str, *chain: TableSpec) -> DataFrame:

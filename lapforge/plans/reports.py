@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues
+from lapforge.analytics import flags, order, pace, pits, seasons, sketches, tyres, venues, weather
 from lapforge.learning import advice, effects, forecasts, rosters, strength, wear
 from lapforge.models.tables import LATEST, MODELS, RACE_PACE, RACE_SUMMARY, RAW, STAGING, TYRE_STRATEGY
 from lapforge.quality import checks, laps, loads
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 _CALENDAR = "race_calendar"
 _FEED = "feed_laps"
+_WEATHER = "race_weather"
 
 
 class Report(NamedTuple):
@@ -73,6 +74,8 @@ REPORTS = {
     "venue_fastest_laps": Report(venues.fastest_laps, (LATEST, _CALENDAR)),
     "deleted_lap_reasons": Report(venues.deleted_lap_reasons, (LATEST, _CALENDAR)),
     "venue_year_over_year": Report(venues.year_over_year, (LATEST, _CALENDAR)),
+    "drying_track_crossover": Report(weather.drying_track_crossover, (LATEST, _WEATHER)),
+    "wear_by_track_temperature": Report(weather.wear_by_track_temperature, (LATEST, _WEATHER)),
     "teammate_pace_gaps": Report(seasons.teammate_pace_gaps),
     "driver_season_summary": Report(seasons.driver_season_summary, (RACE_SUMMARY, RACE_PACE, TYRE_STRATEGY)),
     "season_standings": Report(seasons.season_standings, (LATEST, _CALENDAR)),

@@ -101,6 +101,16 @@ ROUND_FILES: Layout = {
     "content": "string",
 }
 
+ROUND_EXPORTS: Layout = {"export_id": "bigint", "year": "int", "round_number": "bigint", "content": "binary"}
+
+RACE_WEATHER: Layout = {
+    "year": "int",
+    "round_number": "bigint",
+    "lap_number": "int",
+    "is_raining": "boolean",
+    "track_temp_c": "double",
+}
+
 RACE_CALENDAR: Layout = {
     "year": "int",
     "round_number": "bigint",

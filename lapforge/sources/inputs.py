@@ -11,7 +11,9 @@ LAYOUTS = {
     "raw_laps_next": schemas.RAW_LAPS,
     "feed_laps": schemas.FEED_LAPS,
     "round_files": schemas.ROUND_FILES,
+    "round_exports": schemas.ROUND_EXPORTS,
     "race_calendar": schemas.RACE_CALENDAR,
+    "race_weather": schemas.RACE_WEATHER,
 }
 
 # By default a file stream ignores files that are dated a week before the newest one, such as a restored delivery.
@@ -45,6 +47,14 @@ class Inputs:
         """Races delivered as CSV text, one row per file."""
         return self.read("round_files")
 
+    def round_exports(self) -> DataFrame:
+        """Races delivered as Parquet exports, one row per file."""
+        return self.read("round_exports")
+
+    def race_weather(self) -> DataFrame:
+        """Rain and track temperature, one row per race and lap."""
+        return self.read("race_weather")
+
     def race_calendar(self) -> DataFrame:
         """The schedule, one row per race."""
         return self.read("race_calendar")

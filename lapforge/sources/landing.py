@@ -1,34 +1,123 @@
-"""Session exports in a landing folder, as another way of receiving the timing feed."""
+"""Session exports in a landing folder, ``<folder>/year=<y>/round_number=<n>/*.parquet``, as another way of delivery.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Every file has columns of its own and may be cut off. Spark's Parquet reader could neither tell a lacking
+column from a null nor name a broken file and go on, so each file is decoded whole by the task that reads it.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DayTimeIntervalType, TimestampNTZType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lapforge.functions.clock import interval_microseconds, utc_instant
+from lapforge.folders import as_uri, make_folder
 from lapforge.functions.laps import RACE_SESSION
-from lapforge.schemas import FEED_LAPS, RACE
+from lapforge.operators.joins import excluding, pin
+from lapforge.operators.lineage import store
+from lapforge.schemas import FEED_LAPS, RACE, TIMING_COLUMNS, ddl, struct_type
 
+# Tasks get this module's functions with their closure, so the package needn't be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ROUND = {name: FEED_LAPS[name] for name in RACE}
+_FILES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"} | _ROUND
+_DECODED = _ROUND | {name: FEED_LAPS[name] for name in TIMING_COLUMNS} | {"absent": "array<string>", "fault": "string"}
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files under ``<folder>/year=<y>/round_number=<n>/``, with the columns and types of the feed.
 
-    Exports change over the seasons, so columns are matched by name: those that a round lacks are null
-    and unknown ones are dropped. Durations may be intervals or microseconds, a time without zone is UTC,
-    and a lap that names no session belongs to the race. A filter on the rounds prunes their folders.
+def lay_out_exports(exports: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` unchanged to ``<export_id>.parquet`` in its round's subfolder.
+
+    Null gives an empty file. The tasks write through Arrow, so the folder must be on a file system that it
+    knows, such as a shared mount, HDFS or S3.
     """
-    exports = spark.read.option("mergeSchema", True).parquet(folder)
-    found = {column.name.lower(): column.dataType for column in exports.schema}
-    if not found.keys() >= set(RACE):
-        raise ValueError(f"{folder} is not partitioned by year and round_number.")
-    columns = (_conformed(name, found.get(name)).cast(wanted).alias(name) for name, wanted in FEED_LAPS.items())
-    return exports.select(*columns).fillna({"session_type": RACE_SESSION})
-
-
-def _conformed(name: str, found: DataType | None) -> Column:
-    if found is None:
-        return F.lit(None)
-    if isinstance(found, DayTimeIntervalType):
-        return interval_microseconds(F.col(name))
-    if isinstance(found, TimestampNTZType):
-        return utc_instant(F.col(name))
-    return F.col(name)
+    make_folder(exports.sparkSession, folder)
+    uri = as_uri(exports.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for export in batch.to_pylist():
+                subfolder = f"{root}/year={export['year']}/round_number={export['round_number']}"
+                file_system.create_dir(subfolder)
+                with file_system.open_output_stream(f"{subfolder}/{export['export_id']}.parquet") as file:
+                    file.write(export["content"] or b"")
+            yield batch.select(["export_id"])
+
+    exports.mapInArrow(write, "export_id bigint").write.format("noop").mode("append").save()
+
+
+class Landing:
+    """The files that a landing folder holds at this moment."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        reader = spark.read.format("binaryFile").schema(ddl(_FILES)).option("pathGlobFilter", "*.parquet")
+        self._spark, self._scan = spark, reader.load(folder)
+
+    def files(self) -> DataFrame:
+        """The ``path``, round and ``content`` of each file that isn't empty. A filter on rounds prunes folders."""
+        return self._scan.select("path", *RACE, "content")
+
+    def rounds(self) -> DataFrame:
+        """Each round with its number of ``files``, from Spark's listing, because its scans pass over empty files."""
+        listed = self._spark.createDataFrame(pa.table({"path": pa.array(self._scan.inputFiles(), pa.string())}))
+        numbers = (
+            F.regexp_extract("path", r"/year=([^/]+)/round_number=([^/]+)/[^/]+$", group).try_cast(kind).alias(name)
+            for group, (name, kind) in enumerate(_ROUND.items(), 1)
+        )
+        return listed.groupBy(*numbers).agg(F.count("*").alias("files"))
+
+
+def decode_exports(files: DataFrame, rounds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The laps of the rounds whose files can all be read, and the other rounds with one ``fault`` each.
+
+    Laps have the columns and types of the feed, matched by name in any case, and list as ``absent`` those
+    that their own file lacks. Durations may be intervals or microseconds, and a time without zone is UTC.
+    """
+    schema = to_arrow_schema(struct_type(_DECODED))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                try:
+                    laps, fault = _conformed(file, schema), ""
+                except (pa.ArrowException, OSError) as error:
+                    laps, fault = schema.empty_table(), f"{file['path']}: {error}"
+                yield from laps.to_batches()
+                yield pa.RecordBatch.from_pylist([file | {"fault": fault}], schema)
+
+    # Besides its laps, each file gives one row with its fault, which is empty for a sound file.
+    decoded = store(files.mapInArrow(decode, ddl(_DECODED)))
+    files_read = decoded.where(F.isnotnull("fault"))
+    outcomes = files_read.groupBy(*RACE).agg(F.count("*").alias("read"), F.max("fault").alias("fault"))
+    fault = F.when(F.col("read") == F.col("files"), F.col("fault")).otherwise("a file is empty").alias("fault")
+    broken = pin(rounds.join(outcomes, list(RACE), "left").select(*RACE, fault).where(F.col("fault") != "")).rows
+    laps = excluding(decoded.where(F.isnull("fault")), broken.select(*RACE))
+    return laps.withColumn("session_type", F.lit(RACE_SESSION)).select(*FEED_LAPS, "absent"), broken
+
+
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """All sound rounds of a landing folder, to stand in for the timing feed."""
+    landing = Landing(spark, folder)
+    laps, _ = decode_exports(landing.files(), landing.rounds())
+    return laps.drop("absent")
+
+
+def _conformed(file: dict, schema: pa.Schema) -> pa.Table:
+    export = pq.ParquetFile(pa.BufferReader(file["content"]))
+    found = {name.lower(): name for name in export.schema_arrow.names if name.lower() in TIMING_COLUMNS}
+    table, rows = export.read(columns=list(found.values()), use_threads=False), export.metadata.num_rows
+    constants = {name: file[name] for name in RACE} | {"absent": [name for name in TIMING_COLUMNS if name not in found]}
+
+    def column(wanted: pa.Field) -> pa.Array | pa.ChunkedArray:
+        if wanted.name not in found:
+            return pa.array([constants.get(wanted.name)], wanted.type).take(pa.repeat(0, rows))
+        values = table[found[wanted.name]]
+        values = values.cast(pa.duration("us"), safe=False) if pa.types.is_duration(values.type) else values
+        return values.cast(wanted.type, safe=not pa.types.is_timestamp(values.type))
+
+    return pa.table([column(wanted) for wanted in schema], schema)

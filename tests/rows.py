@@ -13,6 +13,7 @@ from lapforge.sources.inputs import LAYOUTS
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

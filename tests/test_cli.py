@@ -77,6 +77,26 @@ def test_reports_on_the_stored_layers_equal_the_queries(lapforge, warehouse, rou
     assert warehouse.table(REVISION_HISTORY).read().count() > warehouse.table(LATEST).read().count()
 
 
+def test_loaded_races_can_be_reloaded(lapforge, warehouse, small_data, capsys):
+    warehouse.table(RAW).append(raw_laps({}, {"round_number": "3"}, {"round_number": "3", "lapnumber": "2"}))
+    assert lapforge("reload", "--data", small_data, "--year", 2025, "--rounds", 1, 3, "--min-share", 0.6) == 0
+    assert "refused" in capsys.readouterr().out
+    assert tuples(warehouse.table(RACE_SUMMARY).read(), "round_number", "total_laps") == [(1, 7), (3, 2)]
+
+
+def test_a_landing_folder_can_be_loaded(lapforge, warehouse, small_data):
+    feed_laps({}, {"round_number": 9}).write.partitionBy("year", "round_number").parquet(f"{small_data}/landing")
+    assert lapforge("load-landing", small_data / "landing", "--data", small_data) == 0
+    assert tuples(warehouse.table(RAW).read(), "event_name") == [("None",), ("Race 1",)]
+
+
+def test_deploying_takes_a_format(lapforge, warehouse, tmp_path):
+    delivery = add_file(tmp_path, "raw_laps", raw_laps({}))
+    assert lapforge("deploy", "--format", "papyrus", "--raw", delivery) == cli.JOB_FAILED
+    assert lapforge("deploy", "--format", "orc", "--raw", delivery) == 0
+    assert warehouse.spark.table(f"{warehouse.prefix}mart.mart_race_summary").count() == 1
+
+
 def test_a_stream_takes_what_has_arrived_and_ends(lapforge, warehouse, small_data):
     assert lapforge("stream", "leaderboard", "--data", small_data) == 0
     assert tuples(warehouse.table(LEADERBOARD).read(), "round_number", "last_lap") == [(1, 7.0), (3, 1.0)]

@@ -26,6 +26,8 @@ WITH_EAGER_STEPS = [
     "ingest_new_rounds",
     "ingest_resume_rounds",
     "ingest_round_files",
+    "ingest_landing_rounds",
+    "reload_rounds",
     "mart_tyre_strategy_append",
     "race_pace_refresh",
     "stream_stg_laps",
@@ -60,6 +62,6 @@ def test_no_input_gives_no_rows(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
 
 
-@pytest.mark.parametrize("name", ["dq_report", "raw_cast_profile", "ingest_round_range"])
+@pytest.mark.parametrize("name", ["dq_report", "raw_cast_profile", "ingest_round_range", "deploy_to_catalog"])
 def test_reports_with_fixed_rows_keep_them_without_input(spark, empty_data, name):
     assert_same(QUERIES[name](spark, empty_data), defined(name, empty_data))
