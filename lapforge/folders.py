@@ -27,9 +27,9 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(hadoop_path, True)
 
 
-def write_marked(rows: DataFrame, folder: str) -> None:
+def write_marked(rows: DataFrame, folder: str, **options: object) -> None:
     """Write Parquet to a new folder and mark it once it is complete, even where the cluster turns such marks off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
 
 def finished_writes(spark: SparkSession, parent: str) -> list[str]:

@@ -10,23 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapforge.functions.columns import known
-from lapforge.models.staging import is_placeable, raw_rows_of, stage_laps, type_laps
+from lapforge.functions.columns import any_of, known
+from lapforge.models.staging import is_placeable, raw_rows_of, stage_laps, type_laps, typed_value
 from lapforge.models.tables import TRACKED_COLUMNS
 from lapforge.operators.joins import matching, pin
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.operators.partitions import spread
-from lapforge.schemas import LAP, STAGED_LAPS
+from lapforge.schemas import LAP, LAP_COLUMNS, STAGED_LAPS
 
 _PRECEDENCE = ("loaded_at", *(name for name in STAGED_LAPS if name not in (*LAP, "loaded_at")))
 # Load time, session clock and lap time, which tell nearly all versions of a lap apart.
 _LEADING = _PRECEDENCE[:3]
 _BEFORE_ANY_LOAD = -(2**62)
+_IDENTITY = ("driver", "lap_number")
 
 
 def is_identified() -> Column:
     """Whether a staged row belongs to a particular lap."""
-    return known("driver", "lap_number")
+    return known(*_IDENTITY)
 
 
 def latest_laps(staged: DataFrame) -> DataFrame:
@@ -50,9 +51,10 @@ def latest_values(raw: DataFrame, *columns: str) -> DataFrame:
     return settled.union(materialize(_greatest_rows(rivals, LAP, _deciding(columns)).select(*settled.columns)))
 
 
-def unidentified_laps(staged: DataFrame) -> DataFrame:
-    """The staged rows that belong to no particular lap."""
-    return staged.where(~is_identified())
+def unidentified_laps(raw: DataFrame) -> DataFrame:
+    """The raw rows that belong to no particular lap, staged. Only the driver and lap number are typed to find them."""
+    key = (typed_value(column) for column in LAP_COLUMNS if column.name in _IDENTITY)
+    return stage_laps(raw.where(any_of(value.isNull() for value in key)))
 
 
 def lap_changes(delivery: DataFrame, current: DataFrame | None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 FEW_SPLITS = 4
-TASKS_PER_SPLIT = 4
+TASKS_PER_SPLIT = 8
 
 
 def spread(scanned: DataFrame, key: str = "driver") -> DataFrame:

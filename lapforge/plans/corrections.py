@@ -24,7 +24,7 @@ def merge_latest_laps(warehouse: Warehouse) -> None:
     raw, latest, quarantine = map(warehouse.table, (RAW, LATEST, LATEST_QUARANTINE))
 
     def append_unidentified(arrived: DataFrame, progress: Progress) -> Written:
-        return quarantine.append(unidentified_laps(stage_laps(arrived)), progress)
+        return quarantine.append(unidentified_laps(arrived), progress)
 
     side_by_side(
         warehouse.spark,
@@ -41,7 +41,7 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, progress: Progress
         if latest.last_run():
             staged = store(staged)
             current = latest.read_races_of(staged)
-        return latest.upsert(latest.in_key_order(lap_changes(staged, current)), progress)
+        return latest.upsert(latest.clustered(lap_changes(staged, current)), progress)
 
 
 def refresh_current_pace(warehouse: Warehouse) -> None:

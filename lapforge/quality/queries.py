@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.functions.laps import CLEAN_COLUMNS, PIT_COLUMNS, TYRE_COLUMNS
 from lapforge.models.current import latest_values
-from lapforge.models.tables import MODELS, SECTOR_TIMES
+from lapforge.models.tables import MODELS, SECTOR_TIMES, TYRE_STRATEGY
 from lapforge.models.views import all_models, current_laps, staged_laps
 from lapforge.operators.partitions import spread
 from lapforge.plans.queries import mart_race_summary_append
@@ -15,7 +15,10 @@ from lapforge.sources.inputs import Inputs
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the forty data tests."""
-    return checks.report(_checked_models(spark, data_dir), standard_suite())
+    models = _checked_models(spark, data_dir)
+    # Two kinds of check read this mart, which is small but takes a shuffle of all laps.
+    models[TYRE_STRATEGY.name] = materialize(models[TYRE_STRATEGY.name])
+    return checks.report(models, standard_suite())
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ from lapforge.sources.sql_text import column_list, quoted
 SEED_RUN = 0
 # A stream merges its table's newest runs whenever this many of them stand for about as many batches each.
 MERGE_FAN_IN = 8
+# The laps of this many usual races fill about one Parquet page.
+RACES_PER_BLOCK = 16
 
 _RUN_FOLDER = re.compile(r"run-(?P<number>\d+)-(?P<input>.+)-at-(?P<started>\d+)")
 _DROP_FOLDER = re.compile(r"dropped-at-(?P<started>\d+)")
@@ -195,7 +197,9 @@ class Table:
         is_stored = self._is_stored()
         folder = f"{self._folder}/run-{number}-{progress.label}-at-{time.time_ns()}"
         aligned = rows.to(struct_type(self._stored_layout))
-        _, measured = measure_while(partial(write_marked, folder=folder), aligned, rows=F.count("*"))
+        # Times hardly ever repeat, so Parquet would build their dictionaries only to give them up.
+        plain = {f"parquet.enable.dictionary#{name}": False for name in aligned.columns if name.endswith("_sec")}
+        _, measured = measure_while(partial(write_marked, folder=folder, **plain), aligned, rows=F.count("*"))
 
         if not is_stored:
             self._register()
@@ -280,15 +284,15 @@ class UpsertTable(Table):
         return self._partitions(SEED_RUN, self.last_run())
 
     def compact(self, first_run: int = SEED_RUN) -> Written:
-        """Merge the runs from ``first_run`` on, by default all, into one in key order that stands for them."""
+        """Merge the runs from ``first_run`` on, by default all, into one that stands for them."""
         runs = self.runs()
         last_run = max(runs, default=SEED_RUN)
         if first_run <= min(_live(runs), default=SEED_RUN):
-            written = self.upsert(self.in_key_order(self.read()), _SNAPSHOT)
+            written = self.upsert(self.clustered(self.read()), _SNAPSHOT)
             self._create_view(written.run_number)
         else:
             newest = self._current(self._partitions(first_run, last_run), first_run, last_run, with_cleared=True)
-            written = self.append(self.in_key_order(newest), _SNAPSHOT._replace(offset=first_run))
+            written = self.append(self.clustered(newest), _SNAPSHOT._replace(offset=first_run))
         # What this compaction replaces stays until the next one, for readers that are under way.
         self._forget(runs, self._needless(runs))
         return written
@@ -305,10 +309,15 @@ class UpsertTable(Table):
         if len(spans) < len(live) - 1:
             self.compact(first_run=live[len(spans)])
 
-    def in_key_order(self, rows: DataFrame) -> DataFrame:
-        """The rows in ranges of the key, so that each file holds few races and a filter on races skips the others."""
-        key = self.spec.upsert_key
-        return rows.repartitionByRange(*key).sortWithinPartitions(*key[: len(RACE)])
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows with neighbouring races together and in order, so that a filter on races skips the other pages.
+
+        Adaptive execution splits the block of a mass race. Rows that have no race are only brought to a good file size.
+        """
+        if not set(RACE) <= self.spec.layout.keys():
+            return rows.hint("rebalance")
+        blocks = rows.withColumn("race_block", F.floor(F.col("round_number") / RACES_PER_BLOCK))
+        return blocks.hint("rebalance", "year", "race_block").sortWithinPartitions(*RACE).drop("race_block")
 
     def changed_keys(self, first_run: int, last_run: int) -> DataFrame:
         """The keys that a range of runs wrote, possibly repeated. Compactions count only where runs are gone."""

@@ -63,8 +63,8 @@ def scratch_folders(spark) -> set[Path]:
 
 
 @pytest.mark.parametrize("arriving_races", [3, 600])
-def test_a_merge_skips_the_files_of_untouched_races(warehouse, configure, arriving_races):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_a_merge_skips_the_pages_of_untouched_races(warehouse, configure, arriving_races):
+    configure({"parquet.page.row.count.limit": 100})
 
     def races(count: int, **changes: str):
         numbers = F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<string>"))
