@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lapforge.llm import bloom
 from lapforge.llm.documents import distinct_documents, lower_ascii, texts_of, without
-from lapforge.llm.words import Batches, Words, byte_kinds, in_slices, ngrams, split_words
+from lapforge.llm.words import Batches, Words, byte_kinds, in_slices, ngrams, split_words, use_small_batches
 from lapforge.operators.joins import pin
 from lapforge.operators.lineage import store
 
@@ -65,6 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()
 
 
 def _contamination(texts: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
+    use_small_batches(texts.sparkSession)
     windows = _windows(benchmark, rule)
     prefixes = _prefixes(_shingles(windows.select("window").distinct(), rule), texts, rule)
     probes = store(prefixes.find_in(texts, rule.window_words - 1))

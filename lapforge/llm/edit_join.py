@@ -19,7 +19,7 @@ from lapforge.llm.arrays import Ragged, opens_run, portions, ranges, run_lengths
 from lapforge.llm.edit_distance import MAX_EDITS, Probes, code_points, signatures, within_edits
 from lapforge.llm.packets import bucket_count, bucket_of, pack, unpack
 from lapforge.llm.tiles import with_tile
-from lapforge.llm.words import Batches, in_slices
+from lapforge.llm.words import Batches, in_slices, use_small_batches
 from lapforge.operators.joins import pin
 from lapforge.operators.lineage import store
 
@@ -47,6 +47,7 @@ class EditJoin:
 
 def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     """From rows of ``place`` and ``text``: pairs ``(a, b)`` of first places that connect all linked texts."""
+    use_small_batches(lines.sparkSession)
     long_enough = lines.where(F.length("text") >= join.min_chars).withColumn("hash", F.xxhash64("text"))
     candidates = (
         long_enough.join(pin(_met_probes(join, long_enough, line_count)).rows, "hash")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, scramble
-from lapforge.llm.words import SLICE_BYTES, Batches, in_slices, ngrams
+from lapforge.llm.words import SLICE_BYTES, Batches, in_slices, ngrams, use_small_batches
 from lapforge.operators.lineage import release, store
 
 UNDETERMINED = "und"
@@ -42,6 +42,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text`` under its ``lang``. Rows that lack either teach nothing."""
+    use_small_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     counted = labelled.mapInArrow(_count_ngrams, "lang string, feature long, times double")
     totals = store(counted.groupBy("lang", "feature").agg(F.sum("times").alias("times")))
@@ -67,6 +68,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     log likelihood by ``penalty`` times the logarithm of one more than the number of words. A text without
     a letter, or null, is ``und`` with score 0, and so is every text if the model knows no language.
     """
+    use_small_batches(docs.sparkSession)
     shared, names = docs.sparkSession.sparkContext.broadcast(model.log_probabilities), model.languages
     slice_bytes = 4 * SLICE_BYTES // max(len(names), 4)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, opens_run, run_lengths, scramble
 from lapforge.llm.packets import bucket_count, bucket_of, pack, unpack
-from lapforge.llm.words import Batches, byte_kinds, in_slices, ngrams, split_words
+from lapforge.llm.words import Batches, byte_kinds, in_slices, ngrams, split_words, use_small_batches
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import measure_while, release, store
 
@@ -59,6 +59,7 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     The prefix lists only shingles that other documents hold too, so it is empty for most documents.
     The oddity is lower for a document with fewer rare shingles.
     """
+    use_small_batches(texts.sparkSession)
     hot, entries = _hot_shingles(texts, similarity)
     profiler = _Profiler(similarity, texts.sparkSession.sparkContext.broadcast(hot), bucket_count(entries))
     postings = texts.mapInArrow(profiler.postings, "bucket long, key array<int>, doc_id array<long>")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, opens_run, scramble
-from lapforge.llm.words import Words, byte_kinds, in_slices, ngrams, split_words
+from lapforge.llm.words import Words, byte_kinds, in_slices, ngrams, split_words, use_small_batches
 from lapforge.operators.joins import pin
 from lapforge.operators.lineage import measure_while, release, store
 
@@ -123,6 +123,7 @@ def _shapes(words: Words) -> Ragged:
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
+    use_small_batches(docs.sparkSession)
     weights, training = docs.sparkSession.sparkContext.broadcast(model.weights), model.training
 
     @F.arrow_udf("double")

@@ -7,11 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from lapforge.llm.arrays import MULTIPLIER, Ragged, portions, ranges, scramble
 
 # Text that a task works on at a time. Its arrays take some twenty times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -33,6 +35,15 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send text to Python a few slices at a time, unless the session says otherwise.
+
+    The JVM and the worker each hold several copies of a batch, outside the heap, and by default it has up to 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def in_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``limit`` bytes of ``text``. A longer text stays whole."""
     for batch in batches:
