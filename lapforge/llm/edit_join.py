@@ -58,7 +58,7 @@ def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     layout = f"text string, place {place}, key long, is_segment boolean"
     entries = store(candidates.mapInArrow(partial(_entries, join), layout))
     weight = F.octet_length("text") + _ENTRY_WEIGHT
-    tiles = with_tile(entries, "key", "place", weight, join.tile_bytes, is_settled=~F.col("is_segment"))
+    tiles = with_tile(entries, "key", "place", weight, join.tile_bytes, ~F.col("is_segment"))
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
     return by_tile.mapInArrow(partial(_verify, join), f"a {place}, b {place}")
 

@@ -69,7 +69,7 @@ def _join(texts: DataFrame, join: VoronoiJoin) -> Joined:
 
     placed = pin(neighbourhoods(documents.where(F.col("doc_id") == F.col("representative")))).rows
     members = store(_with_shingles(texts.join(placed, "doc_id"), join.similarity))
-    links = join_regions(join, members.select(F.explode("regions").alias("region"), "doc_id", "oddity", "shingles"))
+    links = join_regions(join, members.withColumn("region", F.explode("regions")).drop("regions"))
     return Joined(documents.select("doc_id", "n_shingles", "representative"), links)
 
 
@@ -78,4 +78,5 @@ def _with_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
         for part in in_slices(batches):
             yield part.drop_columns("text").append_column("shingles", similarity.sets(part["text"]).to_arrow())
 
-    return members.mapInArrow(shingle, "doc_id long, oddity double, regions array<long>, shingles array<long>")
+    layout = "doc_id long, oddity double, is_loner boolean, regions array<long>, shingles array<long>"
+    return members.mapInArrow(shingle, layout)

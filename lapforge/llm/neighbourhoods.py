@@ -54,10 +54,11 @@ class Similarity:
 
 
 def profile_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: ``n_shingles``, a ``fingerprint`` of its set, its ``oddity`` and its ``prefix``.
+    """Per document: ``n_shingles``, a ``fingerprint`` of its set, ``oddity``, ``is_loner`` and its ``prefix``.
 
     The prefix lists only shingles that other documents hold too, so it is empty for most documents.
-    The oddity is lower for a document with fewer rare shingles.
+    The oddity is lower for a document with fewer rare shingles. A loner has so many shingles to itself
+    that it can't be similar to another loner, as with pages that fill one template with text of their own.
     """
     use_small_batches(texts.sparkSession)
     hot, entries = _hot_shingles(texts, similarity)
@@ -72,18 +73,19 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     described = "doc_id long, n_shingles long, fingerprint binary"
     outlines = texts.mapInArrow(profiler.outlines, f"{described}, bucket long, n_rare long, hot_prefix array<long>")
     both = outlines.groupBy("bucket").cogroup(shared.groupBy("bucket"))
-    layout = f"{described}, oddity double, prefix array<long>"
+    layout = f"{described}, oddity double, is_loner boolean, prefix array<long>"
     return store(both.applyInArrow(lambda documents, packets: profiler.profiles(documents, packets), layout))
 
 
 def neighbourhoods(profiles: DataFrame) -> DataFrame:
-    """The ``regions`` of each document that has any, with its ``oddity``."""
-    holders = profiles.select("doc_id", "oddity", F.explode("prefix").alias("token"))
+    """The ``regions`` of each document that has any, with its ``oddity`` and whether it ``is_loner``."""
+    holders = profiles.select("doc_id", "oddity", "is_loner", F.explode("prefix").alias("token"))
     picks = holders.groupBy("token").agg(
-        F.min_by("doc_id", F.struct("oddity", "doc_id")).alias("region"), F.count("*").alias("holders")
+        F.min_by("doc_id", F.struct("oddity", "doc_id")).alias("region"),
+        ((F.count("*") > 1) & ~F.bool_and("is_loner")).alias("may_link"),
     )
-    members = attach(holders, picks.where(F.col("holders") > 1), ["token"], "inner")
-    return members.groupBy("doc_id", "oddity").agg(F.collect_set("region").alias("regions"))
+    members = attach(holders, picks.where("may_link"), ["token"], "inner")
+    return members.groupBy("doc_id", "oddity", "is_loner").agg(F.collect_set("region").alias("regions"))
 
 
 def _hot_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, int]:
@@ -189,9 +191,12 @@ class _Profiler:
         rare, hot = _first(shared, self._prefix_length(sizes) - n_own), Ragged.from_arrow(outlines["hot_prefix"])
         by_row = np.argsort(np.append(rare.owners(), hot.owners()), kind="stable")
         prefix = Ragged(np.append(rare.values, hot.values)[by_row], rare.counts + hot.counts)
-        described = outlines.select(["doc_id", "n_shingles", "fingerprint"])
-        oddity = pa.array((n_own + n_rare) / np.maximum(sizes, 1))
-        return described.append_column("oddity", oddity).append_column("prefix", prefix.to_arrow())
+        return (
+            outlines.select(["doc_id", "n_shingles", "fingerprint"])
+            .append_column("oddity", pa.array((n_own + n_rare) / np.maximum(sizes, 1)))
+            .append_column("is_loner", pa.array(sizes - n_own < self.similarity.least_overlap(sizes + n_own)))
+            .append_column("prefix", prefix.to_arrow())
+        )
 
     def _prefix_length(self, sizes: np.ndarray) -> np.ndarray:
         return sizes - self.similarity.least_overlap(sizes) + 1

@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from lapforge.operators.joins import attach, pin
 
 
-def with_tile(rows: DataFrame, group: str, member: str, weight: Column, capacity: int, is_settled: Column) -> DataFrame:
+def with_tile(rows: DataFrame, group: str, member: str, weight: Column, capacity: int, *exempt: Column) -> DataFrame:
     """Copy rows into tiles of about ``capacity`` at most, so that any two rows of a group share a ``tile``.
 
-    A group that fits is one tile. A larger one is hashed into chunks, of which every two form a tile.
-    Settled rows needn't meet each other, so their number adds to the work only linearly.
+    A group that fits is one tile. A larger one is hashed into chunks, of which every two form a tile. Two
+    rows that meet the same ``exempt`` condition needn't share one. Those of the group's heaviest such
+    condition are taken as settled among themselves, so their number adds to the work only linearly.
     """
-
-    def chunks(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, weight).otherwise(0)) * 2 / capacity)
-
-    sizes = rows.groupBy(group).agg(chunks(~is_settled).alias("open"), chunks(is_settled).alias("settled"))
-    oversized = pin(sizes.where(F.col("open") + F.col("settled") > 2)).rows
-
+    exempted = F.array(*(F.sum(F.when(condition, weight).otherwise(0)) for condition in exempt))
+    heaviest = F.array_max(exempted)
+    sizes = rows.groupBy(group).agg(
+        F.array_position(exempted, heaviest).cast("int").alias("condition"),
+        F.ceil((F.sum(weight) - heaviest) * 2 / capacity).alias("open"),
+        F.ceil(heaviest * 2 / capacity).alias("settled"),
+    )
     opened, settled, draw = F.col("open"), F.col("settled"), F.xxhash64(member, group)
+    oversized = pin(sizes.where(opened + settled > 2)).rows
+
+    is_settled = F.element_at(F.array(*exempt), F.col("condition"))
     chunk = F.when(is_settled, opened + F.pmod(draw, settled)).otherwise(F.pmod(draw, opened))
     partners = F.coalesce(F.when(is_settled, opened).otherwise(opened + settled), F.lit(1))
     return (

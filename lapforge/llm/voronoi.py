@@ -49,7 +49,11 @@ class VoronoiJoin:
 
 
 def join_regions(join: VoronoiJoin, members: DataFrame) -> DataFrame:
-    """Pairs of ids ``(a, b)``, possibly repeated, from stored rows of region, doc_id, oddity and shingles."""
+    """Pairs of ids ``(a, b)``, possibly repeated, from stored members of regions.
+
+    A member has region, doc_id and its sorted ``shingles``. Those with the lowest ``oddity`` become pivots
+    first, and two that are marked ``is_loner`` are known not to be similar.
+    """
     regions = members.withColumns({"is_core": F.lit(False), "max_weight": F.lit(float("inf"))})
     links, leaves = [], []
     while True:
@@ -69,7 +73,8 @@ def join_regions(join: VoronoiJoin, members: DataFrame) -> DataFrame:
         return _join_in_task(join, tile)
 
     leaf_members = reduce(DataFrame.unionByName, leaves)
-    tiles = with_tile(leaf_members, "region", "doc_id", _weight(), join.task_shingles, F.col("is_core"))
+    exempt = F.col("is_core"), F.col("is_loner")
+    tiles = with_tile(leaf_members, "region", "doc_id", _weight(), join.task_shingles, *exempt)
     links.append(tiles.groupBy("tile").applyInArrow(join_tile, "a long, b long"))
     return reduce(DataFrame.unionByName, links).where(F.col("a") != F.col("b"))
 
@@ -89,7 +94,7 @@ def _divide_across_tasks(join: VoronoiJoin, members: DataFrame) -> DataFrame:
     def divide(chunk: pa.Table) -> pa.Table:
         return _divide_chunk(join, chunk)
 
-    carried = "region long, weight long, doc_id long, oddity double, shingles array<long>"
+    carried = "region long, weight long, doc_id long, oddity double, is_loner boolean, shingles array<long>"
     layout = f"{carried}, partners array<long>, cells array<struct<cell long, is_core boolean>>"
     return chunked.unionByName(pivots).groupBy("region", "chunk").applyInArrow(divide, layout)
 
@@ -109,7 +114,7 @@ def _divide_chunk(join: VoronoiJoin, chunk: pa.Table) -> pa.Table:
     is_core = roots[rows] == np.append(-1, roots[centres])[cells]
     places = pa.StructArray.from_arrays([cells, is_core], ["cell", "is_core"])
     return (
-        chunk.select(["region", "weight", "doc_id", "oddity", "shingles"])
+        chunk.select(["region", "weight", "doc_id", "oddity", "is_loner", "shingles"])
         .append_column("partners", Ragged(ids[np.nonzero(is_link)[1]], is_link.sum(axis=1)).to_arrow())
         .append_column("cells", Ragged(places, in_cell.sum(axis=1)).to_arrow())
     )
@@ -117,13 +122,13 @@ def _divide_chunk(join: VoronoiJoin, chunk: pa.Table) -> pa.Table:
 
 def _join_in_task(join: VoronoiJoin, members: pa.Table) -> pa.Table:
     members = members.sort_by("doc_id")
-    ids, oddity, is_core = (np.asarray(members[name]) for name in ("doc_id", "oddity", "is_core"))
+    ids, oddity, is_core, is_loner = map(np.asarray, members.select(["doc_id", "oddity", "is_core", "is_loner"]))
     sets = Ragged.from_arrow(members["shingles"])
     roots = np.where(is_core, is_core.argmax(), np.arange(len(ids)))
     pairs, regions = [], [np.arange(len(ids))]
     while regions:
         region = regions.pop()
-        if len(set(roots[region].tolist())) < 2:
+        if len(set(roots[region].tolist())) < 2 or is_loner[region].all():
             continue
         # Pivots leave the region, so drawing them from the smallest classes settles it soonest.
         region = region[np.lexsort((oddity[region], np.bincount(roots)[roots[region]]))]
@@ -184,6 +189,7 @@ def _cells_as_regions(divided: DataFrame) -> DataFrame:
         F.xxhash64("region", "cell").alias("region"),
         "doc_id",
         "oddity",
+        "is_loner",
         "shingles",
         "is_core",
         (F.col("weight") * _MAX_KEPT_SHARE).alias("max_weight"),

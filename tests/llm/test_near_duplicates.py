@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapforge.llm import neighbourhoods, queries
 from lapforge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, similar_pairs
-from lapforge.llm.neighbourhoods import Similarity
+from lapforge.llm.neighbourhoods import Similarity, profile_documents
 from lapforge.llm.tiles import with_tile
 from lapforge.llm.voronoi import VoronoiJoin, join_regions
 from tests.comparing import tuples
@@ -23,6 +23,8 @@ from tests.llm.corpus import (
     with_ids,
 )
 
+MEMBERS = "region long, doc_id long, oddity double, is_loner boolean, shingles array<long>"
+
 
 def shingle_set(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
@@ -81,19 +83,30 @@ def test_pairs_equal_brute_force_whichever_shingles_count_as_hot(spark, monkeypa
 @pytest.mark.parametrize("task_shingles", [3000, 500_000])
 def test_windows_carry_a_chain_across_all_cell_boundaries(spark, task_shingles):
     # Each set is similar to its two neighbours only, so losing any link would cut the chain.
-    rows = [(0, at, at * 37 % 101 / 100, list(range(4 * at, 4 * at + 50))) for at in range(200)]
-    members = table(spark, rows, "region long, doc_id long, oddity double, shingles array<long>")
+    rows = [(0, at, at * 37 % 101 / 100, False, list(range(4 * at, 4 * at + 50))) for at in range(200)]
+    members = table(spark, rows, MEMBERS)
     links = join_regions(VoronoiJoin(Similarity(1, 0.85), task_shingles=task_shingles), members)
     assert set(lowest_reachable(range(200), tuples(links)).values()) == {0}
 
 
 def test_a_large_group_of_near_copies_gives_linearly_many_links(spark):
-    rows = [(0, at, 0.0, [-at - 1, *range(60)]) for at in range(3000)]
-    members = table(spark, rows, "region long, doc_id long, oddity double, shingles array<long>")
+    rows = [(0, at, 0.0, False, [-at - 1, *range(60)]) for at in range(3000)]
+    members = table(spark, rows, MEMBERS)
     links = join_regions(VoronoiJoin(task_shingles=20_000), members)
     assert links.distinct().count() == 2999
 
 
+def test_pages_that_fill_one_template_are_compared_only_once_a_bare_one_exists(spark):
+    chance, similarity = random.Random(4), Similarity(1, 0.85)
+    template = [f"w{number}" for number in range(100)]
+    pages = [" ".join(template + [f"own{page}-{at}" for at in range(chance.randint(10, 16))]) for page in range(200)]
+    assert neighbourhoods.neighbourhoods(profile_documents(documents(spark, pages), similarity)).isEmpty()
+
+    pages += [" ".join(template + prose(chance, 5)) for _ in range(8)]
+    classes = near_duplicate_classes(documents(spark, pages), VoronoiJoin(similarity, pivots=2, task_shingles=3000))
+    assert tuples(classes) == brute_force_classes(enumerate(pages), similarity)
+
+
 def test_tiles_are_bounded_and_let_all_but_settled_rows_meet(spark):
     rows = spark.range(300).select("id", (F.col("id") < 10).alias("group"), (F.col("id") >= 100).alias("is_core"))
     tiles = with_tile(rows, "group", "id", F.lit(1), 40, F.col("is_core")).groupBy("tile").agg(F.collect_list("id"))
