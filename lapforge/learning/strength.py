@@ -1,15 +1,18 @@
 """Rate drivers by their results against teammates, without listing all contests of a large roster.
 
 The fit needs each driver's wins, which follow from their rank in the roster, and their expected wins.
-For the latter, a roster's drivers are pooled into narrow bands of ratings, and a driver meets each band
-once. The chance of winning is expanded in a Taylor series around the band's middle, so that a few sums
-of powers stand for all its drivers. That is so for every size of roster, and right to 1e-10 per contest.
+For the latter, a roster's drivers are pooled into narrow bands of ratings, and only the bands meet, as in
+the fast multipole method. The chance of winning is expanded in a Taylor series around the middles of both
+bands, so that a few sums of powers stand for all their drivers. That is so for every size of roster, and
+right to within 1e-9 per contest.
 """
 
-from functools import reduce
+import json
+import math
 
+import numpy as np
 from numpy.polynomial import Polynomial
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.analytics.order import finishes
@@ -21,7 +24,9 @@ from lapforge.operators.ordered import with_row_number
 from lapforge.operators.solver import LossTerms, minimise
 
 _BAND_WIDTH = 0.5
-_HIGHEST_POWER = 8
+_POWERS = range(9)
+# With a lead of this many bands, the chance of winning is 1 to double precision.
+_SURE_LEAD = 80
 # Each driver is in one of the bands that they meet. That even contest is taken out of the wins and the curvature.
 _OWN_WINS, _OWN_CURVATURE = 0.5, 0.25
 
@@ -31,9 +36,7 @@ def strength_ratings(laps: DataFrame) -> DataFrame:
 
     A driver beats a teammate with a chance of their strength divided by the sum of both strengths.
     """
-    # A seat in a large roster meets many bands, so seats are shared out by their number rather than their bytes.
-    cores = laps.sparkSession.sparkContext.defaultParallelism
-    seats = store(_seats(finishes(laps).where(has_team())).repartition(cores, "driver"))
+    seats = store(_seats(finishes(laps).where(has_team())))
     ratings = minimise(seats.select("driver").distinct(), _loss_terms(seats))
     records = seats.groupBy("driver").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
     return records.join(ratings.select("driver", F.exp("value").alias("strength")), "driver")
@@ -49,39 +52,56 @@ def _seats(results: DataFrame) -> DataFrame:
 
 def _loss_terms(seats: DataFrame) -> LossTerms:
     """The slope is the expected wins less the real ones."""
-    rating = F.col("value")
-    middle = F.rint(rating / _BAND_WIDTH) * _BAND_WIDTH
-    power_sums = [F.sum(F.pow(rating - middle, power)) for power in range(_HIGHEST_POWER + 1)]
-    series = F.array(*_series_in_tanh(power_sums)).alias("series")
-
-    tanh, of_lead = F.col("tanh"), F.tanh((rating - F.col("middle")) / 2)
-    factors = [F.col("series")[degree] for degree in range(_HIGHEST_POWER + 2)]
-    rise = _polynomial([degree * factor for degree, factor in enumerate(factors)][1:], tanh) * (1 - tanh * tanh) / 2
-    is_own_band = (middle == F.col("middle")).cast("int")
-    slope = (_polynomial(factors, tanh) - is_own_band * (F.col("wins") + _OWN_WINS)).alias("slope")
-    curvature = (rise - is_own_band * _OWN_CURVATURE).alias("curvature")
+    band = F.rint(F.col("value") / _BAND_WIDTH)
+    above_middle = F.col("value") - F.col("band") * _BAND_WIDTH
+    power_sums = F.array(*map(F.sum, _taylor_powers(-above_middle))).alias("power_sums")
+    # The window sees one row per band, and their number follows the range of the ratings.
+    all_bands = F.collect_list(F.struct("band", "power_sums")).over(Window.partitionBy(*ROSTER))
+    at_middle = _expected_wins_at_middle(all_bands).alias("derivatives")
+
+    def derivative(order: int) -> Column:
+        return sum(F.col("derivatives")[n] * power for n, power in zip(_POWERS[order:], _taylor_powers(above_middle)))
+
+    slope = (derivative(0) - _OWN_WINS - F.col("wins")).alias("slope")
+    curvature = (derivative(1) - _OWN_CURVATURE).alias("curvature")
 
     def terms_at(ratings: DataFrame) -> DataFrame:
-        rated = attach(seats, ratings, ["driver"], "inner")
-        bands = rated.groupBy(*ROSTER, middle.alias("middle")).agg(series)
-        return attach(rated, bands, ROSTER, "inner").withColumn("tanh", of_lead).select("driver", slope, curvature)
+        rated = attach(seats, ratings, ["driver"], "inner").withColumn("band", band)
+        bands = rated.groupBy(*ROSTER, "band").agg(power_sums).select(*ROSTER, "band", at_middle)
+        return attach(rated, bands, [*ROSTER, "band"], "inner").select("driver", slope, curvature)
 
     return terms_at
 
 
-def _series_in_tanh(power_sums: list[Column]) -> list[Column]:
-    """The expected wins against a band, as the factors of a polynomial in ``t = tanh(lead over its middle / 2)``.
+def _expected_wins_at_middle(all_bands: Column) -> Column:
+    """The wins to expect against the whole roster from the middle of a row's ``band``, and their derivatives."""
+    by_lead = F.from_json(F.lit(json.dumps(_chance_derivatives().tolist())), "array<array<double>>")
+
+    def add_band(totals: Column, rival: Column) -> Column:
+        lead = F.least(F.greatest(F.col("band") - rival.band, F.lit(-_SURE_LEAD)), F.lit(_SURE_LEAD))
+
+        def added(chance: Column) -> Column:
+            return F.transform(
+                totals, lambda total, n: sum((rival.power_sums[k] * chance[n + k] for k in _POWERS), total)
+            )
+
+        return F.transform(F.array(by_lead[lead.cast("int") + _SURE_LEAD]), added)[0]
+
+    return F.aggregate(all_bands, F.array_repeat(F.lit(0.0), len(_POWERS)), add_band)
+
+
+def _chance_derivatives() -> np.ndarray:
+    """By lead in whole bands, the chance of winning and its derivatives.
 
-    The chance of winning is ``(1 + t) / 2``, and ``t`` falls by ``(1 - t²) / 2`` per point that the rival gains.
-    So each term of the Taylor series is a polynomial in ``t``.
+    With ``t = tanh(lead / 2)`` the chance is ``(1 + t) / 2`` and ``t`` rises by ``(1 - t²) / 2``, so all are
+    polynomials in ``t``.
     """
-    term, factors = Polynomial([0.5, 0.5]), [0.0] * (len(power_sums) + 1)
-    for power, total in enumerate(power_sums, 1):
-        for degree in term.coef.nonzero()[0]:
-            factors[degree] += total * float(term.coef[degree])
-        term = term.deriv() * Polynomial([-0.5, 0, 0.5]) / power
-    return factors
+    polynomials = [Polynomial([0.5, 0.5])]
+    for _ in range(2 * _POWERS[-1]):
+        polynomials.append(polynomials[-1].deriv() * Polynomial([0.5, 0, -0.5]))
+    t = np.tanh(np.arange(-_SURE_LEAD, _SURE_LEAD + 1) * _BAND_WIDTH / 2)
+    return np.column_stack([polynomial(t) for polynomial in polynomials])
 
 
-def _polynomial(factors: list[Column], at: Column) -> Column:
-    return reduce(lambda total, factor: total * at + factor, reversed(factors))
+def _taylor_powers(distance: Column) -> list[Column]:
+    return [F.pow(distance, power) / math.factorial(power) for power in _POWERS]

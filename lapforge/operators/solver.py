@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapforge.operators.lineage import measure_while, release, store
 
-HISTORY = 10
+HISTORY = 20
 MAX_PASSES = 1000
 # A fit is done when no key's Newton step exceeds this.
 TOLERANCE = 1e-9
