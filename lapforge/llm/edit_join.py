@@ -46,7 +46,10 @@ class EditJoin:
 
 
 def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
-    """From rows of ``place`` and ``text``: pairs ``(a, b)`` of first places that connect all linked texts."""
+    """From rows of ``place`` and ``text``: pairs ``(a, b)`` of first places that connect all linked texts.
+
+    A task that is tried again must get its lines in the same order, as it does from a stored table.
+    """
     use_small_batches(lines.sparkSession)
     long_enough = lines.where(F.length("text") >= join.min_chars).withColumn("hash", F.xxhash64("text"))
     candidates = (
