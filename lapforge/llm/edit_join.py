@@ -4,6 +4,9 @@ Cut into ``edits + 1`` segments, a line keeps one of them whole in any line with
 segments are indexed under the line's length and their number, and every line probes that index with the
 few substrings that could be such a segment. A first shuffle, of short hashes only, finds the probes that
 meet another line at all. Only those lines are shuffled with their text, and verified.
+
+Lines that fill one template all share its segments. Any cut will do for the argument above, so the lines of
+such a crowded segment are cut once more, at the places where they differ.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, opens_run, portions, ranges, run_lengths, unite
@@ -20,12 +23,13 @@ from lapforge.llm.edit_distance import MAX_EDITS, Probes, code_points, signature
 from lapforge.llm.packets import bucket_count, bucket_of, pack, unpack
 from lapforge.llm.tiles import with_tile
 from lapforge.llm.words import Batches, in_slices, use_small_batches
-from lapforge.operators.joins import pin
+from lapforge.operators.joins import excluding, matching, pin
 from lapforge.operators.lineage import store
 
 _PAIRS_AT_ONCE = 1 << 19
 # What an index entry weighs besides the bytes of its line.
 _ENTRY_WEIGHT = 256
+_SAMPLE_LINES = 16
 
 
 @dataclass(frozen=True)
@@ -60,12 +64,56 @@ def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     place = dict(lines.dtypes)["place"]
     layout = f"text string, place {place}, key long, is_segment boolean"
     entries = store(candidates.mapInArrow(partial(_entries, join), layout))
-    weight = F.octet_length("text") + _ENTRY_WEIGHT
-    tiles = with_tile(entries, "key", "place", weight, join.tile_bytes, ~F.col("is_segment"))
+    tiles = with_tile(recut_crowded(join, entries), "key", "place", _weight(), join.tile_bytes, ~F.col("is_segment"))
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
     return by_tile.mapInArrow(partial(_verify, join), f"a {place}, b {place}")
 
 
+def recut_crowded(join: EditJoin, entries: DataFrame) -> DataFrame:
+    """Replace each ``key`` that outgrows a tile by the keys of new segments, among which its lines' variety is shared.
+
+    A few of the key's lines decide on the cuts. That choice affects only how many lines are compared.
+    """
+    sizes = entries.groupBy("key").agg(F.sum(_weight()).alias("weight"))
+    crowded = pin(sizes.where(F.col("weight") > join.tile_bytes).select("key"))
+    if not crowded.size:
+        return entries
+
+    @F.arrow_udf("array<int>")
+    def cuts_of(samples: pa.Array) -> pa.Array:
+        return pa.array([_cuts(code_points(lines.values), join.edits + 1) for lines in samples], pa.list_(pa.int32()))
+
+    crowd = matching(entries, crowded.rows)
+    drawn = crowd.where("is_segment").groupBy("key", F.pmod(F.xxhash64("place"), F.lit(_SAMPLE_LINES)))
+    samples = drawn.agg(F.min_by("text", F.xxhash64("place")).alias("text")).groupBy("key")
+    cuts = pin(samples.agg(F.collect_list("text").alias("lines")).select("key", cuts_of("lines").alias("cuts"))).rows
+
+    probes = F.arrays_zip(
+        *(F.lit(of.tolist()).alias(name) for name, of in Probes.for_edits(join.edits)._asdict().items())
+    )
+    start, end = (F.get("cuts", F.col("segment") + step) for step in (0, 1))
+    recut = (
+        crowd.join(cuts, "key")
+        .select("*", F.inline(probes))
+        .where(F.length("text") - F.col("shorter_by") == F.element_at("cuts", -1))
+        .withColumn("key", F.xxhash64("key", "segment", F.substr("text", start + F.col("shift") + 1, end - start)))
+        .withColumn("is_segment", F.col("is_segment") & (F.col("shift") == 0))
+    )
+    return excluding(entries, crowded.rows).unionByName(recut.select(*entries.columns))
+
+
+def _cuts(sample: Ragged, segments: int) -> list[int]:
+    """Bounds of segments in each of which some lines of one length differ about as much."""
+    lines = sample.values.reshape(len(sample.counts), -1)
+    variety = np.cumsum(np.count_nonzero(np.diff(np.sort(lines, axis=0), axis=0), axis=0) + 1e-6)
+    inner = np.searchsorted(variety, variety[-1] * np.arange(1, segments) / segments, side="right")
+    return [0, *inner.tolist(), len(variety)]
+
+
+def _weight() -> Column:
+    return F.octet_length("text") + _ENTRY_WEIGHT
+
+
 def _met_probes(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     """By ``hash`` of a line, the ``probes`` that find a segment of another line or are found as one."""
     probes = Probes.for_edits(join.edits)

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lapforge.llm import queries
 from lapforge.llm.edit_distance import Probes, code_points, signatures, within_edits
-from lapforge.llm.edit_join import EditJoin
+from lapforge.llm.edit_join import EditJoin, recut_crowded
 from lapforge.llm.repeated_lines import drop_repeated_lines, line_classes
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, with_clashing_columns, with_ids
@@ -85,6 +86,19 @@ def test_classes_equal_brute_force(spark, join):
     assert sorted(line_classes(documents(spark, texts), join).collect()) == sorted(expected.items())
 
 
+def test_lines_that_fill_one_template_are_told_apart_where_they_differ(spark):
+    chance, join = random.Random(5), EditJoin(tile_bytes=30_000)
+    template = "This made-up comment was posted by the visitor {} and has not been checked by any of our editors"
+    lines = [template.format("".join(chance.choices("cdefghijklmnopqrstuvwxyz", k=15))) for _ in range(5000)]
+    entries = documents(spark, lines).toDF("place", "text").withColumns({"key": F.lit(0), "is_segment": F.lit(True)})
+    segments = recut_crowded(join, entries).where("is_segment")
+    assert segments.groupBy("key").count().agg(F.max("count")).first()[0] < 10
+
+    copies = [edited(chance, line, 2) for line in lines[:500]]
+    cleaned = drop_repeated_lines(documents(spark, lines + copies), join)
+    assert tuples(cleaned.where("text = ''"), "doc_id") == list(zip(range(5000, 5500)))
+
+
 def test_texts_lose_their_repeats_and_nothing_else(spark):
     notice = "All rights reserved by the made-up publisher"
     rows = [
