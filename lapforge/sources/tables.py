@@ -83,7 +83,7 @@ _RUN_COLUMNS = {"run_number": "int", "run_input": "string"}
 class Table:
     """A table that is appended to, or replaced as a whole.
 
-    ``seed`` gives rows that the table starts with, as run 0. They are read in place and never copied.
+    ``seed`` gives rows that the table starts with, as run 0. They are read in place unless that run is rewritten.
     """
 
     def __init__(
@@ -307,7 +307,7 @@ class UpsertTable(Table):
         while len(spans) >= MERGE_FAN_IN and spans[-MERGE_FAN_IN] < 2 * spans[-1]:
             spans[-MERGE_FAN_IN:] = [sum(spans[-MERGE_FAN_IN:])]
         if len(spans) < len(live) - 1:
-            self.compact(first_run=live[len(spans)])
+            self.compact(first_run=live[len(spans) - 1] + 1)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows with neighbouring races together and in order, so that a filter on races skips the other pages.

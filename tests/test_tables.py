@@ -131,6 +131,7 @@ def test_merging_the_newest_runs_keeps_rows_clearings_and_progress(warehouse, mo
 
     table = reopened(warehouse).table(LATEST_SCORES)
     assert table.consumed("feed") == 13
+    assert len(table.runs()) < 6
     assert tuples(warehouse.spark.table(table.name), *LAYOUT) == tuples(table.read()) == sorted(expected.items())
 
 
