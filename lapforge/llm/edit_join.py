@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, opens_run, portions, ranges, run_lengths, unite
 from lapforge.llm.edit_distance import MAX_EDITS, Probes, code_points, signatures, within_edits
-from lapforge.llm.packets import bucket_count, bucket_of, pack, unpack
+from lapforge.llm.packets import Buckets, unpack
 from lapforge.llm.tiles import with_tile
 from lapforge.llm.words import Batches, in_slices, use_small_batches
 from lapforge.operators.joins import excluding, matching, pin
@@ -117,7 +117,7 @@ def _weight() -> Column:
 def _met_probes(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     """By ``hash`` of a line, the ``probes`` that find a segment of another line or are found as one."""
     probes = Probes.for_edits(join.edits)
-    is_segment, buckets = probes.is_segment(), bucket_count(line_count * len(probes.shift))
+    is_segment, buckets = probes.is_segment(), Buckets.for_entries(lines.sparkSession, line_count * len(probes.shift))
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches):
@@ -128,10 +128,10 @@ def _met_probes(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
             keys, (line, probe) = keys[order], np.divmod(order, len(is_segment))
             is_first = opens_run(keys)
             # Lines that meet within the slice need just one envoy in the key's bucket, so no key gets hot.
-            bucket = bucket_of(np.where(is_first, keys, hashes[line]), buckets)
+            bucket = buckets.of(np.where(is_first, keys, hashes[line]))
             has_met = ~(is_first & np.roll(is_first, -1))
             short_keys, probe = keys.astype(np.int32), probe.astype(np.int16)
-            yield pack(bucket, key=short_keys, hash=hashes[line], probe=probe, has_met=has_met)
+            yield buckets.pack(bucket, key=short_keys, hash=hashes[line], probe=probe, has_met=has_met)
 
     def meet(packets: pa.Table) -> pa.Table:
         keys, hashes, probe, has_met = unpack(packets, "key", "hash", "probe", "has_met")
@@ -143,9 +143,9 @@ def _met_probes(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
         met = np.union1d(order[np.repeat(is_indexed & is_shared, run_lengths(is_first))], np.flatnonzero(has_met))
         return pa.table({"hash": hashes[met], "probe": probe[met]}).group_by(["hash", "probe"]).aggregate([])
 
-    layout = "bucket long, key array<int>, hash array<long>, probe array<short>, has_met array<boolean>"
+    layout = buckets.layout(key="int", hash="long", probe="short", has_met="boolean")
     packets = lines.select("hash", "text").mapInArrow(send, layout)
-    met = packets.groupBy("bucket").applyInArrow(meet, "hash long, probe short")
+    met = buckets.deliver(packets).applyInArrow(meet, "hash long, probe short")
     return met.groupBy("hash").agg(F.collect_set("probe").alias("probes"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, opens_run, run_lengths, scramble
-from lapforge.llm.packets import bucket_count, bucket_of, pack, unpack
+from lapforge.llm.packets import Buckets, unpack
 from lapforge.llm.words import Batches, byte_kinds, in_slices, ngrams, split_words, use_small_batches
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import measure_while, release, store
@@ -62,17 +62,18 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     use_small_batches(texts.sparkSession)
     hot, entries = _hot_shingles(texts, similarity)
-    profiler = _Profiler(similarity, texts.sparkSession.sparkContext.broadcast(hot), bucket_count(entries))
-    postings = texts.mapInArrow(profiler.postings, "bucket long, key array<int>, doc_id array<long>")
+    buckets = Buckets.for_entries(texts.sparkSession, entries)
+    profiler = _Profiler(similarity, texts.sparkSession.sparkContext.broadcast(hot), buckets)
+    postings = texts.mapInArrow(profiler.postings, buckets.layout(key="int", doc_id="long"))
 
     def count_holders(packets: pa.Table) -> pa.Table:
         return profiler.shared_shingles(packets)
 
-    replies = "bucket long, doc_id array<long>, holders array<int>, token array<long>"
-    shared = postings.groupBy("bucket").applyInArrow(count_holders, replies)
+    replies = buckets.layout(doc_id="long", holders="int", token="long")
+    shared = buckets.deliver(postings).applyInArrow(count_holders, replies)
     described = "doc_id long, n_shingles long, fingerprint binary"
     outlines = texts.mapInArrow(profiler.outlines, f"{described}, bucket long, n_rare long, hot_prefix array<long>")
-    both = outlines.groupBy("bucket").cogroup(shared.groupBy("bucket"))
+    both = outlines.groupBy("bucket").cogroup(buckets.deliver(shared))
     layout = f"{described}, oddity double, is_loner boolean, prefix array<long>"
     return store(both.applyInArrow(lambda documents, packets: profiler.profiles(documents, packets), layout))
 
@@ -138,7 +139,7 @@ class _Profiler:
 
     similarity: Similarity
     hot: Broadcast
-    buckets: int
+    buckets: Buckets
 
     def postings(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Send each rare shingle of each document to the shingle's bucket."""
@@ -147,7 +148,7 @@ class _Profiler:
             sets = self.similarity.sets(part["text"])
             rare = sets.where(hot.ranks(sets.values) < 0)
             owners = np.repeat(np.asarray(part["doc_id"]), rare.counts)
-            yield pack(bucket_of(rare.values, self.buckets), key=rare.values.astype(np.int32), doc_id=owners)
+            yield self.buckets.pack(self.buckets.of(rare.values), key=rare.values.astype(np.int32), doc_id=owners)
 
     def shared_shingles(self, packets: pa.Table) -> pa.Table:
         """Send the shingles with several holders back to the buckets of their documents."""
@@ -158,7 +159,8 @@ class _Profiler:
         holders[order] = np.repeat(lengths, lengths)
         shared = np.flatnonzero(holders > 1)
         tokens = (packets["bucket"][0].as_py() << 32) + keys[shared].astype(np.int64)
-        return pa.table(pack(self._home(owners[shared]), doc_id=owners[shared], holders=holders[shared], token=tokens))
+        owners, holders = owners[shared], holders[shared]
+        return pa.table(self.buckets.pack(self._home(owners), doc_id=owners, holders=holders, token=tokens))
 
     def outlines(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """What a document knows by itself, including the hot shingles that fill up its prefix."""
@@ -202,7 +204,7 @@ class _Profiler:
         return sizes - self.similarity.least_overlap(sizes) + 1
 
     def _home(self, doc_ids: np.ndarray) -> np.ndarray:
-        return bucket_of(scramble(doc_ids), self.buckets)
+        return self.buckets.of(scramble(doc_ids))
 
 
 def _first(lists: Ragged, counts: np.ndarray) -> Ragged:

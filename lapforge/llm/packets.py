@@ -2,13 +2,20 @@
 
 A corpus has hundreds of shingles or segments per document. As rows of their own, each would cost more
 in row overhead and sorting than the few bytes that it holds.
+
+Buckets grow in number with the corpus, and batches don't grow in size, so in a very large corpus a batch
+has hardly two entries for the same bucket. Entries then travel by way of hubs. With as many hubs as each
+has buckets, both legs fan out by only the square root of the number of buckets, and the lists stay long.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from lapforge.llm.arrays import Ragged, opens_run, run_lengths
 
@@ -16,18 +23,68 @@ ENTRIES_PER_BUCKET = 1_000_000
 # Several buckets per task even out the tasks, into which buckets are hashed.
 MIN_BUCKETS = 256
 
+MAX_DIRECT_BUCKETS = "spark.lapforge.maxDirectBuckets"
+# A slice of text then has some five shingles per bucket, whose row weighs as much as shuffling them once more.
+DEFAULT_MAX_DIRECT_BUCKETS = 32_768
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The ``count`` places where entries meet. ``per_hub`` consecutive ones share a hub; at 1 there are no hubs."""
+
+    count: int
+    per_hub: int = 1
+
+    @classmethod
+    def for_entries(cls, spark: SparkSession, entries: int) -> "Buckets":
+        """So many buckets that each fits into a task."""
+        count = max(math.ceil(entries / ENTRIES_PER_BUCKET), MIN_BUCKETS)
+        limit = int(spark.conf.get(MAX_DIRECT_BUCKETS, str(DEFAULT_MAX_DIRECT_BUCKETS)))
+        return cls(count, math.isqrt(count) if count > limit else 1)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The upper half of a hash picks its bucket, which leaves the lower half as a short key within the bucket."""
+        return ((hashes >> 32 & 0xFFFFFFFF) * self.count) >> 32
+
+    def layout(self, **types: str) -> str:
+        """The schema of what :meth:`pack` makes of entries with these columns."""
+        types |= {"onward": "int"} if self.per_hub > 1 else {}
+        return ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in types.items())])
+
+    def pack(self, bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        """Packets that take each entry to its ``bucket``, or to that bucket's hub."""
+        if self.per_hub == 1:
+            return _as_lists(bucket, columns)
+        hub, onward = np.divmod(bucket, self.per_hub)
+        return _as_lists(hub, columns | {"onward": onward.astype(np.int32)})
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """The packets by ``bucket``, with the same entries whichever way they came."""
+        return (packets if self.per_hub == 1 else self._relayed(packets)).groupBy("bucket")
+
+    def _relayed(self, packets: DataFrame) -> DataFrame:
+        """A hub is worked in portions of about a bucket's size.
 
-def bucket_count(entries: int) -> int:
-    """So many buckets that each fits into a task."""
-    return max(math.ceil(entries / ENTRIES_PER_BUCKET), MIN_BUCKETS)
+        They go by the sending partition, which holds the same entries on every try, however it batches them.
+        """
+        layout = packets.drop("onward").schema
+        names = layout.names[1:]
 
+        def relay(portion: pa.Table) -> pa.Table:
+            onward, *columns = unpack(portion, "onward", *names)
+            bucket = portion["bucket"][0].as_py() * self.per_hub + onward.astype(np.int64)
+            return pa.table(_as_lists(bucket, dict(zip(names, columns))))
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The upper half of a hash picks its bucket, which leaves the lower half as a short key within the bucket."""
-    return ((hashes >> 32 & 0xFFFFFFFF) * buckets) >> 32
+        portions = packets.withColumn("portion", F.spark_partition_id() % self.per_hub)
+        return portions.groupBy("bucket", "portion").applyInArrow(relay, layout)
 
 
-def pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named columns with one value per entry."""
+    return [np.asarray(pc.list_flatten(packets[name])) for name in names]
+
+
+def _as_lists(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per ``bucket``, with its entries as a list per column."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bucket = bucket[order]
@@ -35,8 +92,3 @@ def pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     counts = run_lengths(is_first)
     lists = {name: Ragged(values[order], counts).to_arrow() for name, values in columns.items()}
     return pa.record_batch({"bucket": bucket[is_first], **lists})
-
-
-def unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
-    """The named columns with one value per entry."""
-    return [np.asarray(pc.list_flatten(packets[name])) for name in names]
