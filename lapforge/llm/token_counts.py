@@ -27,7 +27,8 @@ GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 
 # How byte-level BPE vocabularies in the style of GPT-2 cut a text before merging; a file of ranks doesn't say.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space is taken a thousand at a time first. That cuts alike, but a huge run can't overflow the matcher's stack.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1000})*\s+(?!\S)|\s+"""
 _LAYOUT = ", ".join([*(f"{name} string" for name in GROUP), *(f"{name} long" for name in MEASURES)])
 
 

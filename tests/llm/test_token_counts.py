@@ -89,3 +89,17 @@ def test_odd_texts_are_counted_whole_by_each_kind_of_tokenizer(spark, ledger, fi
     assert tuples(ledger.totals(), "n_docs", "n_tokens") == [
         (len(texts), sum(len(encode(text or "")) for text in texts))
     ]
+
+
+def test_huge_unbroken_runs_are_counted_whole(spark):
+    texts = [character * 1_200_000 + end for character in " \nw7^" for end in ("", "x")]
+    counted = inserted(table(spark, [("web", "en", text) for text in texts], LAYOUT), BYTES)
+    assert tuples(counted, "n_tokens") == sorted((len(text),) for text in texts)
+
+
+def test_long_white_space_is_cut_as_the_tokenizers_library_cuts_it():
+    files = (Path(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    by_ranks, by_library = (Vocabulary.read(file).encoder() for file in files)
+    for length in (1, 2, 999, 1000, 1001, 1002, 2000, 2001, 1_100_000):
+        for text in ("a" + "\n" * length, "a" + "\n" * length + " word"):
+            assert by_ranks(text) == by_library(text).ids
