@@ -16,9 +16,9 @@ _BIT_SHIFTS = (0, 6, 12, 18)
 _WORD_SHIFT = 24
 
 
-def word_count(keys: int, bits_per_key: int, max_words: int = MAX_WORDS) -> int:
+def word_count(keys: int, bits_per_key: int) -> int:
     """The size of a filter for so many keys."""
-    return min(keys * bits_per_key // 64 + 1, max_words)
+    return min(keys * bits_per_key // 64 + 1, MAX_WORDS)
 
 
 def word_of(key: Column, words: int) -> Column:
@@ -26,15 +26,19 @@ def word_of(key: Column, words: int) -> Column:
     return F.pmod(F.shiftright(key, _WORD_SHIFT), F.lit(words))
 
 
-def bits_of(key: Column) -> list[Column]:
-    """The bits that a hash sets in its word, each as a mask. Some may coincide."""
-    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+def draws(key: Column) -> list[Column]:
+    """The numbers from 0 to 63 by which a hash picks places in its word. Some may coincide."""
+    return [F.shiftright(key, shift).bitwiseAND(63) for shift in _BIT_SHIFTS]
+
+
+def shifted(bits: Column, places: Column) -> Column:
+    """The bits moved left within a 64-bit word, by a distance that may differ from row to row."""
+    return F.call_function("shiftleft", bits.cast("long"), places.cast("int"))
 
 
 def mask_of(key: Column) -> Column:
     """All bits that a hash sets in its word."""
-    return reduce(Column.bitwiseOR, bits_of(key))
+    return reduce(Column.bitwiseOR, (shifted(F.lit(1), place) for place in draws(key)))
 
 
 def collect_filter(rows: DataFrame, key: str, words: int) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Exact duplicates by two-pass Bloom filtering, in Spark expressions only.
 
-The first pass counts how many rows set each bit of a Bloom filter, and keeps the bits set at least twice.
-The second probes that filter, which is broadcast. A row that finds one of its bits missing has no copy
-and passes straight through; only the others are shuffled and grouped by their SHA-256 digest.
+The first pass adds every row to a counting Bloom filter (Fan et al., 2000), and keeps as bits the counters
+that reach two. The second probes those bits, which are broadcast. A row that finds one of its bits missing
+has no copy and passes straight through; only the others are shuffled and grouped by their SHA-256 digest.
 
 Texts are equal if they are identical after lower-casing A to Z, and null counts as the empty text. Every
 row counts, also one that repeats an id. Of equal texts the largest id stays; a null id ranks lowest.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,19 @@ from lapforge.llm.documents import lower_ascii
 from lapforge.operators.joins import attach
 from lapforge.operators.lineage import measure_while, store
 
-# Lets about one in two hundred rows without a copy into the shuffle.
-_BITS_PER_ROW = 16
+# A word of the counting filter has 15 counters of four bits, which leaves its sign alone.
+_COUNTERS = 15
+_MAX_COUNT = 15
 
 
 def exact_duplicates(docs: DataFrame, max_filter_words: int = bloom.MAX_WORDS) -> DataFrame:
     """Per row: doc_id, the ``keep_id`` and ``group_size`` of its text, whether it is ``kept``, and ``text_sha256``.
 
-    ``max_filter_words`` bounds the broadcast. A corpus that outgrows it shuffles more rows, with the same result.
+    ``max_filter_words`` bounds the broadcast. With far more repeated texts than that, more rows are
+    shuffled, with the same result.
     """
-    digests, probe = _first_pass(docs, max_filter_words)
-    unique, suspects = probe.split(digests)
+    digests = store(docs.select("doc_id", _digest()))
+    unique, suspects = RepeatFilter(digests, max_filter_words).split(digests)
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     return alone.unionByName(attach(suspects, groups, ["digest"])).select(
@@ -39,34 +43,50 @@ def exact_duplicates(docs: DataFrame, max_filter_words: int = bloom.MAX_WORDS) -
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = bloom.MAX_WORDS) -> DataFrame:
-    """One row per text, with its columns as they were. The texts of rows without a copy are never shuffled."""
-    _, probe = _first_pass(docs, max_filter_words)
+    """One row per text, with its columns as they were. Only the texts that may have a copy are shuffled."""
+    probe = RepeatFilter(docs.select(_digest()), max_filter_words)
     unique, suspects = probe.split(docs.select(_digest(), F.struct("*").alias("row")))
     chosen = suspects.groupBy("digest").agg(F.max_by("row", F.struct("row.doc_id", "row.text")).alias("row"))
     return unique.unionByName(chosen).select("row.*")
 
 
 class RepeatFilter:
-    """The bits of a Bloom filter that the ``digest`` of at least two rows has set."""
+    """The counters of a counting Bloom filter that the ``digest`` of at least two rows has raised.
+
+    The counting filter has 2 ** 40 words and stays distributed, as a table of those that aren't zero. So a
+    row without a copy seldom meets another there. Only the words with a repeat are folded into the bits
+    that are broadcast, four to a word and ``words`` at most: these fill up with the repeated texts alone,
+    however many rows there are.
+    """
 
     def __init__(self, digests: DataFrame, words: int) -> None:
-        self._key = F.xxhash64("digest")
-        self._word = bloom.word_of(self._key, words)
-        own_bits = F.explode(F.array_distinct(F.array(*bloom.bits_of(self._key))))
-        counters = digests.select(self._word.alias("word"), own_bits.alias("bit")).groupBy("word", "bit").count()
-        self._bits = counters.where(F.col("count") > 1).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+        key = F.xxhash64("digest")
+        self._word = bloom.word_of(key, 1 << 40)
+        self._ones = reduce(Column.bitwiseOR, (bloom.shifted(F.lit(1), at % _COUNTERS * 4) for at in bloom.draws(key)))
+        counted = digests.groupBy(self._word.alias("word")).agg(_raised_twice(self._ones).alias("twice"))
+        self._repeats, measured = measure_while(store, counted.where(F.col("twice") != 0), size=F.count("*"))
+        self._words = min(measured["size"] + 1, words)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose digest surely occurs once, and those whose digest may repeat."""
-        mask = bloom.mask_of(self._key)
-        may_repeat = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-        is_hit, bits = (self._word == F.col("word")) & may_repeat, F.broadcast(self._bits)
-        return rows.join(bits, is_hit, "left_anti"), rows.join(bits, is_hit, "left_semi")
+        place, bits = self._folded(F.col("word"), F.col("twice"))
+        folded = F.broadcast(self._repeats.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits")))
+        place, mask = self._folded(self._word, self._ones)
+        is_hit = (place == F.col("place")) & F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+        return rows.join(folded, is_hit, "left_anti"), rows.join(folded, is_hit, "left_semi")
 
+    def _folded(self, word: Column, ones: Column) -> tuple[Column, Column]:
+        return F.shiftright(word, 2) % self._words, bloom.shifted(ones, word % 4)
 
-def _first_pass(docs: DataFrame, max_filter_words: int) -> tuple[DataFrame, RepeatFilter]:
-    digests, measured = measure_while(store, docs.select("doc_id", _digest()), rows=F.count("*"))
-    return digests, RepeatFilter(digests, bloom.word_count(measured["rows"], _BITS_PER_ROW, max_filter_words))
+
+def _raised_twice(ones: Column) -> Column:
+    """An aggregate of words that have a 1 in some counters, to the word with a 1 wherever two of them have.
+
+    With so many rows that a counter may have overflowed, all that were raised count as raised twice.
+    """
+    counters, raised = F.try_sum(ones), F.bit_or(ones)
+    above_one = reduce(Column.bitwiseOR, (F.shiftright(counters, shift) for shift in (1, 2, 3)))
+    return F.when(F.count("*") > _MAX_COUNT, raised).otherwise(above_one.bitwiseAND(raised))
 
 
 def _digest() -> Column:

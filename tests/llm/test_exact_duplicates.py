@@ -32,6 +32,17 @@ def test_nearly_all_rows_without_a_copy_pass_straight_through(spark):
     assert "SortMergeJoin" not in plan_of(unique)
 
 
+def test_rows_without_a_copy_do_not_fill_the_broadcast(spark):
+    digests = spark.range(1_001_000).select((F.col("id") % 1_000_000).cast("string").alias("digest"))
+    assert 2000 <= RepeatFilter(digests, words=1000).split(digests)[1].count() < 10_000
+
+
+def test_no_group_is_missed_where_counters_overflow(spark):
+    sizes = spark.range(2, 600).select(F.col("id").cast("string").alias("digest"), F.col("id").cast("int"))
+    digests = sizes.select("digest", F.explode(F.array_repeat("id", "id"))).repartition(5)
+    assert RepeatFilter(digests, words=1000).split(digests)[0].isEmpty()
+
+
 def test_repeated_rows_count_and_null_ids_rank_lowest(spark):
     docs = with_ids(spark, [(1, "a"), (1, "a"), (None, "A"), (None, "b")])
     assert tuples(exact_duplicates(docs).drop("text_sha256")) == [
