@@ -11,6 +11,10 @@ from lapforge.llm.arrays import MULTIPLIER, Ragged, scramble
 # The band of the distance has to fit into a 64-bit word.
 MAX_EDITS = 31
 
+_COLUMNS_PER_LEAP = 16
+# The characters that all pairs together compare in one leap.
+_LEAP_CELLS = 1 << 20
+
 
 class Probes(NamedTuple):
     """The substrings with which a line looks up the segments of lines that are as long or shorter.
@@ -75,6 +79,7 @@ def within_edits(lines: Ragged, left: np.ndarray, right: np.ndarray, edits: int)
 
     This is the bit-parallel algorithm of Myers on a diagonal band (Hyyrö, 2003). A word holds the
     vertical differences of one column within the band, and all pairs advance by a column together.
+    Now and then each pair leaps over the columns that would change nothing, so a huge line takes few steps.
     """
     swap = lines.counts[left] < lines.counts[right]
     longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
@@ -83,25 +88,47 @@ def within_edits(lines: Ragged, left: np.ndarray, right: np.ndarray, edits: int)
     rows = np.arange(2 * edits + 1)
     band, above = (1 << len(rows)) - 1, (1 << edits) - 1
 
+    def is_match(pairs: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        at = columns[:, :, None] - edits + rows
+        nearby = lines.values.take(starts[longer[pairs], None, None] + at, mode="clip")
+        own = lines.values.take(starts[shorter[pairs], None] + columns, mode="clip")
+        return (nearby == own[:, :, None]) & (at >= 0) & (at < height[pairs, None, None])
+
     pairs = np.flatnonzero((distance <= edits) & (width > 0))
     rises, falls = np.full(len(pairs), band ^ above), np.full(len(pairs), above)
-    column = 0
+    column, steps = np.zeros_like(pairs), 0
     while len(pairs):
-        at = column - edits + rows
-        nearby = lines.values.take(starts[longer[pairs], None] + at, mode="clip")
-        is_equal = nearby == lines.values[starts[shorter[pairs], None] + column]
-        matches = (is_equal & (at >= 0) & (at < height[pairs, None])) @ (1 << rows)
-
+        goal, steps = edits + height[pairs] - width[pairs], steps + 1
+        if steps % _COLUMNS_PER_LEAP == 0:
+            room = width[pairs] - column - 1
+            ahead = column[:, None] + np.arange(min(_LEAP_CELLS // (len(pairs) * len(rows)), room.max()))
+            valleys = _valleys(rises, falls, goal, distance[pairs], edits)
+            is_steady = (is_match(pairs, ahead) | ~valleys[:, None]).all(axis=2)
+            column += np.minimum(np.logical_and.accumulate(is_steady, axis=1).sum(axis=1), room)
+
+        matches = is_match(pairs, column[:, None])[:, 0] @ (1 << rows)
         level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
         rises_across, falls_across = falls | ~(level | rises), level & rises
         falls, rises = level >> 1 & rises_across, (falls_across | ~(level >> 1 | rises_across)) & band
-        distance[pairs] += ~level >> (edits + height[pairs] - width[pairs]) & 1
+        distance[pairs] += ~level >> goal & 1
 
         column += 1
         goes_on = (distance[pairs] <= edits) & (width[pairs] > column)
-        pairs, rises, falls = pairs[goes_on], rises[goes_on], falls[goes_on]
+        pairs, column, rises, falls = pairs[goes_on], column[goes_on], rises[goes_on], falls[goes_on]
     return distance <= edits
 
 
+def _valleys(rises: np.ndarray, falls: np.ndarray, goal: np.ndarray, distance: np.ndarray, edits: int) -> np.ndarray:
+    """By pair, the diagonals within ``edits`` that have no lower neighbour, given the ``distance`` on the ``goal`` one.
+
+    As long as these match, every diagonal within ``edits`` keeps its distance, and no other can come back within it.
+    """
+    rows = np.arange(2 * edits + 1)
+    slopes = (rises[:, None] >> rows & 1) - (falls[:, None] >> rows & 1)
+    relative = np.cumsum(slopes, axis=1) - slopes
+    distances = relative + (distance - relative[np.arange(len(goal)), goal])[:, None]
+    return (distances <= edits) & ((falls | rises << 1)[:, None] >> rows & 1 == 0)
+
+
 def _inverse(odd: np.int64) -> np.int64:
     return np.uint64(pow(int(odd), -1, 1 << 64)).view(np.int64)

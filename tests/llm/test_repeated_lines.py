@@ -57,6 +57,25 @@ def test_the_banded_distance_equals_the_full_one(lines, edits):
     assert within_edits(code_points(pa.array(lines)), left, right, edits).tolist() == expected
 
 
+@pytest.mark.parametrize("edits", [0, 1, 2, 3, 31])
+def test_leaps_change_no_distance_even_where_a_line_repeats_itself(edits):
+    chance, lines = random.Random(edits), []
+    for _ in range(300):
+        stretches = ("".join(chance.choices("ab", k=chance.randint(1, 4))) * chance.randint(1, 20) for _ in range(3))
+        line = "".join(stretches)
+        lines += [line, edited(chance, line, chance.randint(edits, 3 * edits + 1))]
+    left = np.arange(0, len(lines), 2)
+    expected = [levenshtein(lines[at], lines[at + 1]) <= edits for at in left]
+    assert 0 < sum(expected) < len(expected)
+    assert within_edits(code_points(pa.array(lines)), left, left + 1, edits).tolist() == expected
+
+
+def test_huge_lines_are_compared_from_end_to_end():
+    half = "abcde" * 200_000
+    lines = code_points(pa.array([half + half, f"x{half}{half}x", f"x{half}x{half}x"]))
+    assert within_edits(lines, np.array([0, 0, 1]), np.array([1, 2, 2]), 2).tolist() == [True, False, True]
+
+
 @settings(deadline=None)
 @given(st.text(LETTERS, min_size=14, max_size=150), st.integers(0, 4), st.randoms(use_true_random=True))
 def test_no_filter_loses_a_pair_within_the_distance(line, edits, chance):
