@@ -5,6 +5,9 @@ by highest quotients, which gives every source a whole quota in every shard and
 near the targets too. A source's documents are then laid end to end in seeded order, epoch after epoch, and
 cut into as many blocks as it has won; each place in its quotas draws one of them by the seed.
 
+Blocks stay small however large the corpus is; their number grows instead. A source whose target is only a few
+blocks gets it to the word, in blocks of which the last may be short, so every positive target is served.
+
 Sizes are in words, parted by ASCII white space. A null or empty text has none and is never taken, and a
 long one spans blocks. A null source is a source like any other. Rows that share an id are one document and
 rows without an id are left out, as in :func:`~lapforge.llm.documents.distinct_documents`. A source may be
@@ -23,6 +26,11 @@ from lapforge.llm.documents import distinct_documents
 from lapforge.llm.offsets import with_offset
 from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import store
+from lapforge.session import SHUFFLE_PARTITIONS
+
+# Below this many blocks, rounding to whole ones could miss a target by over 5%, or altogether.
+_FEW_BLOCKS = 10
+_PLACES_AT_ONCE = 1 << 12
 
 # Gives the weight of a row's ``source``, in a table with one row per source.
 Weights = Callable[[], Column]
@@ -52,7 +60,8 @@ def cycling_weights(cycle: Sequence[float]) -> Weights:
 class Recipe:
     """A mix of ``budget`` times the words of the corpus, which takes no word more than ``max_repeats`` times.
 
-    What a source can't supply is shared out again by weight among those that can.
+    What a source can't supply is shared out again by weight among those that can. Blocks are sized for a shard
+    to hold about ``blocks_per_shard``; where that would make them larger than ``max_block_words``, it holds more.
     """
 
     weights: Weights
@@ -61,6 +70,7 @@ class Recipe:
     shards: int = 40
     blocks_per_shard: int = 1024
     seed: int = 0
+    max_block_words: int = 64
 
 
 class Mix(NamedTuple):
@@ -149,19 +159,33 @@ def _plan(docs: DataFrame, recipe: Recipe) -> Mix:
     sources, _, measured = pin(capped_targets(weighed, recipe.budget, recipe.max_repeats), words=F.sum("target"))
 
     words = round(measured["words"] or 0)
-    block_words = max(math.ceil(words / (recipe.shards * recipe.blocks_per_shard)), 1)
-    quotas = store(apportion(sources, round(words / block_words), recipe.shards))
-    cut = _cut_into_blocks(documents, sources, quotas, block_words, recipe)
+    block_words = max(min(math.ceil(words / (recipe.shards * recipe.blocks_per_shard)), recipe.max_block_words), 1)
+    claims, _, claimed = pin(_claims(sources, block_words), words=F.sum("target"))
+    quotas = store(apportion(claims, round((claimed["words"] or 0) / block_words), recipe.shards))
+    cut = _cut_into_blocks(documents, claims, quotas, block_words, recipe)
     pieces = attach(cut, _drawn_blocks(quotas, recipe.seed), ["source", "block"], "inner")
     return Mix(documents, sources, quotas, pieces, block_words)
 
 
+def _claims(sources: DataFrame, block_words: int) -> DataFrame:
+    """Raise each ``target`` of only a few blocks to whole ones, and keep what it was as ``exact_words``.
+
+    Such a source wins just those blocks: a divisor that gave it one more, or one fewer, would round all other
+    sources the same way, and the blocks wouldn't add up.
+    """
+    target = F.col("target")
+    exact_words = F.when((target > 0) & (target < _FEW_BLOCKS * block_words), F.greatest(F.round(target), F.lit(1)))
+    raised = F.ceil(exact_words / block_words) * block_words
+    return sources.withColumns({"exact_words": exact_words.cast("long"), "target": F.coalesce(raised, target)})
+
+
 def _cut_into_blocks(
-    documents: DataFrame, sources: DataFrame, quotas: DataFrame, block_words: int, recipe: Recipe
+    documents: DataFrame, claims: DataFrame, quotas: DataFrame, block_words: int, recipe: Recipe
 ) -> DataFrame:
     """The overlap of each document, in each epoch, with each block that its source has won."""
-    won = quotas.groupBy("source").agg((F.sum("blocks") * block_words).alias("won"))
-    limits = pin(attach(won, sources.select("source", "source_size"), ["source"])).rows
+    room = quotas.groupBy("source").agg((F.sum("blocks") * block_words).alias("room"))
+    won = F.least("room", "exact_words").alias("won")
+    limits = pin(attach(room, claims, ["source"]).select("source", "source_size", won)).rows
     seeded = [F.xxhash64(F.lit(recipe.seed), "doc_id"), F.col("doc_id")]
     laid_out = with_offset(documents.where(F.col("size") > 0), "source", seeded, F.col("size"))
 
@@ -179,9 +203,20 @@ def _cut_into_blocks(
 
 
 def _drawn_blocks(quotas: DataFrame, seed: int) -> DataFrame:
-    """The shard of each block: a source's places, in seeded order, take its blocks in turn."""
-    place = F.explode(F.sequence(F.col("earlier"), F.col("earlier") + F.col("blocks") - 1))
-    places = quotas.where(F.col("blocks") > 0).select("source", "shard", place.alias("place"))
+    """The shard of each block: a source's places, in seeded order, take its blocks in turn.
+
+    A quota grows with the corpus, so its places are listed in bounded stretches that are spread over the tasks.
+    """
+    first, last = F.col("first"), F.col("earlier") + F.col("blocks") - 1
+    # A fixed number of tasks, because adaptive execution would merge the few rows that stand for all places.
+    tasks = int(quotas.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    places = (
+        quotas.where(F.col("blocks") > 0)
+        .withColumn("first", F.explode(F.sequence(F.col("earlier"), last, F.lit(_PLACES_AT_ONCE))))
+        .repartition(tasks, "source", "first")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_AT_ONCE - 1, last))))
+        .select("source", "shard", "place")
+    )
     seeded = [F.xxhash64(F.lit(seed), "source", "place"), F.col("place")]
     return with_offset(places, "source", seeded, F.lit(1)).select("source", "shard", F.col("offset").alias("block"))
 

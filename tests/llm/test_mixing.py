@@ -96,6 +96,31 @@ def test_a_very_long_document_is_taken_in_part(spark):
     assert tuples(mix.pieces.groupBy("doc_id").sum("words")) == [(0, 700_000), (1, 300_000)]
 
 
+def test_tiny_sources_are_served_beside_one_over_250_000_times_their_size(spark):
+    docs = sized_documents(spark, huge=[100_000] * 40, word=[1], tiny=[5, 7], small=[20, 29])
+    recipe = Recipe(cycling_weights([1]))
+    taken = dict(tuples(plan_mix(docs, recipe).pieces.groupBy("source").sum("words")))
+    assert taken == {"huge": pytest.approx(3_999_876, abs=32), "word": 3, "tiny": 36, "small": 147}
+    copies = mix_documents(docs, recipe).where("source != 'huge'").groupBy("doc_id").count()
+    assert tuples(copies) == [(doc_id, 3) for doc_id in range(40, 45)]
+
+
+def test_a_larger_corpus_gets_more_blocks_and_not_larger_ones(spark):
+    docs = sized_documents(spark, a=[64_000] * 10)
+    mix = plan_mix(docs, Recipe(cycling_weights([1]), shards=2, blocks_per_shard=4))
+    assert mix.block_words == 64
+    blocks = mix.pieces.groupBy("shard", "block").agg(F.sum("words").alias("words"))
+    assert tuples(blocks.groupBy("shard", "words").count()) == [(0, 64, 5000), (1, 64, 5000)]
+
+
+def test_many_targets_of_a_few_blocks_are_all_met_to_the_word(spark):
+    targets = {f"s{at}": 1 + 7 * at for at in range(120)}
+    docs = sized_documents(spark, **{source: [target] for source, target in targets.items()})
+    mix = plan_mix(docs, Recipe(named_weights(targets), shards=3, blocks_per_shard=4))
+    taken = dict(tuples(mix.pieces.groupBy("source").sum("words")))
+    assert taken == {name: words if words < 640 else pytest.approx(words, abs=64) for name, words in targets.items()}
+
+
 def test_without_documents_or_words(spark):
     assert mix_documents(sized_documents(spark), queries.MIX).isEmpty()
     assert mix_documents(sized_documents(spark, a=[0]), queries.MIX).isEmpty()
