@@ -50,8 +50,9 @@ class Probes(NamedTuple):
         """By line and probe, a hash of the partner's length, the segment's number and the substring."""
         segments = self.segment.max() + 1
         length = lines.counts[:, None] - self.shorter_by
-        offset = lines.starts()[:, None] + self.shift
-        starts, ends = (offset + length * (self.segment + step) // segments for step in (0, 1))
+        # In a line of hardly more characters than segments, a moved probe could reach past either end.
+        bounds = (self.shift + length * (self.segment + step) // segments for step in (0, 1))
+        starts, ends = (lines.starts()[:, None] + bound.clip(0, lines.counts[:, None]) for bound in bounds)
         # The powers fall along the text, so two multiplications make a substring's sum the same wherever it stands.
         powers = np.cumprod(np.full(len(lines.values) + 1, MULTIPLIER))
         sums = np.zeros_like(powers)

@@ -7,11 +7,15 @@ meet another line at all. Only those lines are shuffled with their text, and ver
 
 Lines that fill one template all share its segments. Any cut will do for the argument above, so the lines of
 such a crowded segment are cut once more, at the places where they differ.
+
+Short lines are allowed fewer edits. Each allowance has a join of its own, so that their segments stay selective.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +38,10 @@ _SAMPLE_LINES = 16
 
 @dataclass(frozen=True)
 class EditJoin:
-    """Links lines of at least ``min_chars`` characters whose Levenshtein distance is at most ``edits``.
+    """Links two lines within a Levenshtein distance of ``edits`` if the longer has at least ``min_chars`` characters.
 
-    In a shorter line a few edits are no longer a small change. The lines that share a segment are
-    compared in tiles of about ``tile_bytes``.
+    In a shorter line that is no longer a small change, so the edits shrink in proportion, rounded down: by default
+    to one from 15 characters. The lines that share a segment are compared in tiles of about ``tile_bytes``.
     """
 
     edits: int = 2
@@ -48,6 +52,11 @@ class EditJoin:
         if not 0 <= self.edits <= MAX_EDITS or self.min_chars <= 2 * self.edits:
             raise ValueError(f"edits must be from 0 to {MAX_EDITS}, and min_chars more than twice that.")
 
+    def steps(self) -> list["EditJoin"]:
+        """Each number of ``edits`` with the ``min_chars`` from which it is allowed, in rising order."""
+        lengths = {edits: math.ceil(self.min_chars * edits / self.edits) for edits in range(1, self.edits)}
+        return [*(replace(self, edits=edits, min_chars=length) for edits, length in lengths.items()), self]
+
 
 def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     """From rows of ``place`` and ``text``: pairs ``(a, b)`` of first places that connect all linked texts.
@@ -55,9 +64,20 @@ def link_lines(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
     A task that is tried again must get its lines in the same order, as it does from a stored table.
     """
     use_small_batches(lines.sparkSession)
-    long_enough = lines.where(F.length("text") >= join.min_chars).withColumn("hash", F.xxhash64("text"))
+    length, links = F.length("text"), []
+    for step, following in pairwise([*join.steps(), None]):
+        in_reach = length >= step.min_chars - step.edits
+        if following:
+            in_reach &= length < following.min_chars
+        links.append(_link_step(step, lines.where(in_reach), line_count))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _link_step(join: EditJoin, lines: DataFrame, line_count: int) -> DataFrame:
+    """The links within ``edits`` whose longer line has at least ``min_chars`` characters."""
+    hashed = lines.withColumn("hash", F.xxhash64("text"))
     candidates = (
-        long_enough.join(pin(_met_probes(join, long_enough, line_count)).rows, "hash")
+        hashed.join(pin(_met_probes(join, hashed, line_count)).rows, "hash")
         .groupBy("text", "probes")
         .agg(F.min("place").alias("place"))
     )
@@ -165,6 +185,7 @@ def _verify(join: EditJoin, batches: Batches) -> Iterator[pa.RecordBatch]:
         marks, roots = signatures(lines), np.arange(len(entries))
         for left, right in _probe_pairs(np.asarray(entries["tile"]), np.asarray(entries["is_segment"])):
             near = np.flatnonzero(np.bitwise_count(marks[left] ^ marks[right]) <= 4 * join.edits)
+            near = near[np.maximum(lines.counts[left[near]], lines.counts[right[near]]) >= join.min_chars]
             near = near[roots[left[near]] != roots[right[near]]]
             linked = near[within_edits(lines, left[near], right[near], join.edits)]
             roots = unite(roots, left[linked], right[linked])

@@ -28,6 +28,10 @@ def levenshtein(left, right):
     return row[-1]
 
 
+def allowed_edits(left, right, edits=2, min_chars=30):
+    return min(edits, max(len(left), len(right)) * edits // min_chars)
+
+
 def edited(chance, line, edits):
     """The typing errors are made up."""
     for _ in range(edits):
@@ -96,8 +100,8 @@ def test_classes_equal_brute_force(spark, join):
     texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 7))) for _ in range(70)] + ODD_TEXTS
 
     def links_among(distinct):
-        pairs = combinations([line for line in distinct if len(line) >= join.min_chars], 2)
-        return [(a, b) for a, b in pairs if abs(len(a) - len(b)) <= join.edits >= levenshtein(a, b)]
+        pairs = ((a, b, allowed_edits(a, b, join.edits, join.min_chars)) for a, b in combinations(distinct, 2))
+        return [(a, b) for a, b, edits in pairs if abs(len(a) - len(b)) <= edits >= levenshtein(a, b)]
 
     firsts = first_places(enumerate(texts), links_among)
     sizes = Counter(firsts.values())
@@ -139,6 +143,21 @@ def test_texts_lose_their_repeats_and_nothing_else(spark):
     ]
 
 
+def test_the_longer_line_decides_how_many_edits_are_allowed(spark):
+    # The lines and their typing errors are made up.
+    pairs = [
+        ("Yes, see you at ten.", "Yes see you at ten.", True),
+        ("a" * 28, "a" * 30, True),
+        ("b" * 30, "b" * 29, True),
+        ("c" * 29, "c" * 27, False),
+        ("d" * 14, "d" * 15, True),
+        ("e" * 14, "e" * 13 + "f", False),
+    ]
+    cleaned = drop_repeated_lines(documents(spark, [f"{first}\n{second}" for first, second, _ in pairs]))
+    expected = [(at, [1] if is_linked else []) for at, (*_, is_linked) in enumerate(pairs)]
+    assert tuples(cleaned, "doc_id", "removed_lines") == expected
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = " ".join(prose(random.Random(1), 5000))
     docs = documents(spark, [line, f"#{line}#", f"{line}%%%%"])
@@ -154,9 +173,9 @@ def test_the_query_equals_brute_force(spark, data_root):
     texts = tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text")
 
     def links_among(distinct):
-        letters = {line: Counter(line) for line in distinct if len(line) >= 30}
-        pairs = ((a, b) for a, b in combinations(letters, 2) if abs(len(a) - len(b)) <= 2)
-        return [(a, b) for a, b in pairs if (letters[a] - letters[b]).total() <= 2 >= levenshtein(a, b)]
+        letters = {line: Counter(line) for line in distinct}
+        pairs = ((a, b, allowed_edits(a, b)) for a, b in combinations(letters, 2) if abs(len(a) - len(b)) <= 2)
+        return [(a, b) for a, b, edits in pairs if (letters[a] - letters[b]).total() <= edits >= levenshtein(a, b)]
 
     removed = {place for place, first in first_places(texts, links_among).items() if place != first}
     expected = [
