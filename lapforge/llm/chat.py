@@ -26,30 +26,37 @@ CONTROL_STRINGS = (START, TEXT, END, "<s>", "</s>", "[INST]", "[/INST]", "<|endo
 
 TRAINED_ROLE = "assistant"
 
+# Where a turn lies, as seen from a part.
+_BEFORE, _WITHIN, _AFTER = -1, 0, 1
+
 
 def format_conversations(turns: DataFrame, max_turns: int = 256) -> DataFrame:
     """From rows of conv_id, turn, role and text: conv_id, part, is_split, the formatted ``text`` and ``loss_spans``.
 
     The spans are the assistant's texts, as (start, length) in code points from 0. A conversation is one
-    row, part 0, unless it has over ``max_turns`` turns. It then ``is_split`` into parts of that many, which
-    are formatted apart from each other, so that no task has to hold it whole.
+    row, part 0, unless it has over ``max_turns`` turns. It then ``is_split`` into parts of that many, so
+    that no task has to hold it whole. Joined in order, they are the text that it would have unsplit: a message may
+    run on into the next part, which then names its role in a further column, ``continued_role``, that is else null.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.struct(F.col("turn").isNull().alias("is_last"), "turn", role, text).alias("turn"))
     short, long = split_by_group_size(rows, ["conv_id"], max_turns)
-    formatted = _format_parts(short.withColumn("part", F.lit(0)), is_split=False)
+    formatted = _format_parts(short.withColumns({"part": F.lit(0), "side": F.lit(_WITHIN)}), is_split=False)
     if long is None:
         return formatted
     numbered = with_row_number(long, ["conv_id"], ["turn"], "number")
-    parted = numbered.withColumn("part", F.floor((F.col("number") - 1) / max_turns).cast("int"))
-    return formatted.unionByName(_format_parts(parted, is_split=True))
+    return formatted.unionByName(_format_parts(_cut_into_parts(numbered, max_turns), is_split=True))
+
 
+def read_turns(text: Column, continued_role: Column | None = None) -> Column:
+    """The turns of a formatted text as they were given, as an array of (role, text).
 
-def read_turns(text: Column) -> Column:
-    """The turns of a formatted text as they were given, as an array of (role, text)."""
+    A part that begins within a message needs its ``continued_role``.
+    """
 
     def turns_of(fields: Column) -> Column:
-        role = unescape(F.substr(fields[0], F.lit(len(START) + 1))).alias("role")
+        in_header = unescape(F.substr(fields[0], F.lit(len(START) + 1)))
+        role = F.when(fields[0] == "", continued_role).otherwise(in_header).alias("role")
         return F.transform(F.slice(fields, 2, F.size(fields)), lambda one: F.struct(role, unescape(one).alias("text")))
 
     messages = F.transform(F.split(text, re.escape(END) + "\n"), lambda message: F.split(message, re.escape(TEXT)))
@@ -78,15 +85,36 @@ def _openings(backslashes: str) -> str:
     return f"(?=[{first_characters}])({'|'.join(openings)})"
 
 
+def _cut_into_parts(numbered: DataFrame, max_turns: int) -> DataFrame:
+    """Each turn in its ``part``. One next to a cut is also shown to the part across it, with the ``side`` it is on."""
+    at, side = F.col("number") - 1, F.col("side")
+    next_to_cut = ((side == _AFTER) & (at % max_turns == 0)) | ((side == _BEFORE) & (at % max_turns == max_turns - 1))
+    return (
+        numbered.withColumn("side", F.explode(F.lit([_BEFORE, _WITHIN, _AFTER])))
+        .where((side == _WITHIN) | next_to_cut)
+        .withColumn("part", F.floor(at / max_turns).cast("int") - side)
+    )
+
+
 def _format_parts(turns: DataFrame, is_split: bool) -> DataFrame:
-    in_order = F.sort_array(F.collect_list("turn"))
-    parts = turns.groupBy("conv_id", "part").agg(_fragments(_messages(in_order)).alias("fragments"))
-    return parts.select(
+    def on(side: int, name: str) -> Column:
+        return F.collect_list(F.when(F.col("side") == side, F.col(name)))
+
+    role_before, role_after = (F.get(on(side, "turn.role"), 0) for side in (_BEFORE, _AFTER))
+    own = on(_WITHIN, "turn")
+    continues, runs_on = role_before == F.array_min(own).role, role_after == F.array_max(own).role
+    parts = turns.groupBy("conv_id", "part").agg(
+        F.size(own).alias("turns"),
+        _fragments(_messages(F.sort_array(own)), continues, runs_on).alias("fragments"),
+        F.when(continues, role_before).alias("continued_role"),
+    )
+    return parts.where(F.col("turns") > 0).select(
         "conv_id",
         "part",
         F.lit(is_split).alias("is_split"),
         F.array_join("fragments.text", "").alias("text"),
         _loss_spans(F.col("fragments")).alias("loss_spans"),
+        "continued_role",
     )
 
 
@@ -105,8 +133,11 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
 
 
-def _fragments(messages: Column) -> Column:
-    """The template filled in, as an array of (text, is_trained)."""
+def _fragments(messages: Column, continues: Column, runs_on: Column) -> Column:
+    """The template filled in, as an array of (text, is_trained).
+
+    The first message has no header if it ``continues`` one, and the last no end marker if it ``runs_on``.
+    """
 
     def fragment(text: Column | str, is_trained: Column | bool = False) -> Column:
         return F.struct(F.lit(text).alias("text"), F.lit(is_trained).alias("is_trained"))
@@ -117,7 +148,12 @@ def _fragments(messages: Column) -> Column:
         header = F.array(fragment(START), fragment(escape(message.role)))
         return F.concat(header, F.flatten(texts), F.array(fragment(END + "\n")))
 
-    return F.flatten(F.transform(messages, fill))
+    def trim(filled: Column) -> Column:
+        header, end = F.when(continues, 2).otherwise(0), F.when(runs_on, 1).otherwise(0)
+        return F.slice(filled, header + 1, F.size(filled) - header - end)
+
+    # As the argument of a function, the template is filled in once although it is used twice.
+    return F.transform(F.array(F.flatten(F.transform(messages, fill))), trim)[0]
 
 
 def _loss_spans(fragments: Column) -> Column:

@@ -132,7 +132,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     SHA-256 can't be taken in parts, so the parts of a split conversation meet again for this check alone.
     """
-    lines = F.transform(chat.read_turns(F.col("text")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read_back = chat.read_turns(F.col("text"), F.col("continued_role"))
+    lines = F.transform(read_back, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = chat.format_conversations(turns).withColumns(
         {
             "lines": lines,

@@ -81,6 +81,29 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
     assert tuples(parts, "conv_id", "part", "is_split", "turns") == expected
 
 
+@pytest.mark.parametrize("max_turns", [1, 4])
+def test_joined_parts_equal_the_unsplit_text(spark, max_turns):
+    chance, roles = random.Random(3), ["user", "assistant", "assistant", None]
+    rows = [(conv_id, at, chance.choice(roles), hostile_text(chance)) for conv_id in (1, None) for at in range(41)]
+    turns = table(spark, rows + [(2, 0, "assistant", "same")] * 12, LAYOUT)
+
+    def joined(parts):
+        conversations = {}
+        for part in parts.orderBy("part").collect():
+            text, spans = conversations.get(part.conv_id, ("", []))
+            moved = [(len(text) + start, length) for start, length in part.loss_spans]
+            conversations[part.conv_id] = text + part.text, spans + moved
+        return conversations
+
+    assert joined(format_conversations(turns, max_turns)) == joined(format_conversations(turns))
+
+
+def test_a_cut_adds_no_characters(spark):
+    turns = table(spark, [(1, at, "user", "x") for at in range(257)], LAYOUT)
+    unsplit = "<|start|>user" + "<|text|>x" * 257 + "<|end|>\n"
+    assert only(queries.conversation_digests(turns))["formatted_chars"] == len(unsplit)
+
+
 def test_no_turns(spark):
     assert queries.conversation_digests(table(spark, [], LAYOUT)).isEmpty()
 
