@@ -163,7 +163,9 @@ def _plan(docs: DataFrame, recipe: Recipe) -> Mix:
     claims, _, claimed = pin(_claims(sources, block_words), words=F.sum("target"))
     quotas = store(apportion(claims, round((claimed["words"] or 0) / block_words), recipe.shards))
     cut = _cut_into_blocks(documents, claims, quotas, block_words, recipe)
-    pieces = attach(cut, _drawn_blocks(quotas, recipe.seed), ["source", "block"], "inner")
+    # Spark sizes exploded rows by the few that they came from, and would broadcast every block of the corpus.
+    drawn = _drawn_blocks(quotas, recipe.seed).hint("merge")
+    pieces = attach(cut, drawn, ["source", "block"], "inner")
     return Mix(documents, sources, quotas, pieces, block_words)
 
 

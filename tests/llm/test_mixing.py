@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -15,7 +16,7 @@ from lapforge.llm.mixing import (
     named_weights,
     plan_mix,
 )
-from tests.comparing import records, tuples
+from tests.comparing import plan_of, records, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_native, reshared, table, with_clashing_columns
 
 LAYOUT = "doc_id long, source string, text string"
@@ -136,3 +137,9 @@ def test_the_query_meets_every_target_without_python(spark, corpus_dir):
     for source, source_size, target, size, taken in sources:
         assert (source_size, target) == (size, pytest.approx(targets[source]))
         assert taken == pytest.approx(target, rel=0.002)
+
+
+def test_the_blocks_of_a_mix_are_never_broadcast(spark):
+    pieces = plan_mix(sized_documents(spark, a=[500] * 4), queries.MIX).pieces
+    assert sum(piece.words for piece in pieces.collect()) == 2000
+    assert set(re.findall(r"(\w+Join) .*\bblock#", plan_of(pieces, "simple"))) == {"SortMergeJoin"}
