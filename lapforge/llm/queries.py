@@ -122,7 +122,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside the size and target of its source."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), MIX)
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    # These totals compress so well that Spark would broadcast them, though they have a row per document.
+    taken = mix.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken")).hint("merge")
     documents = attach(mix.documents, mix.sources, ["source"]).join(taken, "doc_id", "left").fillna({"taken": 0})
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 

@@ -143,3 +143,10 @@ def test_the_blocks_of_a_mix_are_never_broadcast(spark):
     pieces = plan_mix(sized_documents(spark, a=[500] * 4), queries.MIX).pieces
     assert sum(piece.words for piece in pieces.collect()) == 2000
     assert set(re.findall(r"(\w+Join) .*\bblock#", plan_of(pieces, "simple"))) == {"SortMergeJoin"}
+
+
+def test_the_words_taken_per_document_are_never_broadcast(spark, tmp_path):
+    sized_documents(spark, a=[500] * 4).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path))
+    assert [row.taken for row in mix.collect()] == [500] * 4
+    assert set(re.findall(r"(\w+Join) .*\b(?:doc_id|block)#", plan_of(mix, "simple"))) == {"SortMergeJoin"}
