@@ -13,6 +13,8 @@ from lapforge.schemas import RACE, STAGED_LAPS, STINT
 # Repeats of a lap are ordered by load and then by their values, so that every run numbers them alike.
 _LAP_ORDER = ("lap_number", "loaded_at")
 _TIE_BREAKERS = tuple(name for name in STAGED_LAPS if name not in (*STINT, *_LAP_ORDER))
+# All that enriching a new lap needs to know of the other laps of its race.
+CONTEXT_COLUMNS = (*STINT, *_LAP_ORDER, "lap_time_sec")
 
 
 def enrich_laps(staged: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ def enrich_laps(staged: DataFrame) -> DataFrame:
 
 def enrich_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Enrich newly staged laps as part of their whole race, whose ``earlier`` laps are read in a few columns only."""
-    same_races = in_races_of(earlier, arrived)
+    same_races = in_races_of(earlier.select(*CONTEXT_COLUMNS), arrived)
+    whole_races = same_races.union(arrived.select(*CONTEXT_COLUMNS))
     numbered = continue_stints(arrived, same_races)
-    return with_flags(with_gap_to_fastest(numbered, among=same_races.unionByName(arrived))).select(*ENRICHED.layout)
+    return with_flags(with_gap_to_fastest(numbered, among=whole_races)).select(*ENRICHED.layout)
 
 
 def with_flags(laps: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapforge.functions.columns import all_of, any_of
+from lapforge.functions.columns import all_of, any_of, unfused
 from lapforge.operators.joins import excluding, matching, pin
 from lapforge.operators.ordered import greatest_of, with_preceding
 from lapforge.schemas import RACE
@@ -58,7 +58,9 @@ def _in_many_races(stored: DataFrame, races: DataFrame) -> DataFrame:
     neighbours = with_preceding(races.withColumn("all", F.lit(0)), ["all"], RACE, previous=greatest_of(race))
     gaps = neighbours.where(previous.isNotNull()).orderBy(*widest_first).take(MAX_SKIPPED_GAPS)
     outside_gaps = all_of(up_to(gap.previous) | onward(gap) for gap in gaps)
-    return matching(stored.where(onward(ends["first"]) & up_to(ends["last"]) & outside_gaps), races)
+    # Fused with the scan, this many comparisons would make a method too long for the JVM to compile.
+    has_year = unfused(year).isNotNull()
+    return matching(stored.where(onward(ends["first"]) & up_to(ends["last"]) & outside_gaps & has_year), races)
 
 
 def _possibly_stored(keys: DataFrame, stored: DataFrame) -> DataFrame:

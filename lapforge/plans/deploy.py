@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.models import marts
-from lapforge.models.enriched import enrich_arrivals, enrich_laps
+from lapforge.models.enriched import CONTEXT_COLUMNS, enrich_arrivals, enrich_laps
 from lapforge.models.staging import raw_rows_of, stage_laps
 from lapforge.models.tables import ENRICHED, MODELS, RACE_PACE, RACE_SUMMARY, RAW, STAGING, TYRE_STRATEGY
 from lapforge.operators.increments import in_races_of, surely_new
 from lapforge.operators.joins import excluding, matching, pin
-from lapforge.operators.lineage import scratch_scope
+from lapforge.operators.lineage import scratch_scope, store
 from lapforge.operators.partitions import spread
 from lapforge.plans.steps import side_by_side
 from lapforge.schemas import ENTRY, LAP, STINT
@@ -45,7 +45,9 @@ def deploy(warehouse: ManagedWarehouse, raw_rows: DataFrame | None = None) -> No
         if keys is None:
             return enrich_laps(staging.read())
         same_races = in_races_of(staging.read(), keys)
-        return enrich_arrivals(matching(same_races, keys), excluding(same_races, keys))
+        # Enrichment reads both sides several times, which shouldn't each repeat the join with the keys.
+        earlier = store(excluding(same_races, keys).select(*CONTEXT_COLUMNS))
+        return enrich_arrivals(store(matching(same_races, keys)), earlier)
 
     def summarise(mart: Callable[[DataFrame], DataFrame], keys: DataFrame | None) -> DataFrame:
         return mart(enriched.read() if keys is None else matching(in_races_of(enriched.read(), keys), keys))
@@ -88,8 +90,15 @@ def _append_unseen(
         target.append(rows_for(None))
         log.info("Filled %s.", target.name)
         return
-    lacking = pin(excluding(source.select(*key).distinct(), stored.distinct()))
+    lacking = pin(_lacking_keys(source.select(*key), stored))
     unseen = pin(surely_new(lacking.rows, stored, key))
     if unseen.size:
         target.append(rows_for(unseen.rows))
     log.info("Found %d new keys for %s.", unseen.size, target.name)
+
+
+def _lacking_keys(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct offered keys that aren't stored, nulls alike. An anti-join would shuffle each side twice."""
+    both = offered.withColumn("is_stored", F.lit(False)).union(stored.withColumn("is_stored", F.lit(True)))
+    keys = both.groupBy(*offered.columns).agg(F.bool_or("is_stored").alias("is_stored"))
+    return keys.where(~F.col("is_stored")).drop("is_stored")

@@ -27,6 +27,8 @@ _AWKWARD_VALUES = {
     "timestamp": "timestamp_micros(1234567)",
     "array<string>": "array('')",
 }
+# ORC would look every text up in a search tree to build dictionaries; its compression catches the repeats anyway.
+_OPTIONS_OF_FORMAT = {"orc": "OPTIONS ('orc.dictionary.key.threshold' = '0')"}
 
 
 class UnusableTarget(ValueError):
@@ -115,9 +117,10 @@ class ManagedWarehouse:
         schema, table = self.names.of(spec.layer), self.table(spec)
         place = f"LOCATION {quoted(f'{self.location}/{schema}')}" if self.location else ""
         using = f"USING {identifier(self.table_format)}" if self.table_format else ""
+        options = _OPTIONS_OF_FORMAT.get((self.table_format or "").lower(), "")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.catalog, schema)} {place}")
         columns, comment = column_list(spec.layout), quoted(spec.description)
-        self.spark.sql(f"CREATE TABLE {table.name} ({columns}) {using} COMMENT {comment}")
+        self.spark.sql(f"CREATE TABLE {table.name} ({columns}) {using} {options} COMMENT {comment}")
         return table
 
     def _require_as_declared(self, table: ManagedTable) -> None:
