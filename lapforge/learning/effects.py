@@ -33,6 +33,6 @@ def _pace_terms(entries: DataFrame, effects: DataFrame) -> DataFrame:
     rated = attach(entries, effects, ["driver"], "inner")
     adjusted = F.col("log_time") - F.col("value")
     races = rated.groupBy(*RACE).agg(F.avg(adjusted).alias("race_effect"), F.count("*").alias("field"))
-    return attach(rated, races, RACE, "inner").select(
+    return attach(rated, races.hint("merge"), RACE, "inner").select(
         "driver", (F.col("race_effect") - adjusted).alias("slope"), (1 - 1 / F.col("field")).alias("curvature")
     )

@@ -68,7 +68,7 @@ def _loss_terms(seats: DataFrame) -> LossTerms:
     def terms_at(ratings: DataFrame) -> DataFrame:
         rated = attach(seats, ratings, ["driver"], "inner").withColumn("band", band)
         bands = rated.groupBy(*ROSTER, "band").agg(power_sums).select(*ROSTER, "band", at_middle)
-        return attach(rated, bands, [*ROSTER, "band"], "inner").select("driver", slope, curvature)
+        return attach(rated, bands.hint("merge"), [*ROSTER, "band"], "inner").select("driver", slope, curvature)
 
     return terms_at
 

@@ -6,6 +6,9 @@ once there are very many drivers. Here the unknowns stay in a DataFrame.
 Each pass takes a Newton step for every key on its own. Anderson acceleration then mixes the results
 of the last passes so that their slopes cancel as far as possible. A move that leads uphill, going by
 the slopes at both its ends, is taken back: the history is forgotten and a damped step is tried instead.
+
+The joins of a pass are all sort-merge joins: a side that Spark chose to broadcast would go through the
+driver again in every pass.
 """
 
 from collections.abc import Callable
@@ -39,9 +42,9 @@ def minimise(keys: DataFrame, terms_at: LossTerms) -> DataFrame:
 
     def visit(state: DataFrame, point: Column) -> tuple[DataFrame, dict]:
         moved = state.withColumn("trial", point)
-        terms = terms_at(moved.select(key, F.col("trial").alias("value")))
+        terms = terms_at(moved.select(key, F.col("trial").alias("value")).hint("merge"))
         totals = terms.groupBy(key).agg(F.sum("slope").alias("loss_slope"), F.sum("curvature").alias("loss_curvature"))
-        return measure_while(store, moved.join(totals, key).select(*newton_step), **measures)
+        return measure_while(store, moved.join(totals.hint("merge"), key).select(*newton_step), **measures)
 
     zero, blank = F.lit(0.0), F.array_repeat(F.lit(0.0), HISTORY)
     best = store(keys.withColumns({"value": zero, "slope": zero, "targets": blank, "residuals": blank}))

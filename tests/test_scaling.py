@@ -1,12 +1,32 @@
 """Plans that matter only on large data: what is compiled, broadcast and shuffled, and over how many tasks."""
 
 import re
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from lapforge.learning import effects, strength
 from lapforge.operators.increments import in_races_of
 from lapforge.operators.lineage import store
+from lapforge.operators.solver import minimise
 from tests.comparing import plan_of, tuples
+from tests.rows import staged_laps
+
+
+@contextmanager
+def plans_run(spark):
+    """After the block, the list holds the formatted physical plan of each query that ran."""
+    status = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_execution() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return status.executionsList().last().executionId()
+
+    plans, first = [], newest_execution()
+    yield plans
+    plans += [status.execution(at).get().physicalPlanDescription() for at in range(first + 1, newest_execution())]
 
 
 def rounds(spark, *bounds: int):
@@ -19,3 +39,13 @@ def test_the_filter_on_many_scattered_races_is_short_enough_to_be_compiled(spark
     found = in_races_of(store(rounds(spark, 1800)), arrived)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(found, "codegen")))) < 4000
     assert tuples(found) == tuples(arrived)
+
+
+def test_the_passes_of_a_fit_broadcast_nothing(spark):
+    seats = staged_laps({}, {"driver": "BBB", "position": 0}).withColumnRenamed("position", "wins")
+    seats = store(seats.withColumn("log_time", F.col("wins") * 0.1))
+    for terms_at in (strength._loss_terms(seats), partial(effects._pace_terms, seats)):
+        with plans_run(spark) as plans:
+            values = dict(tuples(minimise(seats.select("driver"), terms_at)))
+        assert values["AAA"] > 0 > values["BBB"]
+        assert set(re.findall(r"\w+Join", "".join(plans))) == {"SortMergeJoin"}
