@@ -36,6 +36,7 @@ from lapforge.learning.features import FALLBACK_COMPOUND, by_compound, valid_com
 from lapforge.learning.wear import TyreModel, fit_tyre_model, with_robust_weight
 from lapforge.operators.joins import attach, pin
 from lapforge.operators.lineage import materialize, measure_while
+from lapforge.operators.partitions import in_bounded_tasks
 from lapforge.schemas import ENTRY, LAP, RACE, RACE_LAP, STINT
 
 # Stops that cost at most this much more than the best one form the pit window.
@@ -49,6 +50,9 @@ VENUE_WEAR_PRIOR = 2000
 # Assumed where no stop has been seen at all.
 FALLBACK_PIT_LOSS_SEC = 22.0
 
+# A lap can end its own stint or the one before, and any dry compound can follow.
+_OPTIONS_PER_LAP = 2 * len(DRY_COMPOUNDS)
+
 
 def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per stint: what was done, what is advised, and the ``expected_gain_sec`` of following the advice.
@@ -56,16 +60,18 @@ def pit_window_advice(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     A null ``advised_stop_lap`` means staying out to the end. ``window_first_lap`` and ``window_last_lap``
     span the stop laps that are nearly as good as the advised one.
     """
-    race_venues = calendar.select(*RACE, "venue")
+    race_venues, lap_count = calendar.select(*RACE, "venue"), laps.count()
+    with_tyres = _tyre_laps(in_bounded_tasks(laps, ENTRY, lap_count))
     tyre_laps, ages_at_change = measure_while(
-        materialize, attach(_tyre_laps(laps), race_venues, RACE), **{name: _safe_life(name) for name in COMPOUNDS}
+        materialize, attach(with_tyres, race_venues, RACE), **{name: _safe_life(name) for name in COMPOUNDS}
     )
     safe_life = {compound: age for compound, age in ages_at_change.items() if age is not None}
-    clean = tyre_laps.where(is_clean())
+    clean = in_bounded_tasks(tyre_laps.where(is_clean()), ENTRY, lap_count)
     model = fit_tyre_model(clean)
 
     stints = attach(_stints(tyre_laps), pin(_venue_wear(clean, model)).rows, ["venue"])
-    options = _options(stints, _possible_stops(_with_pit_loss(tyre_laps, race_venues)))
+    stops = _possible_stops(_with_pit_loss(tyre_laps, race_venues))
+    options = _options(stints, in_bounded_tasks(stops, STINT, lap_count * _OPTIONS_PER_LAP))
     return _best_options(_priced(_with_next_compound(options, safe_life), model, _traffic_cost(laps)))
 
 
@@ -164,7 +170,7 @@ def _options(stints: DataFrame, stops: DataFrame) -> DataFrame:
     is_actual_end = lap == F.col("last_lap")
     is_stop = known("actual_stop_lap") | ~is_actual_end
     return (
-        stints.join(stops, list(STINT))
+        stops.join(stints.hint("merge"), list(STINT))
         .where(is_actual_end | ((lap >= F.col("first_lap")) & (lap < F.col("horizon"))))
         .withColumns({name: F.when(is_stop, F.col(name)) for name in ("stop_lap", "rejoins_in_traffic")})
     )

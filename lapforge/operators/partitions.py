@@ -1,10 +1,16 @@
-"""Give work to all cores when an input is a single small file."""
+"""Give work to all cores when an input is a single small file, and no task too much when it is large."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 FEW_SPLITS = 4
 TASKS_PER_SPLIT = 8
 
+ROWS_PER_TASK = "spark.lapforge.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 
 def spread(scanned: DataFrame, key: str = "driver") -> DataFrame:
     """Share out a scan with so few splits that most cores would idle while its rows are typed.
@@ -17,3 +23,14 @@ def spread(scanned: DataFrame, key: str = "driver") -> DataFrame:
     if not 0 < splits <= min(cores // 2, FEW_SPLITS):
         return scanned
     return scanned.repartition(min(cores, splits * TASKS_PER_SPLIT), key)
+
+
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Shuffle by the key to so many tasks that each gets about ``spark.lapforge.rowsPerTask`` of ``count`` rows.
+
+    Adaptive execution goes by compressed bytes, knows nothing of rows that multiply after the shuffle, and
+    never exceeds the configured partitions. It is left to decide only where the rows don't fill the cores.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(count / int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))))
+    return rows.repartition(tasks, *key) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*key)

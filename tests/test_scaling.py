@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from lapforge.learning import effects, strength
+from lapforge.learning import advice, effects, strength
 from lapforge.operators.increments import in_races_of
 from lapforge.operators.lineage import store
+from lapforge.operators.partitions import ROWS_PER_TASK
 from lapforge.operators.solver import minimise
 from tests.comparing import plan_of, tuples
-from tests.rows import staged_laps
+from tests.rows import calendar, staged_laps
 
 
 @contextmanager
@@ -49,3 +50,12 @@ def test_the_passes_of_a_fit_broadcast_nothing(spark):
             values = dict(tuples(minimise(seats.select("driver"), terms_at)))
         assert values["AAA"] > 0 > values["BBB"]
         assert set(re.findall(r"\w+Join", "".join(plans))) == {"SortMergeJoin"}
+
+
+def test_more_pit_options_are_priced_in_more_tasks(spark, configure):
+    count = spark.sparkContext.defaultParallelism + 4
+    configure({ROWS_PER_TASK: 6})
+    laps = store(staged_laps(*({"lap_number": lap, "stint": 1 + (lap > 2)} for lap in range(1, count + 1))))
+    advised = advice.pit_window_advice(laps, calendar(1)).rdd
+    assert advised.getNumPartitions() >= count
+    assert {row.stint: row.actual_stop_lap for row in advised.collect()} == {1: 2, 2: None}
