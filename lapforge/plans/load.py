@@ -13,10 +13,10 @@ from lapforge.folders import qualified
 from lapforge.ingest import feed as feed_source
 from lapforge.ingest import files as file_source
 from lapforge.models.current import is_identified
-from lapforge.models.staging import stage_laps
+from lapforge.models.staging import raw_rows_of, stage_laps
 from lapforge.models.tables import RAW, REJECTED_LINES
 from lapforge.operators.increments import in_races_of
-from lapforge.operators.joins import attach, excluding, matching, pin
+from lapforge.operators.joins import attach, excluding, pin
 from lapforge.operators.lineage import materialize, measure_while, scratch_scope
 from lapforge.schemas import LAP, RACE, ddl
 from lapforge.sources.landing import Landing, decode_exports
@@ -95,8 +95,8 @@ def resume_rounds(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) ->
 
 
 def stored_laps_of(raw: DataFrame, rounds: DataFrame) -> DataFrame:
-    """The distinct laps that the raw rows hold of the given rounds."""
-    return matching(stage_laps(raw).where(is_identified()).select(*LAP), rounds.select(*RACE)).distinct()
+    """The distinct laps that the raw rows hold of the given rounds. Of other rows, only the race is typed."""
+    return stage_laps(raw_rows_of(raw, rounds.select(*RACE))).where(is_identified()).select(*LAP).distinct()
 
 
 def load_landing(warehouse: Warehouse, folder: str, calendar: DataFrame) -> DataFrame:

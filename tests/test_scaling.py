@@ -11,8 +11,9 @@ from lapforge.operators.increments import in_races_of
 from lapforge.operators.lineage import store
 from lapforge.operators.partitions import ROWS_PER_TASK
 from lapforge.operators.solver import minimise
+from lapforge.plans.load import stored_laps_of
 from tests.comparing import plan_of, tuples
-from tests.rows import calendar, staged_laps
+from tests.rows import calendar, raw_laps, staged_laps
 
 
 @contextmanager
@@ -59,3 +60,11 @@ def test_more_pit_options_are_priced_in_more_tasks(spark, configure):
     advised = advice.pit_window_advice(laps, calendar(1)).rdd
     assert advised.getNumPartitions() >= count
     assert {row.stint: row.actual_stop_lap for row in advised.collect()} == {1: 2, 2: None}
+
+
+def test_stored_laps_are_typed_only_after_their_rounds_are_picked():
+    raw = store(raw_laps({}, {"round_number": " 1"}, {"round_number": "2"}, {"lapnumber": "2", "loaded_at": "never"}))
+    laps = stored_laps_of(raw, calendar(1))
+    after_join, before_join = plan_of(laps, "simple").split("LeftSemi")
+    assert "RLIKE" in after_join and "RLIKE" not in before_join
+    assert tuples(laps) == [(2025, 1, "AAA", 1)]
