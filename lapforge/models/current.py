@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapforge.functions.columns import any_of, known
 from lapforge.models.staging import is_placeable, raw_rows_of, stage_laps, type_laps, typed_value
 from lapforge.models.tables import TRACKED_COLUMNS
-from lapforge.operators.joins import matching, pin
+from lapforge.operators.joins import matching, pin, with_key_hash
 from lapforge.operators.lineage import materialize, measure_while
 from lapforge.operators.partitions import spread
 from lapforge.schemas import LAP, LAP_COLUMNS, STAGED_LAPS
@@ -65,8 +65,7 @@ def lap_changes(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
     if current is None:
         return latest_laps(delivery).withColumn("action", F.lit("inserted"))
     offered = delivery.where(is_identified())
-    keys = pin(offered.select(*LAP).distinct())
-    holders = matching(current, keys.rows).select(*STAGED_LAPS)
+    holders = _contested(current, offered).select(*STAGED_LAPS)
     rivals = offered.withColumn("is_stored", F.lit(False)).unionByName(holders.withColumn("is_stored", F.lit(True)))
     action = F.when(F.bool_or("is_stored"), "updated").otherwise("inserted").alias("action")
     # The flag comes last in the comparison, so that a stored row wins against its own copy.
@@ -96,6 +95,15 @@ def revision_history(staged: DataFrame) -> DataFrame:
     )
 
 
+def _contested(current: DataFrame, offered: DataFrame) -> DataFrame:
+    """The current laps that are offered again, and rarely another, which then meets no rival and stays.
+
+    Most offered laps are new. Leaving them out first, by keys alone, spares the current rows a shuffle.
+    """
+    current, hashes = with_key_hash(current, LAP), with_key_hash(offered, LAP).select("key_hash").distinct()
+    return matching(current, pin(matching(current.select("key_hash"), hashes)).rows)
+
+
 def _by_load() -> WindowSpec:
     """Repeats within a load are gone before this window, which leaves it one row per load of the lap."""
     return Window.partitionBy(*LAP).orderBy("loaded_at")

@@ -45,6 +45,11 @@ def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join(rows, keys, keys.columns, "left_anti")
 
 
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a ``key_hash``, of which far more can be broadcast than of whole keys. Different keys may share one."""
+    return rows.withColumn("key_hash", F.xxhash64(*key))
+
+
 def pin(lookup: DataFrame, **measures: Column) -> Pinned:
     """Materialize rows that will be joined to a large table, and broadcast them if they measure small.
 

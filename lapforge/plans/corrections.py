@@ -54,10 +54,11 @@ def refresh_current_pace(warehouse: Warehouse) -> None:
     if consumed >= available:
         log.info("%s is up to date.", mart.name)
         return
-    laps, changed_races = latest.read(last_run=available), None
     if mart.exists():
         changed_races = latest.changed_keys(consumed + 1, available).select(*RACE).distinct()
         laps = latest.read_races_of(changed_races)
+    else:
+        laps, changed_races = latest.read(last_run=available), None
     written = mart.upsert(race_pace_of_staged(laps), Progress(LATEST.name, available), clear=changed_races)
     log.info("Refreshed %s in run %d.", mart.name, written.run_number)
 

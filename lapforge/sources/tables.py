@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.folders import finished_writes, make_folder, write_marked
-from lapforge.functions.columns import holds
 from lapforge.operators.increments import in_races_of
-from lapforge.operators.joins import attach
+from lapforge.operators.joins import attach, excluding, matching, pin, with_key_hash
 from lapforge.operators.lineage import measure_while
 from lapforge.schemas import RACE, Layout, struct_type
 from lapforge.sources.sql_text import column_list, quoted
@@ -331,12 +330,8 @@ class UpsertTable(Table):
         return self._current(self._partitions(first_run, last_run), first_run, last_run)
 
     def _current(self, versions: DataFrame, first_run: int, last_run: int, with_cleared: bool = False) -> DataFrame:
-        key = self.spec.upsert_key
         if last_run > first_run:
-            # The first run, usually by far the largest, replaces nothing and stays out of the aggregate.
-            later = versions.where(F.col("run_number") > first_run)
-            newest = later.groupBy(*key).agg(F.max("run_number").alias("newest_run"))
-            versions = attach(versions, newest, key).where(~holds(F.col("run_number") < F.col("newest_run")))
+            versions = _newest_versions(versions, self.spec.upsert_key)
         if with_cleared:
             return versions
         return versions.where(~F.col("is_cleared")).select(*self.spec.layout, "run_number")
@@ -376,6 +371,19 @@ class UpsertTable(Table):
         """)
 
 
+def _newest_versions(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows of each key's last run. A pass over the keys finds those of several runs; only their rows are joined."""
+    run, hashed = F.col("run_number"), with_key_hash(versions, key)
+    spans = hashed.groupBy("key_hash").agg((F.min(run) < F.max(run)).alias("is_rewritten"))
+    rewritten = pin(spans.where("is_rewritten").select("key_hash"))
+    if not rewritten.size:
+        return versions
+    rivals = matching(hashed, rewritten.rows)
+    newest = rivals.groupBy(*key).agg(F.max(run).alias("newest_run"))
+    winners = attach(rivals, newest, key).where(run == F.col("newest_run")).drop("newest_run")
+    return excluding(hashed, rewritten.rows).unionByName(winners).drop("key_hash")
+
+
 def _live(runs: dict[int, Progress]) -> list[int]:
     """The runs, in order, for which no later snapshot stands."""
     live, covered_from = [], float("inf")

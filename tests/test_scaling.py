@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from lapforge.learning import advice, effects, strength
+from lapforge.models.tables import LATEST
 from lapforge.operators.increments import in_races_of
+from lapforge.operators.joins import MAX_BROADCAST_BYTES
 from lapforge.operators.lineage import store
 from lapforge.operators.partitions import ROWS_PER_TASK
 from lapforge.operators.solver import minimise
+from lapforge.plans.corrections import merge_delivery
 from lapforge.plans.load import stored_laps_of
 from tests.comparing import plan_of, tuples
 from tests.rows import calendar, raw_laps, staged_laps
@@ -68,3 +71,16 @@ def test_stored_laps_are_typed_only_after_their_rounds_are_picked():
     after_join, before_join = plan_of(laps, "simple").split("LeftSemi")
     assert "RLIKE" in after_join and "RLIKE" not in before_join
     assert tuples(laps) == [(2025, 1, "AAA", 1)]
+
+
+def test_a_large_delivery_with_few_corrections_shuffles_no_untouched_lap(spark, warehouse, configure):
+    configure({MAX_BROADCAST_BYTES: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    merge_delivery(warehouse, raw_laps({}, {"driver": "BBB"}))
+    delivery = raw_laps(*({"lapnumber": str(lap), "loaded_at": "2025-04-01"} for lap in range(1, 31)))
+    with plans_run(spark) as plans:
+        merge_delivery(warehouse, delivery)
+        actions = tuples(warehouse.table(LATEST).read().groupBy("action").count())
+    assert actions == [("inserted", 30), ("updated", 1)]
+    on_whole_rows = "".join(plan for plan in plans if "WriteFiles" in plan) + plans[-1]
+    joins = set(re.findall(r"\) (\w+Join).*\n.*\n.*\nJoin type: (LeftSemi|LeftAnti)", on_whole_rows))
+    assert joins == {("BroadcastHashJoin", "LeftSemi"), ("BroadcastHashJoin", "LeftAnti")}
