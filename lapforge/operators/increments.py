@@ -56,7 +56,8 @@ def _in_many_races(stored: DataFrame, races: DataFrame) -> DataFrame:
     races, _, ends = pin(races, first=F.min(race), last=F.max(race))
     widest_first = (previous.year == year, previous.round_number.cast("double") - number)
     neighbours = with_preceding(races.withColumn("all", F.lit(0)), ["all"], RACE, previous=greatest_of(race))
-    gaps = neighbours.where(previous.isNotNull()).orderBy(*widest_first).take(MAX_SKIPPED_GAPS)
+    follows_gap = (previous.year < year) | (previous.round_number.cast("double") + 1 < number)
+    gaps = neighbours.where(follows_gap).orderBy(*widest_first).take(MAX_SKIPPED_GAPS)
     outside_gaps = all_of(up_to(gap.previous) | onward(gap) for gap in gaps)
     # Fused with the scan, this many comparisons would make a method too long for the JVM to compile.
     has_year = unfused(year).isNotNull()

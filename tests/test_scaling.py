@@ -84,3 +84,10 @@ def test_a_large_delivery_with_few_corrections_shuffles_no_untouched_lap(spark,
     on_whole_rows = "".join(plan for plan in plans if "WriteFiles" in plan) + plans[-1]
     joins = set(re.findall(r"\) (\w+Join).*\n.*\n.*\nJoin type: (LeftSemi|LeftAnti)", on_whole_rows))
     assert joins == {("BroadcastHashJoin", "LeftSemi"), ("BroadcastHashJoin", "LeftAnti")}
+
+
+def test_many_consecutive_races_are_filtered_as_one_range(spark):
+    arrived = rounds(spark, 100, 700)
+    found = in_races_of(store(rounds(spark, 800)), arrived)
+    assert set(re.findall(r"round_number#\d+ [<>]= (\d+)\)", plan_of(found))) == {"100", "699"}
+    assert tuples(found) == tuples(arrived)
