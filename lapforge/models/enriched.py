@@ -23,19 +23,17 @@ def enrich_laps(staged: DataFrame) -> DataFrame:
     Both measures look at laps of every kind, so ``staged`` must hold whole races. It is read twice: in five
     columns for the fastest laps and the sizes of the stints, and then in full.
     """
-    stints = staged.groupBy(*STINT).agg(F.count("*").alias("rows"), F.min("lap_time_sec").alias("best_sec"))
-    races = stints.groupBy(*RACE).agg(F.max("rows").alias("rows"), F.min("best_sec").alias("race_best_sec"))
-    fastest = pin(races, largest=F.max("rows"))
-    numbered = with_stint_lap_number(staged, fastest.measured["largest"] or 0)
-    return with_flags(_with_gap(numbered, fastest.rows.drop("rows"))).select(*ENRICHED.layout)
+    fastest, largest_stint = _measure_races(staged)
+    numbered = with_stint_lap_number(staged, largest_stint)
+    return with_flags(_with_gap(numbered, fastest)).select(*ENRICHED.layout)
 
 
 def enrich_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Enrich newly staged laps as part of their whole race, whose ``earlier`` laps are read in a few columns only."""
     same_races = in_races_of(earlier.select(*CONTEXT_COLUMNS), arrived)
-    whole_races = same_races.union(arrived.select(*CONTEXT_COLUMNS))
-    numbered = continue_stints(arrived, same_races)
-    return with_flags(with_gap_to_fastest(numbered, among=whole_races)).select(*ENRICHED.layout)
+    fastest, largest_stint = _measure_races(same_races.union(arrived.select(*CONTEXT_COLUMNS)))
+    numbered = continue_stints(arrived, same_races, largest_stint)
+    return with_flags(_with_gap(numbered, fastest)).select(*ENRICHED.layout)
 
 
 def with_flags(laps: DataFrame) -> DataFrame:
@@ -48,11 +46,11 @@ def with_stint_lap_number(laps: DataFrame, largest_stint: int | None = None) ->
     return with_row_number(laps, STINT, (*_LAP_ORDER, *_TIE_BREAKERS), "stint_lap_number", largest_stint)
 
 
-def continue_stints(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+def continue_stints(arrived: DataFrame, earlier: DataFrame, largest_stint: int | None = None) -> DataFrame:
     """Give the arrived laps their ``stint_lap_number`` among all laps. Only the stints that they touch are sorted."""
     same_stints = matching(earlier.select(*STINT, *_LAP_ORDER), arrived.select(*STINT).distinct())
     stints = arrived.withColumn("has_arrived", F.lit(True)).unionByName(same_stints, allowMissingColumns=True)
-    return with_stint_lap_number(stints).where("has_arrived").drop("has_arrived")
+    return with_stint_lap_number(stints, largest_stint).where("has_arrived").drop("has_arrived")
 
 
 def with_gap_to_fastest(laps: DataFrame, among: DataFrame) -> DataFrame:
@@ -64,6 +62,14 @@ def with_gap_to_fastest(laps: DataFrame, among: DataFrame) -> DataFrame:
     return _with_gap(laps, fastest.rows)
 
 
+def _measure_races(laps: DataFrame) -> tuple[DataFrame, int]:
+    """Each race's fastest time and the number of rows in the largest stint, from one pass."""
+    stints = laps.groupBy(*STINT).agg(F.count("*").alias("rows"), F.min("lap_time_sec").alias("best_sec"))
+    races = stints.groupBy(*RACE).agg(F.max("rows").alias("rows"), F.min("best_sec").alias("race_best_sec"))
+    fastest = pin(races, largest=F.max("rows"))
+    return fastest.rows.drop("rows"), fastest.measured["largest"] or 0
+
+
 def _with_gap(laps: DataFrame, fastest: DataFrame) -> DataFrame:
     gap = F.col("lap_time_sec") - F.col("race_best_sec")
     return attach(laps, fastest, RACE).withColumn("gap_to_fastest_lap_sec", gap).drop("race_best_sec")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lapforge.models.enriched import enrich_laps
+from lapforge.models.enriched import enrich_arrivals, enrich_laps
 from lapforge.models.tables import RACE_SUMMARY, RAW, STAGING
 from lapforge.models.views import all_models
 from lapforge.operators.lineage import release, scratch_scope, shared_folder, store, store_result
@@ -95,6 +95,14 @@ def test_enrichment_reads_its_input_twice(spark):
     assert rows_read(scans, "") == 2 * 3
 
 
+def test_enriching_arrivals_reads_the_earlier_laps_twice(spark):
+    earlier = store(staged_laps({}, {"lap_number": 2}, {"driver": "BBB", "lap_time_sec": 88.0}))
+    with parquet_scans(spark) as scans:
+        (lap,) = enrich_arrivals(staged_laps({"lap_number": 3}), earlier).collect()
+    assert (lap.stint_lap_number, lap.gap_to_fastest_lap_sec) == (3, 2.0)
+    assert rows_read(scans, "") == 2 * 3
+
+
 def test_a_stream_keeps_its_runs_few_and_its_batches_cheap(spark, warehouse, tmp_path):
     def run_batches(races: range) -> int:
         """Each batch brings a new race of twenty drivers. Returns how many stored rows the batches looked up."""
