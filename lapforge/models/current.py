@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from lapforge.functions.columns import any_of, known
 from lapforge.models.staging import is_placeable, raw_rows_of, stage_laps, type_laps, typed_value
 from lapforge.models.tables import TRACKED_COLUMNS
+from lapforge.operators.groups import by_group_size, max_group_rows
 from lapforge.operators.joins import matching, pin, with_key_hash
 from lapforge.operators.lineage import materialize, measure_while
-from lapforge.operators.partitions import spread
-from lapforge.schemas import LAP, LAP_COLUMNS, STAGED_LAPS
+from lapforge.operators.partitions import in_bounded_tasks, spread
+from lapforge.schemas import ENTRY, LAP, LAP_COLUMNS, STAGED_LAPS
 
 _PRECEDENCE = ("loaded_at", *(name for name in STAGED_LAPS if name not in (*LAP, "loaded_at")))
 # Load time, session clock and lap time, which tell nearly all versions of a lap apart.
@@ -60,16 +61,20 @@ def unidentified_laps(raw: DataFrame) -> DataFrame:
 def lap_changes(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
     """The delivered laps that take effect, with ``action`` "inserted" or "updated". Stale rows and repeats don't.
 
-    Of the ``current`` laps, those of the delivery's races are enough.
+    Of the ``current`` laps, those of the delivery's races are enough. The delivery is counted first, so that
+    its wide rows are sorted only once, in tasks of bounded size. Mass repeats still collapse before any shuffle.
     """
-    if current is None:
-        return latest_laps(delivery).withColumn("action", F.lit("inserted"))
     offered = delivery.where(is_identified())
+    count, largest = offered.groupBy(*ENTRY).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if largest > max_group_rows(delivery.sparkSession):
+        offered = by_group_size(offered.select(*STAGED_LAPS), ENTRY, lambda part: part, latest_laps)
+    if current is None:
+        return latest_laps(in_bounded_tasks(offered, ENTRY, count)).withColumn("action", F.lit("inserted"))
     holders = _contested(current, offered).select(*STAGED_LAPS)
     rivals = offered.withColumn("is_stored", F.lit(False)).unionByName(holders.withColumn("is_stored", F.lit(True)))
     action = F.when(F.bool_or("is_stored"), "updated").otherwise("inserted").alias("action")
     # The flag comes last in the comparison, so that a stored row wins against its own copy.
-    winners = _greatest_rows(rivals, LAP, (*_PRECEDENCE, "is_stored"), action)
+    winners = _greatest_rows(in_bounded_tasks(rivals, ENTRY, count), LAP, (*_PRECEDENCE, "is_stored"), action)
     return winners.where(~F.col("is_stored")).select(*STAGED_LAPS, "action")
 
 

@@ -41,7 +41,8 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, progress: Progress
         if latest.last_run():
             staged = store(staged)
             current = latest.read_races_of(staged)
-        return latest.upsert(latest.clustered(lap_changes(staged, current)), progress)
+        # The changes are in this order already, which lets a filter on races skip pages without another shuffle.
+        return latest.upsert(lap_changes(staged, current).sortWithinPartitions(*RACE), progress)
 
 
 def refresh_current_pace(warehouse: Warehouse) -> None:

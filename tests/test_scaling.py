@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from lapforge.learning import advice, effects, strength
+from lapforge.models.current import lap_changes
 from lapforge.models.tables import LATEST
 from lapforge.operators.increments import in_races_of
 from lapforge.operators.joins import MAX_BROADCAST_BYTES
@@ -91,3 +92,19 @@ def test_many_consecutive_races_are_filtered_as_one_range(spark):
     found = in_races_of(store(rounds(spark, 800)), arrived)
     assert set(re.findall(r"round_number#\d+ [<>]= (\d+)\)", plan_of(found))) == {"100", "699"}
     assert tuples(found) == tuples(arrived)
+
+
+def test_a_delivery_is_sorted_once_in_tasks_of_bounded_size(spark, configure):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    configure({ROWS_PER_TASK: 2})
+    laps = ({"driver": str(at), "lap_time_sec": time} for at in range(tasks) for time in (90.0, 91.0))
+    changes = lap_changes(store(staged_laps(*laps)), None)
+    plan = plan_of(changes, "simple")
+    assert (plan.count("Sort ["), plan.count("Exchange"), changes.rdd.getNumPartitions()) == (1, 1, tasks)
+    assert tuples(changes, "lap_time_sec") == [(91.0,)] * tasks
+
+
+def test_mass_repeats_of_a_lap_give_the_same_changes(as_if_huge):
+    delivery = staged_laps(*({"lap_time_sec": 80.0 + at} for at in range(20)), {"driver": "BBB"})
+    changes = tuples(lap_changes(delivery, staged_laps({})), "driver", "lap_time_sec", "action")
+    assert changes == [("AAA", 99.0, "updated"), ("BBB", 90.0, "inserted")]
