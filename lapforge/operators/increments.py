@@ -1,7 +1,7 @@
 """Compare a delivery with a stored table at a cost that follows the delivery."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
@@ -73,12 +73,13 @@ def _possibly_stored(keys: DataFrame, stored: DataFrame) -> DataFrame:
     nullable = [name for name in keys.columns if name not in RACE]
     possibilities = list(product((False, True), repeat=len(nullable)))
 
-    def pattern(arrived_lacks: Column, blanked: Sequence[bool]) -> Column:
-        values = (F.lit(None).alias(name) if blank else name for name, blank in zip(nullable, blanked))
-        return F.struct(arrived_lacks.alias("arrived_lacks"), *values)
+    def pattern(arrived_lacks: Iterable[Column], blanked: Sequence[bool]) -> Column:
+        bits = sum((lacks.cast("int") * (1 << at) for at, lacks in enumerate(arrived_lacks)), F.lit(0))
+        shown = (F.when(F.lit(not blank), F.col(name)).alias(f"shown_{name}") for name, blank in zip(nullable, blanked))
+        return F.struct(bits.alias("arrived_lacks"), *shown)
 
-    own_nulls = F.array(*map(F.isnull, nullable))
-    asked = F.array(*(pattern(own_nulls, stored_lacks) for stored_lacks in possibilities))
-    offered = F.array(*(pattern(F.lit(list(arrived_lacks)), arrived_lacks) for arrived_lacks in possibilities))
-    offers = stored.select(*RACE, F.explode(offered).alias("pattern")).distinct()
-    return matching(keys.withColumn("pattern", F.explode(asked)), offers).drop("pattern").distinct()
+    asked = F.array(*(pattern(map(F.isnull, nullable), stored_lacks) for stored_lacks in possibilities))
+    offered = F.array(*(pattern(map(F.lit, arrived_lacks), arrived_lacks) for arrived_lacks in possibilities))
+    # Plain columns hash and sort faster than nested ones. They compress so well that Spark would broadcast them.
+    offers = stored.select(*RACE, F.inline(offered)).distinct().hint("merge")
+    return matching(keys.select("*", F.inline(asked)), offers).select(*keys.columns).distinct()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from lapforge.learning import advice, effects, strength
 from lapforge.models.current import lap_changes
 from lapforge.models.tables import LATEST
-from lapforge.operators.increments import in_races_of
+from lapforge.operators.increments import in_races_of, surely_new
 from lapforge.operators.joins import MAX_BROADCAST_BYTES
 from lapforge.operators.lineage import store
 from lapforge.operators.partitions import ROWS_PER_TASK
 from lapforge.operators.solver import minimise
 from lapforge.plans.corrections import merge_delivery
 from lapforge.plans.load import stored_laps_of
+from lapforge.schemas import STINT
 from tests.comparing import plan_of, tuples
 from tests.rows import calendar, raw_laps, staged_laps
 
@@ -108,3 +109,12 @@ def test_mass_repeats_of_a_lap_give_the_same_changes(as_if_huge):
     delivery = staged_laps(*({"lap_time_sec": 80.0 + at} for at in range(20)), {"driver": "BBB"})
     changes = tuples(lap_changes(delivery, staged_laps({})), "driver", "lap_time_sec", "action")
     assert changes == [("AAA", 99.0, "updated"), ("BBB", 90.0, "inserted")]
+
+
+def test_stored_keys_are_compared_without_being_broadcast(spark):
+    stored = store(staged_laps({}, {"driver": "BBB", "stint": None}))
+    arrived = store(staged_laps({}, {"stint": 2}, {"stint": None}, {"driver": "BBB", "stint": 3}))
+    with plans_run(spark) as plans:
+        new = surely_new(arrived, stored, STINT)
+    assert set(re.findall(r"\w+Join", "".join(plans))) == {"SortMergeJoin"}
+    assert tuples(new, "driver", "stint") == [("AAA", 2)]
